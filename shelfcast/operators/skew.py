@@ -1,0 +1,29 @@
+"""A join for keys of which one may hold a large share of all rows."""
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    *,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Join ``rows`` to a much smaller ``lookup``, dealing the rows of each key out over several tasks.
+
+    The salt is a hash of the ``spread_by`` columns, so a retried task sends every row to the same place. It
+    also gives the lookup a shuffle of its own. That matters as much as the salt: adaptive execution splits a
+    still oversized partition further, but not when one side comes straight from an aggregate on the join keys.
+    The lookup grows with the data, so whether to broadcast it is left to Spark's size check.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
