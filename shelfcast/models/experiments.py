@@ -35,8 +35,8 @@ def rolling_origin_backtest(
 def recursive_forecast(history: DataFrame, cutoff: date, model: ForestModel = SEASONAL_FOREST) -> DataFrame:
     """The test period as it could have been forecast at the cutoff, without any later sales."""
     rows = forest.model_rows(spread_series(history), model.features, cutoff)
-    predictions = forest.predict_rows(rows, model, predictor=forest.feeding_back(model))
-    _, week = LAGS["sales_lag_7"]
+    predictions = forest.predict_rows(rows, model, recursive=True)
+    _, week = LAGS[forest.FEEDBACK_LAG]
     steps = {
         "horizon_step": F.count_if("is_test").over(so_far()).cast("int"),
         "lag_used": F.lag("pred", week).over(by_date()),

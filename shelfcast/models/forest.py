@@ -4,7 +4,7 @@ MLlib fits one model per job, which cannot be repeated for millions of series. H
 together and hands each, a few hundred numeric rows, to a Python worker for the fit alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,17 +49,17 @@ class ForestModel:
         """The features of some rows, with NaN for null."""
         return np.column_stack([rows[name].to_numpy() for name in self.features.columns]).astype(float)
 
-    def fit(self, training: pa.Table) -> Forest:
-        """The forest of one series' training rows, which must be in date order."""
+    def fit(self, training: pa.Table, only_for: np.ndarray | None = None) -> Forest:
+        """The forest of one series' training rows, which must be in date order; see `grow_forest`."""
         settings = dict(trees=self.trees, seed=self.seed, feature_share=self.feature_share, max_depth=self.max_depth)
-        return grow_forest(self.matrix(training), training["qty_sold"].to_numpy(), **settings)
+        return grow_forest(self.matrix(training), training["qty_sold"].to_numpy(), only_for=only_for, **settings)
 
 
 SEASONAL_FOREST = ForestModel(SEASONAL_FEATURES)
 INVENTORY_FOREST = ForestModel(INVENTORY_FEATURES, feature_share=0.5, fits_short_series=True)
 
-# Turns a forest and the features of the rows to predict, in date order, into their predictions.
-Predictor = Callable[[Forest, np.ndarray], np.ndarray]
+# The lag through which a recursive forecast feeds its predictions back.
+FEEDBACK_LAG = "sales_lag_7"
 
 
 def backtest(history: DataFrame, model: ForestModel, cutoff: date, *, in_sample: bool = False) -> DataFrame:
@@ -86,26 +86,35 @@ def predict_rows(
     keys: Sequence[str] = SERIES,
     *,
     in_sample: bool = False,
-    predictor: Predictor = Forest.predict,
+    recursive: bool = False,
 ) -> DataFrame:
     """Fit every eligible series of `model_rows` and return all rows with their keys, sales and marks, and:
 
     ``prediction``: whole units on the test rows of fitted series and, with ``in_sample``, on their training rows.
     ``pred`` and ``residual``: the test predictions stitched into the actual sales.
     ``status``: the series' status, or 'failed' with the reason in ``failure``.
+
+    A ``recursive`` forecast takes its own predictions for last week's sales once the first week is over.
     """
     kept = [*keys, "sale_date", "qty_sold", "is_training", "is_test", "status"]
     eligible = ("ok", "too_short") if model.fits_short_series else ("ok",)
 
+    def predict(series: pa.Table) -> np.ndarray:
+        is_training, is_test = series["is_training"].to_numpy(), series["is_test"].to_numpy()
+        features, prediction = model.matrix(series), np.full(len(series), np.nan)
+        test = features[is_test]
+        forest = model.fit(series.filter(is_training), only_for=None if in_sample or recursive else test)
+        prediction[is_test] = _feed_back(forest, test, model) if recursive else forest.predict(test)
+        if in_sample:
+            prediction[is_training] = forest.predict(features[is_training])
+        return prediction
+
     def predict_series(series: pa.Table) -> pa.Table:
         series = series.sort_by("sale_date")
-        is_training, is_test = series["is_training"].to_numpy(), series["is_test"].to_numpy()
-        prediction, forest, failure = np.full(len(series), np.nan), None, None
-        if series["status"][0].as_py() in eligible and is_training.any():
-            forest, failure = attempt(lambda: model.fit(series.filter(is_training)))
-        if forest:
-            wanted = is_test | (is_training & in_sample)
-            prediction[wanted] = predictor(forest, model.matrix(series)[wanted])
+        is_eligible = series["status"][0].as_py() in eligible and series["is_training"].to_numpy().any()
+        prediction, failure = attempt(lambda: predict(series)) if is_eligible else (None, None)
+        if prediction is None:
+            prediction = np.full(len(series), np.nan)
         result = series.select(kept).append_column("prediction", pa.array(prediction, from_pandas=True))
         return result.append_column("failure", pa.repeat(pa.scalar(failure, pa.string()), len(series)))
 
@@ -116,21 +125,6 @@ def predict_rows(
     return stitch_forecast(whole_units, F.when(F.col("is_test"), F.col("prediction")))
 
 
-def feeding_back(model: ForestModel, lag: str = "sales_lag_7") -> Predictor:
-    """A predictor that, after the first week, takes its own whole-unit predictions for last week's sales."""
-    column, (_, step) = model.features.columns.index(lag), LAGS[lag]
-
-    def predict(forest: Forest, features: np.ndarray) -> np.ndarray:
-        weeks = [forest.predict(features[:step])]
-        for start in range(step, len(features), step):
-            week = features[start : start + step].copy()
-            week[:, column] = np.rint(weeks[-1][: len(week)])
-            weeks.append(forest.predict(week))
-        return np.concatenate(weeks)
-
-    return predict
-
-
 def series_report(predictions: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series of `predict_rows`, skipped and failed ones included; their errors are null."""
     is_test = F.col("is_test")
@@ -175,5 +169,15 @@ def apply_forests(rows: DataFrame, forests: DataFrame, model: ForestModel, keys:
     return predicted.withColumn("prediction", round_units(F.col("prediction")))
 
 
+def _feed_back(forest: Forest, features: np.ndarray, model: ForestModel) -> np.ndarray:
+    column, (_, step) = model.features.columns.index(FEEDBACK_LAG), LAGS[FEEDBACK_LAG]
+    weeks = [forest.predict(features[:step])]
+    for start in range(step, len(features), step):
+        week = features[start : start + step].copy()
+        week[:, column] = np.rint(weeks[-1][: len(week)])
+        weeks.append(forest.predict(week))
+    return np.concatenate(weeks)
+
+
 def _schema(rows: DataFrame, kept: Sequence[str], **added: DataType) -> StructType:
     return struct_of(**{name: rows.schema[name].dataType for name in kept}, **added)

@@ -1,12 +1,13 @@
 """The numeric core of one series' random forest (Breiman, *Random Forests*, 2001).
 
 A series has a few hundred rows, far too few to keep NumPy busy node by node. So all trees grow together, one
-level at a time: each step handles every open node of every tree in a handful of array operations.
+level at a time, and each step handles every open node of every tree in a few array operations. An *item* is a
+row in one tree's bootstrap sample.
 """
 
 import zlib
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import count, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,15 @@ LEAF = -1
 # Trees are grown in groups of about this many bootstrap draws, which bounds memory for long series.
 _DRAWS_PER_GROUP = 60_000
 
+# Every node tries the columns in one of this many random orders.
+_COLUMN_ORDERS = 1021
+
+# Knuth's 64-bit linear congruential multiplier, which turns a node's random number into its children's.
+_LUCK_MULTIPLIER = 6364136223846793005
+
 
 class Forest(NamedTuple):
-    """Nodes in level order, roots first. The children of the k-th split are nodes ``trees + 2k`` and the next.
+    """Nodes in level order, roots first. The children of the k-th split are node ``trees + 2k`` and the next.
 
     ``feature`` is the column that a node tests, or LEAF; ``value`` is its threshold, or a leaf's mean label.
     """
@@ -35,11 +42,14 @@ class Forest(NamedTuple):
         moving = np.flatnonzero(splits[node])
         while len(moving):
             at = node[moving]
-            node[moving] = at = left_child[at] + (features[row[moving], self.feature[at]] > self.value[at])
-            moving = moving[splits[at]]
+            node[moving] = at = left_child[at] + self.goes_right(at, features, row[moving])
+            moving = moving.compress(splits[at])
         leaves = self.value[node].reshape(-1, trees)
         return np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1))
 
+    def goes_right(self, node: np.ndarray, features: np.ndarray, row: np.ndarray) -> np.ndarray:
+        return features.take(row * features.shape[1] + self.feature[node]) > self.value[node]
+
     def to_bytes(self) -> bytes:
         return zlib.compress(self.value.astype("<f8").tobytes() + self.feature.astype("<i2").tobytes(), 1)
 
@@ -58,123 +68,147 @@ def grow_forest(
     seed: int,
     feature_share: float = 1.0,
     max_depth: int | None = None,
+    only_for: np.ndarray | None = None,
 ) -> Forest:
     """Squared-error trees on bootstrap samples, each split chosen among ``feature_share`` of the columns.
 
-    A column that is NaN throughout is left out, and the forest never looks at it.
+    A column that is NaN throughout is left out. If the rows to predict are known, pass them as ``only_for``:
+    branches that none of them reaches are then not grown, and their predictions are exactly the same.
     """
-    used = np.flatnonzero(~np.isnan(features).all(axis=0))
-    features = np.ascontiguousarray(features[:, used])
-    if not (np.isfinite(features).all() and np.isfinite(labels).all()):
-        raise ValueError("training rows hold a missing or infinite value")
     rng = np.random.default_rng(seed)
-    grower = _Grower(features, labels, max(1, int(feature_share * features.shape[1])), rng)
-    group = max(1, _DRAWS_PER_GROUP // len(labels))
-    with np.errstate(over="raise"):
-        groups = [list(grower.levels(min(group, trees - done), max_depth)) for done in range(0, trees, group)]
+    table = _Table(features, labels, feature_share, rng)
+    size = max(1, _DRAWS_PER_GROUP // len(labels))
+    samples = (_Sample(table, min(size, trees - done), rng) for done in range(0, trees, size))
+    groups = [list(sample.levels(max_depth, only_for)) for sample in samples]
     levels = [part for level in zip_longest(*groups) for part in level if part]
-    feature, value = map(np.concatenate, zip(*levels))
-    return Forest(np.where(feature == LEAF, LEAF, used[feature]), value)
-
-
-class _Grower:
-    """A training table, indexed once for the two kinds of split search."""
-
-    def __init__(self, features: np.ndarray, labels: np.ndarray, tried: int, rng: np.random.Generator):
-        self.features, self.labels, self.tried, self.rng = features, labels, tried, rng
-        is_indicator = ((features == 0) | (features == 1)).all(axis=0)
-        self.measures = {
-            column: np.unique(features[:, column], return_inverse=True)
-            for column in np.flatnonzero(~is_indicator)
-        }
-        # Row by row, the indicator columns that are 1. One past the last column pads shorter lists.
-        width = features.shape[1]
-        ones = np.sort(np.where(is_indicator & (features == 1), np.arange(width), width), axis=1)
-        self.ones = np.ascontiguousarray(ones[:, ones.min(axis=0) < width].T)
-
-    def levels(self, trees: int, max_depth: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The nodes of some trees, level by level. An *item* is a row in one tree, weighted by its draws."""
-        rows = len(self.labels)
-        draws = np.bincount((self.rng.integers(rows, size=(rows, trees)) + rows * np.arange(trees)).ravel())
-        node, row = np.divmod(np.flatnonzero(draws), rows)
-        weight, nodes, depth = draws[draws > 0].astype(float), trees, 0
-        while nodes:
-            label = self.labels[row]
-            some_label = np.empty(nodes)
-            some_label[node] = label
-            offset = weight * (label - some_label[node])
-            size = np.bincount(node, weight)
-            value = some_label + np.bincount(node, offset) / size
-            feature = np.full(nodes, LEAF)
-            is_open = (np.bincount(node, np.abs(offset)) > 0) & (depth != max_depth)
+    return Forest(*map(np.concatenate, zip(*levels)))
+
+
+class _Table:
+    """The training rows, indexed for the split search."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, feature_share: float, rng: np.random.Generator):
+        used = np.flatnonzero(~np.isnan(features).all(axis=0))
+        self.features, self.lowest = np.ascontiguousarray(features), float(labels.min())
+        spread = float(labels.max()) - self.lowest
+        if not (len(used) and np.isfinite(features[:, used]).all() and np.isfinite(spread)):
+            raise ValueError("training rows hold a missing or infinite value")
+
+        # A row's *amount* is its label in fixed point, with a 1 in the low bits. One integer sum then gives the
+        # total label and the weight of any set of items, exactly and whatever else is summed beside them.
+        weight_bits = len(labels).bit_length()
+        self.weight_mask, self.exponent = (1 << weight_bits) - 1, 62 - weight_bits - np.frexp(spread)[1]
+        self.amounts = np.ldexp(labels - self.lowest, self.exponent).astype(np.int64) & ~self.weight_mask | 1
+
+        # Measures are searched in sorted order, and the first column always counts as one. For 0/1 indicators
+        # it is enough to list, row by row, those that are 1; one past the last pads shorter lists.
+        is_measure = ~np.isin(features[:, used], (0, 1)).all(axis=0) | (used == used[0])
+        self.measures, self.indicators = used[is_measure], used[~is_measure]
+        width = len(self.indicators)
+        ones = np.sort(np.where(features[:, self.indicators] == 1, np.arange(width), width))
+        self.ones = ones[:, (ones < width).any(axis=0)].T
+
+        self.turns = rng.random((len(used), _COLUMN_ORDERS)).argsort(axis=0).astype(np.float32)
+        self.tried = max(1, int(feature_share * len(used)))
+
+    def gain(self, side: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """How much parting the amount ``side`` from ``total`` lowers squared error; 0 only if a part is empty."""
+        size, weight = ((amount.astype(np.int32) & self.weight_mask).astype(np.float32) for amount in (total, side))
+        excess = (side.astype(np.float32) - weight * (total.astype(np.float32) / size))
+        pairs = weight * (size - weight)
+        return (excess * excess + 1) * (pairs > 0) / (pairs + np.float32(1e-30))
+
+
+class _Sample:
+    """The bootstrap samples of a group of trees."""
+
+    def __init__(self, table: _Table, trees: int, rng: np.random.Generator):
+        rows = len(table.amounts)
+        draws = np.bincount((rng.integers(rows, size=(rows, trees)) + rows * np.arange(trees)).ravel())
+        self.table, self.luck = table, rng.integers(1 << 62, size=trees)
+        self.tree, self.row = np.divmod(np.flatnonzero(draws), rows)
+        self.amount = draws[draws > 0] * table.amounts[self.row]
+        # An item has one *place* per measure. Within a tree, places are in the order of the measure's values.
+        values = table.features[:, table.measures].T
+        ranks = values.argsort(kind="stable").argsort()
+        self.places = ranks.take(self.row, axis=1) + rows * (self.tree + trees * np.arange(len(values))[:, None])
+        self.value_at, self.amount_at = np.zeros(values.size * trees), np.zeros(values.size * trees, np.int64)
+        self.value_at[self.places], self.amount_at[self.places] = values.take(self.row, axis=1), self.amount
+        self.places = self.places.astype(np.uint32)
+
+    def levels(self, max_depth: int | None, only_for: np.ndarray | None) -> Iterator[Forest]:
+        """The nodes level by level. A node's ``luck`` comes from its parent's, so no other branch affects it."""
+        table, luck, node, item = self.table, self.luck, self.tree, np.arange(len(self.tree))
+        if only_for is not None:
+            asked_row, asked_node = np.divmod(np.arange(len(only_for) * len(luck)), len(luck))
+        for depth in count():
+            total, least = np.zeros(len(luck), np.int64), np.full(len(luck), 1 << 62)
+            np.add.at(total, node, self.amount[item])
+            np.minimum.at(least, node, table.amounts[self.row[item]])
+            size = total & table.weight_mask
+            level = Forest(np.full(len(luck), LEAF), table.lowest + np.ldexp((total - size) / size, -table.exponent))
+            is_open = (least * size < total) & (depth != max_depth)
+            if only_for is not None:
+                is_open &= np.bincount(asked_node, minlength=len(luck)) > 0
             if is_open.any():
-                node, row, weight = _keep_nodes(is_open, node, row, weight)
-                residual = weight * (self.labels[row] - value[is_open][node])
-                column, threshold = self._best_splits(node, row, weight, residual, size[is_open])
-                feature[is_open] = column
-                value[feature != LEAF] = threshold[column != LEAF]
-                goes_right = self.features.take(row * self.features.shape[1] + column[node]) > threshold[node]
-                is_child = np.repeat(column != LEAF, 2)
-                node, row, weight = _keep_nodes(is_child, 2 * node + goes_right, row, weight)
-            yield feature, value
-            nodes, depth = 2 * np.count_nonzero(feature != LEAF), depth + 1
-
-    def _best_splits(self, node, row, weight, residual, size) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best column and threshold, or LEAF where no column tells its rows apart."""
-        nodes, width = len(size), self.features.shape[1]
-        gain = self._indicator_gains(node, row, weight, residual, size)
-        threshold = np.full((width, nodes), 0.5)
-        counts = np.bincount(node)
-        for column, (values, ranks) in self.measures.items():
-            gain[column], below, above = _best_cuts(node, ranks[row], weight, residual, size, counts)
-            low, high = values[ranks[row[below]]], values[ranks[row[above]]]
-            middle = low / 2 + high / 2
-            threshold[column] = np.where(middle < high, middle, low)
-        # Each node tries the columns in its own random order, which also settles ties, and goes on past its
-        # share while it has found nothing to split on.
-        turn = self.rng.random((width, nodes))
-        if self.tried < width:
-            first_useful = np.where(gain >= 0, turn, 1).min(axis=0)
-            gain[turn > np.maximum(np.sort(turn, axis=0)[self.tried - 1], first_useful)] = -1
-        best = (gain * (1 - 1e-9 * turn)).argmax(axis=0), np.arange(nodes)
-        return np.where(gain[best] >= 0, best[0], LEAF), threshold[best]
-
-    def _indicator_gains(self, node, row, weight, residual, size) -> np.ndarray:
-        """The gain of splitting on each 0/1 column, as columns by nodes. No sorting is needed for these."""
-        nodes, width = len(size), self.features.shape[1]
-        cell = ((self.ones * nodes).take(row, axis=1) + node).ravel()
-        side_weight, side_residual = (
-            np.bincount(cell, np.tile(amount, len(self.ones)), (width + 1) * nodes).reshape(-1, nodes)[:width]
-            for amount in (weight, residual)
-        )
-        return _gain(side_residual, side_weight, size - side_weight, (side_weight > 0) & (side_weight < size))
-
-
-def _best_cuts(node, rank, weight, residual, size, counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the best gain from cutting a numeric column, and the items on either side of that cut."""
-    item_bits = len(node).bit_length()
-    packed = np.sort((node * (rank.max() + 1) + rank) << item_bits | np.arange(len(node)))
-    place, order = packed >> item_bits, packed & ((1 << item_bits) - 1)
-    right_weight = np.repeat(np.cumsum(size), counts) - np.cumsum(weight[order])
-    can_cut = right_weight > 0
-    can_cut[:-1] &= place[:-1] != place[1:]
-    # Residuals add up to zero within a node, so their running sum restarts at each node by itself.
-    gain = _gain(np.cumsum(residual[order]), np.repeat(size, counts) - right_weight, right_weight, can_cut)
-    starts = np.cumsum(counts) - counts
-    best = np.maximum.reduceat(gain, starts)
-    peaks = np.flatnonzero(gain == np.repeat(best, counts))
-    cut = peaks[np.searchsorted(peaks, starts)]
-    return best, order[cut], order[cut + 1]
-
-
-def _gain(side_residual, side_weight, other_weight, possible) -> np.ndarray:
-    """The drop in squared error per unit of the node's weight; -1 where no split is possible."""
-    return np.where(possible, side_residual**2 / np.maximum(side_weight * other_weight, 1), -1.0)
-
-
-def _keep_nodes(kept: np.ndarray, node: np.ndarray, *item_arrays: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The items of the kept nodes, with those nodes numbered from 0 again."""
-    if kept.all():
-        return node, *item_arrays
-    items = np.flatnonzero(kept[node])
-    return (np.cumsum(kept) - 1)[node[items]], *(array[items] for array in item_arrays)
+                kept = np.flatnonzero(is_open[node])
+                node, item = node[kept], item[kept]
+                splits, column, threshold = self._split((np.cumsum(is_open) - 1)[node], item, total[is_open], luck[is_open])
+                splits = np.flatnonzero(is_open)[splits]
+                level.feature[splits], level.value[splits] = column, threshold
+            yield level
+            luck = ((luck[level.feature != LEAF, None] + (1, 2)) * _LUCK_MULTIPLIER).ravel()
+            if not len(luck):
+                return
+            node, item = _descend(level, node, item, table.features, self.row[item])
+            if only_for is not None:
+                asked_node, asked_row = _descend(level, asked_node, asked_row, only_for, asked_row)
+
+    def _split(self, node: np.ndarray, item: np.ndarray, total: np.ndarray, luck: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The nodes whose rows some column tells apart, with the best column and threshold of each."""
+        table, counts = self.table, np.bincount(node)
+        starts = np.cumsum(counts) - counts
+        values, cut_gain = self._cut_gains(node, item, total, counts)
+        best_cut = np.maximum.reduceat(cut_gain.view(np.int32), starts, axis=1).view(np.float32)
+        gain = np.vstack([best_cut, self._indicator_gains(node, item, total)])
+        # A node tries its share of the columns, and further ones while it has found no split. Ties go by turn.
+        turn = table.turns.take(luck % _COLUMN_ORDERS, axis=1)
+        if table.tried < len(turn):
+            gain *= turn <= np.maximum((turn + np.float32(len(turn)) * (gain == 0)).min(axis=0), table.tried - 1)
+        splits = np.flatnonzero(gain.max(axis=0))
+        choice = (gain * (1 - 1e-5 * turn)).argmax(axis=0)[splits]
+        is_cut = choice < len(table.measures)
+        peaks = np.flatnonzero(cut_gain == best_cut.repeat(counts, axis=1))
+        cut = peaks[np.searchsorted(peaks, (choice * len(item) + starts[splits])[is_cut])]
+        low, high, threshold = values.take(cut), values.take(cut + 1), np.full(len(splits), 0.5)
+        threshold[is_cut] = np.minimum(low / 2 + high / 2, np.nextafter(high, low))
+        return splits, np.concatenate([table.measures, table.indicators])[choice], threshold
+
+    def _cut_gains(self, node: np.ndarray, item: np.ndarray, total: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per measure, its values node after node in ascending order, and the gain of cutting after each."""
+        bits = len(self.value_at).bit_length()
+        keys = (node << bits).astype(np.min_scalar_type(len(total) << bits)) | self.places.take(item, axis=1)
+        keys.sort()
+        places = (keys & (1 << bits) - 1).astype(np.intp)
+        values, amounts = self.value_at.take(places), self.amount_at.take(places)
+        amounts[:, np.cumsum(counts[:-1])] -= total[:-1]
+        gain = self.table.gain(np.cumsum(amounts, axis=1, out=amounts), total.repeat(counts))
+        gain[:, :-1] *= values[:, :-1] != values[:, 1:]
+        return values, gain
+
+    def _indicator_gains(self, node: np.ndarray, item: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The gain of splitting on each indicator, as indicators by nodes."""
+        sums = np.zeros((len(self.table.indicators) + 1, len(total)), np.int64)
+        row, amount = self.row[item], self.amount[item]
+        for indicator in self.table.ones:
+            np.add.at(sums.ravel(), (indicator * len(total))[row] + node, amount)
+        return self.table.gain(sums[:-1], total)
+
+
+def _descend(level: Forest, node: np.ndarray, ids: np.ndarray, features: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Move rows to their nodes of the next level, dropping those that have reached a leaf."""
+    is_split = level.feature != LEAF
+    moving = np.flatnonzero(is_split[node])
+    if len(moving) < len(node):
+        node, ids, row = node[moving], ids[moving], row[moving]
+    return 2 * (np.cumsum(is_split) - 1)[node] + level.goes_right(node, features, row), ids

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import salted_join
-from shelfcast.sources.extracts import EXTRACT_FIELDS, parse_lines
+from shelfcast.sources.extracts import EXTRACT_FIELDS, parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import publish, read_numbered
 
@@ -44,3 +44,8 @@ class ExtractStore:
 
     def _lines(self) -> DataFrame:
         return read_numbered(self.folder, "load", self.folder.numbers("load"))
+
+
+def ingest_files(spark: SparkSession, files_path: str, store_dir: str, layout: str = "current") -> ExtractStore:
+    """Load the extract files that the store doesn't hold yet, setting bad lines aside."""
+    return ExtractStore(spark, store_dir).load(read_extract_files(spark, files_path, layout))

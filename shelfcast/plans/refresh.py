@@ -83,3 +83,8 @@ class PanelStore:
         affected = touched.unionByName(neighbours.select(*SERIES)).distinct()
         rebuilt = build_daily_panel(attach_zip_units(clean_rows_of(affected), zip_totals(after)))
         return changes_between(self.panel().join(affected, SERIES, "left_semi"), rebuilt, SERIES_DAY)
+
+
+def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF) -> PanelStore:
+    """Merge one more load of extract rows into a stored panel. A path that was loaded before changes nothing."""
+    return PanelStore(spark, store_dir, cutoff).apply(raw_path, read_table(spark, raw_path, RAW_SALES))

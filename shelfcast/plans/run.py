@@ -38,12 +38,12 @@ class JobRun:
     def stage(self, name: str, rows: DataFrame, file_format: FileFormat = "parquet") -> DataFrame:
         """The stage's table, read back from storage. ``rows`` are computed only if it isn't there yet."""
         table = self.folder / name
-        is_finished = table.exists()
-        if not is_finished:
+        if table.exists():
+            log.info("Found %s from an earlier attempt", table.path)
+        else:
             publish(rows, table, file_format, made_from=self.made_from)
         noted = receipt(table)
         if noted.get("made_from") != self.made_from:
             raise StaleOutputError(f"{table.path} was made from other inputs or settings. Use a new output folder.")
-        log.info("%s %s: %d rows", "Reused" if is_finished else "Wrote", table.path, noted["rows"])
         self.tables[name], self.row_counts[name] = read_published(table), noted["rows"]
         return self.tables[name]

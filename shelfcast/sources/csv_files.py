@@ -1,5 +1,6 @@
 """CSV files that keep every value: white space, quotes, line breaks, leading zeros and 64-bit ids."""
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,14 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """Exactly the rows that `write_csv` wrote, with empty text still apart from null."""
     # Spark reads empty text as null unless its null marker is something else.
     reader = spark.read.options(**DIALECT, nullValue="\0")
-    return reader.csv(path, schema=schema, header=True, multiLine=True, mode="FAILFAST")
+    # A scan cannot tell apart names that differ only in case, so such columns are read by position.
+    spellings = Counter(field.name.lower() for field in schema)
+    scanned = {
+        field.name if spellings[field.name.lower()] == 1 else f"_{place}": field.dataType
+        for place, field in enumerate(schema)
+    }
+    rows = reader.csv(path, schema=struct_of(**scanned), header=True, multiLine=True, mode="FAILFAST")
+    return rows.toDF(*schema.fieldNames())
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:

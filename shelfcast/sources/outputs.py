@@ -5,6 +5,7 @@ the job. Nothing is overwritten or deleted. As for streaming checkpoints, the fi
 in one step.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import Any, Literal
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.csv_files import read_written_csv, write_csv
 from shelfcast.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 FileFormat = Literal["parquet", "csv"]
 
 # Spark skips files whose names start with an underscore, so the receipt can lie among the data.
@@ -41,6 +44,7 @@ def publish(
         counted.write.partitionBy(*partition_by).parquet(draft.path)
     draft.write_note(RECEIPT, {**written.get, "format": file_format, "schema": rows.schema.jsonValue(), **notes})
     draft.rename_to(target)
+    log.info("Wrote %s: %d rows", target.path, written.get["rows"])
 
 
 def publish_once(rows: DataFrame, target: Folder) -> DataFrame:

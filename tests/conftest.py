@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast import schemas
 from shelfcast.session import build_session
+from tests.odd_tables import write_odd_tables
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -35,3 +38,17 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in vars(schemas).values():
+        if isinstance(table, schemas.Table):
+            write_table(folder, table, [])
+    return str(folder)

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib
+from collections.abc import Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -21,6 +22,15 @@ def day(offset: int) -> date:
     return CUTOFF + timedelta(days=offset)
 
 
+def series_rows(sales: Sequence[float | None], test_days: int = 0, **columns) -> list[dict]:
+    """One series with these sales on consecutive days, the last ``test_days`` of them after the cutoff."""
+    first = test_days - len(sales) + 1
+    return [
+        {"store_id": 1, "product_id": 1, "sale_date": day(offset), "qty_sold": sold} | columns
+        for offset, sold in enumerate(sales, first)
+    ]
+
+
 def arrow_rows(table: Table, rows: list[dict]) -> pa.Table:
     """Rows of an input table; columns that a row doesn't name are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
