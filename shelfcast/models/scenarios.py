@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.forest import INVENTORY_FOREST, ForestModel, apply_forests, fit_forests
 from shelfcast.models.per_series import spread_series
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.joins import salted_join
 from shelfcast.operators.training import mark_rows, training_median, with_indicators
 from shelfcast.schemas import SERIES, SERIES_DAY
 

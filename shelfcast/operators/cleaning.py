@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import series_key
-from shelfcast.functions.quantities import clamp_nonnegative
+from shelfcast.functions.quantities import clamp_nonnegative, holds
+from shelfcast.operators.joins import salted_join
 from shelfcast.operators.series import is_after, whole_series
 from shelfcast.operators.vendors import has_single_vendor
 from shelfcast.operators.zip_codes import attach_zip_units
-from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES_DAY, SUPPLIERS
+from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
 # Each key of the till side, and the stock side's column that wins over it.
 STOCK_SIDE_KEYS = {"store_id": "store_key", "product_id": "product_key", "sale_date": "formatted_date"}
@@ -78,11 +79,13 @@ def kept_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
 def surviving_rows(keyed: DataFrame, cutoff: date) -> DataFrame:
     """The distinct `keyed_rows` of single-vendor days of active series.
 
-    Days are judged from a scan of keys and vendor alone, and only the few dropped ones are joined back. Both
-    sides reach the join through a plain shuffle, which lets adaptive execution split an oversized day.
+    Days are judged from a scan of keys and vendor alone. All that is joined back is each series' list of dropped
+    days, which the calendar bounds.
     """
-    dropped = judge_days(keyed, cutoff).where(F.col("verdict") != "kept")
-    return distinct_sales(keyed).join(dropped, SERIES_DAY, "left_anti")
+    dropped_days = judge_days(keyed, cutoff).where(F.col("verdict") != "kept")
+    dropped = dropped_days.groupBy(*SERIES).agg(F.collect_list("sale_date").alias("dropped"))
+    rows = salted_join(distinct_sales(keyed), dropped, SERIES, "left")
+    return rows.where(~holds(F.array_contains("dropped", F.col("sale_date")))).drop("dropped")
 
 
 def clean_sales(raw: DataFrame, cutoff: date) -> DataFrame:

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.joins import salted_join
 from shelfcast.schemas import STATION_DAY
 
 EARTH_RADIUS_KM = 6371.0
 
+# Weather is borrowed from at most this many stations within this distance.
+NEIGHBOURS = 3
+RADIUS_KM = 35.0
+
 _SITE = ["latitude", "longitude"]
 _AXES = ["x", "y", "z"]
 _CELL = ["level", *_AXES]
@@ -18,7 +22,9 @@ _CELL = ["level", *_AXES]
 _FINEST_LEVEL = 20
 
 
-def nearest_stations(targets: DataFrame, stations: DataFrame, count: int, radius_km: float) -> DataFrame:
+def nearest_stations(
+    targets: DataFrame, stations: DataFrame, count: int = NEIGHBOURS, radius_km: float = RADIUS_KM
+) -> DataFrame:
     """For each target, up to ``count`` other stations within the radius: ``source_id`` and its ``rank`` from 1.
 
     Distance is great-circle and ties go to the lower id. ``targets`` are rows of ``stations``.
@@ -57,8 +63,8 @@ def weather_at_points(
     stations: DataFrame,
     weather: DataFrame,
     measures: Sequence[str] = ("tavg", "prcp", "wspd"),
-    neighbours: int = 3,
-    radius_km: float = 35.0,
+    neighbours: int = NEIGHBOURS,
+    radius_km: float = RADIUS_KM,
 ) -> DataFrame:
     """Daily weather at each target: its own value, else that of its nearest neighbour that has one.
 

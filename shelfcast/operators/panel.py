@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import series_key
-from shelfcast.operators.cleaning import CLEAN_COLUMNS, clean_sales, distinct_sales, kept_days, keyed_rows
+from shelfcast.operators.cleaning import (
+    CLEAN_COLUMNS,
+    clean_sales,
+    distinct_sales,
+    kept_days,
+    keyed_rows,
+    surviving_rows,
+)
 from shelfcast.operators.inventory import morning_inventory
-from shelfcast.operators.series import densify_daily, fill_attributes
-from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES_DAY, SUPPLIERS
+from shelfcast.operators.series import densify_daily, fill_attributes, first_n_series
+from shelfcast.operators.zip_codes import attach_zip_units, zip_totals
+from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
 PANEL_COLUMNS = [*CLEAN_COLUMNS, "inv_morn"]
 
 # What describes a day rather than flows through it: merged by the greatest value and carried over gaps.
 ATTRIBUTES = [*DESCRIPTIONS, *SUPPLIERS, "inv_eod", "zip_units"]
 
+# The series of a trial run are broadcast, so their number is bounded.
+MAX_TRIAL_SERIES = 1_000_000
+
 
 def build_daily_panel(sales: DataFrame) -> DataFrame:
     """The panel of rows that are clean already, such as a stored `clean_sales` table."""
@@ -36,6 +47,19 @@ def daily_panel(raw: DataFrame, cutoff: date) -> DataFrame:
     return build_daily_panel(clean_sales(raw, cutoff))
 
 
+def trial_panel(raw: DataFrame, cutoff: date, count: int) -> DataFrame:
+    """Exactly the rows that the full panel has for its first ``count`` series, at a fraction of the cost.
+
+    Other stores still count towards their zip totals, so those are cleaned too, but only for the chosen products.
+    """
+    if count > MAX_TRIAL_SERIES:
+        raise ValueError(f"A trial covers at most {MAX_TRIAL_SERIES} series; build the full panel for more.")
+    keyed = keyed_rows(raw)
+    chosen = F.broadcast(first_n_series(kept_days(keyed, cutoff), count))
+    same_products = surviving_rows(keyed.join(chosen, "product_id", "left_semi"), cutoff)
+    return build_daily_panel(attach_zip_units(same_products.join(chosen, SERIES), zip_totals(same_products)))
+
+
 def day_totals(rows: DataFrame) -> list[Column]:
     """Aggregates that merge the rows of one day: movements add up, attributes take their greatest value."""
     greatest = [F.max(name).alias(name) for name in ATTRIBUTES if name in rows.columns]

@@ -154,10 +154,9 @@ def series_coverage(rows: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def first_n_series(history: DataFrame, count: int) -> DataFrame:
-    """All rows of the ``count`` series with the lowest store and product ids."""
-    chosen = history.select(*SERIES).distinct().orderBy(*SERIES).limit(count)
-    return history.join(chosen, SERIES, "left_semi")
+def first_n_series(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` series with the lowest store and product ids."""
+    return rows.select(*SERIES).distinct().orderBy(*SERIES).limit(count)
 
 
 def series_lookup(history: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import salted_join
 from shelfcast.operators.series import fill_attributes
-from shelfcast.operators.skew import salted_join
 from shelfcast.schemas import SERIES, SERIES_DAY, SUPPLIERS
 
 VENDOR_SERIES = ["vendor_id", *SERIES]

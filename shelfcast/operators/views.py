@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.joins import salted_join
 from shelfcast.schemas import SERIES, SERIES_DAY
 
 
@@ -22,9 +22,11 @@ def filter_selection(rows: DataFrame, stores: Collection[int] = (), products: Co
     return rows
 
 
-def daily_actual_vs_forecast(forecast: DataFrame) -> DataFrame:
-    """The chart of one selection: actual and forecast units per day."""
-    return forecast.groupBy("sale_date").agg(*_chart_sums())
+def daily_actual_vs_forecast(
+    forecast: DataFrame, stores: Collection[int] = (), products: Collection[int] = ()
+) -> DataFrame:
+    """The chart of one ad-hoc selection: actual and forecast units per day."""
+    return filter_selection(forecast, stores, products).groupBy("sale_date").agg(*_chart_sums())
 
 
 def view_totals(forecast: DataFrame, picks: DataFrame) -> DataFrame:
@@ -33,27 +35,27 @@ def view_totals(forecast: DataFrame, picks: DataFrame) -> DataFrame:
         [["sale_date"], ["store_id", "sale_date"], ["product_id", "sale_date"]], *SERIES_DAY
     ).agg(*_chart_sums())
     single_series = forecast.select(*SERIES_DAY, F.lit(1).alias("series_count"), "qty_sold", "pred")
-    totals = margins.unionByName(single_series).withColumn("cell", _cell()).drop(*SERIES)
+    totals = margins.unionByName(single_series)
     cells = _view_cells(picks, forecast.select(*SERIES).distinct())
     return (
-        salted_join(totals, cells, ["cell"], spread_by=["sale_date"])
+        salted_join(totals, cells, SERIES, spread_by=["sale_date"], nulls_match=True)
         .groupBy("view_id", "sale_date")
         .agg(*[F.sum(name).alias(name) for name in ("series_count", "qty_sold", "pred")])
     )
 
 
+def store_choices(series: DataFrame) -> DataFrame:
+    """The stores of some series, each with its number of products."""
+    return series.groupBy("store_id").agg(F.count("*").alias("product_count"))
+
+
 def view_product_choices(series: DataFrame, picks: DataFrame) -> DataFrame:
     """The products on offer in each view: those of ``series`` in its stores, and whether it picked them."""
-    offers = (
-        series.groupingSets([SERIES, ["product_id"]], *SERIES)
-        .agg(F.count("*").alias("store_count"))
-        .select(F.struct("store_id").alias("cell"), "product_id", "store_count")
-    )
+    offers = series.groupingSets([SERIES, ["product_id"]], *SERIES).agg(F.count("*").alias("store_count"))
     any_store = _view_filters(picks).where(~F.col("by_store")).select("view_id")
     stores = _picked(picks, "store_id").unionByName(any_store, allowMissingColumns=True)
-    cells = stores.select("view_id", F.struct("store_id").alias("cell"))
     return (
-        salted_join(offers, cells, ["cell"], spread_by=["product_id"])
+        salted_join(offers, stores, ["store_id"], spread_by=["product_id"], nulls_match=True)
         .groupBy("view_id", "product_id")
         .agg(F.sum("store_count").alias("store_count"))
         .join(_picked(picks, "product_id").withColumn("picked", F.lit(True)), ["view_id", "product_id"], "left")
@@ -73,11 +75,6 @@ def _chart_sums() -> list[Column]:
     return [F.count("*").alias("series_count"), F.sum("qty_sold").alias("qty_sold"), F.sum("pred").alias("pred")]
 
 
-def _cell() -> Column:
-    """Store and product as one join key. Inside a struct, null equals null."""
-    return F.struct(*SERIES).alias("cell")
-
-
 def _picked(picks: DataFrame, column: str) -> DataFrame:
     return picks.select("view_id", column).dropna().distinct()
 
@@ -100,4 +97,4 @@ def _view_cells(picks: DataFrame, series: DataFrame) -> DataFrame:
     margins = marked.where(~by_both & fits_view).select("view_id", *SERIES)
     in_stores = salted_join(series, _picked(marked.where(by_both), "store_id"), ["store_id"], spread_by=["product_id"])
     single_series = in_stores.join(_picked(picks, "product_id"), ["view_id", "product_id"], "left_semi")
-    return margins.unionByName(single_series).select("view_id", _cell())
+    return margins.unionByName(single_series)

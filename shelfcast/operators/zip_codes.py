@@ -1,11 +1,10 @@
 """A product's sales within a zip code, as the yardstick for each store in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import floor_at_sales, zip_share
-from shelfcast.operators.skew import salted_join
-from shelfcast.schemas import MOVEMENTS, SERIES_DAY
+from shelfcast.operators.joins import null_safe_join, salted_join
 
 ZIP_PRODUCT = ["store_zip", "product_id"]
 
@@ -17,14 +16,14 @@ def store_zip_units(sales: DataFrame) -> DataFrame:
 
 
 def zip_totals(sales: DataFrame) -> DataFrame:
-    """All-time ``zip_units`` per zip code and product."""
-    return sales.where(F.isnotnull("store_zip")).groupBy(*ZIP_PRODUCT).agg(F.sum("qty_sold").alias("zip_units"))
+    """All-time ``zip_units`` per zip code and product; null for the rows without a zip code."""
+    return sales.groupBy(*ZIP_PRODUCT).agg(_units_in_a_zip().alias("zip_units"))
 
 
 def attach_zip_units(sales: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Put ``zip_units`` on every sales row, null without a zip code. The totals default to those of ``sales``."""
     totals = zip_totals(sales) if totals is None else totals
-    return salted_join(sales, totals, ZIP_PRODUCT, "left", spread_by=[*SERIES_DAY, "inv_eod", *MOVEMENTS])
+    return salted_join(sales, totals, ZIP_PRODUCT, "left", nulls_match=True)
 
 
 def with_zip_share(panel: DataFrame) -> DataFrame:
@@ -52,5 +51,14 @@ def attach_daily_zip_units(panel: DataFrame, sales: DataFrame) -> DataFrame:
     The day is part of the join key, which spreads even the largest zip code over the whole calendar.
     """
     keys = [*ZIP_PRODUCT, "sale_date"]
-    daily = sales.groupBy(*keys).agg(F.sum("qty_sold").alias("zip_units_day"))
-    return panel.join(daily, keys, "left").fillna(0.0, ["zip_units_day"]).select(*panel.columns, "zip_units_day")
+    daily = sales.groupBy(*keys).agg(_units_in_a_zip().alias("zip_units_day"))
+    return null_safe_join(panel, daily, keys, "left").fillna(0.0, ["zip_units_day"])
+
+
+def _units_in_a_zip() -> Column:
+    """Rows without a zip code are masked rather than filtered out, and the joins let nulls match.
+
+    Any such filter would be pushed down to the scan of the totals' side. As it is, both sides have the same input,
+    and Spark reads and deduplicates the extract only once.
+    """
+    return F.sum(F.when(F.isnotnull("store_zip"), F.col("qty_sold")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.joins import salted_join
 from shelfcast.sources.extracts import EXTRACT_FIELDS, parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import publish, read_numbered

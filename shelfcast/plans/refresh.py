@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.defaults import CUTOFF
 from shelfcast.operators.cleaning import keyed_rows, surviving_rows, unkeyed_rows
+from shelfcast.operators.joins import salted_join
 from shelfcast.operators.panel import build_daily_panel
-from shelfcast.operators.skew import salted_join
 from shelfcast.operators.zip_codes import ZIP_PRODUCT, attach_zip_units, store_zip_units, zip_totals
 from shelfcast.plans.run import StaleOutputError
-from shelfcast.schemas import MOVEMENTS, SERIES, SERIES_DAY
+from shelfcast.schemas import RAW_SALES, SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable, changes_between
 from shelfcast.sources.outputs import publish, publish_once, read_numbered, read_published, receipt
+from shelfcast.sources.tables import read_table
 
 
 class PanelStore:
     """After every load the stored panel equals the daily panel of all rows loaded so far.
 
     A load rebuilds only the series that it has rows for and those that share a changed zip total with them, and
-    merges the days that differ. It takes three writes, each all or nothing: its raw rows, the sales per store
+    merges the days that differ. It takes three writes, each all or nothing: its distinct rows, the sales per store
     and zip, and the panel's changes. The last one marks it as applied; until then a restart takes up from the
     first write that is missing.
     """
@@ -35,7 +36,7 @@ class PanelStore:
         """Add the load called ``name``. A name that the store already knows brings no rows a second time."""
         loads = self._loads()
         if name not in loads.values():
-            publish(raw, self._raw / f"load={len(loads) + 1}", name=name, cutoff=str(self.cutoff))
+            publish(raw.distinct(), self._raw / f"load={len(loads) + 1}", name=name, cutoff=str(self.cutoff))
         for number in sorted(set(self._raw.numbers("load")) - set(self._panel.versions())):
             self._panel.merge(self._first_panel() if number == 1 else self._panel_changes(number), number)
         return self
@@ -70,8 +71,7 @@ class PanelStore:
         rows = self._rows(*range(1, number + 1))
 
         def clean_rows_of(series: DataFrame) -> DataFrame:
-            own = salted_join(rows, series, SERIES, "left_semi", spread_by=["sale_date", "inv_eod", *MOVEMENTS])
-            return surviving_rows(own, self.cutoff)
+            return surviving_rows(salted_join(rows, series, SERIES, "left_semi"), self.cutoff)
 
         touched = self._rows(number).select(*SERIES).distinct()
         before = read_published(self._zip_sales / f"load={number - 1}")

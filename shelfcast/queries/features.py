@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.defaults import CUTOFF
 from shelfcast.operators import outliers, profiling, series, training
-from shelfcast.operators.calendar_features import CALENDAR, indicators, one_hot, us_federal_holidays, with_calendar
+from shelfcast.operators.calendar_features import (
+    CALENDAR,
+    decode_one_hot,
+    indicators,
+    one_hot,
+    us_federal_holidays,
+    with_calendar,
+)
 from shelfcast.operators.training import INVENTORY_FEATURES, SEASONAL_FEATURES, FeatureSet
 from shelfcast.schemas import MODEL_INPUT, SERIES_DAY, SUPPLIERS
 from shelfcast.sources.tables import load, load_history
@@ -73,6 +80,11 @@ def holdout_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.holdout_set(_marked(spark, data_dir), SEASONAL_FEATURES)
 
 
+def labelled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal forest's training rows for people to read, with the indicators turned back into names."""
+    return decode_one_hot(training_set(spark, data_dir))
+
+
 def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every series, whether it can be forecast and, if not, why."""
     return training.series_status(_marked(spark, data_dir))

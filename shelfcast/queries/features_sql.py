@@ -141,6 +141,11 @@ SELECT store_id, product_id, sale_date, qty_sold, tavg, wspd, sales_lag_7, {_IND
 FROM ({_complete_rows(_SEASONAL_MEASURES)}) WHERE NOT is_outlier
 """
 
+LABELLED_TRAINING_SET = f"""
+SELECT store_id, product_id, sale_date, qty_sold, tavg, wspd, sales_lag_7, day_of_week, holiday::TEXT AS holiday, season
+FROM ({_complete_rows(_SEASONAL_MEASURES)}) WHERE NOT is_outlier
+"""
+
 INVENTORY_TRAINING_SET = f"""
 SELECT * EXCLUDE (season_spring, season_summer, season_autumn, season_winter)
 FROM (

@@ -12,6 +12,7 @@ from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST
 from shelfcast.models.pooled import pooled_forecast
 from shelfcast.operators import metrics, views
 from shelfcast.operators.metrics import METRICS
+from shelfcast.operators.ordering import preview
 from shelfcast.operators.training import time_split
 from shelfcast.plans import forecasting
 from shelfcast.plans.end_to_end import extract_to_forecast
@@ -54,17 +55,26 @@ def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_upload(spark, table_path(data_dir, MODEL_INPUT), output_dir)["forecast"]
 
 
+def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's first ten rows by store, product and date, to check its form at a glance."""
+    return preview(forecast_all_series(spark, data_dir))
+
+
+def daily_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against forecast units per day over all forecast series: the chart before any filter is set."""
+    return views.daily_actual_vs_forecast(_seasonal_forecast(spark, data_dir))
+
+
 def forecast_chart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily actual against forecast totals for every saved view, all answered from one stored forecast."""
-    predictions = forest.backtest(load_history(spark, data_dir), SEASONAL_FOREST, CUTOFF)
-    forecast = predictions.where(F.col("status") == "ok").select(*SERIES_DAY, "qty_sold", "pred")
+    forecast = _seasonal_forecast(spark, data_dir).select(*SERIES_DAY, "qty_sold", "pred")
     stored = publish_once(forecast, Folder(spark, new_run_folder(spark, "chart-forecast")))
     return views.view_totals(stored, load(spark, data_dir, CHART_PICKS))
 
 
 def error_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekdays, seasons and holidays the forest errs, and in which direction."""
-    return metrics.error_by_calendar(forest.backtest(load_history(spark, data_dir), SEASONAL_FOREST, CUTOFF))
+    return metrics.error_by_calendar(_seasonal_forecast(spark, data_dir))
 
 
 def inventory_forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +136,7 @@ def extract_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [table_path(data_dir, table) for table in (RAW_SALES, STATIONS, STATION_WEATHER)]
     report = extract_to_forecast(spark, *inputs, new_run_folder(spark, "extract-to-forecast"))["series_report"]
     return report.select(*SERIES, "status", "clean_train_rows", "test_rows", "test_units", "pred_units", *METRICS)
+
+
+def _seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forest.backtest(load_history(spark, data_dir), SEASONAL_FOREST, CUTOFF).where(F.col("status") == "ok")

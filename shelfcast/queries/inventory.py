@@ -15,6 +15,12 @@ def stock_audit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.flag_closing_consistent(inventory.flag_stock_covers_sales(days))
 
 
+def repair_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock that exceeds the morning stock replaced by that stock less sales, beside the recorded value."""
+    days = inventory.repair_closing_stock(load_history(spark, data_dir))
+    return days.select(*SERIES_DAY, "qty_sold", "inv_morn", "inv_eod_recorded", "inv_eod", "repaired")
+
+
 def repair_closing_floored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing stock repaired against a morning stock raised to cover sales, so that no repair is negative."""
     stock = ["inv_morn", "inv_available", "inv_eod_recorded", "inv_eod"]
@@ -22,6 +28,12 @@ def repair_closing_floored(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*SERIES_DAY, "qty_sold", *stock, "repaired")
 
 
+def last_known_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's latest known closing stock and price, carried forward only so that nothing looks ahead."""
+    carried = ["inv_eod", "retail_price"]
+    return series.forward_fill(load_history(spark, data_dir), carried).select(*SERIES_DAY, *carried)
+
+
 def zero_sales_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of days without sales, telling empty shelves from missing demand."""
     return series.zero_sales_spells(load_history(spark, data_dir))

@@ -10,6 +10,13 @@ SELECT store_id, product_id, sale_date, qty_sold, inv_morn, inv_eod,
 FROM ({HISTORY})
 """
 
+REPAIR_CLOSING_STOCK = f"""
+SELECT store_id, product_id, sale_date, qty_sold, inv_morn, inv_eod AS inv_eod_recorded,
+    CASE WHEN inv_eod > inv_morn THEN inv_morn - qty_sold ELSE inv_eod END AS inv_eod,
+    (inv_eod > inv_morn) IS TRUE AS repaired
+FROM ({HISTORY})
+"""
+
 REPAIR_CLOSING_FLOORED = f"""
 SELECT store_id, product_id, sale_date, qty_sold, inv_morn, inv_available, inv_eod AS inv_eod_recorded,
     CASE WHEN inv_eod > inv_available THEN inv_available - qty_sold ELSE inv_eod END AS inv_eod,
@@ -17,6 +24,12 @@ SELECT store_id, product_id, sale_date, qty_sold, inv_morn, inv_available, inv_e
 FROM (SELECT *, CASE WHEN inv_morn < qty_sold THEN qty_sold ELSE inv_morn END AS inv_available FROM ({HISTORY}))
 """
 
+LAST_KNOWN_STOCK = f"""
+SELECT store_id, product_id, sale_date, last_value(inv_eod IGNORE NULLS) OVER {BY_DATE} AS inv_eod,
+    last_value(retail_price IGNORE NULLS) OVER {BY_DATE} AS retail_price
+FROM ({HISTORY})
+"""
+
 ZERO_SALES_SPELLS = f"""
 SELECT store_id, product_id, min(sale_date) AS start_date, max(sale_date) AS end_date, count(*) AS zero_rows,
     count(*) FILTER (inv_morn <= 0) AS out_of_stock_rows, max(sale_date) = last_date AS ongoing

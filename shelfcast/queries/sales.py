@@ -70,8 +70,7 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial run of the panel on the first hundred series, with the same values as the full run."""
-    sales = cleaning.clean_sales(load(spark, data_dir, RAW_SALES), CUTOFF)
-    return panel.build_daily_panel(series.first_n_series(sales, TRIAL_SERIES))
+    return panel.trial_panel(load(spark, data_dir, RAW_SALES), CUTOFF, TRIAL_SERIES)
 
 
 def refresh_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,14 @@ def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_lookup(load_history(spark, data_dir), load(spark, data_dir, SCENARIOS))
 
 
+def store_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that a view can pick, with the number of their forecastable products."""
+    return views.store_choices(_forecastable(spark, data_dir))
+
+
 def view_product_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecastable products on offer in each saved view, given the stores that it has picked."""
-    forecastable = series_status(spark, data_dir).where(F.col("status") == "ok")
-    return views.view_product_choices(forecastable, load(spark, data_dir, CHART_PICKS))
+    return views.view_product_choices(_forecastable(spark, data_dir), load(spark, data_dir, CHART_PICKS))
 
 
 def series_sales_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +57,10 @@ def series_sales_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.series_sales_choices(load_history(spark, data_dir))
 
 
+def _forecastable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_status(spark, data_dir).where(F.col("status") == "ok")
+
+
 def _exported(spark: SparkSession, data_dir: str) -> str:
     path = new_run_folder(spark, "upload")
     write_csv(load(spark, data_dir, MODEL_INPUT), path)

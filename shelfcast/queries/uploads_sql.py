@@ -27,6 +27,8 @@ SELECT store_id || '-' || product_id AS series_id, row_number() OVER {BY_DATE} A
 FROM ({HISTORY}) SEMI JOIN scenarios USING (store_id, product_id)
 """
 
+STORE_CHOICES = f"SELECT store_id, count(*) AS product_count FROM ({SERIES_STATUS}) WHERE status = 'ok' GROUP BY ALL"
+
 VIEW_LISTS = """
 SELECT view_id, list(store_id) FILTER (store_id IS NOT NULL) AS stores,
     list(product_id) FILTER (product_id IS NOT NULL) AS products

@@ -25,10 +25,14 @@ def state_weather_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperature.unionByName(precipitation)
 
 
+def region_daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily median temperature and precipitation per country and region, in metric units."""
+    return weather.combine_region_measures(weather.region_daily_median(_all_weather(spark, data_dir)))
+
+
 def approx_state_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily median temperature and precipitation per country and region, in metric units."""
-    daily = weather.station_daily(load(spark, data_dir, STATION_WEATHER))
-    return weather.approx_region_medians(weather.attach_station_meta(daily, load(spark, data_dir, STATIONS)))
+    return weather.approx_region_medians(_all_weather(spark, data_dir))
 
 
 def state_sales_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,11 @@ def city_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_weather.city_weather_coverage(sales, stations, daily, WEATHER_START, WEATHER_END)
 
 
+def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours from which each US station borrows weather, nearest first."""
+    return neighbours.nearest_stations(_home_stations(spark, data_dir), load(spark, data_dir, STATIONS))
+
+
 def weather_at_station_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather at each US station's coordinates, with its gaps filled from up to three close neighbours."""
     targets, stations = _home_stations(spark, data_dir), load(spark, data_dir, STATIONS)
@@ -77,5 +86,10 @@ def _home_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.station_catalog(load(spark, data_dir, STATIONS), COUNTRY)
 
 
+def _all_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = weather.station_daily(load(spark, data_dir, STATION_WEATHER))
+    return weather.attach_station_meta(daily, load(spark, data_dir, STATIONS))
+
+
 def _period_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.station_daily(load(spark, data_dir, STATION_WEATHER), WEATHER_START, WEATHER_END)

@@ -20,12 +20,19 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles several hundred small classes, and every batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On one machine tasks are small, and allocating full-size memory pages for each would take most of their time.
+LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them, only speed does."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    chosen = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if master and _is_local(master) else {}) | dict(settings or {})
+    builder = SparkSession.builder.appName("shelfcast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
     return spark.sparkContext.getCheckpointDir()
@@ -72,3 +79,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

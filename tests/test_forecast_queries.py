@@ -211,6 +211,15 @@ def test_recursive_forecast_starts_like_the_backtest_and_then_feeds_on_itself(re
     )
 
 
+def test_preview_and_unfiltered_chart(odd):
+    odd.assert_equal("forecast_preview", f"FROM forecast_all_series ORDER BY {SERIES}, sale_date LIMIT 10")
+    odd.assert_equal(
+        "daily_actual_vs_forecast",
+        """SELECT sale_date, count(*) AS series_count, sum(qty_sold) AS qty_sold, sum(pred) AS pred
+        FROM forecast_all_series GROUP BY ALL""",
+    )
+
+
 def test_chart_totals(results):
     results.assert_equal(
         "forecast_chart_totals",

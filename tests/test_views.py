@@ -22,5 +22,5 @@ def test_an_empty_list_means_no_filter(spark):
     rows = [series_rows([10 * store + product], store_id=store, product_id=product)[0] for store in (1, 2) for product in (1, 2)]
     forecast = frame(spark, MODEL_INPUT, rows).withColumn("pred", F.col("qty_sold"))
     for stores, products, total in [([], [], 66), ([1], [], 23), ([], [2], 34), ([2, 9], [1], 21)]:
-        chart = views.daily_actual_vs_forecast(views.filter_selection(forecast, stores, products))
+        chart = views.daily_actual_vs_forecast(forecast, stores, products)
         assert values(chart, "pred") == [total]
