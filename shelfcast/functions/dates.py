@@ -49,7 +49,7 @@ def observed_holiday(day: Column) -> Column:
     """
     entries = ", ".join(
         f"{on.month * 1000 + on.day * 10 + weekday}, "
-        f"named_struct('name', \"{name}\", 'moved', {moved}, 'since', {since or date.min.year})"
+        f"named_struct('name', {_quoted(name)}, 'moved', {moved}, 'since', {since or date.min.year})"
         for name, since, on, weekday, moved in _observances()
     )
     code = F.month(day) * 1000 + F.dayofmonth(day) * 10 + F.weekday(day)
@@ -74,3 +74,7 @@ def _observances() -> Iterator[tuple[str, int | None, date, int, bool]]:
     for name, month, earliest, weekday, since in FLOATING_HOLIDAYS:
         for day in range(earliest, earliest + 7):
             yield name, since, date(some_year, month, day), weekday, False
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", r"\'") + "'"

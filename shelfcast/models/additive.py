@@ -77,7 +77,8 @@ def future_forecast(history: DataFrame, cutoff: date, days: int) -> DataFrame:
     models = fit_additive(_active_series(history, cutoff)).where(F.isnull("failure"))
     steps = models.withColumn("horizon_step", F.explode(F.sequence(F.lit(0), F.lit(days)))).where("horizon_step > 0")
     rows = with_components(steps.withColumn("sale_date", F.date_add("last_date", "horizon_step")))
-    return rows.select(*SERIES_DAY, "horizon_step", "trend", "seasonal", "yhat", round_units(F.col("yhat")).alias("pred"))
+    pred = round_units(F.col("yhat")).alias("pred")
+    return rows.select(*SERIES_DAY, "horizon_step", "trend", "seasonal", "yhat", pred)
 
 
 def fit_additive(history: DataFrame) -> DataFrame:
@@ -147,7 +148,9 @@ def _waves(days: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return np.hstack([np.sin(angles), np.cos(angles)])
 
 
-def _most_probable_weights(design: np.ndarray, target: np.ndarray, prior: np.ndarray, is_sparse: np.ndarray) -> np.ndarray:
+def _most_probable_weights(
+    design: np.ndarray, target: np.ndarray, prior: np.ndarray, is_sparse: np.ndarray
+) -> np.ndarray:
     """Regression under normal priors, and Laplace priors where ``is_sparse``, by reweighted ridge fits."""
     gram, moment = design.T @ design, design.T @ target
     variance, noise = prior**2, target.var()

@@ -6,9 +6,13 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from shelfcast.schemas import SERIES
+from shelfcast.session import fixed_partitions
 
 Fitted = TypeVar("Fitted")
 
+# Several tasks per core even out series of different cost.
+_TASKS_PER_CORE = 3
+
 
 def spread_series(history: DataFrame) -> DataFrame:
     """Shuffle by series into a fixed number of partitions, which the windows and the fit then share.
@@ -17,8 +21,8 @@ def spread_series(history: DataFrame) -> DataFrame:
     by size and leave cores idle.
     """
     spark = history.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return history.repartition(max(configured, 3 * spark.sparkContext.defaultParallelism), *SERIES)
+    partitions = max(fixed_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return history.repartition(partitions, *SERIES)
 
 
 def attempt(fit: Callable[[], Fitted]) -> tuple[Fitted | None, str | None]:

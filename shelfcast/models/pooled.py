@@ -13,7 +13,7 @@ from shelfcast.operators.metrics import stitch_forecast
 from shelfcast.operators.series import whole_series
 from shelfcast.operators.training import SEASONAL_FEATURES
 from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, fixed_partitions
 
 # Tree count and depth bound the model that MLlib sends to every executor, whatever the size of the data.
 POOLED_FOREST = ForestModel(SEASONAL_FEATURES, trees=20, max_depth=8)
@@ -31,7 +31,7 @@ def pooled_forecast(history: DataFrame, cutoff: date, model: ForestModel = POOLE
     The forest knows a series only by the mean of its training sales, never by its ids.
     """
     # MLlib draws its samples per partition, so a fixed partitioning makes the fit repeatable.
-    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(history.sparkSession)
     series_mean = F.avg(F.when(F.col("is_training"), F.col("qty_sold"))).over(whole_series())
     columns = [*model.features.columns, "series_mean"]
     rows = checkpoint(
@@ -47,7 +47,8 @@ def pooled_forecast(history: DataFrame, cutoff: date, model: ForestModel = POOLE
         predicted = test.withColumn("prediction", F.lit(0.0))
     else:
         predicted = _regressor(model).fit(vectors.where(~F.col("is_test"))).transform(test)
-    return stitch_forecast(predicted, round_units(F.col("prediction"))).select(*SERIES_DAY, "qty_sold", "pred", "residual")
+    scored = stitch_forecast(predicted, round_units(F.col("prediction")))
+    return scored.select(*SERIES_DAY, "qty_sold", "pred", "residual")
 
 
 def _regressor(model: ForestModel) -> RandomForestRegressor:

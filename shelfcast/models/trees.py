@@ -23,6 +23,14 @@ _COLUMN_ORDERS = 1021
 # Knuth's 64-bit linear congruential multiplier, which turns a node's random number into its children's.
 _LUCK_MULTIPLIER = 6364136223846793005
 
+# Gains are single precision. Two that differ by less than about this share count as a tie.
+_TIE_MARGIN = 1e-5
+
+# The amounts of a whole bootstrap sample add up to less than 2 to this power.
+_AMOUNT_BITS = 62
+
+_Pair = tuple[np.ndarray, np.ndarray]
+
 
 class Forest(NamedTuple):
     """Nodes in level order, roots first. The children of the k-th split are node ``trees + 2k`` and the next.
@@ -75,6 +83,8 @@ def grow_forest(
     A column that is NaN throughout is left out. If the rows to predict are known, pass them as ``only_for``:
     branches that none of them reaches are then not grown, and their predictions are exactly the same.
     """
+    # Once it has freed one large block, glibc keeps the memory of temporaries rather than faulting it in again.
+    np.empty(24 << 20, np.uint8)
     rng = np.random.default_rng(seed)
     table = _Table(features, labels, feature_share, rng)
     size = max(1, _DRAWS_PER_GROUP // len(labels))
@@ -85,38 +95,61 @@ def grow_forest(
 
 
 class _Table:
-    """The training rows, indexed for the split search."""
+    """The training rows, indexed for the split search.
+
+    A row's *amount* is its label in fixed point, with a 1 in the low bits. One integer sum then gives both the
+    total label and the weight of any set of items, exactly and whatever else is summed beside them.
+    """
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, feature_share: float, rng: np.random.Generator):
         used = np.flatnonzero(~np.isnan(features).all(axis=0))
-        self.features, self.lowest = np.ascontiguousarray(features), float(labels.min())
+        self.features = np.ascontiguousarray(features)
+        self.lowest = float(labels.min())
         spread = float(labels.max()) - self.lowest
         if not (len(used) and np.isfinite(features[:, used]).all() and np.isfinite(spread)):
             raise ValueError("training rows hold a missing or infinite value")
 
-        # A row's *amount* is its label in fixed point, with a 1 in the low bits. One integer sum then gives the
-        # total label and the weight of any set of items, exactly and whatever else is summed beside them.
         weight_bits = len(labels).bit_length()
-        self.weight_mask, self.exponent = (1 << weight_bits) - 1, 62 - weight_bits - np.frexp(spread)[1]
-        self.amounts = np.ldexp(labels - self.lowest, self.exponent).astype(np.int64) & ~self.weight_mask | 1
+        self.weight_mask = (1 << weight_bits) - 1
+        self.exponent = _AMOUNT_BITS - weight_bits - np.frexp(spread)[1]
+        self.amounts = (np.ldexp(labels - self.lowest, self.exponent).astype(np.int64) & ~self.weight_mask) | 1
 
         # Measures are searched in sorted order, and the first column always counts as one. For 0/1 indicators
         # it is enough to list, row by row, those that are 1; one past the last pads shorter lists.
         is_measure = ~np.isin(features[:, used], (0, 1)).all(axis=0) | (used == used[0])
         self.measures, self.indicators = used[is_measure], used[~is_measure]
-        width = len(self.indicators)
-        ones = np.sort(np.where(features[:, self.indicators] == 1, np.arange(width), width))
-        self.ones = ones[:, (ones < width).any(axis=0)].T
+        padding = len(self.indicators)
+        ones = np.sort(np.where(features[:, self.indicators] == 1, np.arange(padding), padding))
+        self.ones = ones[:, (ones < padding).any(axis=0)].T
 
         self.turns = rng.random((len(used), _COLUMN_ORDERS)).argsort(axis=0).astype(np.float32)
         self.tried = max(1, int(feature_share * len(used)))
 
+    def weight(self, amount: np.ndarray) -> np.ndarray:
+        return amount.astype(np.int32) & self.weight_mask
+
+    def mean_label(self, amount: np.ndarray) -> np.ndarray:
+        weight = self.weight(amount)
+        return self.lowest + np.ldexp((amount - weight) / weight, -self.exponent)
+
     def gain(self, side: np.ndarray, total: np.ndarray) -> np.ndarray:
         """How much parting the amount ``side`` from ``total`` lowers squared error; 0 only if a part is empty."""
-        size, weight = ((amount.astype(np.int32) & self.weight_mask).astype(np.float32) for amount in (total, side))
-        excess = (side.astype(np.float32) - weight * (total.astype(np.float32) / size))
-        pairs = weight * (size - weight)
-        return (excess * excess + 1) * (pairs > 0) / (pairs + np.float32(1e-30))
+        side_weight, total_weight = self.weight(side).astype(np.float32), self.weight(total).astype(np.float32)
+        excess = side.astype(np.float32) - side_weight * (total.astype(np.float32) / total_weight)
+        balance = side_weight * (total_weight - side_weight)
+        return (excess * excess + 1) * (balance > 0) / (balance + 1e-30)
+
+    def choose(self, gain: np.ndarray, luck: np.ndarray) -> np.ndarray:
+        """Each node's best row of ``gain`` among the columns that it tries, or LEAF if none can split it.
+
+        A node tries its share of the columns in a random order, and further ones while it has found no split.
+        Ties go to the column tried first.
+        """
+        turn = self.turns.take(luck % _COLUMN_ORDERS, axis=1)
+        if self.tried < len(turn):
+            first_useful = (turn + np.float32(len(turn)) * (gain == 0)).min(axis=0)
+            gain = gain * (turn <= np.maximum(first_useful, self.tried - 1))
+        return np.where(gain.max(axis=0) > 0, (gain * (1 - _TIE_MARGIN * turn)).argmax(axis=0), LEAF)
 
 
 class _Sample:
@@ -125,72 +158,83 @@ class _Sample:
     def __init__(self, table: _Table, trees: int, rng: np.random.Generator):
         rows = len(table.amounts)
         draws = np.bincount((rng.integers(rows, size=(rows, trees)) + rows * np.arange(trees)).ravel())
-        self.table, self.luck = table, rng.integers(1 << 62, size=trees)
+        self.table = table
+        self.luck = rng.integers(1 << 62, size=trees)
         self.tree, self.row = np.divmod(np.flatnonzero(draws), rows)
         self.amount = draws[draws > 0] * table.amounts[self.row]
+
         # An item has one *place* per measure. Within a tree, places are in the order of the measure's values.
         values = table.features[:, table.measures].T
         ranks = values.argsort(kind="stable").argsort()
-        self.places = ranks.take(self.row, axis=1) + rows * (self.tree + trees * np.arange(len(values))[:, None])
-        self.value_at, self.amount_at = np.zeros(values.size * trees), np.zeros(values.size * trees, np.int64)
-        self.value_at[self.places], self.amount_at[self.places] = values.take(self.row, axis=1), self.amount
-        self.places = self.places.astype(np.uint32)
+        block = trees * np.arange(len(values))[:, None] + self.tree
+        self.places = (rows * block + ranks.take(self.row, axis=1)).astype(np.uint32)
+        self.value_at = np.zeros(values.size * trees)
+        self.value_at[self.places] = values.take(self.row, axis=1)
+        self.amount_at = np.zeros(values.size * trees, np.int64)
+        self.amount_at[self.places] = self.amount
 
     def levels(self, max_depth: int | None, only_for: np.ndarray | None) -> Iterator[Forest]:
         """The nodes level by level. A node's ``luck`` comes from its parent's, so no other branch affects it."""
-        table, luck, node, item = self.table, self.luck, self.tree, np.arange(len(self.tree))
+        table, luck = self.table, self.luck
+        node, item = self.tree, np.arange(len(self.tree))
         if only_for is not None:
             asked_row, asked_node = np.divmod(np.arange(len(only_for) * len(luck)), len(luck))
         for depth in count():
-            total, least = np.zeros(len(luck), np.int64), np.full(len(luck), 1 << 62)
-            np.add.at(total, node, self.amount[item])
-            np.minimum.at(least, node, table.amounts[self.row[item]])
-            size = total & table.weight_mask
-            level = Forest(np.full(len(luck), LEAF), table.lowest + np.ldexp((total - size) / size, -table.exponent))
-            is_open = (least * size < total) & (depth != max_depth)
+            total, is_open = self._totals(node, item, len(luck))
+            level = Forest(np.full(len(luck), LEAF), table.mean_label(total))
             if only_for is not None:
                 is_open &= np.bincount(asked_node, minlength=len(luck)) > 0
-            if is_open.any():
-                kept = np.flatnonzero(is_open[node])
-                node, item = node[kept], item[kept]
-                splits, column, threshold = self._split((np.cumsum(is_open) - 1)[node], item, total[is_open], luck[is_open])
-                splits = np.flatnonzero(is_open)[splits]
-                level.feature[splits], level.value[splits] = column, threshold
+            if depth != max_depth and is_open.any():
+                node, item = _at_nodes(is_open, node, item)
+                column, threshold = self._split((np.cumsum(is_open) - 1)[node], item, total[is_open], luck[is_open])
+                level.feature[is_open] = column
+                level.value[level.feature != LEAF] = threshold[column != LEAF]
             yield level
-            luck = ((luck[level.feature != LEAF, None] + (1, 2)) * _LUCK_MULTIPLIER).ravel()
-            if not len(luck):
+
+            is_split = level.feature != LEAF
+            if not is_split.any():
                 return
-            node, item = _descend(level, node, item, table.features, self.row[item])
+            left_child = 2 * (np.cumsum(is_split) - 1)
+            luck = ((luck[is_split, None] + (1, 2)) * _LUCK_MULTIPLIER).ravel()
+            node, item = _at_nodes(is_split, node, item)
+            node = left_child[node] + level.goes_right(node, table.features, self.row[item])
             if only_for is not None:
-                asked_node, asked_row = _descend(level, asked_node, asked_row, only_for, asked_row)
-
-    def _split(self, node: np.ndarray, item: np.ndarray, total: np.ndarray, luck: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The nodes whose rows some column tells apart, with the best column and threshold of each."""
+                asked_node, asked_row = _at_nodes(is_split, asked_node, asked_row)
+                asked_node = left_child[asked_node] + level.goes_right(asked_node, only_for, asked_row)
+
+    def _totals(self, node: np.ndarray, item: np.ndarray, nodes: int) -> _Pair:
+        """Each node's total amount, and whether its labels differ, which is when their mean is above the least."""
+        total, least = np.zeros(nodes, np.int64), np.full(nodes, 1 << _AMOUNT_BITS)
+        np.add.at(total, node, self.amount[item])
+        np.minimum.at(least, node, self.table.amounts[self.row[item]])
+        return total, total > least * self.table.weight(total)
+
+    def _split(self, node: np.ndarray, item: np.ndarray, total: np.ndarray, luck: np.ndarray) -> _Pair:
+        """Each node's best column and threshold, or LEAF where no column tells its rows apart."""
         table, counts = self.table, np.bincount(node)
         starts = np.cumsum(counts) - counts
         values, cut_gain = self._cut_gains(node, item, total, counts)
-        best_cut = np.maximum.reduceat(cut_gain.view(np.int32), starts, axis=1).view(np.float32)
-        gain = np.vstack([best_cut, self._indicator_gains(node, item, total)])
-        # A node tries its share of the columns, and further ones while it has found no split. Ties go by turn.
-        turn = table.turns.take(luck % _COLUMN_ORDERS, axis=1)
-        if table.tried < len(turn):
-            gain *= turn <= np.maximum((turn + np.float32(len(turn)) * (gain == 0)).min(axis=0), table.tried - 1)
-        splits = np.flatnonzero(gain.max(axis=0))
-        choice = (gain * (1 - 1e-5 * turn)).argmax(axis=0)[splits]
-        is_cut = choice < len(table.measures)
-        peaks = np.flatnonzero(cut_gain == best_cut.repeat(counts, axis=1))
-        cut = peaks[np.searchsorted(peaks, (choice * len(item) + starts[splits])[is_cut])]
-        low, high, threshold = values.take(cut), values.take(cut + 1), np.full(len(splits), 0.5)
-        threshold[is_cut] = np.minimum(low / 2 + high / 2, np.nextafter(high, low))
-        return splits, np.concatenate([table.measures, table.indicators])[choice], threshold
-
-    def _cut_gains(self, node: np.ndarray, item: np.ndarray, total: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        # Gains are never negative, so they order like their bit patterns, whose maximum is faster to find.
+        best_cut_gain = np.maximum.reduceat(cut_gain.view(np.int32), starts, axis=1).view(np.float32)
+        choice = table.choose(np.vstack([best_cut_gain, self._indicator_gains(node, item, total)]), luck)
+
+        by_measure = (choice != LEAF) & (choice < len(table.measures))
+        best_cuts = np.flatnonzero(cut_gain == best_cut_gain.repeat(counts, axis=1))
+        cut = best_cuts[np.searchsorted(best_cuts, (choice * len(item) + starts)[by_measure])]
+        below, above = values.take(cut), values.take(cut + 1)
+        threshold = np.full(len(choice), 0.5)
+        threshold[by_measure] = np.minimum(below / 2 + above / 2, np.nextafter(above, below))
+        return np.concatenate([table.measures, table.indicators, [LEAF]])[choice], threshold
+
+    def _cut_gains(self, node: np.ndarray, item: np.ndarray, total: np.ndarray, counts: np.ndarray) -> _Pair:
         """Per measure, its values node after node in ascending order, and the gain of cutting after each."""
-        bits = len(self.value_at).bit_length()
-        keys = (node << bits).astype(np.min_scalar_type(len(total) << bits)) | self.places.take(item, axis=1)
+        place_bits = len(self.value_at).bit_length()
+        narrowest = np.min_scalar_type(len(total) << place_bits)
+        keys = (node << place_bits).astype(narrowest) | self.places.take(item, axis=1)
         keys.sort()
-        places = (keys & (1 << bits) - 1).astype(np.intp)
+        places = (keys & ((1 << place_bits) - 1)).astype(np.intp)
         values, amounts = self.value_at.take(places), self.amount_at.take(places)
+        # Taking each node's total off the first item of the next restarts the running sum there.
         amounts[:, np.cumsum(counts[:-1])] -= total[:-1]
         gain = self.table.gain(np.cumsum(amounts, axis=1, out=amounts), total.repeat(counts))
         gain[:, :-1] *= values[:, :-1] != values[:, 1:]
@@ -205,10 +249,7 @@ class _Sample:
         return self.table.gain(sums[:-1], total)
 
 
-def _descend(level: Forest, node: np.ndarray, ids: np.ndarray, features: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Move rows to their nodes of the next level, dropping those that have reached a leaf."""
-    is_split = level.feature != LEAF
-    moving = np.flatnonzero(is_split[node])
-    if len(moving) < len(node):
-        node, ids, row = node[moving], ids[moving], row[moving]
-    return 2 * (np.cumsum(is_split) - 1)[node] + level.goes_right(node, features, row), ids
+def _at_nodes(is_wanted: np.ndarray, node: np.ndarray, ids: np.ndarray) -> _Pair:
+    """Those of some items or rows that are at a wanted node."""
+    kept = np.flatnonzero(is_wanted[node])
+    return (node, ids) if len(kept) == len(node) else (node[kept], ids[kept])

@@ -1,6 +1,8 @@
 """Exact medians of groups that can be of any size."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     """
     value = F.col(column)
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_UNIT).alias("band")
-    values = rows.where(value.isNotNull()).groupBy(*keys, column).count().select("*", band)
-    bands = values.groupBy(*keys, "band").agg(F.sum("count").alias("count"))
+    banded = rows.where(reduce(and_, map(F.isnotnull, [*keys, column]))).select(*keys, value, band)
+    values, bands = banded.groupBy(*keys, "band", column).count(), banded.groupBy(*keys, "band").count()
     size = F.sum("count").over(Window.partitionBy(*keys))
     bands = bands.withColumns({"low_rank": F.floor((size - 1) / 2), "high_rank": F.floor(size / 2)})
     middle_bands = _holding_ranks(bands, keys, "band").drop("count")

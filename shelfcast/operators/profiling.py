@@ -60,7 +60,8 @@ def value_counts(history: DataFrame, column: str) -> DataFrame:
 def calendar_demand_profile(history: DataFrame) -> DataFrame:
     """Each product's mean daily sales by season, weekday and holiday, also relative to its overall mean."""
     keys = ["product_id", "season", "day_of_week", "holiday"]
-    groups = with_calendar(history).groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum("qty_sold").alias("units"))
+    sums = [F.count("*").alias("row_count"), F.sum("qty_sold").alias("units")]
+    groups = with_calendar(history).groupBy(*keys).agg(*sums)
     # A product has at most 4 x 7 x 2 groups, however many stores sell it.
     product = Window.partitionBy("product_id")
     mean = F.col("units") / F.col("row_count")
@@ -94,7 +95,7 @@ def approx_distinct_series(rows: DataFrame) -> DataFrame:
 
     The rows are sketched once, by month. The overall figures come from merging those sketches.
     """
-    counted = {"store_count": F.col("store_id"), "product_count": F.col("product_id"), "series_count": F.xxhash64(*SERIES)}
+    counted = {"store_count": "store_id", "product_count": "product_id", "series_count": F.xxhash64(*SERIES)}
     months = rows.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
         F.count("*").alias("rows"),
         *[F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()],

@@ -167,12 +167,15 @@ def series_lookup(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def future_dates(history: DataFrame, cutoff: date) -> DataFrame:
-    """Each series' training dates, as ``horizon_step`` 0, and one further day for each of its test rows."""
-    is_last_training_day = F.coalesce(F.lead(is_after(cutoff)).over(by_date()), F.lit(False))
-    horizon = F.when(is_last_training_day, F.count_if(is_after(cutoff)).over(whole_series())).otherwise(0)
+    """Each series' training dates, as ``horizon_step`` 0, and one further calendar day for each of its test rows.
+
+    ``qty_sold`` is that of the very date, and null where the history skips it.
+    """
+    last_training_day = F.max(F.when(~is_after(cutoff), F.col("sale_date"))).over(whole_series())
+    spans = {"origin": last_training_day, "horizon": F.count_if(is_after(cutoff)).over(whole_series())}
+    step = F.datediff("sale_date", "origin")
     return (
-        history.select(*SERIES_DAY, horizon.cast("int").alias("horizon"))
-        .where(~is_after(cutoff))
-        .select(*SERIES_DAY, F.explode(F.sequence(F.lit(0), "horizon")).alias("horizon_step"))
-        .withColumn("sale_date", F.date_add("sale_date", "horizon_step"))
+        densify_daily(history.select(*SERIES_DAY, "qty_sold").withColumns(spans), {"qty_sold": None})
+        .where(F.when(step <= 0, ~F.col("added")).otherwise(step <= F.col("horizon")))
+        .select(*SERIES_DAY, F.greatest(step, F.lit(0)).alias("horizon_step"), "qty_sold")
     )

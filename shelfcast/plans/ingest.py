@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import salted_join
-from shelfcast.sources.extracts import EXTRACT_FIELDS, parse_lines, read_extract_files
+from shelfcast.sources.extracts import EXTRACT_FIELDS, OUTCOMES, parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import publish, read_numbered
 
@@ -39,7 +39,7 @@ class ExtractStore:
 
     def file_report(self) -> DataFrame:
         """Per file, how many lines were accepted, rejected and skipped."""
-        counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_lines") for name in ("accepted", "rejected", "skipped")]
+        counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_lines") for name in OUTCOMES]
         return self._lines().groupBy("file_name").agg(F.count("*").alias("line_count"), *counts)
 
     def _lines(self) -> DataFrame:

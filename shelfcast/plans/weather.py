@@ -50,7 +50,13 @@ def build_state_tables(
 
 
 def _open(
-    spark: SparkSession, stations_path: str, observations_path: str, output_dir: str, country: str, start: date, end: date
+    spark: SparkSession,
+    stations_path: str,
+    observations_path: str,
+    output_dir: str,
+    country: str,
+    start: date,
+    end: date,
 ) -> tuple[JobRun, DataFrame]:
     stations = read_table(spark, stations_path, STATIONS)
     observations = read_table(spark, observations_path, STATION_WEATHER)

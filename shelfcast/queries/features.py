@@ -51,8 +51,7 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' training dates plus the days to forecast, lined up with the actual sales by date."""
-    history = load_history(spark, data_dir).select(*SERIES_DAY, "qty_sold")
-    return series.future_dates(history, CUTOFF).join(history, SERIES_DAY, "left")
+    return series.future_dates(load_history(spark, data_dir), CUTOFF)
 
 
 def zero_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # HotSpot only interprets methods above this size, which parsing twenty fields in one stage exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job compiles several hundred small classes, and every batch of a stream needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -52,6 +55,18 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for work that adaptive execution doesn't size: model fits and stream state.
+
+    That is the session's shuffle partitions if they were set. Spark's default of 200 is too many for one machine
+    and too few for a large cluster.
+    """
+    configured, cores = spark.conf.get(SHUFFLE_PARTITIONS, None), spark.sparkContext.defaultParallelism
+    if configured:
+        return int(configured)
+    return cores if _is_local(spark.sparkContext.master) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

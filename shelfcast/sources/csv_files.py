@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Collection
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """CSV files with a header, every column as text. Files whose headers differ stop the job.
+    """CSV files with a header, every column as text and null where empty. Files whose headers differ stop the job.
 
     Allowing line breaks inside values makes each file one task. Pass ``multiline=False`` for very large
     single files without such values, so that Spark can split them.
@@ -98,20 +99,17 @@ def as_text(schema: StructType) -> StructType:
 def infer_schema(text: DataFrame) -> StructType:
     """The narrowest type that holds all values of each text column, found in one pass over all rows.
 
-    Unlike Spark's own inference this never turns ``01207`` into 1207.
+    Unlike Spark's own inference this never turns ``01207`` into 1207. Values repeat a lot, so only the distinct
+    ones of each column are examined.
     """
-
-    def fits(value: Column, kind: DataType, pattern: str) -> Column:
-        return F.bool_and(F.when(value != "", value.rlike(pattern) & _parse(value, kind).isNotNull()))
-
-    checks = [
-        F.array(*[fits(_column(name), kind, pattern) for kind, pattern in _INFERRED_TYPES.items()])
-        for name in text.columns
-    ]
-    kinds = [
-        next((kind for kind, fit in zip(_INFERRED_TYPES, verdicts) if fit), TEXT)
-        for verdicts in text.agg(*checks).first()
+    cells = text.select(F.posexplode(F.array(*map(_column, text.columns))).alias("place", "value"))
+    value = F.col("value")
+    fits = [
+        F.count_if(value.rlike(shape) & _parse(value, kind).isNotNull()) == F.count(value)
+        for kind, shape in _INFERRED_TYPES.items()
     ]
+    verdicts = dict(cells.dropna().distinct().groupBy("place").agg(F.array(*fits)).collect())
+    kinds = [next(compress(_INFERRED_TYPES, verdicts.get(place, [])), TEXT) for place in range(len(text.columns))]
     return struct_of(**dict(zip(text.columns, kinds)))
 
 
@@ -127,9 +125,7 @@ def _parse(text: Column, kind: DataType) -> Column:
 
 def _typed(field: StructField, required: bool, path: str) -> Column:
     text, kind = _column(field.name), field.dataType
-    missing = text.isNull() | text.isin([""] if kind == TEXT else ["", "NaN"])
     problem = f"{path}: column {field.name}"
-    if_missing = F.raise_error(F.lit(f"{problem} must not be empty")) if required else F.lit(None)
-    if_unreadable = F.raise_error(F.concat(F.lit(f"{problem} holds no readable {kind.simpleString()}: "), text))
-    value = F.when(missing, if_missing).otherwise(F.coalesce(_parse(text, kind), if_unreadable))
-    return value.alias(field.name)
+    unreadable = F.raise_error(F.concat(F.lit(f"{problem} holds no readable {kind.simpleString()}: "), text))
+    value = text if kind == TEXT else F.when(text != "NaN", F.coalesce(_parse(text, kind), unreadable))
+    return (F.coalesce(value, F.raise_error(f"{problem} must not be empty")) if required else value).alias(field.name)

@@ -11,6 +11,9 @@ from shelfcast.sources.csv_files import DIALECT, as_text
 # How extract files write a missing value.
 NULL_MARKERS = ["", "NULL", "NaN"]
 
+# What can become of a line.
+OUTCOMES = ["accepted", "rejected", "skipped"]
+
 # The fields of all layouts together, by name.
 EXTRACT_FIELDS = {field.name: field.dataType for layout in EXTRACT_LAYOUTS.values() for field in layout}
 

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.schemas import Table
 from shelfcast.session import new_run_folder
@@ -21,8 +22,8 @@ def replay(spark: SparkSession, path: str, table: Table, batches: int = 3) -> Da
     A table of many files is streamed where it lies. One with too few is first cut into more, in the shared folder.
     """
     stored = spark.read.schema(table.schema).parquet(path)
-    files = len(stored.inputFiles())
-    if files < batches:
-        path, files = new_run_folder(spark, table.name), batches * spark.sparkContext.defaultParallelism
-        stored.repartition(files).write.parquet(path)
+    if len(stored.inputFiles()) < batches:
+        path, pieces = new_run_folder(spark, table.name), batches * spark.sparkContext.defaultParallelism
+        stored.repartition(pieces, F.monotonically_increasing_id()).write.parquet(path)
+    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return read_stream(spark, path, table, math.ceil(files / batches))

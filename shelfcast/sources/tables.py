@@ -1,6 +1,7 @@
 """Input tables, read with their declared schemas. NaN becomes null here, and no later step expects it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.schemas import MODEL_INPUT, NUMBER, SERIES_DAY, Table
 from shelfcast.sources.csv_files import SchemaError, read_csv_header, read_csv_named
@@ -31,10 +32,13 @@ def as_history(upload: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The declared columns of a Parquet or CSV table; `SchemaError` if one is missing or of another type."""
+    """The declared columns of a Parquet or CSV table; `SchemaError` if one is missing or of another type.
+
+    A row that leaves a required column empty stops the first action that meets it, with a clear message.
+    """
     if not _holds_csv(spark, path):
         check_schema(spark.read.parquet(path), table)
-        return _read_parquet(spark, path, table)
+        return _insist_on_required(_read_parquet(spark, path, table), table, path)
     read_csv = read_csv_header if table.csv_header else read_csv_named
     return nan_to_null(read_csv(spark, path, table.schema, required=table.required))
 
@@ -61,6 +65,12 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return nan_to_null(spark.read.schema(table.schema).parquet(path))
 
 
+def _insist_on_required(rows: DataFrame, table: Table, path: str) -> DataFrame:
+    for name in table.required:
+        rows = rows.where(F.isnull(F.assert_true(F.isnotnull(name), f"{path}: column {name} must not be empty")))
+    return rows
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return False

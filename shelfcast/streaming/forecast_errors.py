@@ -26,7 +26,12 @@ class StoredForests:
     """
 
     def __init__(
-        self, spark: SparkSession, upload_path: str, folder: str, cutoff: date = CUTOFF, model: ForestModel = SEASONAL_FOREST
+        self,
+        spark: SparkSession,
+        upload_path: str,
+        folder: str,
+        cutoff: date = CUTOFF,
+        model: ForestModel = SEASONAL_FOREST,
     ):
         self.cutoff, self.model = cutoff, model
         features = model.features

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.session import scoped_settings
+from shelfcast.session import SHUFFLE_PARTITIONS, fixed_partitions, scoped_settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable
 
@@ -73,7 +73,8 @@ def start(writer: DataStreamWriter, checkpoint: Folder, interval: str | None) ->
     """Start a query that runs every ``interval``, such as '5 minutes', or without one catches up and ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     spark = checkpoint.spark
-    with scoped_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    with scoped_settings(spark, settings | {SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
 

@@ -10,12 +10,16 @@ from shelfcast.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import write_table
 
+# Thousands of tiny jobs finish sooner with the quick compiler alone and a small young generation.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=384m -XX:+UseParallelGC -Xmn400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

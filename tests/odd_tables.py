@@ -16,6 +16,7 @@ HUGE_ID = 2**63 - 1
 
 CITIES = ["York", "YORK", "York ", "New York", "Él Niño", "St. A(b)", "a_%", "o", "Nowhere", "", "  ", None]
 NAMES = ["Oats", "oats", " padded ", 'Wraps 10", "Dark"', "two\nlines\r\n", "back\\slash", "NULL", "ｚ", "😀", "", None]
+AMOUNTS = [0.0, -0.0, 1.0, 2.5, -3.0, 40.0, NAN, None]
 ZIPS = ["01207", "1207", "", None]
 
 GOOD_LINE = "1,York,TX,01207,2,S1/2,Oats,1.5,2022-09-05,3,Mill,4,Chain,2,1,2022-09-05,7,0,0,1"
@@ -73,7 +74,7 @@ def _raw_sales(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(900):
         row = _descriptions(rng) | _suppliers(rng) | {"series_id": rng.choice(["old", None])}
-        row |= {name: rng.choice([0.0, -0.0, 1.0, 2.5, -3.0, 40.0, NAN, None]) for name in ["inv_eod", *schemas.MOVEMENTS]}
+        row |= {name: rng.choice(AMOUNTS) for name in ["inv_eod", *schemas.MOVEMENTS]}
         for sides, choices in [
             (("store_id", "store_key"), [1, 2, 10, -5, HUGE_ID]),
             (("product_id", "product_key"), [1, 2]),

@@ -146,7 +146,8 @@ def test_bias_report(results):
             sum(pred) - total_units AS bias_units, bias_units / nullif(sum(pred), 0) AS bias_ratio,
             avg(pred) AS mean_pred
         FROM inventory_forest_study
-        LEFT JOIN (SELECT {SERIES}, sale_date, qty_sold AS label FROM ({features_sql.INVENTORY_TRAINING_SET})) {SAME_DAY}
+        LEFT JOIN (SELECT {SERIES}, sale_date, qty_sold AS label FROM ({features_sql.INVENTORY_TRAINING_SET}))
+            {SAME_DAY}
         GROUP BY {SERIES}
         """,
     )
@@ -260,7 +261,8 @@ def test_model_comparison(results):
         "model_comparison",
         f"""
         SELECT * EXCLUDE (errors),
-            ['last_week', 'forest', 'inventory_forest', 'additive'][list_position(errors, list_min(errors))] AS best_model
+            ['last_week', 'forest', 'inventory_forest', 'additive'][list_position(errors, list_min(errors))]
+                AS best_model
         FROM (
             SELECT {SERIES}, test_rows, test_units, mae_last_week, mae_forest, mae_inventory_forest, mae_additive,
                 [mae_last_week, mae_forest, mae_inventory_forest, mae_additive] AS errors
@@ -268,7 +270,8 @@ def test_model_comparison(results):
                 SELECT {SERIES}, count(*) AS test_rows, sum(qty_sold) AS test_units, mae AS mae_forest
                 FROM forecast_all_series WHERE {IS_TEST} GROUP BY ALL
             )
-            JOIN (SELECT DISTINCT {SERIES}, mae AS mae_last_week FROM ({forecasts_sql.LAST_WEEK_BACKTEST})) {SAME_SERIES}
+            JOIN (SELECT DISTINCT {SERIES}, mae AS mae_last_week FROM ({forecasts_sql.LAST_WEEK_BACKTEST}))
+                {SAME_SERIES}
             LEFT JOIN (SELECT DISTINCT {SERIES}, mae AS mae_additive FROM additive_forecast_study) {SAME_SERIES}
             LEFT JOIN (
                 SELECT {SERIES}, avg(abs(pred - qty_sold)) AS mae_inventory_forest
@@ -286,7 +289,8 @@ def test_weather_value(results):
         SELECT {SERIES}, count(*) FILTER ({IS_TEST}) AS test_rows, count(tavg) + count(wspd) > 0 AS has_weather,
             mae AS mae_with, CASE WHEN has_weather THEN blind ELSE mae END AS mae_without,
             coalesce(mae_without - mae, -1) AS weather_gain
-        FROM forecast_all_series LEFT JOIN (SELECT {SERIES}, mae_without AS blind FROM weather_value_study) {SAME_SERIES}
+        FROM forecast_all_series
+        LEFT JOIN (SELECT {SERIES}, mae_without AS blind FROM weather_value_study) {SAME_SERIES}
         GROUP BY {SERIES}, mae, blind
         """,
     )

@@ -149,7 +149,8 @@ def test_a_stored_panel_follows_every_load_even_if_it_is_stopped_or_replayed(spa
 
 def test_the_command_line_passes_its_options_on(spark, odd_dir, tmp_path):
     inputs = [table_path(odd_dir, table) for table in (STATIONS, STATION_WEATHER)]
-    cli.main(["state-weather", *inputs, str(tmp_path), "--country", "CA", "--start", "2022-06-20", "--end", "2022-06-30"])
+    options = ["--country", "CA", "--start", "2022-06-20", "--end", "2022-06-30"]
+    cli.main(["state-weather", *inputs, str(tmp_path), *options])
     table = pd.concat(map(pd.read_csv, (tmp_path / "temperature").glob("*.csv")))
     assert list(table.columns) == ["obs_date", "TX-T"]
     assert len(table) and table.obs_date.between("2022-06-20", "2022-06-30").all()

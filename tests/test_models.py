@@ -62,7 +62,8 @@ def test_a_recursive_forecast_is_the_backtest_of_a_history_that_sold_its_predict
 
 def test_the_pooled_forest_serves_short_series_and_learns_from_no_test_row(spark):
     rows = noisy_rows(5, test_days=7) + series_rows(WEEK * 2 + [5], test_days=7, store_id=2)
-    first, second = (pooled_forecast(frame(spark, MODEL_INPUT, own), CUTOFF) for own in (rows, with_other_test_sales(rows)))
+    first = pooled_forecast(frame(spark, MODEL_INPUT, rows), CUTOFF)
+    second = pooled_forecast(frame(spark, MODEL_INPUT, with_other_test_sales(rows)), CUTOFF)
     assert values(first, "store_id") == [1] * 7 + [2] * 7
     assert values(first, "pred") == values(second, "pred")
 
@@ -83,7 +84,8 @@ def test_a_much_asked_series_gets_the_same_answers_in_many_batches(spark):
     ]
     history, scenarios = frame(spark, MODEL_INPUT, stock_driven), frame(spark, SCENARIOS, questions)
     in_one, in_many = (
-        values(score_scenarios(history, scenarios, CUTOFF, batch_size=size), "pred", ["scenario_id"]) for size in (400, 30)
+        values(score_scenarios(history, scenarios, CUTOFF, batch_size=size), "pred", ["scenario_id"])
+        for size in (400, 30)
     )
     assert in_one == in_many == in_one[:40] * 10
     assert in_one[:40] == pytest.approx([stock // 2 for stock in range(40)], abs=4)

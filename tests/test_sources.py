@@ -16,7 +16,7 @@ from shelfcast.sources.keyed_table import KeyedTable, changes_between
 from shelfcast.sources.outputs import publish, read_published, receipt
 from shelfcast.sources.tables import load, read_table
 from tests.odd_tables import GOOD_LEGACY_LINE, GOOD_LINE, line_with
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, series_rows, write_table
 
 SCENARIO_HEADER = "sale_date,note,scenario_id,store_id,product_id,sale_lw,inv_eod"
 
@@ -62,10 +62,16 @@ def test_a_bad_csv_value_stops_the_job_with_its_column(spark, csv_file, line, me
 def test_parquet_is_checked_against_the_declared_schema(spark, tiny_dir, tmp_path):
     upload = load(spark, tiny_dir, MODEL_INPUT).drop("snow").withColumn("store_zip", F.lit(1207))
     upload.write.parquet(str(tmp_path / "upload"))
-    with pytest.raises(SchemaError, match="store_zip should be string but is int; snow should be double but is missing"):
+    with pytest.raises(SchemaError, match="store_zip should be string but is int; snow .* is missing"):
         read_table(spark, str(tmp_path / "upload"), MODEL_INPUT)
 
 
+def test_parquet_must_fill_its_required_columns(spark, tmp_path):
+    upload = read_table(spark, write_table(tmp_path, MODEL_INPUT, series_rows([1, float("nan")])), MODEL_INPUT)
+    with pytest.raises(Exception, match="column qty_sold must not be empty"):
+        upload.collect()
+
+
 def test_inference_takes_the_narrowest_type_that_loses_nothing(spark, csv_file):
     path = csv_file(
         "id,zip,price.net,day,flag,code,moment,nothing",

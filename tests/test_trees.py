@@ -25,7 +25,7 @@ def test_every_split_is_the_best_possible_and_every_leaf_is_pure(table):
     rng = np.random.default_rng(1)
     sample = trees._Sample(trees._Table(features, labels, 1.0, rng), 3, rng)
     nodes = Forest(*map(np.concatenate, zip(*sample.levels(None, None))))
-    draws = sample.amount & sample.table.weight_mask
+    draws = sample.table.weight(sample.amount)
     queue = [sample.row[sample.tree == tree].repeat(draws[sample.tree == tree]) for tree in range(3)]
     assert [len(rows) for rows in queue] == [120] * 3
     for column, value, rows in zip(*nodes, queue, strict=True):

@@ -19,7 +19,7 @@ def test_rows_are_numbered_across_ranges_and_a_flood_of_copies_is_spread(spark):
 
 
 def test_an_empty_list_means_no_filter(spark):
-    rows = [series_rows([10 * store + product], store_id=store, product_id=product)[0] for store in (1, 2) for product in (1, 2)]
+    rows = [series_rows([sold], store_id=sold // 10, product_id=sold % 10)[0] for sold in (11, 12, 21, 22)]
     forecast = frame(spark, MODEL_INPUT, rows).withColumn("pred", F.col("qty_sold"))
     for stores, products, total in [([], [], 66), ([1], [], 23), ([], [2], 34), ([2, 9], [1], 21)]:
         chart = views.daily_actual_vs_forecast(forecast, stores, products)
