@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from shelfcast.plans import end_to_end, forecasting, ingest, preparation, refresh, weather
@@ -54,23 +54,31 @@ _SETTING_GROUPS = {
 _PARSERS = {date: date.fromisoformat, int: int}
 _CHOICES = {"query": list(QUERIES), "layout": list(EXTRACT_LAYOUTS)}
 
+# Faults of the inputs or the output folder, which are reported in one line rather than with a traceback.
+_INPUT_ERRORS = (AnalysisException, OSError, SchemaError, SparkRuntimeException, StaleOutputError)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = vars(parser.parse_args(argv))
     job = COMMANDS[given["command"]]
-    arguments = {}
-    for name, parameter in _parameters(job).items():
-        group = _SETTING_GROUPS.get(name)
-        arguments[name] = replace(parameter.default, **{key: given[key] for key in group}) if group else given[name]
+    try:
+        arguments = {name: _argument(parameter, given) for name, parameter in _parameters(job).items()}
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         job(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError, StaleOutputError) as error:
+    except _INPUT_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _argument(parameter: inspect.Parameter, given: dict[str, object]) -> object:
+    group = _SETTING_GROUPS.get(parameter.name)
+    return replace(parameter.default, **{key: given[key] for key in group}) if group else given[parameter.name]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

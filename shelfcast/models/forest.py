@@ -45,6 +45,10 @@ class ForestModel:
     seed: int = 475
     fits_short_series: bool = False
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 0 < self.feature_share <= 1 or (self.max_depth or 0) < 0:
+            raise ValueError("A forest needs at least one tree, a feature share in (0, 1] and no negative depth.")
+
     def matrix(self, rows: pa.Table) -> np.ndarray:
         """The features of some rows, with NaN for null."""
         return np.column_stack([rows[name].to_numpy() for name in self.features.columns]).astype(float)

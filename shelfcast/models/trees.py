@@ -14,8 +14,8 @@ import numpy as np
 
 LEAF = -1
 
-# Trees are grown in groups of about this many bootstrap draws, which bounds memory for long series.
-_DRAWS_PER_GROUP = 60_000
+# About this many pairs of row and tree are handled together, which bounds memory for long series.
+_ITEMS_AT_ONCE = 60_000
 
 # Every node tries the columns in one of this many random orders.
 _COLUMN_ORDERS = 1021
@@ -46,14 +46,16 @@ class Forest(NamedTuple):
         splits = self.feature != LEAF
         trees = len(splits) - 2 * np.count_nonzero(splits)
         left_child = trees + 2 * (np.cumsum(splits) - 1)
-        row, node = np.divmod(np.arange(len(features) * trees), trees)
-        moving = np.flatnonzero(splits[node])
-        while len(moving):
-            at = node[moving]
-            node[moving] = at = left_child[at] + self.goes_right(at, features, row[moving])
-            moving = moving.compress(splits[at])
-        leaves = self.value[node].reshape(-1, trees)
-        return np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1))
+        predictions = []
+        for block in np.array_split(features, 1 + len(features) * trees // _ITEMS_AT_ONCE):
+            row, node = np.divmod(np.arange(len(block) * trees), trees)
+            at, moving = _at_nodes(splits, node, np.arange(len(node)))
+            while len(moving):
+                node[moving] = at = left_child[at] + self.goes_right(at, block, row[moving])
+                at, moving = _at_nodes(splits, at, moving)
+            leaves = self.value[node].reshape(-1, trees)
+            predictions.append(np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1)))
+        return np.concatenate(predictions)
 
     def goes_right(self, node: np.ndarray, features: np.ndarray, row: np.ndarray) -> np.ndarray:
         return features.take(row * features.shape[1] + self.feature[node]) > self.value[node]
@@ -87,7 +89,7 @@ def grow_forest(
     np.empty(24 << 20, np.uint8)
     rng = np.random.default_rng(seed)
     table = _Table(features, labels, feature_share, rng)
-    size = max(1, _DRAWS_PER_GROUP // len(labels))
+    size = max(1, _ITEMS_AT_ONCE // len(labels))
     samples = (_Sample(table, min(size, trees - done), rng) for done in range(0, trees, size))
     groups = [list(sample.levels(max_depth, only_for)) for sample in samples]
     levels = [part for level in zip_longest(*groups) for part in level if part]

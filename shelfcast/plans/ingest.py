@@ -25,8 +25,7 @@ class ExtractStore:
         if loads:
             known_files = self._lines().select("file_name").distinct()
             lines = salted_join(lines, known_files, ["file_name"], "left_anti", spread_by=["line_id"])
-        parsed = parse_lines(lines).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        publish(parsed, self.folder / f"load={max(loads, default=0) + 1}", partition_by=["outcome"])
+        publish(parse_lines(lines), self.folder / f"load={max(loads, default=0) + 1}", partition_by=["outcome"])
         return self
 
     def accepted(self) -> DataFrame:
@@ -47,5 +46,8 @@ class ExtractStore:
 
 
 def ingest_files(spark: SparkSession, files_path: str, store_dir: str, layout: str = "current") -> ExtractStore:
-    """Load the extract files that the store doesn't hold yet, setting bad lines aside."""
+    """Load the extract files that the store doesn't hold yet, setting bad lines aside.
+
+    The other jobs read the accepted rows from the path ``<store_dir>/*/outcome=accepted``.
+    """
     return ExtractStore(spark, store_dir).load(read_extract_files(spark, files_path, layout))

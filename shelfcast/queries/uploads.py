@@ -19,7 +19,7 @@ VIEW_END = date(2022, 6, 30)
 
 def load_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history written as CSV with a header and loaded back by its declared schema, without losing a value."""
-    return read_csv_header(spark, _exported(spark, data_dir), MODEL_INPUT.schema, required=MODEL_INPUT.required)
+    return read_csv_header(spark, _exported(spark, data_dir), MODEL_INPUT)
 
 
 def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,12 @@ def struct_of(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its name, its schema, the columns that must be filled and its CSV form."""
+    """An input table. ``required`` columns must be filled; ``optional`` ones may be absent and are then null."""
 
     name: str
     schema: StructType
     required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     csv_header: bool = True
 
     @property
@@ -94,6 +95,7 @@ MODEL_INPUT = Table(
         **_SUPPLIERS,
     ),
     required=(*SERIES_DAY, "qty_sold"),
+    optional=tuple(SUPPLIERS),
 )
 
 VENDOR_INFO = Table(

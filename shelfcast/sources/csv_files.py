@@ -1,7 +1,6 @@
 """CSV files that keep every value: white space, quotes, line breaks, leading zeros and 64-bit ids."""
 
 from collections import Counter
-from collections.abc import Collection
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from shelfcast.functions.parsing import parse_as
-from shelfcast.schemas import DAY, ID, NUMBER, TEXT, struct_of
+from shelfcast.schemas import DAY, ID, NUMBER, TEXT, Table, struct_of
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim what they write.
 DIALECT = {
@@ -19,6 +18,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# How headerless database extracts write a missing value.
+NULL_MARKERS = ["", "NULL", "NaN"]
+
 # What all values of an undeclared column must look like to get a type, narrowest first.
 # A leading zero marks a code, such as a zip, which stays text.
 _INFERRED_TYPES = {
@@ -62,33 +64,25 @@ def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) ->
     return reader.csv(path, header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv_header(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    required: Collection[str] = (),
-    multiline: bool = True,
-) -> DataFrame:
-    """CSV files with a header, read by column name into ``schema``, which is inferred if not given.
+def read_csv_header(spark: SparkSession, path: str, table: Table | None = None, *, multiline: bool = True) -> DataFrame:
+    """CSV files with a header, read by column name as ``table`` or, without one, by inferred types.
 
-    A missing column raises `SchemaError` at once. An unreadable value, or an empty one in a ``required``
-    column, stops the first action that meets it with a message naming the column and the value.
+    A missing column raises `SchemaError` at once. An unreadable value, or an empty one in a required column,
+    stops the first action that meets it with a message naming the column and the value.
     """
     text = read_csv_text(spark, path, multiline=multiline)
-    schema = schema or infer_schema(text)
-    missing = [name for name in schema.fieldNames() if name not in text.columns]
+    table = table or Table(path, infer_schema(text))
+    absent = [name for name in table.columns if name not in text.columns]
+    missing = [name for name in absent if name not in table.optional]
     if missing:
         raise SchemaError(f"{path} lacks the column(s) {', '.join(missing)}.")
-    return text.select(*[_typed(field, field.name in required, path) for field in schema])
+    return _typed_rows(text.withColumns({name: F.lit(None).cast(TEXT) for name in absent}), table, path)
 
 
-def read_csv_named(
-    spark: SparkSession, path: str, schema: StructType, *, required: Collection[str] = ()
-) -> DataFrame:
+def read_csv_named(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Headerless CSV files of one record per line, named by position and checked as in `read_csv_header`."""
-    text = spark.read.options(**DIALECT).csv(path, schema=as_text(schema), mode="FAILFAST", nullValue="NULL")
-    return text.select(*[_typed(field, field.name in required, path) for field in schema])
+    text = spark.read.options(**DIALECT).csv(path, schema=as_text(table.schema), mode="FAILFAST")
+    return _typed_rows(text.replace(dict.fromkeys(NULL_MARKERS)), table, path)
 
 
 def as_text(schema: StructType) -> StructType:
@@ -123,6 +117,10 @@ def _parse(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind) if kind == NUMBER else parse_as(text, kind)
 
 
+def _typed_rows(text: DataFrame, table: Table, path: str) -> DataFrame:
+    return text.select(*[_typed(field, field.name in table.required, path) for field in table.schema])
+
+
 def _typed(field: StructField, required: bool, path: str) -> Column:
     text, kind = _column(field.name), field.dataType
     problem = f"{path}: column {field.name}"

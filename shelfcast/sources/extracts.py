@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.parsing import parse_as
 from shelfcast.operators.cleaning import has_keys
 from shelfcast.schemas import EXTRACT_LAYOUTS, EXTRACT_LINES, TEXT
-from shelfcast.sources.csv_files import DIALECT, as_text
-
-# How extract files write a missing value.
-NULL_MARKERS = ["", "NULL", "NaN"]
+from shelfcast.sources.csv_files import DIALECT, NULL_MARKERS, as_text
 
 # What can become of a line.
 OUTCOMES = ["accepted", "rejected", "skipped"]
@@ -32,7 +29,7 @@ def read_extract_files(spark: SparkSession, path: str, layout: str = "current")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its typed fields, its ``outcome`` and, if that is 'rejected', the ``reason``.
+    """Every line with its ``outcome``: accepted ones with typed fields, rejected ones with text and ``reason``.
 
     Empty lines are 'skipped'. The others are 'accepted' unless one of these applies, the first one counting:
     'unknown_layout'; 'field_count'; 'bad_value', a field that is unreadable as its type; 'missing_key', no
@@ -52,7 +49,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~has_keys(), "missing_key")
     )
     outcome = F.when(is_empty, "skipped").when(F.isnull("reason"), "accepted").otherwise("rejected")
-    return typed.withColumn("reason", reason).withColumn("outcome", outcome).drop(_MISCOUNTED, "written_nulls")
+    judged = typed.withColumn("reason", reason).withColumn("outcome", outcome).drop(_MISCOUNTED, "written_nulls")
+    is_rejected = F.isnotnull("reason")
+    fields = {name: F.when(~is_rejected, F.col(name)) for name in EXTRACT_FIELDS}
+    return judged.withColumns(fields | {"line_text": F.when(is_rejected, F.col("line_text"))})
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:

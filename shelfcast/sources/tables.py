@@ -40,12 +40,12 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
         check_schema(spark.read.parquet(path), table)
         return _insist_on_required(_read_parquet(spark, path, table), table, path)
     read_csv = read_csv_header if table.csv_header else read_csv_named
-    return nan_to_null(read_csv(spark, path, table.schema, required=table.required))
+    return nan_to_null(read_csv(spark, path, table))
 
 
 def check_schema(rows: DataFrame, table: Table) -> None:
     """Raise `SchemaError` listing every declared column that is missing or mistyped. Extra columns pass."""
-    found = dict(rows.dtypes)
+    found = {name: table.schema[name].dataType.simpleString() for name in table.optional} | dict(rows.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in table.schema

@@ -20,6 +20,7 @@ from shelfcast.schemas import MODEL_INPUT, RAW_SALES, STATION_WEATHER, STATIONS,
 from shelfcast.sources.csv_files import SchemaError
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import table_path
+from tests.odd_tables import line_with
 from tests.support import assert_same_rows, day, frame, series_rows, values, write_table
 
 
@@ -156,6 +157,20 @@ def test_the_command_line_passes_its_options_on(spark, odd_dir, tmp_path):
     assert len(table) and table.obs_date.between("2022-06-20", "2022-06-30").all()
 
 
+def test_each_command_reads_what_the_one_before_it_wrote(spark, tiny_dir, tmp_path):
+    # Made-up extract lines; the last one has an unreadable price and must not count.
+    lines = [line_with(formatted_date=str(day(offset))) for offset in range(-30, 3)] + [line_with(retail_price="$1")]
+    (tmp_path / "extract.csv").write_text("\n".join(lines))
+    weather = [table_path(tiny_dir, table) for table in (STATIONS, STATION_WEATHER)]
+    accepted = f"{tmp_path}/lines/*/outcome=accepted"
+    cli.main(["ingest", f"{tmp_path}/extract.csv", f"{tmp_path}/lines"])
+    cli.main(["refresh-panel", accepted, f"{tmp_path}/panel"])
+    cli.main(["prepare", accepted, *weather, f"{tmp_path}/prepared"])
+    cli.main(["forecast", f"{tmp_path}/prepared/history", f"{tmp_path}/backtest"])
+    assert PanelStore(spark, f"{tmp_path}/panel").panel().count() == 33
+    assert list(pd.read_parquet(tmp_path / "backtest" / "forecast").pred) == [1] * 33
+
+
 def test_the_command_line_shows_the_first_ten_rows_of_a_forecast(spark, upload, tmp_path, caplog):
     caplog.set_level(logging.INFO, "shelfcast")
     cli.main(["forecast", upload, str(tmp_path / "out"), "--trees", "3"])
