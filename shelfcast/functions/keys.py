@@ -1,8 +1,19 @@
-"""The labels and match keys of series, cities and stations."""
+"""The keys of raw rows, and the labels and match keys of series, cities and stations."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each key of a raw row's till side, and the stock side's column that wins over it.
+STOCK_SIDE_KEYS = {"store_id": "store_key", "product_id": "product_key", "sale_date": "formatted_date"}
+
+
+def has_keys() -> Column:
+    """Whether a raw row names a store, a product and a day, each on either side."""
+    return reduce(and_, (F.coalesce(stock, till).isNotNull() for till, stock in STOCK_SIDE_KEYS.items()))
+
 
 def series_key() -> Column:
     """``series_id``: store, hyphen, product; null if either is."""

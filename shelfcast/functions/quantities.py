@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Stands in for an infinite error ratio (error without any sales) in published forecasts.
 INFINITE_RATIO = 100.0
 
+# Approximate quantiles are off by at most one in this many ranks.
+_QUANTILE_ACCURACY = 1000
+
 # Steps per unit of the two binary grids on which reproducible_mean adds values up.
 _COARSE_GRID = 2.0**20
 _FINE_GRID = 2.0**54
@@ -63,6 +66,11 @@ def sum_where(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
 
 
+def approx_quantile(value: Column, share: float | list[float]) -> Column:
+    """Aggregate: one or several quantiles from a sketch that stays small however large the group is."""
+    return F.percentile_approx(value, share, _QUANTILE_ACCURACY)
+
+
 def reproducible_mean(value: Column) -> Column:
     """Aggregate: the mean of the non-null values, the same to the last bit in any row order.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.quantities import clamp_nonnegative, round_units
 from shelfcast.models.per_series import attempt
-from shelfcast.operators.series import is_after, whole_series
+from shelfcast.operators.series import is_after, keep_active_series
 from shelfcast.schemas import DAY, ID, NUMBER, SERIES, SERIES_DAY, TEXT, struct_of
 
 MIN_ROWS = 2
@@ -57,7 +57,7 @@ _PARAMETERS = struct_of(
 
 def backtest_models(history: DataFrame, cutoff: date) -> DataFrame:
     """The parameters, fitted up to the cutoff, of every series that has a row after it."""
-    return fit_additive(_active_series(history, cutoff).where(~is_after(cutoff)))
+    return fit_additive(keep_active_series(history, cutoff).where(~is_after(cutoff)))
 
 
 def additive_forecast(history: DataFrame, models: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def additive_forecast(history: DataFrame, models: DataFrame) -> DataFrame:
 
 def future_forecast(history: DataFrame, cutoff: date, days: int) -> DataFrame:
     """The ``days`` after each active series' own last date, forecast from its whole history."""
-    models = fit_additive(_active_series(history, cutoff)).where(F.isnull("failure"))
+    models = fit_additive(keep_active_series(history, cutoff)).where(F.isnull("failure"))
     steps = models.withColumn("horizon_step", F.explode(F.sequence(F.lit(0), F.lit(days)))).where("horizon_step > 0")
     rows = with_components(steps.withColumn("sale_date", F.date_add("last_date", "horizon_step")))
     pred = round_units(F.col("yhat")).alias("pred")
@@ -110,11 +110,6 @@ def with_components(rows: DataFrame) -> DataFrame:
     return rows.withColumns(parts).withColumn("yhat", clamp_nonnegative(F.col("trend") + F.col("seasonal")))
 
 
-def _active_series(history: DataFrame, cutoff: date) -> DataFrame:
-    is_active = F.bool_or(is_after(cutoff)).over(whole_series())
-    return history.withColumn("is_active", is_active).where("is_active")
-
-
 def _fit(days: np.ndarray, sold: np.ndarray) -> dict:
     if sold.min() == sold.max() and np.isfinite(sold[0]):
         return {"level": sold[0], "slope": 0.0, "weekly": [0.0] * 7, "yearly": []}

@@ -11,7 +11,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import series_key
+from shelfcast.functions.keys import STOCK_SIDE_KEYS, has_keys, series_key
 from shelfcast.functions.quantities import clamp_nonnegative, holds
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.series import is_after, whole_series
@@ -19,17 +19,9 @@ from shelfcast.operators.vendors import has_single_vendor
 from shelfcast.operators.zip_codes import attach_zip_units
 from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
-# Each key of the till side, and the stock side's column that wins over it.
-STOCK_SIDE_KEYS = {"store_id": "store_key", "product_id": "product_key", "sale_date": "formatted_date"}
-
 CLEAN_COLUMNS = [*SERIES_DAY, "series_id", *DESCRIPTIONS, *SUPPLIERS, "inv_eod", *MOVEMENTS, "zip_units"]
 
 
-def has_keys() -> Column:
-    """Whether a raw row names a store, a product and a day, each on either side."""
-    return reduce(and_, (F.coalesce(stock, till).isNotNull() for till, stock in STOCK_SIDE_KEYS.items()))
-
-
 def coalesce_keys(raw: DataFrame) -> DataFrame:
     """One store, product and date per row: the stock side's, else the till side's."""
     keys = {till: F.coalesce(stock, till) for till, stock in STOCK_SIDE_KEYS.items()}

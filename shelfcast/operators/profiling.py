@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.quantities import clamp_nonnegative
+from shelfcast.functions.quantities import approx_quantile, clamp_nonnegative
 from shelfcast.operators.calendar_features import with_calendar
 from shelfcast.operators.outliers import QUARTILES, fences_from_quartiles
-from shelfcast.operators.weather import QUANTILE_ACCURACY
 from shelfcast.schemas import SERIES, STORE_MEASURES
 
 # Distinct counts use 2^14 HyperLogLog registers, for a standard error of 0.8%.
@@ -112,8 +111,8 @@ def approx_distinct_series(rows: DataFrame) -> DataFrame:
 
 
 def approx_product_fences(rows: DataFrame) -> DataFrame:
-    """Chain-wide quartiles and fences of sales per product, from sketches whose size no product can blow up."""
+    """Chain-wide quartiles and fences of sales per product, from sketches."""
     sold = clamp_nonnegative(F.col("qty_sold"))
-    quartiles = F.percentile_approx(sold, QUARTILES, QUANTILE_ACCURACY).alias("quartiles")
+    quartiles = approx_quantile(sold, QUARTILES).alias("quartiles")
     known = rows.dropna(subset=["product_id", "qty_sold"])
     return fences_from_quartiles(known.groupBy("product_id").agg(F.count("*").alias("value_count"), quartiles))

@@ -45,6 +45,17 @@ def is_after(day: date | Column) -> Column:
     return F.col("sale_date") > F.lit(day)
 
 
+def trim_warmup(panel: DataFrame, warmup_end: date) -> DataFrame:
+    """The days after the warm-up. Apply it last, so that the warm-up still feeds fills and morning stock."""
+    return panel.where(is_after(warmup_end))
+
+
+def keep_active_series(history: DataFrame, cutoff: date) -> DataFrame:
+    """All rows of the series that have a row after the cutoff, with or without sales."""
+    is_active = F.bool_or(is_after(cutoff)).over(whole_series())
+    return history.withColumn("_is_active", is_active).where("_is_active").drop("_is_active")
+
+
 def forward_fill(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A null takes the nearest earlier value of its series."""
     return history.withColumns({name: F.last(name, ignorenulls=True).over(so_far()) for name in columns})
@@ -162,7 +173,7 @@ def first_n_series(rows: DataFrame, count: int) -> DataFrame:
 def series_lookup(history: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of every series that ``requests`` names, labelled and numbered by date."""
     position = F.row_number().over(by_date()).cast("long").alias("row_position")
-    found = history.join(requests.select(*SERIES).distinct(), SERIES)
+    found = history.join(requests.select(*SERIES).distinct(), SERIES, "left_semi")
     return found.select(series_key(), position, *history.columns)
 
 

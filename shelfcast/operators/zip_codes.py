@@ -9,12 +9,6 @@ from shelfcast.operators.joins import null_safe_join, salted_join
 ZIP_PRODUCT = ["store_zip", "product_id"]
 
 
-def store_zip_units(sales: DataFrame) -> DataFrame:
-    """Each store's all-time ``qty_sold`` per zip code and product. Rows without a zip code are left out."""
-    in_a_zip = sales.where(F.isnotnull("store_zip"))
-    return in_a_zip.groupBy(*ZIP_PRODUCT, "store_id").agg(F.sum("qty_sold").alias("qty_sold"))
-
-
 def zip_totals(sales: DataFrame) -> DataFrame:
     """All-time ``zip_units`` per zip code and product; null for the rows without a zip code."""
     return sales.groupBy(*ZIP_PRODUCT).agg(_units_in_a_zip().alias("zip_units"))
@@ -37,7 +31,8 @@ def with_zip_share(panel: DataFrame) -> DataFrame:
 
 def store_zip_share(sales: DataFrame) -> DataFrame:
     """Each store's share of a product's all-time sales within its zip code."""
-    stores = store_zip_units(sales).withColumnRenamed("qty_sold", "store_units")
+    in_a_zip = sales.where(F.isnotnull("store_zip"))
+    stores = in_a_zip.groupBy(*ZIP_PRODUCT, "store_id").agg(F.sum("qty_sold").alias("store_units"))
     zips = stores.groupBy(*ZIP_PRODUCT).agg(
         F.sum("store_units").alias("zip_units"), F.count("*").alias("store_count")
     )
@@ -48,7 +43,8 @@ def store_zip_share(sales: DataFrame) -> DataFrame:
 def attach_daily_zip_units(panel: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``zip_units_day``: what all stores of the row's zip code sold of its product that day, else 0.
 
-    The day is part of the join key, which spreads even the largest zip code over the whole calendar.
+    The daily totals are too many to salt. The day in the join key spreads a large zip code over the calendar, and
+    both sides arrive through a plain shuffle, which adaptive execution can split further.
     """
     keys = [*ZIP_PRODUCT, "sale_date"]
     daily = sales.groupBy(*keys).agg(_units_in_a_zip().alias("zip_units_day"))

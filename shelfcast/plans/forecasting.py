@@ -34,7 +34,7 @@ def forecast_upload(
 def forecast_stages(run: JobRun, history: DataFrame, cutoff: date, model: ForestModel) -> DataFrame:
     """Run the stages of `forecast_upload` as part of ``run`` and return the forecast."""
     predictions = run.stage("predictions", forest.backtest(history, model, cutoff))
-    run.stage("series_report", forest.series_report(predictions))
+    _report_series(run, predictions)
     forecast = run.stage("forecast", reports.seasonal_forest_table(history, predictions))
     if log.isEnabledFor(logging.INFO):
         log.info("The forecast begins:\n%s", preview(forecast).toPandas().to_string(index=False, max_colwidth=24))
@@ -54,7 +54,7 @@ def study_inventory_forest(
     vendors = read_table(spark, vendors_path, VENDOR_INFO)
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model=model)
     predictions = run.stage("predictions", forest.backtest(history, model, cutoff, in_sample=True))
-    run.stage("series_report", forest.series_report(predictions))
+    _report_series(run, predictions)
     run.stage("study", reports.inventory_forest_table(enrich_vendor(history, vendors), predictions))
     return run
 
@@ -70,3 +70,9 @@ def study_additive_model(
     run.stage("failed_series", models.where(F.isnotnull("failure")).select(*SERIES, "failure"))
     run.stage("study", reports.additive_table(enrich_vendor(history, vendors), models))
     return run
+
+
+def _report_series(run: JobRun, predictions: DataFrame) -> None:
+    report = run.stage("series_report", forest.series_report(predictions))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Series by status: %s", dict(report.groupBy("status").count().collect()))

@@ -2,41 +2,45 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
+from shelfcast.functions.quantities import holds
 from shelfcast.operators.cleaning import keyed_rows, surviving_rows, unkeyed_rows
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.panel import build_daily_panel
-from shelfcast.operators.zip_codes import ZIP_PRODUCT, attach_zip_units, store_zip_units, zip_totals
+from shelfcast.operators.zip_codes import ZIP_PRODUCT, attach_zip_units, zip_totals
 from shelfcast.plans.run import StaleOutputError
 from shelfcast.schemas import RAW_SALES, SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.keyed_table import KeyedTable, changes_between
-from shelfcast.sources.outputs import publish, publish_once, read_numbered, read_published, receipt
+from shelfcast.sources.keyed_table import KeyedTable, with_deletes
+from shelfcast.sources.outputs import publish, publish_once, read_numbered, read_published, receipt, store_interim
 from shelfcast.sources.tables import read_table
 
 
 class PanelStore:
     """After every load the stored panel equals the daily panel of all rows loaded so far.
 
-    A load rebuilds only the series that it has rows for and those that share a changed zip total with them, and
-    merges the days that differ. It takes three writes, each all or nothing: its distinct rows, the sales per store
-    and zip, and the panel's changes. The last one marks it as applied; until then a restart takes up from the
-    first write that is missing.
+    A load rebuilds only the series that it has rows for and those that share a changed zip total with them. Their
+    days are upserted, and days that a series has lost are deleted. To tell which those are without reading the
+    panel, the store keeps a small summary: the units and the span of dates of each series in each zip code.
+
+    A load takes three writes, each all or nothing: its rows, the new summary and the panel's changes. The last one
+    marks it as applied; until then a restart takes up from the first write that is missing.
     """
 
     def __init__(self, spark: SparkSession, path: str, cutoff: date = CUTOFF):
         self.cutoff = cutoff
         self._raw = Folder(spark, path) / "raw"
-        self._zip_sales = Folder(spark, path) / "zip_sales"
+        self._summaries = Folder(spark, path) / "summary"
         self._panel = KeyedTable(Folder(spark, path) / "panel", SERIES_DAY)
 
     def apply(self, name: str, raw: DataFrame) -> "PanelStore":
         """Add the load called ``name``. A name that the store already knows brings no rows a second time."""
         loads = self._loads()
         if name not in loads.values():
-            publish(raw.distinct(), self._raw / f"load={len(loads) + 1}", name=name, cutoff=str(self.cutoff))
+            publish(raw, self._raw / f"load={len(loads) + 1}", name=name, cutoff=str(self.cutoff))
         for number in sorted(set(self._raw.numbers("load")) - set(self._panel.versions())):
             self._panel.merge(self._first_panel() if number == 1 else self._panel_changes(number), number)
         return self
@@ -64,8 +68,8 @@ class PanelStore:
 
     def _first_panel(self) -> DataFrame:
         sales = surviving_rows(self._rows(1), self.cutoff)
-        zip_sales = publish_once(store_zip_units(sales), self._zip_sales / "load=1")
-        return build_daily_panel(attach_zip_units(sales, zip_totals(zip_sales)))
+        summary = publish_once(_summarise(sales), self._summaries / "load=1")
+        return build_daily_panel(attach_zip_units(sales, zip_totals(summary)))
 
     def _panel_changes(self, number: int) -> DataFrame:
         rows = self._rows(*range(1, number + 1))
@@ -74,17 +78,37 @@ class PanelStore:
             return surviving_rows(salted_join(rows, series, SERIES, "left_semi"), self.cutoff)
 
         touched = self._rows(number).select(*SERIES).distinct()
-        before = read_published(self._zip_sales / f"load={number - 1}")
-        zip_sales = before.join(touched, SERIES, "left_anti").unionByName(store_zip_units(clean_rows_of(touched)))
-        after = publish_once(zip_sales, self._zip_sales / f"load={number}")
+        before = read_published(self._summaries / f"load={number - 1}")
+        summary = before.join(touched, SERIES, "left_anti").unionByName(_summarise(clean_rows_of(touched)))
+        after = publish_once(summary, self._summaries / f"load={number}")
 
-        changed_totals = zip_totals(after).subtract(zip_totals(before))
+        totals = zip_totals(after)
+        changed_totals = totals.subtract(zip_totals(before))
         neighbours = salted_join(after, changed_totals, ZIP_PRODUCT, "left_semi", spread_by=["store_id"])
-        affected = touched.unionByName(neighbours.select(*SERIES)).distinct()
-        rebuilt = build_daily_panel(attach_zip_units(clean_rows_of(affected), zip_totals(after)))
-        return changes_between(self.panel().join(affected, SERIES, "left_semi"), rebuilt, SERIES_DAY)
+        affected = store_interim(touched.unionByName(neighbours.select(*SERIES)).distinct(), "affected-series")
+        rebuilt = build_daily_panel(attach_zip_units(clean_rows_of(affected), totals))
+        return with_deletes(rebuilt, _lost_days(before, after))
 
 
 def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF) -> PanelStore:
     """Merge one more load of extract rows into a stored panel. A path that was loaded before changes nothing."""
     return PanelStore(spark, store_dir, cutoff).apply(raw_path, read_table(spark, raw_path, RAW_SALES))
+
+
+def _summarise(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*SERIES, "store_zip").agg(
+        F.sum("qty_sold").alias("qty_sold"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
+    )
+
+
+def _lost_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days within a series' old span that are outside its new one, or all of them if it is gone."""
+    old = before.groupBy(*SERIES).agg(F.min("first").alias("old_first"), F.max("last").alias("old_last"))
+    new = after.groupBy(*SERIES).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def is_lost(day: str) -> Column:
+        return ~holds(F.col(day).between(F.col("first"), F.col("last")))
+
+    shrunk = old.join(new, SERIES, "left").where(is_lost("old_first") | is_lost("old_last"))
+    days = shrunk.select(*SERIES, F.explode(F.sequence("old_first", "old_last")).alias("sale_date"))
+    return days.where(is_lost("sale_date"))

@@ -28,8 +28,7 @@ from shelfcast.schemas import (
     VENDOR_INFO,
 )
 from shelfcast.session import new_run_folder
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.outputs import publish_once
+from shelfcast.sources.outputs import store_interim
 from shelfcast.sources.tables import load, load_history, table_path
 
 # The quarter ends at which the backtest is repeated.
@@ -68,8 +67,7 @@ def daily_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_chart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily actual against forecast totals for every saved view, all answered from one stored forecast."""
     forecast = _seasonal_forecast(spark, data_dir).select(*SERIES_DAY, "qty_sold", "pred")
-    stored = publish_once(forecast, Folder(spark, new_run_folder(spark, "chart-forecast")))
-    return views.view_totals(stored, load(spark, data_dir, CHART_PICKS))
+    return views.view_totals(store_interim(forecast, "chart-forecast"), load(spark, data_dir, CHART_PICKS))
 
 
 def error_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def daily_zip_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_share_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series' share of its zip code's sales, and that share one and two weeks earlier."""
-    days = panel.daily_panel(load(spark, data_dir, RAW_SALES), CUTOFF).where(series.is_after(WARMUP_END))
+    days = series.trim_warmup(panel.daily_panel(load(spark, data_dir, RAW_SALES), CUTOFF), WARMUP_END)
     lags = ["share_lag_7", "share_lag_14"]
     return series.lag_features(zip_codes.with_zip_share(days), lags).select(*SERIES_DAY, "proportion_sale", *lags)
 

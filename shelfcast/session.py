@@ -28,8 +28,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On one machine tasks are small, and allocating full-size memory pages for each would take most of their time.
-LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m"}
+LOCAL_SETTINGS = {
+    # Tasks on one machine are small, and allocating full-size memory pages would take most of their time.
+    "spark.buffer.pageSize": "2m",
+    # Daily sales compress so well that a partition of the default minimum size would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -54,23 +54,25 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return rows.toDF(*schema.fieldNames())
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header, every column as text and null where empty. Files whose headers differ stop the job.
 
-    Allowing line breaks inside values makes each file one task. Pass ``multiline=False`` for very large
-    single files without such values, so that Spark can split them.
+    Spark can split a file over tasks only if no value in it spans lines. Such a value leaves a line with an odd
+    number of quotes, so a quick parallel pass looks for one, and only then is each file read as a whole.
     """
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
+    multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     reader = spark.read.options(**DIALECT)
     return reader.csv(path, header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv_header(spark: SparkSession, path: str, table: Table | None = None, *, multiline: bool = True) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, table: Table | None = None) -> DataFrame:
     """CSV files with a header, read by column name as ``table`` or, without one, by inferred types.
 
     A missing column raises `SchemaError` at once. An unreadable value, or an empty one in a required column,
     stops the first action that meets it with a message naming the column and the value.
     """
-    text = read_csv_text(spark, path, multiline=multiline)
+    text = read_csv_text(spark, path)
     table = table or Table(path, infer_schema(text))
     absent = [name for name in table.columns if name not in text.columns]
     missing = [name for name in absent if name not in table.optional]

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.keys import has_keys
 from shelfcast.functions.parsing import parse_as
-from shelfcast.operators.cleaning import has_keys
 from shelfcast.schemas import EXTRACT_LAYOUTS, EXTRACT_LINES, TEXT
 from shelfcast.sources.csv_files import DIALECT, NULL_MARKERS, as_text
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import publish, read_numbered, receipt
 
-DELETED = "is_deleted"
+_DELETED = "is_deleted"
 
 
 class KeyedTable:
@@ -28,25 +28,24 @@ class KeyedTable:
         return self.folder.numbers("version")
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        """Upsert ``changes``, one row per key; a row whose optional ``is_deleted`` is true deletes its key."""
+        """Apply ``changes``, which have one row per key. They are upserts unless made by `with_deletes`."""
         builds_on = self._live_versions()
         if builds_on and version <= builds_on[-1]:
             raise ValueError(f"{self.folder.path} is already at version {builds_on[-1]}.")
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
+        if _DELETED not in changes.columns:
+            changes = changes.withColumn(_DELETED, F.lit(False))
         if len(builds_on) >= self.snapshot_every:
-            unchanged = self.read().join(changes, self.keys, "left_anti").withColumn(DELETED, F.lit(False))
-            changes, builds_on = changes.where(~F.col(DELETED)).unionByName(unchanged), []
+            stored = read_numbered(self.folder, "version", builds_on)
+            changes = _latest(stored.unionByName(changes.withColumn("version", F.lit(version))), self.keys)
+            builds_on = []
         publish(changes, self._at(version), live_versions=[*builds_on, version])
 
     def read(self) -> DataFrame:
         """The current rows."""
         versions = self._live_versions()
         rows = read_numbered(self.folder, "version", versions)
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col(DELETED)).drop("version", "_age", DELETED)
+        current = _latest(rows, self.keys) if len(versions) > 1 else rows.where(~F.col(_DELETED))
+        return current.drop("version", _DELETED)
 
     def _live_versions(self) -> list[int]:
         """The latest snapshot and the versions after it."""
@@ -57,13 +56,14 @@ class KeyedTable:
         return self.folder / f"version={version}"
 
 
-def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes that turn ``old`` into ``new``, in the form that a merge takes."""
-    values = [name for name in new.columns if name not in keys]
-    before = old.select(*keys, F.struct(*values).alias("before"))
-    after = new.select(*keys, F.struct(*values).alias("after"))
-    return (
-        after.join(before, list(keys), "full")
-        .where(~F.col("after").eqNullSafe(F.col("before")))
-        .select(*keys, "after.*", F.col("after").isNull().alias(DELETED))
-    )
+def with_deletes(upserts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
+    """Rows to insert or update together with keys to delete, in the form that a merge takes."""
+    deletes = deleted_keys.withColumn(_DELETED, F.lit(True))
+    return upserts.withColumn(_DELETED, F.lit(False)).unionByName(deletes, allowMissingColumns=True)
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row of the highest ``version``, unless that row deletes it."""
+    is_latest = F.lead("version").over(Window.partitionBy(*keys).orderBy("version")).isNull()
+    current = rows.withColumn("_is_latest", is_latest).where(F.col("_is_latest") & ~F.col(_DELETED))
+    return current.drop("version", "_is_latest")

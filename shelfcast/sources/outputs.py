@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.session import new_run_folder
 from shelfcast.sources.csv_files import read_written_csv, write_csv
 from shelfcast.sources.folders import Folder
 
@@ -54,6 +55,11 @@ def publish_once(rows: DataFrame, target: Folder) -> DataFrame:
     return read_published(target)
 
 
+def store_interim(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a table of the shared folder, whose true size then guides the joins on it."""
+    return publish_once(rows, Folder(rows.sparkSession, new_run_folder(rows.sparkSession, label)))
+
+
 def receipt(table: Folder) -> dict[str, Any]:
     """What `publish` noted about a table."""
     if not (table / RECEIPT).exists():

@@ -78,8 +78,8 @@ def start(writer: DataStreamWriter, checkpoint: Folder, interval: str | None) ->
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its copies arrive.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, however far apart its copies arrive. Rows with equal ``keys`` are copies.
 
     Spark's streaming deduplication has no step before its shuffle, so a flood of copies of one row would all go
     to one task. Copies are therefore thinned out first, within each Arrow batch of the scan.
@@ -89,4 +89,4 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))

@@ -1,10 +1,10 @@
 """Live tables of daily sales, zero-sales streaks and vendor conflicts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import coalesce_keys, has_keys, tidy_amounts, unkeyed_rows
-from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.operators.cleaning import keyed_rows, tidy_amounts, unkeyed_rows
+from shelfcast.schemas import MOVEMENTS, NUMBER, SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
 from shelfcast.streaming.live_table import LiveTable, first_arrivals, keep_current, start
 
@@ -14,7 +14,8 @@ def track_daily_sales(raw: DataFrame, output_dir: str, interval: str | None = No
 
     Rows without a store, product or date are appended to ``quarantine`` of the output folder.
     """
-    rows = tidy_amounts(coalesce_keys(first_arrivals(raw.where(has_keys()))))
+    keyed = keyed_rows(raw.withColumn("digest", _digest(raw))).select(*SERIES_DAY, "inv_eod", *MOVEMENTS, "digest")
+    rows = tidy_amounts(first_arrivals(keyed, ["digest"]))
     days = rows.groupBy(*SERIES_DAY).agg(
         F.count("*").alias("row_count"),
         *[F.sum(name).alias(name) for name in ("qty_sold", "qty_delivered", "qty_returned")],
@@ -47,10 +48,17 @@ def track_zero_sales_streaks(days: DataFrame, output_dir: str, interval: str | N
 
 def track_vendor_conflicts(vendor_rows: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
     """Record a series' day as a conflict in the batch that brings its second vendor."""
-    reports = first_arrivals(vendor_rows.select(*SERIES_DAY, "vendor_id").dropna())
+    keys = [*SERIES_DAY, "vendor_id"]
+    reports = first_arrivals(vendor_rows.select(keys).dropna(), keys)
     days = reports.groupBy(*SERIES_DAY).agg(
         F.count("*").alias("vendor_count"),
         F.min("vendor_id").alias("lowest_vendor_id"),
         F.max("vendor_id").alias("highest_vendor_id"),
     )
     return keep_current(days.where(F.col("vendor_count") > 1), SERIES_DAY, output_dir, interval)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """A row's SHA-256, which stands for it in state that keeps every row ever seen. Adding 0 turns -0.0 into 0.0."""
+    values = [F.col(field.name) + 0.0 if field.dataType == NUMBER else field.name for field in rows.schema]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

@@ -19,5 +19,5 @@ def track_city_weather(
     never mix two sets of stations.
     """
     stored_matches = publish_once(matches, Folder(matches.sparkSession, output_dir) / "matches")
-    weather = to_imperial(first_arrivals(observations.select(*STATION_DAY, *STORE_MEASURES)))
+    weather = to_imperial(first_arrivals(observations.select(*STATION_DAY, *STORE_MEASURES), STATION_DAY))
     return keep_current(city_daily_weather(weather, stored_matches, STORE_MEASURES), CITY_DAY, output_dir, interval)

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -52,6 +54,20 @@ def values(rows: DataFrame, column: str, order=("store_id", "product_id", "sale_
     return [row[column] for row in rows.orderBy([name for name in order if name in rows.columns]).collect()]
 
 
+@contextmanager
+def run_ahead(spark: SparkSession, cases: Iterable[tuple[str, str]]) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start queries, given by name and data folder, a few at a time, because each mostly waits on tiny jobs."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(run, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def sql_for(query: str) -> str | None:
     """The DuckDB SQL that lies beside a query, if there is any."""
     return getattr(importlib.import_module(f"{QUERIES[query].__module__}_sql"), query.upper(), None)

@@ -1,13 +1,17 @@
 """Queries of learned models: held-out accuracy, and all that SQL can derive from their predictions."""
 
-from functools import cache
+from dataclasses import dataclass
+from itertools import product
 
 import pytest
 
-from shelfcast.queries import features_sql, forecasts_sql, sales_sql, uploads_sql, vendors_sql
+from shelfcast.queries import features_sql, forecasts, forecasts_sql, sales_sql, uploads_sql, vendors_sql
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.queries.shared_sql import BY_DATE, HISTORY, IS_TEST, WHOLE_SERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_ahead, run_sql, sql_for
+
+MODEL_QUERIES = [name for name in QUERIES if hasattr(forecasts, name) and not sql_for(name)]
+MODEL_QUERIES.append("stream_forecast_errors")
 
 SERIES = "store_id, product_id"
 SAME_SERIES = f"USING ({SERIES})"
@@ -35,15 +39,18 @@ def rmse_and_mae(prediction: str) -> str:
     return f"sqrt(avg({error} ** 2) {test_rows}) AS rmse, avg(abs{error}) {test_rows} AS mae"
 
 
+@dataclass
 class Results:
-    """Runs each query once on a data folder. SQL refers to a result by the query's name."""
+    """The results of the model queries on one data folder. SQL refers to a result by the query's name."""
+
+    running: dict
+    data_dir: str
 
-    def __init__(self, spark, data_dir: str):
-        self.data_dir = data_dir
-        self.of = cache(lambda name: QUERIES[name](spark, data_dir).toArrow())
+    def of(self, name: str):
+        return self.running[name, self.data_dir].result()
 
     def sql(self, sql: str):
-        return run_sql(sql, self.data_dir, **{name: self.of(name) for name in QUERIES if name in sql})
+        return run_sql(sql, self.data_dir, **{name: self.of(name) for name in MODEL_QUERIES if name in sql})
 
     def assert_equal(self, name: str, sql: str) -> None:
         assert self.of(name).num_rows > 0
@@ -54,13 +61,19 @@ class Results:
 
 
 @pytest.fixture(scope="module")
-def sample(spark, sample_dir):
-    return Results(spark, sample_dir)
+def running(spark, sample_dir, odd_dir):
+    with run_ahead(spark, product(MODEL_QUERIES, [sample_dir, odd_dir])) as results:
+        yield results
 
 
-@pytest.fixture(scope="module")
-def odd(spark, odd_dir):
-    return Results(spark, odd_dir)
+@pytest.fixture
+def sample(running, sample_dir):
+    return Results(running, sample_dir)
+
+
+@pytest.fixture
+def odd(running, odd_dir):
+    return Results(running, odd_dir)
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -130,7 +130,7 @@ def test_a_stored_panel_follows_every_load_even_if_it_is_stopped_or_replayed(spa
     loads = {
         "first": [sale(1, -2), sale(1, 2), sale(2, -1), sale(3, 1), sale(4, 1, store_zip="99999")],
         "activates and repeats": [sale(2, 3), sale(1, 2), sale(1, 0, inv_eod=5), {"store_id": 1}],
-        "brings a second vendor": [sale(3, 1, vendor_id=8)],
+        "brings a second vendor": [sale(3, 1, vendor_id=8), sale(1, -2, vendor_id=8)],
     }
     store, loaded = PanelStore(spark, str(tmp_path)), []
     for write, (name, rows) in enumerate(loads.items(), 1):

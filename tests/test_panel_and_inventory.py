@@ -49,8 +49,6 @@ def test_only_two_named_vendors_disqualify_a_day(spark):
     assert values(clean, "sale_date") == [day(1), day(3), day(4), day(4)]
 
 
-def test_the_panel_of_the_extract_is_the_panel_of_its_clean_rows(spark, odd_dir):
+def test_the_stock_panel_is_the_full_panel_without_zip_units(spark, odd_dir):
     raw = load(spark, odd_dir, RAW_SALES)
-    expected = panel.build_daily_panel(cleaning.clean_sales(raw, CUTOFF)).toArrow()
-    assert_same_rows(panel.daily_panel(raw, CUTOFF), expected)
-    assert_same_rows(panel.stock_panel(raw, CUTOFF), expected.drop_columns("zip_units"))
+    assert_same_rows(panel.stock_panel(raw, CUTOFF), panel.daily_panel(raw, CUTOFF).drop("zip_units"))

@@ -3,18 +3,26 @@
 import pytest
 
 from shelfcast.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql, sql_for
+from tests.support import assert_same_rows, run_ahead, run_sql, sql_for
 
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The results of those queries that this test run has selected."""
+    selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    with run_ahead(spark, [(case["name"], request.getfixturevalue(case["folder"])) for case in selected]) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
+def test_query_matches_its_sql(running, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(sql_for(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(running[name, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize(

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from shelfcast.plans.ingest import ingest_files
 from shelfcast.queries import uploads
 from shelfcast.schemas import MODEL_INPUT, SCENARIOS, VENDOR_INFO
-from shelfcast.session import new_run_folder, shared_folder
+from shelfcast.session import new_run_folder, scoped_settings, shared_folder
 from shelfcast.sources.csv_files import SchemaError, read_csv_header
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.keyed_table import KeyedTable, changes_between
+from shelfcast.sources.keyed_table import KeyedTable, with_deletes
 from shelfcast.sources.outputs import publish, read_published, receipt
 from shelfcast.sources.tables import load, read_table
 from tests.odd_tables import GOOD_LEGACY_LINE, GOOD_LINE, line_with
@@ -37,6 +37,15 @@ def test_csv_columns_are_found_by_name(spark, csv_file):
     assert rows.collect() == [(1, 2, 3, date(2022, 7, 4), None, 1000.0)]
 
 
+def test_one_large_csv_file_is_split_unless_a_value_spans_lines(spark, csv_file):
+    lines = ["id,name", *[f'{number},"Wraps 10"", dark"' for number in range(2000)]]
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv_header(spark, csv_file(*lines)).select("name", F.spark_partition_id().alias("task")).collect()
+        assert len(rows) == 2000 and len({row.task for row in rows}) > 4
+        rows = read_csv_header(spark, csv_file(*lines, '2000,"two\nlines"')).collect()
+        assert len(rows) == 2001 and rows[-1] == (2000, "two\nlines")
+
+
 def test_headerless_csv_is_named_by_position(spark, csv_file):
     rows = read_table(spark, csv_file('7.0,"Mill, ""Old""",NULL, Chain ,1,2,2022-09-05 11:00:00'), VENDOR_INFO)
     assert rows.collect() == [(7, 'Mill, "Old"', None, " Chain ", 1, 2, date(2022, 9, 5))]
@@ -117,7 +126,7 @@ def test_a_keyed_table_follows_inserts_updates_and_deletes_across_snapshots(spar
     states = [{}, {1: "a", 2: "b"}, {1: "a", 2: None, 3: "c"}, {3: "c"}, {1: "again", 3: "c"}, {3: "d"}]
     frames = [spark.createDataFrame(list(state.items()), "key int, value string") for state in states]
     for version, (old, new, expected) in enumerate(zip(frames, frames[1:], states[1:])):
-        table.merge(changes_between(old, new, ["key"]), version)
+        table.merge(with_deletes(new.subtract(old), old.select("key").subtract(new.select("key"))), version)
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert not any("version=2" in path for path in table.read().inputFiles())
     with pytest.raises(ValueError, match="already at version 4"):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import forest
 from shelfcast.operators.metrics import METRICS
+from shelfcast.queries.streams_sql import STREAM_ZERO_SALES_STREAK
 from shelfcast.schemas import MODEL_INPUT, RAW_SALES, STATION_WEATHER, VENDOR_INFO, Table
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.streams import read_stream, replay
@@ -16,7 +17,7 @@ from shelfcast.sources.tables import table_path
 from shelfcast.streaming import sales
 from shelfcast.streaming.forecast_errors import StoredForests, track_forecast_errors
 from shelfcast.streaming.weather import track_city_weather
-from tests.support import arrow_rows, assert_same_rows, day, frame, series_rows, values, write_table
+from tests.support import arrow_rows, assert_same_rows, day, frame, run_sql, series_rows, values, write_table
 
 
 @pytest.fixture
@@ -98,7 +99,9 @@ def test_errors_are_those_of_the_backtest_when_the_first_days_come_last(spark, a
     assert_same_rows(errors.select("pred_units", *METRICS), backtest.select("pred_units", *METRICS))
 
 
-def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tiny_dir, output_dir):
-    live = sales.track_zero_sales_streaks(replay(spark, table_path(tiny_dir, MODEL_INPUT), MODEL_INPUT), output_dir)
-    live.result()
-    assert live.table.versions() == [0, 1, 2]
+@pytest.mark.parametrize("batches", [3, 18])
+def test_a_replay_gives_the_same_table_in_few_batches_or_enough_for_a_snapshot(spark, tiny_dir, output_dir, batches):
+    days = replay(spark, table_path(tiny_dir, MODEL_INPUT), MODEL_INPUT, batches)
+    live = sales.track_zero_sales_streaks(days, output_dir)
+    assert_same_rows(live.result(), run_sql(STREAM_ZERO_SALES_STREAK, tiny_dir))
+    assert live.table.versions() == list(range(batches))
