@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
-from shelfcast.plans import end_to_end, forecasting, ingest, preparation, refresh, weather
+from shelfcast.plans import end_to_end, forecasting, ingest, live, preparation, refresh, weather
 from shelfcast.plans.preparation import Period
 from shelfcast.plans.run import StaleOutputError
 from shelfcast.queries.catalog import QUERIES
@@ -42,7 +42,14 @@ COMMANDS: dict[str, Callable] = {
     "forecast": forecasting.forecast_upload,
     "inventory-study": forecasting.study_inventory_forest,
     "additive-study": forecasting.study_additive_model,
+    "charts": forecasting.chart_views,
+    "scenarios": forecasting.answer_scenarios,
     "run": end_to_end.extract_to_forecast,
+    "follow-sales": live.follow_sales,
+    "follow-vendors": live.follow_vendors,
+    "follow-streaks": live.follow_streaks,
+    "follow-weather": live.follow_weather,
+    "follow-errors": live.follow_errors,
     "query": run_query,
 }
 

@@ -16,7 +16,7 @@ from shelfcast.functions.quantities import clamp_nonnegative, holds
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.series import is_after, whole_series
 from shelfcast.operators.vendors import has_single_vendor
-from shelfcast.operators.zip_codes import attach_zip_units
+from shelfcast.operators.zip_codes import attach_zip_units, zip_totals
 from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
 CLEAN_COLUMNS = [*SERIES_DAY, "series_id", *DESCRIPTIONS, *SUPPLIERS, "inv_eod", *MOVEMENTS, "zip_units"]
@@ -50,31 +50,31 @@ def distinct_sales(keyed: DataFrame) -> DataFrame:
     return tidy_amounts(keyed.distinct())
 
 
-def judge_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
-    """One row per series and day with the given aggregates and the day's ``verdict``.
+def classify_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
+    """One row per series and day with the given aggregates and the day's ``fate``.
 
     That is 'multi_vendor' if its rows name two vendors; else 'inactive' if its series has no single-vendor day
     after the cutoff, with or without sales; else 'kept'.
     """
     single_vendor = F.col("single_vendor")
     is_active = F.bool_or(single_vendor & is_after(cutoff)).over(whole_series())
-    verdict = F.when(~single_vendor, "multi_vendor").when(~is_active, "inactive").otherwise("kept")
+    fate = F.when(~single_vendor, "multi_vendor").when(~is_active, "inactive").otherwise("kept")
     days = rows.groupBy(*SERIES_DAY).agg(has_single_vendor().alias("single_vendor"), *aggregates)
-    return days.withColumn("verdict", verdict).drop("single_vendor")
+    return days.withColumn("fate", fate).drop("single_vendor")
 
 
 def kept_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
     """The single-vendor days of active series, one row each, with the given aggregates."""
-    return judge_days(rows, cutoff, *aggregates).where(F.col("verdict") == "kept").drop("verdict")
+    return classify_days(rows, cutoff, *aggregates).where(F.col("fate") == "kept").drop("fate")
 
 
 def surviving_rows(keyed: DataFrame, cutoff: date) -> DataFrame:
     """The distinct `keyed_rows` of single-vendor days of active series.
 
-    Days are judged from a scan of keys and vendor alone. All that is joined back is each series' list of dropped
+    Days are classified from a scan of keys and vendor alone. All that is joined back is each series' list of dropped
     days, which the calendar bounds.
     """
-    dropped_days = judge_days(keyed, cutoff).where(F.col("verdict") != "kept")
+    dropped_days = classify_days(keyed, cutoff).where(F.col("fate") != "kept")
     dropped = dropped_days.groupBy(*SERIES).agg(F.collect_list("sale_date").alias("dropped"))
     rows = salted_join(distinct_sales(keyed), dropped, SERIES, "left")
     return rows.where(~holds(F.array_contains("dropped", F.col("sale_date")))).drop("dropped")
@@ -82,8 +82,8 @@ def surviving_rows(keyed: DataFrame, cutoff: date) -> DataFrame:
 
 def clean_sales(raw: DataFrame, cutoff: date) -> DataFrame:
     """The surviving rows with a fresh ``series_id`` and their zip code's all-time units. Days can repeat."""
-    sales = attach_zip_units(surviving_rows(keyed_rows(raw), cutoff))
-    return sales.withColumn("series_id", series_key()).select(CLEAN_COLUMNS)
+    sales = surviving_rows(keyed_rows(raw), cutoff)
+    return attach_zip_units(sales, zip_totals(sales)).withColumn("series_id", series_key()).select(CLEAN_COLUMNS)
 
 
 def cleaning_audit(raw: DataFrame, cutoff: date) -> DataFrame:
@@ -93,7 +93,7 @@ def cleaning_audit(raw: DataFrame, cutoff: date) -> DataFrame:
     distinct = rows.groupBy(*rows.drop("overridden").columns).agg(
         F.count("*").alias("rows"), F.count_if("overridden").alias("overridden")
     )
-    days = judge_days(
+    days = classify_days(
         distinct,
         cutoff,
         F.sum("rows").alias("rows"),
@@ -110,8 +110,8 @@ def cleaning_audit(raw: DataFrame, cutoff: date) -> DataFrame:
         rows_where(~keyed, F.col("rows")).alias("missing_key_rows"),
         rows_where(keyed, F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         *[
-            rows_where(keyed & (F.col("verdict") == verdict), F.col("distinct_rows")).alias(f"{verdict}_rows")
-            for verdict in ("multi_vendor", "inactive", "kept")
+            rows_where(keyed & (F.col("fate") == fate), F.col("distinct_rows")).alias(f"{fate}_rows")
+            for fate in ("multi_vendor", "inactive", "kept")
         ],
         F.sum("overridden").alias("overridden_rows"),
     )

@@ -25,16 +25,29 @@ def salted_join(
 
     Salting also gives the lookup a shuffle of its own, and that matters as much: adaptive execution splits a still
     oversized partition further, but not when one side comes straight from an aggregate on the join keys. The
-    lookup grows with the data, so whether to broadcast it is left to Spark's size check.
+    lookup grows with the data, so it is never broadcast unless Spark's size check finds it small.
     """
     spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
     salted = rows.withColumn("_salt", F.pmod(spread, F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = replicate(lookup, "_salt", SALTS)
+    if how == "inner":
+        # Either side of an inner join can be broadcast, and well-compressed rows can look smaller than the lookup.
+        copies = copies.hint("merge")
     keys = [*on, "_salt"]
     joined = null_safe_join(salted, copies, keys, how) if nulls_match else salted.join(copies, keys, how)
     return joined.drop("_salt")
 
 
+def replicate(rows: DataFrame, column: str, copies: int) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 in ``column``.
+
+    Spark's size estimate counts the copies of an unpivot. It ignores those of an explode, and could then broadcast a
+    table many times over its limit.
+    """
+    numbers = [F.lit(number).alias(f"_{number}") for number in range(copies)]
+    return rows.unpivot(rows.columns, numbers, "_copy", column).drop("_copy")
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join by column names in which null equals null. The keys come from ``rows``."""
     renamed = {name: f"_other_{name}" for name in on}

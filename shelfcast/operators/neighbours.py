@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.joins import replicate, salted_join
 from shelfcast.schemas import STATION_DAY
 
 EARTH_RADIUS_KM = 6371.0
@@ -19,7 +19,7 @@ _AXES = ["x", "y", "z"]
 _CELL = ["level", *_AXES]
 
 # Cells halve from level to level, from the search radius down to a few centimetres.
-_FINEST_LEVEL = 20
+_LEVELS = 21
 
 
 def nearest_stations(
@@ -36,8 +36,7 @@ def nearest_stations(
     """
     # Of the stations at one site only the lowest ids can be anybody's neighbour; one more stands in for "self".
     candidates = _first(stations.select("station_id", *_SITE), _SITE, ["station_id"], count + 1)
-    levels = candidates.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL))))
-    gridded = _in_cells(levels, radius_km)
+    gridded = _in_cells(replicate(candidates, "level", _LEVELS), radius_km)
     crowded = gridded.groupBy(*_CELL).count().where(F.col("count") > count)
     search_level = F.greatest(F.max(F.when(F.isnotnull("count"), F.col("level") - 1)), F.lit(0))
     sites = (

@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import series_key
-from shelfcast.operators.cleaning import (
-    CLEAN_COLUMNS,
-    clean_sales,
-    distinct_sales,
-    kept_days,
-    keyed_rows,
-    surviving_rows,
-)
+from shelfcast.operators.cleaning import CLEAN_COLUMNS, distinct_sales, kept_days, keyed_rows, surviving_rows
 from shelfcast.operators.inventory import morning_inventory
 from shelfcast.operators.series import densify_daily, fill_attributes, first_n_series
 from shelfcast.operators.zip_codes import attach_zip_units, zip_totals
@@ -27,24 +20,18 @@ ATTRIBUTES = [*DESCRIPTIONS, *SUPPLIERS, "inv_eod", "zip_units"]
 # The series of a trial run are broadcast, so their number is bounded.
 MAX_TRIAL_SERIES = 1_000_000
 
-
-def build_daily_panel(sales: DataFrame) -> DataFrame:
-    """The panel of rows that are clean already, such as a stored `clean_sales` table."""
-    return complete_panel(sales.groupBy(*SERIES_DAY).agg(*day_totals(sales)))
-
-
-def stock_panel(raw: DataFrame, cutoff: date) -> DataFrame:
-    """The panel of a raw extract without ``zip_units``, the only column that depends on other series.
-
-    Days are merged and judged in the same aggregate, so this takes three shuffles and no join.
-    """
-    rows = distinct_sales(keyed_rows(raw))
-    return complete_panel(kept_days(rows, cutoff, *day_totals(rows)))
+_NO_MOVEMENTS = dict.fromkeys(MOVEMENTS, 0.0)
 
 
 def daily_panel(raw: DataFrame, cutoff: date) -> DataFrame:
     """The full panel of a raw extract."""
-    return build_daily_panel(clean_sales(raw, cutoff))
+    keyed = keyed_rows(raw)
+    return build_daily_panel(keyed, cutoff, zip_totals(surviving_rows(keyed, cutoff)))
+
+
+def stock_panel(raw: DataFrame, cutoff: date) -> DataFrame:
+    """The panel without ``zip_units``, the only column that depends on other series: three shuffles and no join."""
+    return build_daily_panel(keyed_rows(raw), cutoff)
 
 
 def trial_panel(raw: DataFrame, cutoff: date, count: int) -> DataFrame:
@@ -56,30 +43,38 @@ def trial_panel(raw: DataFrame, cutoff: date, count: int) -> DataFrame:
         raise ValueError(f"A trial covers at most {MAX_TRIAL_SERIES} series; build the full panel for more.")
     keyed = keyed_rows(raw)
     chosen = F.broadcast(first_n_series(kept_days(keyed, cutoff), count))
-    same_products = surviving_rows(keyed.join(chosen, "product_id", "left_semi"), cutoff)
-    return build_daily_panel(attach_zip_units(same_products.join(chosen, SERIES), zip_totals(same_products)))
+    totals = zip_totals(surviving_rows(keyed.join(chosen, "product_id", "left_semi"), cutoff))
+    return build_daily_panel(keyed.join(chosen, SERIES, "left_semi"), cutoff, totals)
 
 
-def day_totals(rows: DataFrame) -> list[Column]:
-    """Aggregates that merge the rows of one day: movements add up, attributes take their greatest value."""
-    greatest = [F.max(name).alias(name) for name in ATTRIBUTES if name in rows.columns]
-    return greatest + [F.sum(name).alias(name) for name in MOVEMENTS]
-
-
-def complete_panel(days: DataFrame) -> DataFrame:
-    """Fill the attributes of observed days, work out morning stock and add the missing days.
+def build_daily_panel(keyed: DataFrame, cutoff: date, totals: DataFrame | None = None) -> DataFrame:
+    """The panel of the series whose `keyed_rows` are given, with ``zip_units`` if their `zip_totals` are too.
 
-    The windows run before days are added, on about half as many rows. Nothing moves on an added day, so it
-    opens and closes with the closing stock of the day before.
+    One aggregate both merges the rows of a day and decides whether cleaning keeps it. The windows then run before
+    days are added, on about half as many rows. Nothing moves on an added day, so it opens and closes with the
+    closing stock of the day before.
     """
-    filled = fill_attributes(days, [name for name in ATTRIBUTES if name in days.columns])
-    observed = morning_inventory(filled).withColumn("series_id", series_key())
-    panel = densify_daily(observed, dict.fromkeys(MOVEMENTS, 0.0) | {"inv_morn": F.col("inv_eod")})
+    rows = distinct_sales(keyed)
+    if totals is not None:
+        rows = attach_zip_units(rows, totals)
+    panel = (
+        kept_days(rows, cutoff, *_day_totals(rows))
+        .transform(fill_attributes, [name for name in ATTRIBUTES if name in rows.columns])
+        .transform(morning_inventory)
+        .withColumn("series_id", series_key())
+        .transform(densify_daily, _NO_MOVEMENTS | {"inv_morn": F.col("inv_eod")})
+    )
     return panel.select([name for name in PANEL_COLUMNS if name in panel.columns])
 
 
 def fill_missing_days(raw: DataFrame) -> DataFrame:
     """Every raw series made gap-free with no other cleaning: added days have no movements and no stock."""
-    amounts = keyed_rows(raw.distinct()).select(*SERIES_DAY, "inv_eod", *MOVEMENTS).fillna(0.0, MOVEMENTS)
-    days = amounts.groupBy(*SERIES_DAY).agg(*day_totals(amounts))
-    return densify_daily(days, dict.fromkeys(MOVEMENTS, 0.0) | {"inv_eod": None})
+    amounts = keyed_rows(raw.distinct()).select(*SERIES_DAY, "inv_eod", *MOVEMENTS).fillna(_NO_MOVEMENTS)
+    days = amounts.groupBy(*SERIES_DAY).agg(*_day_totals(amounts))
+    return densify_daily(days, _NO_MOVEMENTS | {"inv_eod": None})
+
+
+def _day_totals(rows: DataFrame) -> list[Column]:
+    """Aggregates that merge the rows of one day: movements add up, attributes take their greatest value."""
+    greatest = [F.max(name).alias(name) for name in ATTRIBUTES if name in rows.columns]
+    return greatest + [F.sum(name).alias(name) for name in MOVEMENTS]

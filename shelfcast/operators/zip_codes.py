@@ -14,9 +14,8 @@ def zip_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*ZIP_PRODUCT).agg(_units_in_a_zip().alias("zip_units"))
 
 
-def attach_zip_units(sales: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Put ``zip_units`` on every sales row, null without a zip code. The totals default to those of ``sales``."""
-    totals = zip_totals(sales) if totals is None else totals
+def attach_zip_units(sales: DataFrame, totals: DataFrame) -> DataFrame:
+    """Put the ``zip_units`` of `zip_totals` on every sales row, null without a zip code."""
     return salted_join(sales, totals, ZIP_PRODUCT, "left", nulls_match=True)
 
 

@@ -1,4 +1,4 @@
-"""The forecasting jobs: from an uploaded history to a backtest of every series, with a report on each."""
+"""The forecasting jobs: from an uploaded history to a backtest of every series, its charts and what-if answers."""
 
 import logging
 from datetime import date
@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import additive, forest, reports
 from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST, ForestModel
+from shelfcast.models.scenarios import score_scenarios
+from shelfcast.models.stored import FittedForests
 from shelfcast.operators.ordering import preview
 from shelfcast.operators.vendors import enrich_vendor
+from shelfcast.operators.views import view_totals
 from shelfcast.plans.run import JobRun
-from shelfcast.schemas import MODEL_INPUT, SERIES, VENDOR_INFO
+from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, SERIES, VENDOR_INFO
+from shelfcast.sources.folders import Folder
+from shelfcast.sources.outputs import read_published
 from shelfcast.sources.tables import as_history, read_table
 
 log = logging.getLogger(__name__)
@@ -72,6 +77,39 @@ def study_additive_model(
     return run
 
 
+def chart_views(spark: SparkSession, forecast_path: str, picks_path: str, output_dir: str) -> JobRun:
+    """Write ``view_totals``: daily actual against forecast units of every saved view, from a stored forecast."""
+    picks = read_table(spark, picks_path, CHART_PICKS)
+    run = JobRun(spark, output_dir, [forecast_path, picks_path])
+    run.stage("view_totals", view_totals(read_published(Folder(spark, forecast_path)), picks))
+    return run
+
+
+def answer_scenarios(
+    spark: SparkSession,
+    upload_path: str,
+    scenarios_path: str,
+    output_dir: str,
+    cutoff: date = CUTOFF,
+    model: ForestModel = INVENTORY_FOREST,
+) -> JobRun:
+    """Write ``answers``: the predicted demand of every what-if scenario, or why it has none."""
+    history = as_history(read_table(spark, upload_path, MODEL_INPUT))
+    scenarios = read_table(spark, scenarios_path, SCENARIOS)
+    run = JobRun(spark, output_dir, [upload_path, scenarios_path], cutoff=cutoff, model=model)
+    run.stage("answers", score_scenarios(history, scenarios, cutoff, model))
+    return run
+
+
+def store_forests(
+    spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF, model: ForestModel = SEASONAL_FOREST
+) -> FittedForests:
+    """The forests of `forecast_upload`, loaded from the output folder and fitted only if they aren't there yet."""
+    fitted = FittedForests.fit(as_history(read_table(spark, upload_path, MODEL_INPUT)), model, cutoff)
+    run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model=model)
+    return FittedForests(run.stage("forests", fitted.forests), run.stage("contexts", fitted.contexts), model, cutoff)
+
+
 def _report_series(run: JobRun, predictions: DataFrame) -> None:
     report = run.stage("series_report", forest.series_report(predictions))
     if log.isEnabledFor(logging.INFO):

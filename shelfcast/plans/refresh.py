@@ -10,7 +10,7 @@ from shelfcast.functions.quantities import holds
 from shelfcast.operators.cleaning import keyed_rows, surviving_rows, unkeyed_rows
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.panel import build_daily_panel
-from shelfcast.operators.zip_codes import ZIP_PRODUCT, attach_zip_units, zip_totals
+from shelfcast.operators.zip_codes import ZIP_PRODUCT, zip_totals
 from shelfcast.plans.run import StaleOutputError
 from shelfcast.schemas import RAW_SALES, SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
@@ -67,26 +67,23 @@ class PanelStore:
         return keyed_rows(read_numbered(self._raw, "load", loads).drop("load"))
 
     def _first_panel(self) -> DataFrame:
-        sales = surviving_rows(self._rows(1), self.cutoff)
-        summary = publish_once(_summarise(sales), self._summaries / "load=1")
-        return build_daily_panel(attach_zip_units(sales, zip_totals(summary)))
+        rows = self._rows(1)
+        summary = publish_once(_summarise(rows, self.cutoff), self._summaries / "load=1")
+        return build_daily_panel(rows, self.cutoff, zip_totals(summary))
 
     def _panel_changes(self, number: int) -> DataFrame:
         rows = self._rows(*range(1, number + 1))
-
-        def clean_rows_of(series: DataFrame) -> DataFrame:
-            return surviving_rows(salted_join(rows, series, SERIES, "left_semi"), self.cutoff)
-
         touched = self._rows(number).select(*SERIES).distinct()
         before = read_published(self._summaries / f"load={number - 1}")
-        summary = before.join(touched, SERIES, "left_anti").unionByName(_summarise(clean_rows_of(touched)))
+        renewed = _summarise(salted_join(rows, touched, SERIES, "left_semi"), self.cutoff)
+        summary = before.join(touched, SERIES, "left_anti").unionByName(renewed)
         after = publish_once(summary, self._summaries / f"load={number}")
 
         totals = zip_totals(after)
         changed_totals = totals.subtract(zip_totals(before))
         neighbours = salted_join(after, changed_totals, ZIP_PRODUCT, "left_semi", spread_by=["store_id"])
         affected = store_interim(touched.unionByName(neighbours.select(*SERIES)).distinct(), "affected-series")
-        rebuilt = build_daily_panel(attach_zip_units(clean_rows_of(affected), totals))
+        rebuilt = build_daily_panel(salted_join(rows, affected, SERIES, "left_semi"), self.cutoff, totals)
         return with_deletes(rebuilt, _lost_days(before, after))
 
 
@@ -95,7 +92,8 @@ def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: da
     return PanelStore(spark, store_dir, cutoff).apply(raw_path, read_table(spark, raw_path, RAW_SALES))
 
 
-def _summarise(sales: DataFrame) -> DataFrame:
+def _summarise(rows: DataFrame, cutoff: date) -> DataFrame:
+    sales = surviving_rows(rows, cutoff)
     return sales.groupBy(*SERIES, "store_zip").agg(
         F.sum("qty_sold").alias("qty_sold"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
     )

@@ -21,7 +21,7 @@ FROM extract_lines WHERE line_text <> ''
 """
 
 
-def _judged(layout: str) -> str:
+def _checked(layout: str) -> str:
     schema = EXTRACT_LAYOUTS[layout]
     texts = {field.name: f"fields[{place}]" for place, field in enumerate(schema, 1)}
     values = ", ".join(f"{_READ_AS[field.dataType].format(texts[field.name])} AS {field.name}" for field in schema)
@@ -36,28 +36,28 @@ def _judged(layout: str) -> str:
     """
 
 
-_JUDGED_LINES = f"""
-{_judged("current")} UNION ALL BY NAME {_judged("legacy")} UNION ALL BY NAME
+_CHECKED_LINES = f"""
+{_checked("current")} UNION ALL BY NAME {_checked("legacy")} UNION ALL BY NAME
 SELECT *, 'unknown_layout' AS reason FROM extract_lines
 WHERE line_text <> '' AND file_layout NOT IN ('current', 'legacy')
 """
 
 INGEST_SALES_EXTRACT = f"""
 SELECT * EXCLUDE (line_id, file_name, file_layout, line_text, reason)
-FROM ({_judged("current")}) WHERE reason IS NULL
+FROM ({_checked("current")}) WHERE reason IS NULL
 """
 
 MERGE_EXTRACT_LAYOUTS = f"""
-SELECT * EXCLUDE (line_id, file_name, line_text, reason) FROM ({_JUDGED_LINES}) WHERE reason IS NULL
+SELECT * EXCLUDE (line_id, file_name, line_text, reason) FROM ({_CHECKED_LINES}) WHERE reason IS NULL
 """
 
 EXTRACT_QUARANTINE = f"""
-SELECT line_id, file_name, line_text, reason FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL
+SELECT line_id, file_name, line_text, reason FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL
 """
 
 EXTRACT_FILE_REPORT = f"""
-SELECT lines.file_name, count(*) AS line_count, count(judged.line_id) - count(reason) AS accepted_lines,
-    count(reason) AS rejected_lines, count(*) - count(judged.line_id) AS skipped_lines
-FROM extract_lines AS lines LEFT JOIN ({_JUDGED_LINES}) AS judged ON lines.line_id = judged.line_id
+SELECT lines.file_name, count(*) AS line_count, count(checked.line_id) - count(reason) AS accepted_lines,
+    count(reason) AS rejected_lines, count(*) - count(checked.line_id) AS skipped_lines
+FROM extract_lines AS lines LEFT JOIN ({_CHECKED_LINES}) AS checked ON lines.line_id = checked.line_id
 GROUP BY ALL
 """

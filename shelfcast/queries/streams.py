@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.plans.forecasting import store_forests
 from shelfcast.queries.weather import match_city_stations
 from shelfcast.schemas import MODEL_INPUT, RAW_SALES, STATION_WEATHER, VENDOR_INFO, Table
 from shelfcast.session import new_run_folder
 from shelfcast.sources.streams import replay
 from shelfcast.sources.tables import table_path
-from shelfcast.streaming.forecast_errors import StoredForests, track_forecast_errors
+from shelfcast.streaming.forecast_errors import track_forecast_errors
 from shelfcast.streaming.sales import track_daily_sales, track_vendor_conflicts, track_zero_sales_streaks
 from shelfcast.streaming.weather import track_city_weather
 
@@ -38,7 +39,7 @@ def stream_zero_sales_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' running forecast error, from arriving days that are scored with stored forests."""
-    forests = StoredForests(spark, table_path(data_dir, MODEL_INPUT), new_run_folder(spark, "forests"))
+    forests = store_forests(spark, table_path(data_dir, MODEL_INPUT), new_run_folder(spark, "forests"))
     days = _replayed(spark, data_dir, MODEL_INPUT)
     return track_forecast_errors(days, forests, new_run_folder(spark, "forecast-errors")).result()
 

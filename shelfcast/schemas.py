@@ -4,7 +4,7 @@ A *series* is one product in one store. A *history* has at most one row per seri
 bounds the rows of a series however large the table grows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -35,6 +35,7 @@ class Table:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     csv_header: bool = True
+    csv_aliases: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -77,6 +78,27 @@ EXTRACT_LINES = Table(
     required=("line_id", "file_name", "file_layout"),
 )
 
+# Other headers that existing CSV uploads use for the same columns.
+_UPLOAD_HEADERS = {
+    "ActualSaleDate": "sale_date",
+    "StoreID": "store_id",
+    "ProductID": "product_id",
+    "ProductName": "product_name",
+    "RetailPrice": "retail_price",
+    "storeCity": "store_city",
+    "storeState": "store_state",
+    "StoreZip5": "store_zip",
+    "Inv_morn": "inv_morn",
+    "Inv_eod": "inv_eod",
+    "QtySold": "qty_sold",
+    "VendorId": "vendor_id",
+    "VendorID": "vendor_id",
+    "VendorName": "vendor_name",
+    "RetailerID": "retailer_id",
+    "Retailer": "retailer_name",
+    "RetailerName": "retailer_name",
+}
+
 MODEL_INPUT = Table(
     "model_input",
     struct_of(
@@ -96,6 +118,7 @@ MODEL_INPUT = Table(
     ),
     required=(*SERIES_DAY, "qty_sold"),
     optional=tuple(SUPPLIERS),
+    csv_aliases=_UPLOAD_HEADERS,
 )
 
 VENDOR_INFO = Table(

@@ -74,6 +74,7 @@ def read_csv_header(spark: SparkSession, path: str, table: Table | None = None)
     """
     text = read_csv_text(spark, path)
     table = table or Table(path, infer_schema(text))
+    text = text.toDF(*[table.csv_aliases.get(name, name) for name in text.columns])
     absent = [name for name in table.columns if name not in text.columns]
     missing = [name for name in absent if name not in table.optional]
     if missing:
@@ -104,8 +105,8 @@ def infer_schema(text: DataFrame) -> StructType:
         F.count_if(value.rlike(shape) & _parse(value, kind).isNotNull()) == F.count(value)
         for kind, shape in _INFERRED_TYPES.items()
     ]
-    verdicts = dict(cells.dropna().distinct().groupBy("place").agg(F.array(*fits)).collect())
-    kinds = [next(compress(_INFERRED_TYPES, verdicts.get(place, [])), TEXT) for place in range(len(text.columns))]
+    fitting = dict(cells.dropna().distinct().groupBy("place").agg(F.array(*fits)).collect())
+    kinds = [next(compress(_INFERRED_TYPES, fitting.get(place, [])), TEXT) for place in range(len(text.columns))]
     return struct_of(**dict(zip(text.columns, kinds)))
 
 

@@ -1,4 +1,4 @@
-"""Lines of headerless sales extract files, parsed by their layout and judged one by one."""
+"""Lines of headerless sales extract files, parsed by their layout and checked one by one."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +49,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~has_keys(), "missing_key")
     )
     outcome = F.when(is_empty, "skipped").when(F.isnull("reason"), "accepted").otherwise("rejected")
-    judged = typed.withColumn("reason", reason).withColumn("outcome", outcome).drop(_MISCOUNTED, "written_nulls")
+    checked = typed.withColumn("reason", reason).withColumn("outcome", outcome).drop(_MISCOUNTED, "written_nulls")
     is_rejected = F.isnotnull("reason")
     fields = {name: F.when(~is_rejected, F.col(name)) for name in EXTRACT_FIELDS}
-    return judged.withColumns(fields | {"line_text": F.when(is_rejected, F.col("line_text"))})
+    return checked.withColumns(fields | {"line_text": F.when(is_rejected, F.col("line_text"))})
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:

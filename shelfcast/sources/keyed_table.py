@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.folders import Folder
@@ -24,6 +24,12 @@ class KeyedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, for a reader that doesn't know its keys."""
+        folder = Folder(spark, path)
+        return cls(folder, receipt(folder / f"version={max(folder.numbers('version'), default=0)}")["keys"])
+
     def versions(self) -> list[int]:
         return self.folder.numbers("version")
 
@@ -38,7 +44,7 @@ class KeyedTable:
             stored = read_numbered(self.folder, "version", builds_on)
             changes = _latest(stored.unionByName(changes.withColumn("version", F.lit(version))), self.keys)
             builds_on = []
-        publish(changes, self._at(version), live_versions=[*builds_on, version])
+        publish(changes, self._at(version), keys=self.keys, live_versions=[*builds_on, version])
 
     def read(self) -> DataFrame:
         """The current rows."""

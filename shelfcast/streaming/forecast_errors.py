@@ -1,71 +1,18 @@
 """A live table of each series' forecast error, scored with forests that were fitted beforehand."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import CUTOFF
-from shelfcast.models.forest import SEASONAL_FOREST, ForestModel, apply_forests, fit_forests, model_rows
-from shelfcast.models.per_series import spread_series
-from shelfcast.operators.metrics import error_metrics, stitch_forecast
-from shelfcast.operators.series import LAGS, by_date, is_after
-from shelfcast.operators.training import training_median, with_indicators, with_lags
-from shelfcast.plans.run import JobRun
-from shelfcast.schemas import MODEL_INPUT, SERIES, SERIES_DAY
+from shelfcast.models.stored import FittedForests, scoring_inputs
+from shelfcast.operators.metrics import error_metrics
+from shelfcast.operators.series import is_after
+from shelfcast.schemas import SERIES
 from shelfcast.session import checkpoint
-from shelfcast.sources.tables import as_history, read_table
 from shelfcast.streaming.live_table import LiveTable, keep_current
 
 
-class StoredForests:
-    """The forests of an upload's forecastable series, kept in a folder with what scoring needs besides them.
-
-    That is each series' training medians, for missing measures, and its last days up to the cutoff, for the first
-    lags. Forests are fitted only if the folder doesn't hold them yet.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        upload_path: str,
-        folder: str,
-        cutoff: date = CUTOFF,
-        model: ForestModel = SEASONAL_FOREST,
-    ):
-        self.cutoff, self.model = cutoff, model
-        features = model.features
-        history = spread_series(as_history(read_table(spark, upload_path, MODEL_INPUT)))
-        reach = max((LAGS[name][1] for name in features.measures if name in LAGS), default=0)
-        is_recent = ~is_after(cutoff) & F.lead(is_after(cutoff), reach, True).over(by_date())
-        rows = model_rows(history.withColumn("recent_day", F.when(is_recent, self.day())), features, cutoff)
-        rows = rows.where(F.col("status") == "ok")
-        medians = [training_median(name).alias(f"median_{name}") for name in features.measures]
-        contexts = rows.groupBy(*SERIES).agg(F.collect_list("recent_day").alias("recent_days"), *medians)
-
-        run = JobRun(spark, folder, [upload_path], cutoff=cutoff, model=model)
-        self._forests = run.stage("forests", fit_forests(rows.where("is_training"), model))
-        self._contexts = run.stage("contexts", contexts)
-
-    def day(self) -> Column:
-        """What scoring needs to know of one history row, as a struct."""
-        sources = [LAGS[name][0] if name in LAGS else name for name in self.model.features.measures]
-        return F.struct(*dict.fromkeys(["sale_date", "qty_sold", *sources]))
-
-    def score(self, series: DataFrame) -> DataFrame:
-        """``pred`` and ``residual`` for the ``days``, an array of `day` after the cutoff, of series with a forest."""
-        features = self.model.features
-        known = spread_series(series).join(self._contexts, SERIES)
-        days = known.select("*", F.inline(F.concat("recent_days", "days")))
-        imputed = {name: F.coalesce(name, f"median_{name}") for name in features.measures}
-        rows = with_indicators(with_lags(days, features).where(is_after(self.cutoff)).withColumns(imputed), features)
-        forests = self._forests.join(series, SERIES, "left_semi")
-        predicted = apply_forests(rows.select(*SERIES_DAY, "qty_sold", *features.columns), forests, self.model)
-        return stitch_forecast(predicted.where(F.isnotnull("prediction")), F.col("prediction"))
-
-
 def track_forecast_errors(
-    days: DataFrame, forests: StoredForests, output_dir: str, interval: str | None = None
+    days: DataFrame, forests: FittedForests, output_dir: str, interval: str | None = None
 ) -> LiveTable:
     """Keep each series' error over its days after the cutoff current, from a stream of days in any order.
 
@@ -87,5 +34,6 @@ def track_forecast_errors(
             )
         )
 
-    series = days.where(is_after(forests.cutoff)).groupBy(*SERIES).agg(F.collect_set(forests.day()).alias("days"))
+    test_days = F.collect_set(scoring_inputs(forests.model.features)).alias("days")
+    series = days.where(is_after(forests.cutoff)).groupBy(*SERIES).agg(test_days)
     return keep_current(series, SERIES, output_dir, interval, running_errors)

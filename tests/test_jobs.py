@@ -16,10 +16,11 @@ from shelfcast.plans import forecasting, preparation
 from shelfcast.plans.end_to_end import extract_to_forecast
 from shelfcast.plans.refresh import PanelStore
 from shelfcast.plans.run import StaleOutputError
-from shelfcast.schemas import MODEL_INPUT, RAW_SALES, STATION_WEATHER, STATIONS, VENDOR_INFO
+from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, RAW_SALES, SCENARIOS, STATION_WEATHER, STATIONS, VENDOR_INFO
 from shelfcast.sources.csv_files import SchemaError
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.tables import load, table_path
 from tests.odd_tables import line_with
 from tests.support import assert_same_rows, day, frame, series_rows, values, write_table
 
@@ -168,7 +169,28 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, tiny_dir, tmp_pa
     cli.main(["prepare", accepted, *weather, f"{tmp_path}/prepared"])
     cli.main(["forecast", f"{tmp_path}/prepared/history", f"{tmp_path}/backtest"])
     assert PanelStore(spark, f"{tmp_path}/panel").panel().count() == 33
-    assert list(pd.read_parquet(tmp_path / "backtest" / "forecast").pred) == [1] * 33
+    picks = write_table(tmp_path, CHART_PICKS, [{"view_id": 1}])
+    cli.main(["charts", f"{tmp_path}/backtest/forecast", picks, f"{tmp_path}/charts"])
+    assert list(pd.read_parquet(tmp_path / "charts" / "view_totals").pred) == [1] * 33
+    scenarios = write_table(tmp_path, SCENARIOS, series_rows([0], scenario_id=1, product_id=2))
+    cli.main(["scenarios", f"{tmp_path}/prepared/history", scenarios, f"{tmp_path}/what-if"])
+    assert list(pd.read_parquet(tmp_path / "what-if" / "answers").pred) == [1]
+
+
+@pytest.mark.parametrize(
+    "command, arriving, others",
+    [
+        ("follow-sales", RAW_SALES, []),
+        ("follow-vendors", VENDOR_INFO, []),
+        ("follow-streaks", MODEL_INPUT, []),
+        ("follow-weather", STATION_WEATHER, [RAW_SALES, STATIONS]),
+        ("follow-errors", MODEL_INPUT, [MODEL_INPUT]),
+    ],
+)
+def test_a_streaming_command_catches_up_with_its_inbox(spark, tiny_dir, tmp_path, command, arriving, others):
+    load(spark, tiny_dir, arriving).write.parquet(f"{tmp_path}/inbox")
+    cli.main([command, f"{tmp_path}/inbox", *[table_path(tiny_dir, table) for table in others], f"{tmp_path}/live"])
+    assert KeyedTable.open(spark, f"{tmp_path}/live/table").read().count() > 0
 
 
 def test_the_command_line_shows_the_first_ten_rows_of_a_forecast(spark, upload, tmp_path, caplog):

@@ -11,7 +11,7 @@ WITH_SQL = [name for name in QUERIES if sql_for(name)]
 @pytest.fixture(scope="module")
 def running(spark, request):
     """The results of those queries that this test run has selected."""
-    selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     with run_ahead(spark, [(case["name"], request.getfixturevalue(case["folder"])) for case in selected]) as results:
         yield results
 

@@ -37,6 +37,16 @@ def test_csv_columns_are_found_by_name(spark, csv_file):
     assert rows.collect() == [(1, 2, 3, date(2022, 7, 4), None, 1000.0)]
 
 
+def test_an_upload_may_use_the_older_headers_and_leave_out_suppliers(spark, csv_file):
+    path = csv_file(
+        "ActualSaleDate,StoreID,ProductID,ProductName,RetailPrice,storeCity,storeState,StoreZip5,"
+        "Inv_morn,Inv_eod,QtySold,tavg,prcp,wspd,snow,VendorID",
+        "2022-07-04,1,2,Oats,1.5,York,TX,01207,9,7,2,80.5,0,3,,7.0",
+    )
+    expected = (date(2022, 7, 4), 1, 2, "Oats", 1.5, "York", "TX", "01207", 9, 7, 2, 80.5, 0, 3, None, 7)
+    assert read_table(spark, path, MODEL_INPUT).collect() == [(*expected, None, None, None)]
+
+
 def test_one_large_csv_file_is_split_unless_a_value_spans_lines(spark, csv_file):
     lines = ["id,name", *[f'{number},"Wraps 10"", dark"' for number in range(2000)]]
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import forest
 from shelfcast.operators.metrics import METRICS
+from shelfcast.plans.forecasting import store_forests
 from shelfcast.queries.streams_sql import STREAM_ZERO_SALES_STREAK
 from shelfcast.schemas import MODEL_INPUT, RAW_SALES, STATION_WEATHER, VENDOR_INFO, Table
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.streams import read_stream, replay
 from shelfcast.sources.tables import table_path
 from shelfcast.streaming import sales
-from shelfcast.streaming.forecast_errors import StoredForests, track_forecast_errors
+from shelfcast.streaming.forecast_errors import track_forecast_errors
 from shelfcast.streaming.weather import track_city_weather
 from tests.support import arrow_rows, assert_same_rows, day, frame, run_sql, series_rows, values, write_table
 
@@ -92,7 +93,7 @@ def test_errors_are_those_of_the_backtest_when_the_first_days_come_last(spark, a
     days = series_rows([rng.randint(0, 20) for _ in range(90)], test_days=20)
     upload = write_table(tmp_path, MODEL_INPUT, days)
     for arriving, scored in [(days[-9:], 9), (days[:-5], 20)]:
-        forests = StoredForests(spark, upload, str(tmp_path / "forests"))
+        forests = store_forests(spark, upload, str(tmp_path / "forests"))
         errors = track_forecast_errors(arrive(MODEL_INPUT, arriving), forests, output_dir).result()
         assert values(errors, "scored_rows") == [scored]
     backtest = forest.series_report(forest.backtest(frame(spark, MODEL_INPUT, days), forests.model, CUTOFF))
