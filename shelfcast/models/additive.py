@@ -111,6 +111,7 @@ def with_components(rows: DataFrame) -> DataFrame:
 
 
 def _fit(days: np.ndarray, sold: np.ndarray) -> dict:
+    """The parameters of one series, from its ascending day numbers and their sales."""
     if sold.min() == sold.max() and np.isfinite(sold[0]):
         return {"level": sold[0], "slope": 0.0, "weekly": [0.0] * 7, "yearly": []}
     span, scale = days[-1] - days[0], np.abs(np.asarray_chkfinite(sold)).max()
@@ -134,6 +135,7 @@ def _fit(days: np.ndarray, sold: np.ndarray) -> dict:
 
 
 def _frequencies(pattern: tuple[float, int, int], span: int) -> np.ndarray:
+    """The angular frequencies of a seasonal pattern, or none if the history is too short for it."""
     period, order, needed = pattern
     return 2 * np.pi / period * np.arange(1, order + 1 if span >= needed else 1)
 

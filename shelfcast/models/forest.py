@@ -174,6 +174,7 @@ def apply_forests(rows: DataFrame, forests: DataFrame, model: ForestModel, keys:
 
 
 def _feed_back(forest: Forest, features: np.ndarray, model: ForestModel) -> np.ndarray:
+    """Predict week by week, each week's whole units becoming the sales lag of the next."""
     column, (_, step) = model.features.columns.index(FEEDBACK_LAG), LAGS[FEEDBACK_LAG]
     weeks = [forest.predict(features[:step])]
     for start in range(step, len(features), step):

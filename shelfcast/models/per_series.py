@@ -10,8 +10,8 @@ from shelfcast.session import fixed_partitions
 
 Fitted = TypeVar("Fitted")
 
-# Several tasks per core even out series of different cost.
-_TASKS_PER_CORE = 3
+# More than one task per core evens out series of different cost.
+_TASKS_PER_CORE = 2
 
 
 def spread_series(history: DataFrame) -> DataFrame:

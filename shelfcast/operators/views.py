@@ -93,6 +93,7 @@ def _view_cells(picks: DataFrame, series: DataFrame) -> DataFrame:
     """
     marked = salted_join(picks.distinct(), _view_filters(picks), ["view_id"], spread_by=SERIES)
     by_both = F.col("by_store") & F.col("by_product")
+    # Where a view has at most one list, each pick is a cell, but an empty pick only if it has no list at all.
     fits_view = (F.isnotnull("store_id") == F.col("by_store")) & (F.isnotnull("product_id") == F.col("by_product"))
     margins = marked.where(~by_both & fits_view).select("view_id", *SERIES)
     in_stores = salted_join(series, _picked(marked.where(by_both), "store_id"), ["store_id"], spread_by=["product_id"])

@@ -88,8 +88,10 @@ class PanelStore:
 
 
 def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF) -> PanelStore:
-    """Merge one more load of extract rows into a stored panel. A path that was loaded before changes nothing."""
-    return PanelStore(spark, store_dir, cutoff).apply(raw_path, read_table(spark, raw_path, RAW_SALES))
+    """Merge one more load of extract rows into a stored panel. Files that were loaded before change nothing."""
+    raw = read_table(spark, raw_path, RAW_SALES)
+    # The name covers the files, so a path that has gained some is a new load. Its old rows only repeat.
+    return PanelStore(spark, store_dir, cutoff).apply(str(Folder(spark, raw_path).fingerprint()), raw)
 
 
 def _summarise(rows: DataFrame, cutoff: date) -> DataFrame:

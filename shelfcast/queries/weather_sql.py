@@ -26,6 +26,13 @@ FROM (
 WHERE median_value IS NOT NULL
 """
 
+REGION_DAILY_MEDIANS = f"""
+SELECT country, region_code, obs_date, median(tavg) AS tavg, median(prcp) AS prcp
+FROM ({OBSERVATIONS}) JOIN stations USING (station_id)
+WHERE region_code IS NOT NULL AND (tavg IS NOT NULL OR prcp IS NOT NULL)
+GROUP BY ALL
+"""
+
 STATE_SALES_AND_WEATHER = f"""
 SELECT store_state, sale_date, count(*) AS series_count, sum(qty_sold) AS qty_sold, medians.tavg, medians.prcp
 FROM ({HISTORY}) LEFT JOIN ({_STATE_MEDIANS}) AS medians ON region_code = store_state AND obs_date = sale_date

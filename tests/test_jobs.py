@@ -165,10 +165,8 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, tiny_dir, tmp_pa
     weather = [table_path(tiny_dir, table) for table in (STATIONS, STATION_WEATHER)]
     accepted = f"{tmp_path}/lines/*/outcome=accepted"
     cli.main(["ingest", f"{tmp_path}/extract.csv", f"{tmp_path}/lines"])
-    cli.main(["refresh-panel", accepted, f"{tmp_path}/panel"])
     cli.main(["prepare", accepted, *weather, f"{tmp_path}/prepared"])
     cli.main(["forecast", f"{tmp_path}/prepared/history", f"{tmp_path}/backtest"])
-    assert PanelStore(spark, f"{tmp_path}/panel").panel().count() == 33
     picks = write_table(tmp_path, CHART_PICKS, [{"view_id": 1}])
     cli.main(["charts", f"{tmp_path}/backtest/forecast", picks, f"{tmp_path}/charts"])
     assert list(pd.read_parquet(tmp_path / "charts" / "view_totals").pred) == [1] * 33
@@ -177,6 +175,16 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, tiny_dir, tmp_pa
     assert list(pd.read_parquet(tmp_path / "what-if" / "answers").pred) == [1]
 
 
+def test_a_folder_that_has_gained_files_is_a_new_load(spark, tmp_path):
+    for offset in (1, 3, None):
+        if offset:
+            frame(spark, RAW_SALES, series_rows([2], offset)).write.mode("append").parquet(f"{tmp_path}/raw")
+        cli.main(["refresh-panel", f"{tmp_path}/raw", f"{tmp_path}/store"])
+    store = PanelStore(spark, f"{tmp_path}/store")
+    assert values(store.panel(), "qty_sold") == [2, 0, 2]
+    assert len(store.applied_loads()) == 2
+
+
 @pytest.mark.parametrize(
     "command, arriving, others",
     [
