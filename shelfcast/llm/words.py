@@ -26,14 +26,15 @@ class Words:
     codes: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word of each text."""
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash for each distinct word."""
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
 
-    def lengths(self) -> np.ndarray:
-        """The bytes in each word of each text."""
-        return pc.binary_length(self.vocabulary).to_numpy()[self.codes]
+    def of_text(self, text: int, part: slice = slice(None)) -> list[str]:
+        """The words of one text, or a part of them."""
+        codes = self.codes[self.bounds[text] : self.bounds[text + 1]][part]
+        return self.vocabulary.take(codes).to_pylist()
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -71,7 +72,7 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     # Zeros after each text fill up the shingle of a short one.
     starts = offsets(lengths + size)
     padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], lengths)] = words.hashes()
+    padded[ranges(starts[:-1], lengths)] = words.vocabulary_hashes()[words.codes]
     firsts = ranges(starts[:-1], counts)
     hashes = np.zeros(len(firsts), np.uint64)
     for step in range(size):
