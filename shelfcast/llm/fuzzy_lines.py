@@ -245,19 +245,18 @@ def _open_pairs(
 def _keep_only(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The documents with only their blank lines and those at the given places."""
     kept = places.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
-
-    def rewrite(document: Column) -> dict[str, Column]:
-        def survivors(lines: Column) -> Column:
-            blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number)))
-            numbers = F.sort_array(F.concat(blank, F.coalesce(document["numbers"], F.array())))
-            return F.transform(numbers, lambda number: lines[number])
-
-        lines = F.split("text", "\n")
-        filled = F.array_size(F.filter(lines, lambda line: line.rlike(r"\S")))
-        return {
-            "text": F.array_join(let(lines, survivors), "\n"),
-            "n_lines": F.zeroifnull(F.array_size(lines)),
-            "n_removed": F.zeroifnull(filled) - F.zeroifnull(F.array_size(document["numbers"])),
-        }
-
-    return annotate(docs, kept, {"document": _document()}, rewrite)
+    working = spare_names(docs, "lines", "numbers")
+    lines, numbers = map(F.col, working)
+
+    def split(document: Column) -> dict[str, Column]:
+        return dict(zip(working, (F.split("text", "\n"), F.coalesce(document["numbers"], F.array()))))
+
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number)))
+    marked = annotate(docs, kept, {"document": _document()}, split)
+    marked = marked.withColumn(working[1], F.sort_array(F.concat(blank, numbers)))
+    results = {
+        "text": F.array_join(F.transform(numbers, lambda number: lines[number]), "\n"),
+        "n_lines": F.zeroifnull(F.array_size(lines)),
+        "n_removed": F.zeroifnull(F.array_size(lines) - F.array_size(numbers)),
+    }
+    return marked.withColumns(results).drop(*working)
