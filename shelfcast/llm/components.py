@@ -21,8 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         parents = _parents(edges, by_id=len(levels) < ROUNDS_BY_ID)
         levels.append(parents)
-        ends = _both_ways(edges).join(parents, "node")
-        pairs = ends.groupBy(F.least("node", "other"), F.greatest("node", "other"))
+        pairs = edges.join(parents, "node").groupBy(F.least("node", "other"), F.greatest("node", "other"))
         edges = _stored_edges(pairs.agg(F.min("component").alias("node"), F.max("component").alias("other")))
 
     components = levels.pop() if levels else edges.toDF("node", "component")
@@ -46,15 +45,13 @@ def _parents(edges: DataFrame, by_id: bool) -> DataFrame:
     better = F.when(rank(other) < rank(node), other).otherwise(node)
     # Grouped by the complement, the result is shuffled anew for a join on the node, and only then can that join
     # split a node with very many links.
-    parents = _both_ways(edges).groupBy(F.bitwise_not(node).alias("key")).agg(F.min_by(better, rank(better)))
+    parents = edges.groupBy(F.bitwise_not(node).alias("key")).agg(F.min_by(better, rank(better)))
     return parents.toDF("node", "component").withColumn("node", F.bitwise_not(node))
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes once in either direction."""
     ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    return stage(ordered.where("node != other").distinct(), "edges")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
     back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.select(F.inline(F.array(F.struct("node", "other"), back)))
+    both_ways = F.inline(F.array(F.struct("node", "other"), back))
+    return stage(ordered.where("node != other").distinct().select(both_ways), "edges")

@@ -49,7 +49,9 @@ def spanning_links(memberships: DataFrame, payloads: DataFrame, tester: Callable
 def _into_slices(members: DataFrame) -> DataFrame:
     size, slices = F.col("members"), F.col("slices")
     home = F.pmod(F.xxhash64("node"), slices)
-    pivot = (slices > 1) & (F.pmod(F.xxhash64("group", "node"), size) < F.least(F.lit(PIVOTS), size / slices))
+    # The draw ignores the group, so groups of much the same members have the same pivots and repeat their links.
+    draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(2**53)
+    pivot = (slices > 1) & (draw * size < F.least(F.lit(PIVOTS), size / slices))
     visited = F.when(pivot, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(home))
     flags = {"pivot": pivot, "reports": (slices > 1) & (F.col("tile") == home)}
     return members.withColumn("tile", F.explode(visited)).withColumns(flags).drop("members", "slices")
