@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
-from shelfcast.llm.frames import annotate, let, single_bit, stage
+from shelfcast.llm.frames import annotate, let, single_bit, spare_names, stage
 
 BAND_ROWS = 4
 # Shingles are hashed this many (a power of two) to a row, which spreads the cost of looking up their line's minima.
