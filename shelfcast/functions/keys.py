@@ -23,6 +23,4 @@ def series_key() -> Column:
 
 def lower_name(name: Column) -> Column:
     """A city or station name as it is matched: in Unicode lower case, not trimmed, and null if blank."""
-    # The same mapping as Spark's lower(), which spends several seconds loading ICU tables in every new JVM.
-    lowered = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), name)
-    return F.when(F.trim(name) != "", lowered)
+    return F.when(F.trim(name) != "", F.lower(name))

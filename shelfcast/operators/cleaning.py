@@ -1,25 +1,26 @@
 """From the raw sales extract to keyed, deduplicated, single-vendor rows of active series.
 
 Nothing bounds how many raw rows one series or even one day can have. So no window here runs over raw rows:
-they are first reduced to one row per day by an aggregate, which combines rows before the shuffle.
+they are first reduced to one row per day, or per day and zip code, by an aggregate that combines before the shuffle.
 """
 
 from datetime import date
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import STOCK_SIDE_KEYS, has_keys, series_key
-from shelfcast.functions.quantities import clamp_nonnegative, holds
+from shelfcast.functions.quantities import clamp_nonnegative
 from shelfcast.operators.joins import salted_join
-from shelfcast.operators.series import is_after, whole_series
+from shelfcast.operators.series import by_date, is_after, whole_series
 from shelfcast.operators.vendors import has_single_vendor
 from shelfcast.operators.zip_codes import attach_zip_units, zip_totals
 from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
 CLEAN_COLUMNS = [*SERIES_DAY, "series_id", *DESCRIPTIONS, *SUPPLIERS, "inv_eod", *MOVEMENTS, "zip_units"]
+SERIES_ZIP = [*SERIES, "store_zip"]
 
 
 def coalesce_keys(raw: DataFrame) -> DataFrame:
@@ -68,22 +69,45 @@ def kept_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
     return classify_days(rows, cutoff, *aggregates).where(F.col("fate") == "kept").drop("fate")
 
 
-def surviving_rows(keyed: DataFrame, cutoff: date) -> DataFrame:
-    """The distinct `keyed_rows` of single-vendor days of active series.
+def kept_units(sales: DataFrame, cutoff: date) -> DataFrame:
+    """From `distinct_sales`, one row for each active series and zip code that it was sold in.
 
-    Days are classified from a scan of keys and vendor alone. All that is joined back is each series' list of dropped
-    days, which the calendar bounds.
+    ``qty_sold`` is the total of its single-vendor days, and ``dropped_days`` lists the others.
     """
-    dropped_days = classify_days(keyed, cutoff).where(F.col("fate") != "kept")
-    dropped = dropped_days.groupBy(*SERIES).agg(F.collect_list("sale_date").alias("dropped"))
-    rows = salted_join(distinct_sales(keyed), dropped, SERIES, "left")
-    return rows.where(~holds(F.array_contains("dropped", F.col("sale_date")))).drop("dropped")
+    days = sales.groupBy(*SERIES_DAY, "store_zip").agg(
+        F.sum("qty_sold").alias("qty_sold"), F.min("vendor_id").alias("lowest"), F.max("vendor_id").alias("highest")
+    )
+    same_day, single_vendor = by_date().rangeBetween(Window.currentRow, Window.currentRow), F.col("single_vendor")
+    return (
+        days.withColumn("single_vendor", F.min("lowest").over(same_day).eqNullSafe(F.max("highest").over(same_day)))
+        .withColumn("is_active", F.bool_or(single_vendor & is_after(cutoff)).over(whole_series()))
+        .where("is_active")
+        .groupBy(*SERIES_ZIP)
+        .agg(
+            F.sum(F.when(single_vendor, F.col("qty_sold"))).alias("qty_sold"),
+            F.collect_list(F.when(~single_vendor, F.col("sale_date"))).alias("dropped_days"),
+        )
+        .where(F.isnotnull("qty_sold"))
+    )
+
+
+def surviving_rows(keyed: DataFrame, cutoff: date) -> DataFrame:
+    """The distinct `keyed_rows` of single-vendor days of active series."""
+    return _rows_behind(keyed, kept_units(distinct_sales(keyed), cutoff))
 
 
 def clean_sales(raw: DataFrame, cutoff: date) -> DataFrame:
     """The surviving rows with a fresh ``series_id`` and their zip code's all-time units. Days can repeat."""
-    sales = surviving_rows(keyed_rows(raw), cutoff)
-    return attach_zip_units(sales, zip_totals(sales)).withColumn("series_id", series_key()).select(CLEAN_COLUMNS)
+    keyed = keyed_rows(raw)
+    units = kept_units(distinct_sales(keyed), cutoff)
+    sales = _rows_behind(keyed, attach_zip_units(units, zip_totals(units)))
+    return sales.withColumn("series_id", series_key()).select(CLEAN_COLUMNS)
+
+
+def _rows_behind(keyed: DataFrame, units: DataFrame) -> DataFrame:
+    """The distinct rows that make up some `kept_units`. All is decided on those, so whole rows meet only this join."""
+    rows = salted_join(distinct_sales(keyed), units.drop("qty_sold"), SERIES_ZIP, nulls_match=True, census=keyed)
+    return rows.where(~F.array_contains("dropped_days", F.col("sale_date"))).drop("dropped_days")
 
 
 def cleaning_audit(raw: DataFrame, cutoff: date) -> DataFrame:

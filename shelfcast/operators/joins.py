@@ -3,36 +3,48 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+# The most frequent keys are hot, up to this many, if they have at least this many rows. Each gets this many tasks.
+MAX_HOT_KEYS, MIN_HOT_ROWS, SALTS = 32, 256, 64
+
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
+
+def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """A plain equi-join in which adaptive execution can split the partition of a hot key.
+
+    It cannot when one side comes straight from an aggregate on the join keys. Comparing the keys null-safely gives
+    each side a shuffle of its own. Null keys still match nothing.
+    """
+    return null_safe_join(rows, lookup.dropna(subset=list(on)), on, how)
 
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: JoinType = "inner",
     *,
     spread_by: Sequence[str] = (),
     nulls_match: bool = False,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a much smaller ``lookup``, dealing the rows of each key out over several tasks.
+    """Join ``rows`` to a smaller ``lookup``, dealing the rows of hot keys out over many tasks.
+
+    Unlike `split_join`, which goes by bytes, this also helps where few rows each meet many lookup rows. Only the
+    lookup rows of hot keys are copied. Those keys are counted in ``census``, which may be any table with much the
+    same keys that is cheaper to read than ``rows``.
 
     The salt is a hash of the ``spread_by`` columns. Where no columns tell the rows of a key apart, leave them out
     and the salt is the partition that a row comes from. Either way a retried task sends it to the same place.
-
-    Salting also gives the lookup a shuffle of its own, and that matters as much: adaptive execution splits a still
-    oversized partition further, but not when one side comes straight from an aggregate on the join keys. The
-    lookup grows with the data, so it is never broadcast unless Spark's size check finds it small.
     """
+    is_hot = F.array_contains(_hot_keys(rows if census is None else census, on), _key_hash(on))
     spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
-    salted = rows.withColumn("_salt", F.pmod(spread, F.lit(SALTS)))
-    copies = replicate(lookup, "_salt", SALTS)
-    if how == "inner":
-        # Either side of an inner join can be broadcast, and well-compressed rows can look smaller than the lookup.
-        copies = copies.hint("merge")
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(SALTS))).otherwise(0))
+    copies = lookup.withColumn("_salt", F.when(is_hot, SALTS - 1).otherwise(0))
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
     keys = [*on, "_salt"]
     joined = null_safe_join(salted, copies, keys, how) if nulls_match else salted.join(copies, keys, how)
     return joined.drop("_salt")
@@ -53,3 +65,14 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_other_{name}" for name in on}
     same_keys = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    """Hashed as text, so that both sides agree even if one holds an id as a narrower integer."""
+    return F.xxhash64(*[F.col(name).cast("string") for name in on])
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The hashes of the hot keys, as one short array that all tasks share."""
+    counts = rows.groupBy(*on).count().where(F.col("count") >= MIN_HOT_ROWS).withColumn("_hash", _key_hash(on))
+    return counts.orderBy(F.desc("count"), "_hash").limit(MAX_HOT_KEYS).agg(F.collect_list("_hash")).scalar()

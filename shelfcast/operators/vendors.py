@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.joins import salted_join, split_join
 from shelfcast.operators.series import fill_attributes
 from shelfcast.schemas import SERIES, SERIES_DAY, SUPPLIERS
 
@@ -81,7 +81,7 @@ def routes_by_vendor_name(history: DataFrame, routes: DataFrame) -> DataFrame:
         .groupBy("vendor_name", "route_id")
         .agg(F.count_distinct("store_id").alias("route_stores"))
     )
-    routed = salted_join(listed, sales, ["vendor_name"], spread_by=["route_id"])
+    routed = split_join(listed, sales, ["vendor_name"])
     unrouted = sales.join(listed.select("vendor_name").distinct(), "vendor_name", "left_anti")
     return (
         routed.unionByName(unrouted, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import floor_at_sales, zip_share
-from shelfcast.operators.joins import null_safe_join, salted_join
+from shelfcast.operators.joins import null_safe_join
 
 ZIP_PRODUCT = ["store_zip", "product_id"]
 
@@ -16,7 +16,7 @@ def zip_totals(sales: DataFrame) -> DataFrame:
 
 def attach_zip_units(sales: DataFrame, totals: DataFrame) -> DataFrame:
     """Put the ``zip_units`` of `zip_totals` on every sales row, null without a zip code."""
-    return salted_join(sales, totals, ZIP_PRODUCT, "left", nulls_match=True)
+    return null_safe_join(sales, totals, ZIP_PRODUCT, "left")
 
 
 def with_zip_share(panel: DataFrame) -> DataFrame:
@@ -35,15 +35,15 @@ def store_zip_share(sales: DataFrame) -> DataFrame:
     zips = stores.groupBy(*ZIP_PRODUCT).agg(
         F.sum("store_units").alias("zip_units"), F.count("*").alias("store_count")
     )
-    shares = salted_join(stores, zips, ZIP_PRODUCT, spread_by=["store_id"])
+    shares = null_safe_join(stores, zips, ZIP_PRODUCT)
     return shares.withColumn("zip_share", F.try_divide("store_units", "zip_units"))
 
 
 def attach_daily_zip_units(panel: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``zip_units_day``: what all stores of the row's zip code sold of its product that day, else 0.
 
-    The daily totals are too many to salt. The day in the join key spreads a large zip code over the calendar, and
-    both sides arrive through a plain shuffle, which adaptive execution can split further.
+    The day in the join key spreads a large zip code over the calendar, and both sides arrive through a plain
+    shuffle, which adaptive execution can split further.
     """
     keys = [*ZIP_PRODUCT, "sale_date"]
     daily = sales.groupBy(*keys).agg(_units_in_a_zip().alias("zip_units_day"))
