@@ -1,53 +1,66 @@
-"""Loading extract files into a typed table, with bad lines set aside and no file loaded twice."""
+"""Loading extract files into a typed table, with bad lines set aside and no line loaded twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import salted_join
 from shelfcast.sources.extracts import EXTRACT_FIELDS, OUTCOMES, parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.outputs import publish, read_numbered
+from shelfcast.sources.keyed_table import KeyedTable, with_deletes
+
+_LINE = ["file_name", "line_id"]
 
 
 class ExtractStore:
-    """All lines loaded so far, stored by load and by outcome.
+    """The lines of the latest delivery of every file, stored by outcome.
 
-    A load writes its accepted, rejected and skipped lines in one step. They therefore always add up to its
-    input, and a load that is stopped leaves nothing behind.
+    A load writes its accepted, rejected and skipped lines in one step. They therefore always add up to the files
+    as last sent, and a load that is stopped leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.folder = Folder(spark, path)
+        self._table = KeyedTable(Folder(spark, path), _LINE, partition_by=["outcome"])
 
     def load(self, lines: DataFrame) -> "ExtractStore":
-        """Parse and store the lines of those files that no earlier load brought. Files are taken as final."""
-        loads = self.folder.numbers("load")
-        if loads:
-            known_files = self._lines().select("file_name").distinct()
-            lines = salted_join(lines, known_files, ["file_name"], "left_anti", spread_by=["line_id"])
-        publish(parse_lines(lines), self.folder / f"load={max(loads, default=0) + 1}", partition_by=["outcome"])
+        """Store a delivery of whole files, each of which supersedes its earlier version.
+
+        Only new and changed lines are parsed and written, and those that a file has lost are deleted. So a
+        corrected line leaves the quarantine and is loaded once, and an unchanged file changes nothing.
+        """
+        number = max(self._table.versions(), default=0) + 1
+        if "line_number" not in lines.columns:
+            lines = lines.withColumn("line_number", F.lit(None).cast("long"))
+        digest = F.xxhash64("file_layout", F.coalesce("line_text", F.lit("")))
+        lines = lines.withColumns({"digest": digest, "changed_in": F.lit(number)})
+        self._table.merge(parse_lines(lines) if number == 1 else self._changes(lines), number)
         return self
 
+    def lines(self) -> DataFrame:
+        """Every line as `parse_lines` gives it, with the number of the load that it last ``changed_in``."""
+        return self._table.read().drop("digest")
+
     def accepted(self) -> DataFrame:
         """The typed rows of all layouts, aligned by name."""
-        return self._lines().where(F.col("outcome") == "accepted").select("file_layout", *EXTRACT_FIELDS)
+        return self.lines().where(F.col("outcome") == "accepted").select("file_layout", *EXTRACT_FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, unchanged, with the reason."""
-        return self._lines().where(F.col("outcome") == "rejected").select("line_id", "file_name", "line_text", "reason")
+        rejected = self.lines().where(F.col("outcome") == "rejected")
+        return rejected.select("line_id", "file_name", "line_number", "line_text", "reason")
 
     def file_report(self) -> DataFrame:
         """Per file, how many lines were accepted, rejected and skipped."""
         counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_lines") for name in OUTCOMES]
-        return self._lines().groupBy("file_name").agg(F.count("*").alias("line_count"), *counts)
+        return self.lines().groupBy("file_name").agg(F.count("*").alias("line_count"), *counts)
 
-    def _lines(self) -> DataFrame:
-        return read_numbered(self.folder, "load", self.folder.numbers("load"))
+    def _changes(self, lines: DataFrame) -> DataFrame:
+        stored = self._table.read(only=lines.select("file_name").distinct())
+        changed = lines.join(stored, [*_LINE, "digest"], "left_anti")
+        return with_deletes(parse_lines(changed), stored.select(_LINE).join(lines, _LINE, "left_anti"))
 
 
 def ingest_files(spark: SparkSession, files_path: str, store_dir: str, layout: str = "current") -> ExtractStore:
-    """Load the extract files that the store doesn't hold yet, setting bad lines aside.
+    """Load new, grown or corrected extract files, setting bad lines aside.
 
-    The other jobs read the accepted rows from the path ``<store_dir>/*/outcome=accepted``.
+    The other jobs read the accepted rows from the location ``extracts@<store_dir>``.
     """
     return ExtractStore(spark, store_dir).load(read_extract_files(spark, files_path, layout))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import FileFormat, publish, read_published, receipt
+from shelfcast.sources.tables import split_location
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ class JobRun:
     def __init__(self, spark: SparkSession, output_dir: str, inputs: Sequence[str], **settings: Any):
         self.folder = Folder(spark, output_dir)
         self.made_from = {
-            "inputs": [Folder(spark, path).fingerprint() for path in inputs],
+            "inputs": [Folder(spark, path).fingerprint() for _, path in map(split_location, inputs)],
             "settings": {name: str(value) for name, value in settings.items()},
         }
         self.tables: dict[str, DataFrame] = {}

@@ -22,7 +22,7 @@ def merge_extract_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot be loaded, with the reason, so that its sender can correct it."""
-    return _loaded(load(spark, data_dir, EXTRACT_LINES)).quarantine()
+    return _loaded(load(spark, data_dir, EXTRACT_LINES)).quarantine().drop("line_number")
 
 
 def extract_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

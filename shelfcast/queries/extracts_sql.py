@@ -36,7 +36,7 @@ def _checked(layout: str) -> str:
     """
 
 
-_CHECKED_LINES = f"""
+CHECKED_LINES = f"""
 {_checked("current")} UNION ALL BY NAME {_checked("legacy")} UNION ALL BY NAME
 SELECT *, 'unknown_layout' AS reason FROM extract_lines
 WHERE line_text <> '' AND file_layout NOT IN ('current', 'legacy')
@@ -48,16 +48,16 @@ FROM ({_checked("current")}) WHERE reason IS NULL
 """
 
 MERGE_EXTRACT_LAYOUTS = f"""
-SELECT * EXCLUDE (line_id, file_name, line_text, reason) FROM ({_CHECKED_LINES}) WHERE reason IS NULL
+SELECT * EXCLUDE (line_id, file_name, line_text, reason) FROM ({CHECKED_LINES}) WHERE reason IS NULL
 """
 
 EXTRACT_QUARANTINE = f"""
-SELECT line_id, file_name, line_text, reason FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL
+SELECT line_id, file_name, line_text, reason FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL
 """
 
 EXTRACT_FILE_REPORT = f"""
 SELECT lines.file_name, count(*) AS line_count, count(checked.line_id) - count(reason) AS accepted_lines,
     count(reason) AS rejected_lines, count(*) - count(checked.line_id) AS skipped_lines
-FROM extract_lines AS lines LEFT JOIN ({_CHECKED_LINES}) AS checked ON lines.line_id = checked.line_id
+FROM extract_lines AS lines LEFT JOIN ({CHECKED_LINES}) AS checked ON lines.line_id = checked.line_id
 GROUP BY ALL
 """

@@ -1,9 +1,10 @@
 """CSV files that keep every value: white space, quotes, line breaks, leading zeros and 64-bit ids."""
 
 from collections import Counter
+from collections.abc import Sequence
 from itertools import compress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
@@ -35,12 +36,24 @@ class SchemaError(ValueError):
     """An input does not have the columns or types that were declared for it."""
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header. Null is written as nothing, empty text as ``""``."""
-    rows.write.options(**DIALECT).csv(path, header=True)
+def write_csv(rows: DataFrame, path: str) -> bool:
+    """Write a new folder of CSV files, each with a header. Null is written as nothing, empty text as ``""``.
 
+    Returns whether a value spans lines, in which case the files must be read as ``multiline``.
+    """
+    texts, seen = _all_text(rows), Observation()
+    observed = rows.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("spanning"))
+    observed.write.options(**DIALECT).csv(path, header=True)
+    return seen.get["spanning"] > 0
+
+
+def refuse_nul(rows: DataFrame) -> DataFrame:
+    """Stop the first action that meets a NUL character, which Spark's CSV parser could silently drop."""
+    message = "A text holds a NUL character, which would not survive being read from CSV. Use Parquet."
+    return rows.where(F.isnull(F.assert_true(~_all_text(rows).contains("\0"), message)))
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
     """Exactly the rows that `write_csv` wrote, with empty text still apart from null."""
     # Spark reads empty text as null unless its null marker is something else.
     reader = spark.read.options(**DIALECT, nullValue="\0")
@@ -50,30 +63,29 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         field.name if spellings[field.name.lower()] == 1 else f"_{place}": field.dataType
         for place, field in enumerate(schema)
     }
-    rows = reader.csv(path, schema=struct_of(**scanned), header=True, multiLine=True, mode="FAILFAST")
+    rows = reader.csv(path, schema=struct_of(**scanned), header=True, multiLine=multiline, mode="FAILFAST")
     return rows.toDF(*schema.fieldNames())
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | Sequence[str], multiline: bool = False) -> DataFrame:
     """CSV files with a header, every column as text and null where empty. Files whose headers differ stop the job.
 
-    Spark can split a file over tasks only if no value in it spans lines. Such a value leaves a line with an odd
-    number of quotes, so a quick parallel pass looks for one, and only then is each file read as a whole.
+    Only with ``multiline`` may a value span lines. Spark then cannot split a file, and reads each in one task.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
-    multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     reader = spark.read.options(**DIALECT)
     return reader.csv(path, header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv_header(spark: SparkSession, path: str, table: Table | None = None) -> DataFrame:
+def read_csv_header(
+    spark: SparkSession, path: str | Sequence[str], table: Table | None = None, multiline: bool = False
+) -> DataFrame:
     """CSV files with a header, read by column name as ``table`` or, without one, by inferred types.
 
     A missing column raises `SchemaError` at once. An unreadable value, or an empty one in a required column,
     stops the first action that meets it with a message naming the column and the value.
     """
-    text = read_csv_text(spark, path)
-    table = table or Table(path, infer_schema(text))
+    text = read_csv_text(spark, path, multiline)
+    table = table or Table(str(path), infer_schema(text))
     text = text.toDF(*[table.csv_aliases.get(name, name) for name in text.columns])
     absent = [name for name in table.columns if name not in text.columns]
     missing = [name for name in absent if name not in table.optional]
@@ -82,9 +94,9 @@ def read_csv_header(spark: SparkSession, path: str, table: Table | None = None)
     return _typed_rows(text.withColumns({name: F.lit(None).cast(TEXT) for name in absent}), table, path)
 
 
-def read_csv_named(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Headerless CSV files of one record per line, named by position and checked as in `read_csv_header`."""
-    text = spark.read.options(**DIALECT).csv(path, schema=as_text(table.schema), mode="FAILFAST")
+def read_csv_named(spark: SparkSession, path: str | Sequence[str], table: Table, multiline: bool = False) -> DataFrame:
+    """Headerless CSV files, named by position and checked as in `read_csv_header`."""
+    text = spark.read.options(**DIALECT).csv(path, schema=as_text(table.schema), multiLine=multiline, mode="FAILFAST")
     return _typed_rows(text.replace(dict.fromkeys(NULL_MARKERS)), table, path)
 
 
@@ -115,6 +127,10 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _all_text(rows: DataFrame) -> Column:
+    return F.concat_ws("", *[_column(field.name) for field in rows.schema if field.dataType == TEXT])
+
+
 def _parse(text: Column, kind: DataType) -> Column:
     """Programs write very large and very small numbers with an exponent, so any notation is accepted here."""
     return text.try_cast(kind) if kind == NUMBER else parse_as(text, kind)

@@ -1,12 +1,13 @@
 """Lines of headerless sales extract files, parsed by their layout and checked one by one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import has_keys
 from shelfcast.functions.parsing import parse_as
-from shelfcast.schemas import EXTRACT_LAYOUTS, EXTRACT_LINES, TEXT
+from shelfcast.schemas import EXTRACT_LAYOUTS, TEXT
 from shelfcast.sources.csv_files import DIALECT, NULL_MARKERS, as_text
+from shelfcast.sources.outputs import store_interim
 
 # What can become of a line.
 OUTCOMES = ["accepted", "rejected", "skipped"]
@@ -19,13 +20,33 @@ _MISCOUNTED = "miscounted_line"
 
 
 def read_extract_files(spark: SparkSession, path: str, layout: str = "current") -> DataFrame:
-    """The lines of extract files in the form that `parse_lines` takes. Large files are read in parallel."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    """The lines of extract files in the form that `parse_lines` takes. Large files are read in parallel.
+
+    ``line_number`` counts a file's lines from 1, and ``line_id`` is a hash of that and the file's name.
+    """
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line_id"),
         F.lit(layout).alias("file_layout"),
         F.col("value").alias("line_text"),
     )
+    # Two scans might cut a file into different pieces, so they are pinned before they are counted.
+    numbered = number_lines(store_interim(lines, "extract-lines"), F.col("piece")).drop("piece")
+    return numbered.withColumn("line_id", F.xxhash64("file_name", "line_number"))
+
+
+def number_lines(lines: DataFrame, piece: Column | None = None) -> DataFrame:
+    """Add ``line_number``, which counts each file's lines from 1 by ``piece`` and then by ``line_id``.
+
+    Each piece numbers its own lines, so no task holds a whole file. By default a piece is a range of 65,536 ids.
+    """
+    keys = ["file_name", "_piece"]
+    cut = lines.withColumn("_piece", F.shiftright("line_id", 16) if piece is None else piece)
+    earlier = F.sum("count").over(Window.partitionBy("file_name").orderBy("_piece")) - F.col("count")
+    starts = cut.groupBy(*keys).count().select(*keys, earlier.alias("_earlier"))
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy(*keys).orderBy("line_id"))
+    return cut.join(starts, keys).select(*lines.columns, number.alias("line_number"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -70,6 +91,6 @@ def _split_fields(lines: DataFrame) -> DataFrame:
 
     return (
         lines.withColumns(records)
-        .select(*EXTRACT_LINES.columns, *map(field, [*EXTRACT_FIELDS, _MISCOUNTED]))
+        .select(*lines.columns, *map(field, [*EXTRACT_FIELDS, _MISCOUNTED]))
         .replace(dict.fromkeys(NULL_MARKERS), subset=list(EXTRACT_FIELDS))
     )

@@ -19,10 +19,11 @@ class KeyedTable:
     the rows that it meets per key. Versions before the latest snapshot are no longer read.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, folder: Folder, keys: Sequence[str], snapshot_every: int = 16, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.partition_by = partition_by
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
@@ -44,12 +45,15 @@ class KeyedTable:
             stored = read_numbered(self.folder, "version", builds_on)
             changes = _latest(stored.unionByName(changes.withColumn("version", F.lit(version))), self.keys)
             builds_on = []
-        publish(changes, self._at(version), keys=self.keys, live_versions=[*builds_on, version])
+        notes = {"keys": self.keys, "live_versions": [*builds_on, version]}
+        publish(changes, self._at(version), partition_by=self.partition_by, **notes)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those that match a row of some key columns."""
         versions = self._live_versions()
         rows = read_numbered(self.folder, "version", versions)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         current = _latest(rows, self.keys) if len(versions) > 1 else rows.where(~F.col(_DELETED))
         return current.drop("version", _DELETED)
 
@@ -68,6 +72,14 @@ def with_deletes(upserts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
     return upserts.withColumn(_DELETED, F.lit(False)).unionByName(deletes, allowMissingColumns=True)
 
 
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fewest changes that turn the rows ``old`` into ``new``, in the form that a merge takes."""
+    values = F.struct(*new.drop(*keys).columns)
+    both = new.select(*keys, values.alias("_new")).join(old.select(*keys, values.alias("_old")), list(keys), "full")
+    changed = both.where(~F.col("_new").eqNullSafe(F.col("_old")))
+    return changed.select(*keys, "_new.*", F.isnull("_new").alias(_DELETED))
+
+
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row of the highest ``version``, unless that row deletes it."""
     is_latest = F.lead("version").over(Window.partitionBy(*keys).orderBy("version")).isNull()

@@ -40,7 +40,7 @@ def publish(
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     if file_format == "csv":
-        write_csv(counted, draft.path)
+        notes["multiline"] = write_csv(counted, draft.path)
     else:
         counted.write.partitionBy(*partition_by).parquet(draft.path)
     draft.write_note(RECEIPT, {**written.get, "format": file_format, "schema": rows.schema.jsonValue(), **notes})
@@ -72,7 +72,7 @@ def read_published(table: Folder) -> DataFrame:
     noted = receipt(table)
     schema = StructType.fromJson(noted["schema"])
     if noted["format"] == "csv":
-        return read_written_csv(table.spark, table.path, schema)
+        return read_written_csv(table.spark, table.path, schema, noted.get("multiline", True))
     return table.spark.read.schema(schema).parquet(table.path)
 
 

@@ -1,10 +1,18 @@
 """Input tables, read with their declared schemas. NaN becomes null here, and no later step expects it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import MODEL_INPUT, NUMBER, SERIES_DAY, Table
 from shelfcast.sources.csv_files import SchemaError, read_csv_header, read_csv_named
+from shelfcast.sources.keyed_table import KeyedTable
+
+# A location names its format as in ``csv@uploads/june``. Without one it is Parquet, unless it ends in ``.csv``.
+# Only ``multiline-csv`` lets values span lines, and ``extracts`` means the accepted lines of an extract store.
+FILE_FORMATS = ("parquet", "csv", "multiline-csv")
+FORMATS = (*FILE_FORMATS, "extracts")
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -31,16 +39,36 @@ def as_history(upload: DataFrame) -> DataFrame:
     return upload.dropDuplicates(SERIES_DAY)
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The declared columns of a Parquet or CSV table; `SchemaError` if one is missing or of another type.
+def split_location(location: str) -> tuple[str, str]:
+    """The format and the path of a location; see `FORMATS`."""
+    name, at, path = location.partition("@")
+    if at and name in FORMATS:
+        return name, path
+    return "csv" if location.rstrip("/").endswith(".csv") else "parquet", location
+
+
+def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """The declared columns of the table at a location; `SchemaError` if one is missing or of another type.
 
     A row that leaves a required column empty stops the first action that meets it, with a clear message.
     """
-    if not _holds_csv(spark, path):
-        check_schema(spark.read.parquet(path), table)
+    file_format, path = split_location(location)
+    if file_format in FILE_FORMATS:
+        return read_files(spark, path, file_format, table)
+    accepted = KeyedTable.open(spark, path).read().where(F.col("outcome") == "accepted")
+    check_schema(accepted, table)
+    return accepted.select(table.columns)
+
+
+def read_files(spark: SparkSession, path: str | Sequence[str], file_format: str, table: Table) -> DataFrame:
+    """As `read_table`, for a path or a list of files in one of the `FILE_FORMATS`."""
+    if file_format not in FILE_FORMATS:
+        raise SchemaError(f"{table.name} must be given as files here, in one of: {', '.join(FILE_FORMATS)}.")
+    if file_format == "parquet":
+        check_schema(spark.read.load(path, "parquet"), table)
         return _insist_on_required(_read_parquet(spark, path, table), table, path)
     read_csv = read_csv_header if table.csv_header else read_csv_named
-    return nan_to_null(read_csv(spark, path, table))
+    return nan_to_null(read_csv(spark, path, table, multiline=file_format == "multiline-csv"))
 
 
 def check_schema(rows: DataFrame, table: Table) -> None:
@@ -61,18 +89,11 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.replace(float("nan"), None, numbers) if numbers else rows
 
 
-def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return nan_to_null(spark.read.schema(table.schema).parquet(path))
+def _read_parquet(spark: SparkSession, path: str | Sequence[str], table: Table) -> DataFrame:
+    return nan_to_null(spark.read.load(path, "parquet", table.schema))
 
 
 def _insist_on_required(rows: DataFrame, table: Table, path: str) -> DataFrame:
     for name in table.required:
         rows = rows.where(F.isnull(F.assert_true(F.isnotnull(name), f"{path}: column {name} must not be empty")))
     return rows
-
-
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").endswith(".parquet"):
-        return False
-    first_file = spark.read.format("binaryFile").load(path).select("path").first()
-    return first_file is not None and not first_file.path.endswith(".parquet")
