@@ -1,30 +1,33 @@
 """A stored daily panel that is kept current as new and late extract rows arrive."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
-from shelfcast.functions.quantities import holds
-from shelfcast.operators.cleaning import keyed_rows, surviving_rows, unkeyed_rows
-from shelfcast.operators.joins import salted_join
-from shelfcast.operators.panel import build_daily_panel
-from shelfcast.operators.zip_codes import ZIP_PRODUCT, zip_totals
+from shelfcast.operators.cleaning import distinct_sales, kept_units, keyed_rows, unkeyed_rows
+from shelfcast.operators.joins import split_join
+from shelfcast.operators.panel import self_contained_panel, with_zip_units
+from shelfcast.operators.zip_codes import zip_totals
 from shelfcast.plans.run import StaleOutputError
 from shelfcast.schemas import RAW_SALES, SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.keyed_table import KeyedTable, with_deletes
-from shelfcast.sources.outputs import publish, publish_once, read_numbered, read_published, receipt, store_interim
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.keyed_table import KeyedTable, differences
+from shelfcast.sources.outputs import publish, publish_once, read_numbered, read_published, receipt
+from shelfcast.sources.tables import read_files, split_location
+
+# Raw rows are filed by a hash of their series, so that a small load reads only a part of them.
+SERIES_BUCKETS = 16
 
 
 class PanelStore:
     """After every load the stored panel equals the daily panel of all rows loaded so far.
 
-    A load rebuilds only the series that it has rows for and those that share a changed zip total with them. Their
-    days are upserted, and days that a series has lost are deleted. To tell which those are without reading the
-    panel, the store keeps a small summary: the units and the span of dates of each series in each zip code.
+    A load rebuilds only the series that it has rows for, and writes only those of their days that differ. Zip
+    totals would tie every series to its neighbours, so they are joined on when the panel is read, from a small
+    summary of each series' units in each zip code.
 
     A load takes three writes, each all or nothing: its rows, the new summary and the panel's changes. The last one
     marks it as applied; until then a restart takes up from the first write that is missing.
@@ -36,17 +39,29 @@ class PanelStore:
         self._summaries = Folder(spark, path) / "summary"
         self._panel = KeyedTable(Folder(spark, path) / "panel", SERIES_DAY)
 
-    def apply(self, name: str, raw: DataFrame) -> "PanelStore":
+    def apply(self, name: str, raw: DataFrame, files: Sequence[str] = ()) -> "PanelStore":
         """Add the load called ``name``. A name that the store already knows brings no rows a second time."""
         loads = self._loads()
         if name not in loads.values():
-            publish(raw, self._raw / f"load={len(loads) + 1}", name=name, cutoff=str(self.cutoff))
-        for number in sorted(set(self._raw.numbers("load")) - set(self._panel.versions())):
+            series = F.hash(F.coalesce("store_key", "store_id"), F.coalesce("product_key", "product_id"))
+            filed = raw.withColumn("bucket", F.pmod(series, F.lit(SERIES_BUCKETS)))
+            notes = {"name": name, "cutoff": str(self.cutoff), "files": list(files)}
+            publish(filed, self._raw / f"load={len(loads) + 1}", partition_by=["bucket"], **notes)
+        return self.catch_up()
+
+    def catch_up(self) -> "PanelStore":
+        """Finish the loads whose rows are stored but not yet reflected in the panel."""
+        for number in sorted(set(self._loads()) - set(self._panel.versions())):
             self._panel.merge(self._first_panel() if number == 1 else self._panel_changes(number), number)
         return self
 
     def panel(self) -> DataFrame:
-        return self._panel.read()
+        days = self._panel.read()
+        return with_zip_units(days, zip_totals(read_published(self._summaries / f"load={self._panel.versions()[-1]}")))
+
+    def loaded_files(self) -> set[str]:
+        """The ``files`` that the loads so far were said to come from."""
+        return {file for number in self._loads() for file in receipt(self._raw / f"load={number}")["files"]}
 
     def applied_loads(self) -> list[str]:
         """The names of the loads that the panel reflects, in order."""
@@ -55,7 +70,7 @@ class PanelStore:
 
     def quarantine(self) -> DataFrame:
         """The loaded rows without a store, product or date, each with the number of its ``load``."""
-        return unkeyed_rows(read_numbered(self._raw, "load", self._raw.numbers("load")))
+        return unkeyed_rows(read_numbered(self._raw, "load", self._raw.numbers("load")).drop("bucket"))
 
     def _loads(self) -> dict[int, str]:
         receipts = {number: receipt(self._raw / f"load={number}") for number in self._raw.numbers("load")}
@@ -66,49 +81,28 @@ class PanelStore:
     def _rows(self, *loads: int) -> DataFrame:
         return keyed_rows(read_numbered(self._raw, "load", loads).drop("load"))
 
+    def _summary(self, rows: DataFrame) -> DataFrame:
+        return kept_units(distinct_sales(rows), self.cutoff).drop("dropped_days")
+
     def _first_panel(self) -> DataFrame:
-        rows = self._rows(1)
-        summary = publish_once(_summarise(rows, self.cutoff), self._summaries / "load=1")
-        return build_daily_panel(rows, self.cutoff, zip_totals(summary))
+        publish_once(self._summary(self._rows(1)), self._summaries / "load=1")
+        return self_contained_panel(self._rows(1), self.cutoff)
 
     def _panel_changes(self, number: int) -> DataFrame:
-        rows = self._rows(*range(1, number + 1))
         touched = self._rows(number).select(*SERIES).distinct()
-        before = read_published(self._summaries / f"load={number - 1}")
-        renewed = _summarise(salted_join(rows, touched, SERIES, "left_semi"), self.cutoff)
-        summary = before.join(touched, SERIES, "left_anti").unionByName(renewed)
-        after = publish_once(summary, self._summaries / f"load={number}")
-
-        totals = zip_totals(after)
-        changed_totals = totals.subtract(zip_totals(before))
-        neighbours = salted_join(after, changed_totals, ZIP_PRODUCT, "left_semi", spread_by=["store_id"])
-        affected = store_interim(touched.unionByName(neighbours.select(*SERIES)).distinct(), "affected-series")
-        rebuilt = build_daily_panel(salted_join(rows, affected, SERIES, "left_semi"), self.cutoff, totals)
-        return with_deletes(rebuilt, _lost_days(before, after))
+        in_reach = F.col("bucket").isin((self._raw / f"load={number}").numbers("bucket"))
+        rows = split_join(self._rows(*range(1, number + 1)).where(in_reach), touched, SERIES, "left_semi")
+        others = read_published(self._summaries / f"load={number - 1}").join(touched, SERIES, "left_anti")
+        publish_once(others.unionByName(self._summary(rows)), self._summaries / f"load={number}")
+        return differences(self._panel.read(only=touched), self_contained_panel(rows, self.cutoff), SERIES_DAY)
 
 
 def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF) -> PanelStore:
-    """Merge one more load of extract rows into a stored panel. Files that were loaded before change nothing."""
-    raw = read_table(spark, raw_path, RAW_SALES)
-    # The name covers the files, so a path that has gained some is a new load. Its old rows only repeat.
-    return PanelStore(spark, store_dir, cutoff).apply(str(Folder(spark, raw_path).fingerprint()), raw)
-
-
-def _summarise(rows: DataFrame, cutoff: date) -> DataFrame:
-    sales = surviving_rows(rows, cutoff)
-    return sales.groupBy(*SERIES, "store_zip").agg(
-        F.sum("qty_sold").alias("qty_sold"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
-    )
-
-
-def _lost_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The days within a series' old span that are outside its new one, or all of them if it is gone."""
-    old = before.groupBy(*SERIES).agg(F.min("first").alias("old_first"), F.max("last").alias("old_last"))
-    new = after.groupBy(*SERIES).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-    def is_lost(day: str) -> Column:
-        return ~holds(F.col(day).between(F.col("first"), F.col("last")))
-
-    shrunk = old.join(new, SERIES, "left").where(is_lost("old_first") | is_lost("old_last"))
-    days = shrunk.select(*SERIES, F.explode(F.sequence("old_first", "old_last")).alias("sale_date"))
-    return days.where(is_lost("sale_date"))
+    """Merge the files of extract rows that are new or have changed into a stored panel, as one more load."""
+    file_format, path = split_location(raw_path)
+    listing = spark.read.load(path, "binaryFile").select("path", "length", F.unix_millis("modificationTime"))
+    store = PanelStore(spark, store_dir, cutoff).catch_up()
+    present, known = {" ".join(map(str, file)): file.path for file in listing.collect()}, store.loaded_files()
+    if new := sorted(present.keys() - known):
+        store.apply(new[0], read_files(spark, [present[file] for file in new], file_format, RAW_SALES), new)
+    return store
