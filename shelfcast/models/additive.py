@@ -28,7 +28,7 @@ CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 
 # Seasonal patterns: period in days, Fourier order, and the days of history that each needs.
-WEEKLY = (7.0, 3, 14)
+WEEKLY = (7.0, 3, 0)
 YEARLY = (365.25, 10, 730)
 
 # Scales of the priors, for sales scaled to at most 1 over a history of length 1.
@@ -43,7 +43,7 @@ _MONDAY_TO_SUNDAY = np.arange(4, 11)
 
 # After ``last_date`` the trend is ``level`` plus ``slope`` per day. ``weekly`` holds the effects of Monday to
 # Sunday, and the yearly pattern is a sum of cosine waves.
-_PARAMETERS = struct_of(
+PARAMETERS = struct_of(
     store_id=ID,
     product_id=ID,
     last_date=DAY,
@@ -53,6 +53,7 @@ _PARAMETERS = struct_of(
     yearly=ArrayType(struct_of(frequency=NUMBER, amplitude=NUMBER, phase=NUMBER)),
     failure=TEXT,
 )
+_ARROW_PARAMETERS = to_arrow_schema(PARAMETERS)
 
 
 def backtest_models(history: DataFrame, cutoff: date) -> DataFrame:
@@ -74,27 +75,31 @@ def additive_forecast(history: DataFrame, models: DataFrame) -> DataFrame:
 
 def future_forecast(history: DataFrame, cutoff: date, days: int) -> DataFrame:
     """The ``days`` after each active series' own last date, forecast from its whole history."""
-    models = fit_additive(keep_active_series(history, cutoff)).where(F.isnull("failure"))
-    steps = models.withColumn("horizon_step", F.explode(F.sequence(F.lit(0), F.lit(days)))).where("horizon_step > 0")
-    rows = with_components(steps.withColumn("sale_date", F.date_add("last_date", "horizon_step")))
+    return days_ahead(fit_additive(keep_active_series(history, cutoff)), days)
+
+
+def days_ahead(models: DataFrame, days: int) -> DataFrame:
+    """The forecast of each fitted model for the ``days`` after the last one that it saw."""
+    steps = models.where(F.isnull("failure")).withColumn("horizon_step", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    dated = steps.where("horizon_step > 0").withColumn("sale_date", F.date_add("last_date", "horizon_step"))
     pred = round_units(F.col("yhat")).alias("pred")
-    return rows.select(*SERIES_DAY, "horizon_step", "trend", "seasonal", "yhat", pred)
+    return with_components(dated).select(*SERIES_DAY, "horizon_step", "trend", "seasonal", "yhat", pred)
 
 
 def fit_additive(history: DataFrame) -> DataFrame:
     """One row of parameters, or a ``failure``, for each series with at least two rows."""
-    arrow_schema = to_arrow_schema(_PARAMETERS)
-
-    def fit_series(series: pa.Table) -> pa.Table:
-        if len(series) < MIN_ROWS:
-            return arrow_schema.empty_table()
-        series = series.sort_by("sale_date")
-        days, sold = series["sale_date"].cast(pa.int32()).to_numpy(), series["qty_sold"].to_numpy()
-        parameters, failure = attempt(lambda: _fit(days, sold))
-        row = {name: series[name][0] for name in SERIES} | {"last_date": series["sale_date"][-1], "failure": failure}
-        return pa.Table.from_pylist([row | (parameters or {})], arrow_schema)
-
-    return history.select(*SERIES_DAY, "qty_sold").groupBy(*SERIES).applyInArrow(fit_series, _PARAMETERS)
+    return history.select(*SERIES_DAY, "qty_sold").groupBy(*SERIES).applyInArrow(fit_series, PARAMETERS)
+
+
+def fit_series(series: pa.Table) -> pa.Table:
+    """The `PARAMETERS` of one series, or no row if it is too short."""
+    if len(series) < MIN_ROWS:
+        return _ARROW_PARAMETERS.empty_table()
+    series = series.sort_by("sale_date")
+    days, sold = series["sale_date"].cast(pa.int32()).to_numpy(), series["qty_sold"].to_numpy()
+    parameters, failure = attempt(series, lambda: _fit(days, sold))
+    row = {name: series[name][0] for name in SERIES} | {"last_date": series["sale_date"][-1], "failure": failure}
+    return pa.Table.from_pylist([row | (parameters or {})], _ARROW_PARAMETERS)
 
 
 def with_components(rows: DataFrame) -> DataFrame:

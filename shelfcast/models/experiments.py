@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.quantities import round_units
 from shelfcast.models import additive, forest
 from shelfcast.models.baseline import last_week_forecast
 from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST, ForestModel
 from shelfcast.models.per_series import spread_series
 from shelfcast.operators.metrics import METRICS, mae
 from shelfcast.operators.series import LAGS, by_date, so_far, whole_series
-from shelfcast.schemas import SERIES, SERIES_DAY, STORE_MEASURES
+from shelfcast.schemas import DAY, ID, NUMBER, SERIES, SERIES_DAY, STORE_MEASURES, struct_of
+
+_TEST_DAY = dict(store_id=ID, product_id=ID, sale_date=DAY, qty_sold=NUMBER)
 
 
 def rolling_origin_backtest(
@@ -55,36 +59,71 @@ def weather_value(history: DataFrame, cutoff: date, model: ForestModel = SEASONA
     blind = replace(model, features=replace(model.features, measures=others))
     has_weather = F.count(F.coalesce(*weather)).over(whole_series()) > 0
     rows = forest.model_rows(spread_series(history).withColumn("has_weather", has_weather), model.features, cutoff)
-    with_weather = forest.series_report(forest.predict_rows(rows, model)).where(F.col("status") == "ok")
-    without = _mae_by_series(forest.predict_rows(rows.where("has_weather"), blind), "mae_blind")
-    mae_without = F.coalesce("mae_blind", "mae")
-    return with_weather.join(without, SERIES, "left").select(
-        *SERIES,
-        "test_rows",
-        F.isnotnull("mae_blind").alias("has_weather"),
-        F.col("mae").alias("mae_with"),
+
+    def predict_twice(series: pa.Table) -> pa.Table:
+        series = series.sort_by("sale_date")
+        without = _predictions(blind, series) if series["has_weather"][0].as_py() else pa.nulls(len(series), "double")
+        return _test_days(series, informed=_predictions(model, series), blind=without)
+
+    eligible = rows.where(F.col("status") == "ok").select(*SERIES, *forest.MARKS, *model.features.columns, "has_weather")
+    days = eligible.groupBy(*SERIES).applyInArrow(predict_twice, struct_of(**_TEST_DAY, informed=NUMBER, blind=NUMBER))
+    mae_with, mae_blind = _forest_mae("informed"), _forest_mae("blind")
+    mae_without = F.coalesce(mae_blind, mae_with)
+    return days.where(F.isnotnull("informed")).groupBy(*SERIES).agg(
+        F.count("*").alias("test_rows"),
+        mae_blind.isNotNull().alias("has_weather"),
+        mae_with.alias("mae_with"),
         mae_without.alias("mae_without"),
-        (mae_without - F.col("mae")).alias("weather_gain"),
+        (mae_without - mae_with).alias("weather_gain"),
     )
 
 
 def compare_models(history: DataFrame, cutoff: date) -> DataFrame:
-    """The mean absolute error of four models on each forecastable series, and the best; ties go to the first."""
-    seasonal = forest.series_report(forest.backtest(history, SEASONAL_FOREST, cutoff))
-    rivals = {
-        "last_week": last_week_forecast(history, cutoff),
-        "inventory_forest": forest.backtest(history, INVENTORY_FOREST, cutoff),
-        "additive": additive.additive_forecast(history, additive.backtest_models(history, cutoff)),
+    """The mean absolute error of four models on each forecastable series, and the best; ties go to the first.
+
+    The history is read and shuffled once, and one visit to Python fits all models of a series.
+    """
+    forests = {"forest": SEASONAL_FOREST, "inventory_forest": INVENTORY_FOREST}
+    inputs = history.select(*SERIES_DAY, "qty_sold", "inv_eod", "tavg", "wspd")
+    rows = last_week_forecast(spread_series(inputs), cutoff)
+    # Each forest marks and imputes the rows in its own way, and keeps that view of them in a struct.
+    for name, model in forests.items():
+        view = F.struct(*SERIES, *forest.MARKS, *model.features.columns).alias(name)
+        marked = forest.model_rows(rows.withColumn("unimputed", F.struct("*")), model.features, cutoff)
+        rows = marked.select("unimputed.*", view)
+
+    def predict_all(series: pa.Table) -> pa.Table:
+        series = series.sort_by("sale_date")
+        views = {name: pa.Table.from_struct_array(series[name]) for name in forests}
+        days = views["forest"]
+        fitted = additive.fit_series(days.filter(pc.invert(days["is_test"]))).to_struct_array()
+        predictions = {name: _predictions(model, views[name]) for name, model in forests.items()}
+        return _test_days(days, residual=series["residual"], **predictions, additive=fitted.take([0] * len(days)))
+
+    schema = struct_of(**_TEST_DAY, residual=NUMBER, **dict.fromkeys(forests, NUMBER), additive=additive.PARAMETERS)
+    eligible = rows.where(F.col("forest.status") == "ok").select(*SERIES_DAY, "residual", *forests)
+    days = eligible.groupBy(*SERIES).applyInArrow(predict_all, schema).drop(*SERIES).select("*", "additive.*")
+    errors = {
+        "last_week": mae(F.col("residual")),
+        **{name: _forest_mae(name) for name in forests},
+        "additive": mae(F.col("yhat") - F.col("qty_sold")),
     }
-    compared = reduce(
-        lambda table, name: table.join(_mae_by_series(rivals[name], f"mae_{name}"), SERIES, "left"),
-        rivals,
-        seasonal.where(F.col("status").isin("ok", "failed")).withColumnRenamed("mae", "mae_forest"),
-    )
-    errors = {name: F.col(f"mae_{name}") for name in ("last_week", "forest", "inventory_forest", "additive")}
     best = F.coalesce(*[F.when(error == F.least(*errors.values()), name) for name, error in errors.items()])
-    return compared.select(*SERIES, "test_rows", "test_units", *errors.values(), best.alias("best_model"))
+    return additive.with_components(days).groupBy(*SERIES).agg(
+        F.count("*").alias("test_rows"),
+        F.sum("qty_sold").alias("test_units"),
+        *[error.alias(f"mae_{name}") for name, error in errors.items()],
+        best.alias("best_model"),
+    )
+
+
+def _predictions(model: ForestModel, series: pa.Table) -> pa.Array:
+    return pa.array(model.predict(series)[0], from_pandas=True)
+
+
+def _test_days(series: pa.Table, **columns: pa.Array) -> pa.Table:
+    return pa.table({name: series[name] for name in _TEST_DAY} | columns).filter(series["is_test"])
 
 
-def _mae_by_series(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*SERIES).agg(mae(F.col("residual")).alias(name))
+def _forest_mae(prediction: str) -> Column:
+    return mae(round_units(F.col(prediction)) - F.col("qty_sold"))

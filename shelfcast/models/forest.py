@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
 
 from shelfcast.functions.quantities import round_units
 from shelfcast.models.per_series import attempt, spread_series
@@ -28,7 +29,7 @@ from shelfcast.operators.training import (
     status_of,
     with_indicators,
 )
-from shelfcast.schemas import NUMBER, SERIES, TEXT, struct_of
+from shelfcast.schemas import DAY, ID, NUMBER, SERIES, TEXT, struct_of
 
 
 @dataclass(frozen=True)
@@ -53,18 +54,53 @@ class ForestModel:
         """The features of some rows, with NaN for null."""
         return np.column_stack([rows[name].to_numpy() for name in self.features.columns]).astype(float)
 
-    def fit(self, training: pa.Table, only_for: np.ndarray | None = None) -> Forest:
+    def fit(self, training: pa.Table, **options: np.ndarray | None) -> Forest:
         """The forest of one series' training rows, which must be in date order; see `grow_forest`."""
         settings = dict(trees=self.trees, seed=self.seed, feature_share=self.feature_share, max_depth=self.max_depth)
-        return grow_forest(self.matrix(training), training["qty_sold"].to_numpy(), only_for=only_for, **settings)
+        return grow_forest(self.matrix(training), training["qty_sold"].to_numpy(), **settings, **options)
+
+    def predict(
+        self, series: pa.Table, *, in_sample: bool = False, recursive: bool = False
+    ) -> tuple[np.ndarray, str | None]:
+        """For one series' `model_rows` in date order: their predictions, NaN where there is none, and any failure."""
+        is_training, is_test = series["is_training"].to_numpy(), series["is_test"].to_numpy()
+        prediction = np.full(len(series), np.nan)
+
+        def fill() -> None:
+            features = self.matrix(series)
+            test = features[is_test]
+            forest = self.fit(series.filter(is_training), only_for=None if in_sample or recursive else test)
+            prediction[is_test] = _feed_back(forest, test, self) if recursive else forest.predict(test)
+            if in_sample:
+                prediction[is_training] = forest.predict(features[is_training])
+
+        eligible = ("ok", "too_short") if self.fits_short_series else ("ok",)
+        is_eligible = series["status"][0].as_py() in eligible and is_training.any()
+        return prediction, attempt(series, fill)[1] if is_eligible else None
 
 
 SEASONAL_FOREST = ForestModel(SEASONAL_FEATURES)
 INVENTORY_FOREST = ForestModel(INVENTORY_FEATURES, feature_share=0.5, fits_short_series=True)
 
+# What a fit needs of `model_rows` beside keys and features.
+MARKS = ["sale_date", "qty_sold", "is_training", "is_test", "status"]
+
 # The lag through which a recursive forecast feeds its predictions back.
 FEEDBACK_LAG = "sales_lag_7"
 
+# The backtest of one series. ``predictions`` has one entry for each calendar day from ``first_date`` on, null where
+# there is none, and ``test_sales`` has the sales of the test rows in the same places.
+_SERIES_BACKTEST = struct_of(
+    store_id=ID,
+    product_id=ID,
+    status=TEXT,
+    failure=TEXT,
+    clean_train_rows=ID,
+    first_date=DAY,
+    predictions=ArrayType(NUMBER),
+    test_sales=ArrayType(NUMBER),
+)
+
 
 def backtest(history: DataFrame, model: ForestModel, cutoff: date, *, in_sample: bool = False) -> DataFrame:
     """Fit on the rows up to the cutoff and predict the later ones; see `predict_rows` for the result.
@@ -100,25 +136,11 @@ def predict_rows(
 
     A ``recursive`` forecast takes its own predictions for last week's sales once the first week is over.
     """
-    kept = [*keys, "sale_date", "qty_sold", "is_training", "is_test", "status"]
-    eligible = ("ok", "too_short") if model.fits_short_series else ("ok",)
-
-    def predict(series: pa.Table) -> np.ndarray:
-        is_training, is_test = series["is_training"].to_numpy(), series["is_test"].to_numpy()
-        features, prediction = model.matrix(series), np.full(len(series), np.nan)
-        test = features[is_test]
-        forest = model.fit(series.filter(is_training), only_for=None if in_sample or recursive else test)
-        prediction[is_test] = _feed_back(forest, test, model) if recursive else forest.predict(test)
-        if in_sample:
-            prediction[is_training] = forest.predict(features[is_training])
-        return prediction
+    kept = [*keys, *MARKS]
 
     def predict_series(series: pa.Table) -> pa.Table:
         series = series.sort_by("sale_date")
-        is_eligible = series["status"][0].as_py() in eligible and series["is_training"].to_numpy().any()
-        prediction, failure = attempt(lambda: predict(series)) if is_eligible else (None, None)
-        if prediction is None:
-            prediction = np.full(len(series), np.nan)
+        prediction, failure = model.predict(series, in_sample=in_sample, recursive=recursive)
         result = series.select(kept).append_column("prediction", pa.array(prediction, from_pandas=True))
         return result.append_column("failure", pa.repeat(pa.scalar(failure, pa.string()), len(series)))
 
@@ -129,11 +151,58 @@ def predict_rows(
     return stitch_forecast(whole_units, F.when(F.col("is_test"), F.col("prediction")))
 
 
+def series_backtests(history: DataFrame, model: ForestModel, cutoff: date, *, in_sample: bool = False) -> DataFrame:
+    """The `backtest` as one row per series, which is far less to return from Python, store and join than its days."""
+    arrow_schema = to_arrow_schema(_SERIES_BACKTEST)
+
+    def backtest_series(series: pa.Table) -> pa.Table:
+        series = series.sort_by("sale_date")
+        prediction, failure = model.predict(series, in_sample=in_sample)
+        is_test, days = series["is_test"].to_numpy(), series["sale_date"].cast(pa.int32()).to_numpy()
+        wanted = is_test | ~np.isnan(prediction)
+        first = days[wanted].min(initial=days[-1])
+        by_day = np.full((2, days[-1] - first + 1), np.nan)
+        by_day[0, days[wanted] - first] = prediction[wanted]
+        by_day[1, days[is_test] - first] = series["qty_sold"].to_numpy()[is_test]
+        row = {name: series[name][0] for name in SERIES} | {
+            "status": "failed" if failure else series["status"][0].as_py(),
+            "failure": failure,
+            "clean_train_rows": series["is_training"].to_numpy().sum(),
+            "first_date": int(first),
+            "predictions": pa.array(by_day[0], from_pandas=True),
+            "test_sales": pa.array(by_day[1], from_pandas=True),
+        }
+        return pa.Table.from_pylist([row], arrow_schema)
+
+    rows = model_rows(spread_series(history), model.features, cutoff).select(*SERIES, *MARKS, *model.features.columns)
+    return rows.groupBy(*SERIES).applyInArrow(backtest_series, _SERIES_BACKTEST)
+
+
+def with_predictions(history: DataFrame, backtests: DataFrame) -> DataFrame:
+    """The rows of the series that `series_backtests` fitted, with ``prediction``, ``pred`` and ``residual``."""
+    fitted = backtests.where(F.exists("predictions", lambda value: value.isNotNull()))
+    place = F.datediff("sale_date", "first_date")
+    rows = history.join(fitted, SERIES).withColumn("prediction", round_units(F.get("predictions", place)))
+    stitched = stitch_forecast(rows, F.when(F.get("test_sales", place).isNotNull(), F.col("prediction")))
+    return stitched.select(*history.columns, "prediction", "pred", "residual")
+
+
+def backtest_report(backtests: DataFrame) -> DataFrame:
+    """The `series_report` of `series_backtests`."""
+    days = backtests.select("*", F.inline(F.arrays_zip("predictions", "test_sales")).alias("prediction", "qty_sold"))
+    days = days.withColumns({"prediction": round_units(F.col("prediction")), "is_test": F.isnotnull("qty_sold")})
+    return _report(stitch_forecast(days, F.col("prediction")), SERIES, F.max("clean_train_rows"))
+
+
 def series_report(predictions: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series of `predict_rows`, skipped and failed ones included; their errors are null."""
+    return _report(predictions, keys, F.count_if("is_training"))
+
+
+def _report(predictions: DataFrame, keys: Sequence[str], clean_train_rows: Column) -> DataFrame:
     is_test = F.col("is_test")
     return predictions.groupBy(*keys, "status", "failure").agg(
-        F.count_if("is_training").alias("clean_train_rows"),
+        clean_train_rows.alias("clean_train_rows"),
         F.count_if(is_test).alias("test_rows"),
         F.sum(F.when(is_test, F.col("qty_sold")).otherwise(0.0)).alias("test_units"),
         F.sum(F.when(is_test, F.col("prediction"))).alias("pred_units"),
@@ -145,7 +214,7 @@ def fit_forests(training: DataFrame, model: ForestModel, keys: Sequence[str] = S
     """One row per series of a training set: its ``forest`` as bytes that can be stored, or its ``failure``."""
 
     def fit_series(series: pa.Table) -> pa.Table:
-        forest, failure = attempt(lambda: model.fit(series.sort_by("sale_date")).to_bytes())
+        forest, failure = attempt(series, lambda: model.fit(series.sort_by("sale_date")).to_bytes())
         result = series.select(keys).slice(0, 1).append_column("forest", pa.array([forest], pa.binary()))
         return result.append_column("failure", pa.array([failure], pa.string()))
 

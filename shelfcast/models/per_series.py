@@ -1,8 +1,10 @@
 """What all models that are fitted series by series have in common."""
 
+import logging
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.schemas import SERIES
@@ -25,12 +27,15 @@ def spread_series(history: DataFrame) -> DataFrame:
     return history.repartition(partitions, *SERIES)
 
 
-def attempt(fit: Callable[[], Fitted]) -> tuple[Fitted | None, str | None]:
+def attempt(series: pa.Table, fit: Callable[[], Fitted]) -> tuple[Fitted | None, str | None]:
     """The result of one series' fit, or the reason why its data defeated it, so that other series go on.
 
+    A failure is also logged by the task, so that it is reported even by a query whose result has no place for it.
     Faults of the machine, such as running out of memory, still fail the task and are retried by Spark.
     """
     try:
         return fit(), None
     except (ArithmeticError, ValueError) as error:
-        return None, f"{type(error).__name__}: {error}"
+        failure, (store, product) = f"{type(error).__name__}: {error}", (series[name][0] for name in SERIES)
+        logging.getLogger(__name__).warning("No forecast for store %s, product %s: %s", store, product, failure)
+        return None, failure

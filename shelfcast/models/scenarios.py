@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.forest import INVENTORY_FOREST, ForestModel, apply_forests, fit_forests
 from shelfcast.models.per_series import spread_series
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.joins import split_join
 from shelfcast.operators.training import mark_rows, training_median, with_indicators
 from shelfcast.schemas import SERIES, SERIES_DAY
 
@@ -16,7 +16,7 @@ SCENARIO_INPUTS = {"sales_lag_7": "sale_lw", "inv_eod_lag_7": "inv_eod"}
 
 
 def score_scenarios(
-    history: DataFrame,
+    upload: DataFrame,
     scenarios: DataFrame,
     cutoff: date,
     model: ForestModel = INVENTORY_FOREST,
@@ -24,12 +24,13 @@ def score_scenarios(
 ) -> DataFrame:
     """Every scenario with its ``status`` and, if that is 'ok', the predicted units ``pred``.
 
-    The other statuses are 'unknown_series', 'no_training_rows' and 'failed'. Only requested series are fitted,
-    each once. The scenarios of a much-asked series are dealt into batches that each get a copy of its forest.
+    The other statuses are 'unknown_series', 'no_training_rows' and 'failed'. Only requested series are
+    deduplicated and fitted. A much-asked series' scenarios are dealt into batches that each get a copy of its forest.
     """
     features = model.features
     asked = scenarios.groupBy(*SERIES).agg(F.ceil(F.count("*") / batch_size).alias("batches"))
-    marked = mark_rows(spread_series(history).join(asked, SERIES), features, cutoff)
+    history = upload.join(asked, SERIES).dropDuplicates(SERIES_DAY)
+    marked = mark_rows(spread_series(history), features, cutoff)
     training = with_indicators(marked.where("is_training"), features)
     forests = fit_forests(training, model, [*SERIES, "batches"])
     copies = forests.withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
@@ -40,7 +41,7 @@ def score_scenarios(
     )
     profiles = asked.join(known, SERIES, "left").fillna("unknown_series", ["status"])
     given = {name: F.coalesce(column, name) for name, column in SCENARIO_INPUTS.items() if name in features.measures}
-    questions = salted_join(scenarios, profiles, SERIES, spread_by=["scenario_id"]).withColumns(given)
+    questions = split_join(scenarios, profiles, SERIES).withColumns(given)
     batch = F.pmod(F.hash("scenario_id"), F.col("batches")).alias("batch")
     rows = with_indicators(questions, features).select("scenario_id", *SERIES_DAY, "status", batch, *features.columns)
 

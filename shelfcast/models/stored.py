@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.forest import ForestModel, apply_forests, fit_forests, model_rows
 from shelfcast.models.per_series import spread_series
-from shelfcast.operators.metrics import stitch_forecast
 from shelfcast.operators.series import LAGS, by_date, is_after
 from shelfcast.operators.training import FeatureSet, training_median, with_indicators, with_lags
 from shelfcast.schemas import SERIES, SERIES_DAY
@@ -30,30 +29,47 @@ class FittedForests:
     @classmethod
     def fit(cls, history: DataFrame, model: ForestModel, cutoff: date) -> "FittedForests":
         features = model.features
-        reach = max((LAGS[name][1] for name in features.measures if name in LAGS), default=0)
-        is_recent = ~is_after(cutoff) & F.lead(is_after(cutoff), reach, True).over(by_date())
+        is_recent = ~is_after(cutoff) & F.lead(is_after(cutoff), _reach(features), True).over(by_date())
         days = spread_series(history).withColumn("recent_day", F.when(is_recent, scoring_inputs(features)))
         rows = model_rows(days, features, cutoff).where(F.col("status") == "ok")
         medians = [training_median(name).alias(f"median_{name}") for name in features.measures]
         contexts = rows.groupBy(*SERIES).agg(F.collect_list("recent_day").alias("recent_days"), *medians)
         return cls(fit_forests(rows.where("is_training"), model), contexts, model, cutoff)
 
-    def score(self, series: DataFrame) -> DataFrame:
-        """``pred`` and ``residual`` for each day of those series that have a forest.
+    def relevant_days(self, rows: DataFrame) -> DataFrame:
+        """The `scoring_inputs` of those distinct rows that are scored, or that a scored row could look back on."""
+        known, day = F.col("recent_days.sale_date"), F.col("sale_date")
+        beyond_reach = (F.size(known) >= _reach(self.model.features)) & (day < F.array_min(known))
+        matters = is_after(self.cutoff) | ~(beyond_reach | F.array_contains(known, day))
+        days = rows.join(self.contexts, SERIES).where(matters).withColumn("day", scoring_inputs(self.model.features))
+        return days.select(*SERIES, "day.*").dropDuplicates(SERIES_DAY)
 
-        ``series`` has one row each, with all its ``days`` after the cutoff as an array of `scoring_inputs`.
+    def score(self, new_days: DataFrame, earlier_days: DataFrame) -> DataFrame:
+        """The new days, and those earlier ones whose lags they shift, with ``pred`` if they are after the cutoff.
+
+        Both are `relevant_days`, and ``earlier_days`` holds all other days of the new ones' series.
         """
-        features = self.model.features
-        known = spread_series(series).join(self.contexts, SERIES)
-        days = known.select("*", F.inline(F.concat("recent_days", "days")))
+        features, inputs = self.model.features, new_days.columns
+        touched = new_days.select(*SERIES).distinct()
+        contexts = self.contexts.join(touched, SERIES, "left_semi")
+        old_days = earlier_days.select(inputs).unionByName(contexts.select(*SERIES, F.inline("recent_days")))
+        days = new_days.withColumn("is_new", F.lit(True)).unionByName(old_days.withColumn("is_new", F.lit(False)))
+        is_shifted = F.bool_or("is_new").over(by_date().rowsBetween(-_reach(features), 0)) & is_after(self.cutoff)
+        due = with_lags(spread_series(days), features).withColumn("is_due", F.col("is_new") | is_shifted).where("is_due")
         imputed = {name: F.coalesce(name, f"median_{name}") for name in features.measures}
-        rows = with_indicators(with_lags(days, features).where(is_after(self.cutoff)).withColumns(imputed), features)
-        forests = self.forests.join(series, SERIES, "left_semi")
-        predicted = apply_forests(rows.select(*SERIES_DAY, "qty_sold", *features.columns), forests, self.model)
-        return stitch_forecast(predicted.where(F.isnotnull("prediction")), F.col("prediction"))
+        rows = with_indicators(due.join(contexts, SERIES).withColumns({"day": F.struct(*inputs)} | imputed), features)
+        forests = self.forests.join(touched, SERIES, "left_semi")
+        predicted = apply_forests(rows.select(*SERIES, "day", *features.columns), forests, self.model)
+        pred = F.when(F.col("day.sale_date") > F.lit(self.cutoff), F.col("prediction"))
+        return predicted.select("day.*", pred.alias("pred"))
 
 
 def scoring_inputs(features: FeatureSet) -> Column:
     """What scoring needs to know of one history row, as a struct."""
     sources = [LAGS[name][0] if name in LAGS else name for name in features.measures]
     return F.struct(*dict.fromkeys(["sale_date", "qty_sold", *sources]))
+
+
+def _reach(features: FeatureSet) -> int:
+    """How many rows the longest lag looks back."""
+    return max((LAGS[name][1] for name in features.measures if name in LAGS), default=0)

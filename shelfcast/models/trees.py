@@ -79,19 +79,19 @@ def grow_forest(
     feature_share: float = 1.0,
     max_depth: int | None = None,
     only_for: np.ndarray | None = None,
+    gains: np.ndarray | None = None,
 ) -> Forest:
     """Squared-error trees on bootstrap samples, each split chosen among ``feature_share`` of the columns.
 
     A column that is NaN throughout is left out. If the rows to predict are known, pass them as ``only_for``:
     branches that none of them reaches are then not grown, and their predictions are exactly the same.
+    To ``gains``, if given, each column's splits add by how much they lower the squared error.
     """
-    # Once it has freed one large block, glibc keeps the memory of temporaries rather than faulting it in again.
-    np.empty(24 << 20, np.uint8)
     rng = np.random.default_rng(seed)
     table = _Table(features, labels, feature_share, rng)
     size = max(1, _ITEMS_AT_ONCE // len(labels))
     samples = (_Sample(table, min(size, trees - done), rng) for done in range(0, trees, size))
-    groups = [list(sample.levels(max_depth, only_for)) for sample in samples]
+    groups = [list(sample.levels(max_depth, only_for, gains)) for sample in samples]
     levels = [part for level in zip_longest(*groups) for part in level if part]
     return Forest(*map(np.concatenate, zip(*levels)))
 
@@ -175,7 +175,9 @@ class _Sample:
         self.amount_at = np.zeros(values.size * trees, np.int64)
         self.amount_at[self.places] = self.amount
 
-    def levels(self, max_depth: int | None, only_for: np.ndarray | None) -> Iterator[Forest]:
+    def levels(
+        self, max_depth: int | None, only_for: np.ndarray | None, gains: np.ndarray | None = None
+    ) -> Iterator[Forest]:
         """The nodes level by level. A node's ``luck`` comes from its parent's, so no other branch affects it."""
         table, luck = self.table, self.luck
         node, item = self.tree, np.arange(len(self.tree))
@@ -200,6 +202,10 @@ class _Sample:
             luck = ((luck[is_split, None] + (1, 2)) * _LUCK_MULTIPLIER).ravel()
             node, item = _at_nodes(is_split, node, item)
             node = left_child[node] + level.goes_right(node, table.features, self.row[item])
+            if gains is not None:
+                sides = self._totals(node, item, len(luck))[0].reshape(-1, 2)
+                gap = np.diff(table.mean_label(sides)).ravel()
+                np.add.at(gains, level.feature[is_split], gap**2 / (1 / table.weight(sides)).sum(axis=1))
             if only_for is not None:
                 asked_node, asked_row = _at_nodes(is_split, asked_node, asked_row)
                 asked_node = left_child[asked_node] + level.goes_right(asked_node, only_for, asked_row)

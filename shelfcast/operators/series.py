@@ -170,11 +170,15 @@ def first_n_series(rows: DataFrame, count: int) -> DataFrame:
     return rows.select(*SERIES).distinct().orderBy(*SERIES).limit(count)
 
 
-def series_lookup(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of every series that ``requests`` names, labelled and numbered by date."""
+def requested_history(upload: DataFrame, requests: DataFrame) -> DataFrame:
+    """The history of the series that ``requests`` names. Copies are dropped last, so only from those series."""
+    return upload.join(requests.select(*SERIES).distinct(), SERIES, "left_semi").dropDuplicates(SERIES_DAY)
+
+
+def series_lookup(upload: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct rows of every series that ``requests`` names, labelled and numbered by date."""
     position = F.row_number().over(by_date()).cast("long").alias("row_position")
-    found = history.join(requests.select(*SERIES).distinct(), SERIES, "left_semi")
-    return found.select(series_key(), position, *history.columns)
+    return requested_history(upload, requests).select(series_key(), position, *upload.columns)
 
 
 def future_dates(history: DataFrame, cutoff: date) -> DataFrame:

@@ -12,6 +12,8 @@ from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST, ForestMod
 from shelfcast.models.scenarios import score_scenarios
 from shelfcast.models.stored import FittedForests
 from shelfcast.operators.ordering import preview
+from shelfcast.operators.restocking import QUARTER_DAYS, restocking_list, stock_on_hand
+from shelfcast.operators.series import keep_active_series
 from shelfcast.operators.vendors import enrich_vendor
 from shelfcast.operators.views import view_totals
 from shelfcast.plans.run import JobRun
@@ -26,7 +28,7 @@ log = logging.getLogger(__name__)
 def forecast_upload(
     spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF, model: ForestModel = SEASONAL_FOREST
 ) -> JobRun:
-    """Write ``forecast``, the forest backtest of every eligible series, and log its first ten rows.
+    """Write ``forecast``, the forest backtest of every eligible series, and its first ten rows as ``preview``.
 
     ``series_report`` gives every series' status and errors, or the reason why it was skipped or failed.
     """
@@ -38,11 +40,11 @@ def forecast_upload(
 
 def forecast_stages(run: JobRun, history: DataFrame, cutoff: date, model: ForestModel) -> DataFrame:
     """Run the stages of `forecast_upload` as part of ``run`` and return the forecast."""
-    predictions = run.stage("predictions", forest.backtest(history, model, cutoff))
-    _report_series(run, predictions)
-    forecast = run.stage("forecast", reports.seasonal_forest_table(history, predictions))
-    if log.isEnabledFor(logging.INFO):
-        log.info("The forecast begins:\n%s", preview(forecast).toPandas().to_string(index=False, max_colwidth=24))
+    backtests = run.stage("predictions", forest.series_backtests(history, model, cutoff))
+    _report_series(run, backtests)
+    forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests))
+    first_rows = run.stage("preview", preview(forecast)).toArrow().to_pandas()
+    log.info("The forecast begins:\n%s", first_rows.to_string(index=False, max_colwidth=24))
     return forecast
 
 
@@ -58,9 +60,9 @@ def study_inventory_forest(
     history = as_history(read_table(spark, history_path, MODEL_INPUT))
     vendors = read_table(spark, vendors_path, VENDOR_INFO)
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model=model)
-    predictions = run.stage("predictions", forest.backtest(history, model, cutoff, in_sample=True))
-    _report_series(run, predictions)
-    run.stage("study", reports.inventory_forest_table(enrich_vendor(history, vendors), predictions))
+    backtests = run.stage("predictions", forest.series_backtests(history, model, cutoff, in_sample=True))
+    _report_series(run, backtests)
+    run.stage("study", reports.inventory_forest_table(enrich_vendor(history, vendors), backtests))
     return run
 
 
@@ -72,11 +74,24 @@ def study_additive_model(
     vendors = read_table(spark, vendors_path, VENDOR_INFO)
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model="additive")
     models = run.stage("models", additive.backtest_models(history, cutoff))
-    run.stage("failed_series", models.where(F.isnotnull("failure")).select(*SERIES, "failure"))
+    _report_failures(run, models)
     run.stage("study", reports.additive_table(enrich_vendor(history, vendors), models))
     return run
 
 
+def plan_restocking(spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF) -> JobRun:
+    """Write ``restocking``: when each active series' stock runs out, and how many units the coming week lacks.
+
+    Demand comes from the additive model. Beside the list lie the fitted ``models`` and ``failed_series``.
+    """
+    history = as_history(read_table(spark, upload_path, MODEL_INPUT))
+    run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model="additive on the whole history")
+    models = run.stage("models", additive.fit_additive(keep_active_series(history, cutoff)))
+    _report_failures(run, models)
+    run.stage("restocking", restocking_list(stock_on_hand(history), additive.days_ahead(models, QUARTER_DAYS)))
+    return run
+
+
 def chart_views(spark: SparkSession, forecast_path: str, picks_path: str, output_dir: str) -> JobRun:
     """Write ``view_totals``: daily actual against forecast units of every saved view, from a stored forecast."""
     picks = read_table(spark, picks_path, CHART_PICKS)
@@ -94,10 +109,10 @@ def answer_scenarios(
     model: ForestModel = INVENTORY_FOREST,
 ) -> JobRun:
     """Write ``answers``: the predicted demand of every what-if scenario, or why it has none."""
-    history = as_history(read_table(spark, upload_path, MODEL_INPUT))
+    upload = read_table(spark, upload_path, MODEL_INPUT)
     scenarios = read_table(spark, scenarios_path, SCENARIOS)
     run = JobRun(spark, output_dir, [upload_path, scenarios_path], cutoff=cutoff, model=model)
-    run.stage("answers", score_scenarios(history, scenarios, cutoff, model))
+    run.stage("answers", score_scenarios(upload, scenarios, cutoff, model))
     return run
 
 
@@ -107,10 +122,15 @@ def store_forests(
     """The forests of `forecast_upload`, loaded from the output folder and fitted only if they aren't there yet."""
     fitted = FittedForests.fit(as_history(read_table(spark, upload_path, MODEL_INPUT)), model, cutoff)
     run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model=model)
-    return FittedForests(run.stage("forests", fitted.forests), run.stage("contexts", fitted.contexts), model, cutoff)
+    _report_failures(run, run.stage("forests", fitted.forests))
+    return FittedForests(run["forests"], run.stage("contexts", fitted.contexts), model, cutoff)
 
 
-def _report_series(run: JobRun, predictions: DataFrame) -> None:
-    report = run.stage("series_report", forest.series_report(predictions))
+def _report_series(run: JobRun, backtests: DataFrame) -> None:
+    report = run.stage("series_report", forest.backtest_report(backtests))
     if log.isEnabledFor(logging.INFO):
         log.info("Series by status: %s", dict(report.groupBy("status").count().collect()))
+
+
+def _report_failures(run: JobRun, models: DataFrame) -> None:
+    run.stage("failed_series", models.where(F.isnotnull("failure")).select(*SERIES, "failure"))

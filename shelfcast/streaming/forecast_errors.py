@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.stored import FittedForests, scoring_inputs
-from shelfcast.operators.metrics import error_metrics
-from shelfcast.operators.series import is_after
-from shelfcast.schemas import SERIES
-from shelfcast.session import checkpoint
+from shelfcast.models.stored import FittedForests
+from shelfcast.operators.metrics import error_metrics, stitch_forecast
+from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.sources.folders import Folder
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.streaming.live_table import LiveTable, keep_current
 
 
@@ -16,24 +16,24 @@ def track_forecast_errors(
 ) -> LiveTable:
     """Keep each series' error over its days after the cutoff current, from a stream of days in any order.
 
-    A late day shifts the lags of the week after it, so errors cannot simply be added up. The state holds the set
-    of a series' test days, in which each counts once, and a series is scored anew when a batch touches it.
+    Each day's prediction is stored in ``days`` of the output folder. A late day shifts the lags of the seven rows
+    after it, so those are scored again with it, and no others. The errors are then summed from the stored days.
     """
+    scored = KeyedTable(Folder(days.sparkSession, output_dir) / "days", SERIES_DAY)
 
-    def running_errors(touched: DataFrame) -> DataFrame:
-        # The batch is read twice, and reading it is what advances the stream's state.
-        return (
-            forests.score(checkpoint(touched))
-            .groupBy(*SERIES)
-            .agg(
-                F.count("*").alias("scored_rows"),
-                F.max("sale_date").alias("last_date"),
-                F.sum("qty_sold").alias("actual_units"),
-                F.sum("pred").alias("pred_units"),
-                *error_metrics(),
-            )
+    def running_errors(batch: DataFrame, _: KeyedTable, number: int) -> DataFrame:
+        touched = batch.select(*SERIES).distinct()
+        if number not in scored.versions():
+            arrived = forests.relevant_days(batch)
+            earlier = scored.read(only=touched) if scored.versions() else arrived.limit(0)
+            scored.merge(forests.score(arrived.join(earlier, SERIES_DAY, "left_anti"), earlier), number)
+        rows = stitch_forecast(scored.read(only=touched).where(F.isnotnull("pred")), F.col("pred"))
+        return rows.groupBy(*SERIES).agg(
+            F.count("*").alias("scored_rows"),
+            F.max("sale_date").alias("last_date"),
+            F.sum("qty_sold").alias("actual_units"),
+            F.sum("pred").alias("pred_units"),
+            *error_metrics(),
         )
 
-    test_days = F.collect_set(scoring_inputs(forests.model.features)).alias("days")
-    series = days.where(is_after(forests.cutoff)).groupBy(*SERIES).agg(test_days)
-    return keep_current(series, SERIES, output_dir, interval, running_errors)
+    return keep_current(days, SERIES, output_dir, interval, running_errors)

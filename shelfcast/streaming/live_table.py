@@ -23,10 +23,11 @@ _STATE_SETTINGS = {
 
 @dataclass
 class LiveTable:
-    """A stored table and the running queries that feed it."""
+    """A stored table and the running queries that feed it. Its ``working`` columns only serve later batches."""
 
     table: KeyedTable
     queries: list[StreamingQuery]
+    working: Sequence[str] = ()
 
     def result(self) -> DataFrame:
         """Wait until the queries end, then read the table. If one fails the others are stopped."""
@@ -35,7 +36,7 @@ class LiveTable:
                 query.awaitTermination()
         finally:
             self.stop()
-        return self.table.read()
+        return self.table.read().drop(*self.working)
 
     def stop(self) -> None:
         for query in self.queries:
@@ -47,13 +48,13 @@ def keep_current(
     keys: Sequence[str],
     output_dir: str,
     interval: str | None = None,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame, KeyedTable, int], DataFrame] | None = None,
 ) -> LiveTable:
-    """Upsert the changed rows of a streaming aggregate into ``table`` of the output folder.
+    """Upsert the changed rows of a stream into ``table`` of the output folder.
 
     Started again on the same folder, the stream resumes from its checkpoint. Each batch becomes the table version
-    of its own number, so one that is replayed after a stop is not applied twice. ``finish`` is applied to each
-    batch first, for steps that a stream doesn't support.
+    of its own number, so one that is replayed after a stop is not applied twice. For steps that a stream doesn't
+    support, ``finish`` makes the changes from the batch, the table so far and the batch's number.
     """
     folder = Folder(updates.sparkSession, output_dir)
     table = KeyedTable(folder / "table", keys)
@@ -63,7 +64,7 @@ def keep_current(
             # The batch must still be computed, because that is what commits the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            table.merge(finish(batch) if finish else batch, number)
+            table.merge(finish(batch, table, number) if finish else batch, number)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable(table, [start(writer, folder / "checkpoint", interval)])

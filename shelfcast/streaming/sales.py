@@ -1,11 +1,14 @@
 """Live tables of daily sales, zero-sales streaks and vendor conflicts."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import keyed_rows, tidy_amounts, unkeyed_rows
 from shelfcast.schemas import MOVEMENTS, NUMBER, SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.streaming.live_table import LiveTable, first_arrivals, keep_current, start
 
 
@@ -31,33 +34,39 @@ def track_daily_sales(raw: DataFrame, output_dir: str, interval: str | None = No
 def track_zero_sales_streaks(days: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
     """Keep each series' current run of days without a sale, from a stream of its days in any order.
 
-    A late sale can cut a streak anywhere, so the state holds the series' zero-sales dates. The calendar bounds
-    that set, and repeated days leave it unchanged.
+    A late sale can cut a streak anywhere, so the table also holds the streak's ``zero_days``. No day before the last
+    sale can ever matter again, and none is kept.
     """
-    day, sold = F.col("sale_date"), F.col("qty_sold")
-    series = days.groupBy(*SERIES).agg(
-        F.max(day).alias("last_date"),
-        F.max(F.when(sold != 0, day)).alias("last_sale_date"),
-        F.collect_set(F.when(sold == 0, day)).alias("zero_days"),
-    )
-    last_sale = F.col("last_sale_date")
-    streak = F.size(F.filter("zero_days", lambda zero_day: last_sale.isNull() | (zero_day > last_sale)))
-    streaks = series.withColumn("consecutive_zero_sales", streak.cast("long")).drop("zero_days")
-    return keep_current(streaks, SERIES, output_dir, interval)
+    return replace(keep_current(days, SERIES, output_dir, interval, _extended_streaks), working=["zero_days"])
 
 
 def track_vendor_conflicts(vendor_rows: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
     """Record a series' day as a conflict in the batch that brings its second vendor."""
-    keys = [*SERIES_DAY, "vendor_id"]
-    reports = first_arrivals(vendor_rows.select(keys).dropna(), keys)
-    days = reports.groupBy(*SERIES_DAY).agg(
-        F.count("*").alias("vendor_count"),
+    days = vendor_rows.dropna(subset=[*SERIES_DAY, "vendor_id"]).groupBy(*SERIES_DAY).agg(
+        F.size(F.collect_set("vendor_id")).cast("long").alias("vendor_count"),
         F.min("vendor_id").alias("lowest_vendor_id"),
         F.max("vendor_id").alias("highest_vendor_id"),
     )
     return keep_current(days.where(F.col("vendor_count") > 1), SERIES_DAY, output_dir, interval)
 
 
+def _extended_streaks(batch: DataFrame, table: KeyedTable, _: int) -> DataFrame:
+    day, sold, last_sale = F.col("sale_date"), F.col("qty_sold"), F.col("last_sale_date")
+    parts = batch.groupBy(*SERIES).agg(
+        F.max(day).alias("last_date"),
+        F.max(F.when(sold != 0, day)).alias("last_sale_date"),
+        F.collect_set(F.when(sold == 0, day)).alias("zero_days"),
+    )
+    if table.versions():
+        parts = parts.union(table.read(only=batch.select(*SERIES).distinct()).select(parts.columns))
+    series = parts.groupBy(*SERIES).agg(
+        *[F.max(name).alias(name) for name in ("last_date", "last_sale_date")],
+        F.array_distinct(F.flatten(F.collect_list("zero_days"))).alias("zero_days"),
+    )
+    streaks = series.withColumn("zero_days", F.filter("zero_days", lambda zero: last_sale.isNull() | (zero > last_sale)))
+    return streaks.withColumn("consecutive_zero_sales", F.size("zero_days").cast("long"))
+
+
 def _digest(rows: DataFrame) -> Column:
     """A row's SHA-256, which stands for it in state that keeps every row ever seen. Adding 0 turns -0.0 into 0.0."""
     values = [F.col(field.name) + 0.0 if field.dataType == NUMBER else field.name for field in rows.schema]
