@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
-from shelfcast.plans import end_to_end, forecasting, ingest, live, preparation, refresh, weather
+from shelfcast.plans import end_to_end, forecasting, ingest, live, preparation, refresh, selections, weather
 from shelfcast.plans.preparation import Period
 from shelfcast.plans.run import StaleOutputError
 from shelfcast.queries.catalog import QUERIES
@@ -38,12 +38,17 @@ COMMANDS: dict[str, Callable] = {
     "refresh-panel": refresh.refresh_panel,
     "station-weather": weather.export_station_weather,
     "state-weather": weather.build_state_tables,
+    "point-weather": weather.export_point_weather,
     "prepare": preparation.prepare_history,
     "forecast": forecasting.forecast_upload,
     "inventory-study": forecasting.study_inventory_forest,
     "additive-study": forecasting.study_additive_model,
     "charts": forecasting.chart_views,
     "scenarios": forecasting.answer_scenarios,
+    "restock": forecasting.plan_restocking,
+    "view": selections.view_upload,
+    "accuracy": selections.score_selections,
+    "series": selections.study_named_series,
     "run": end_to_end.extract_to_forecast,
     "follow-sales": live.follow_sales,
     "follow-vendors": live.follow_vendors,
@@ -58,7 +63,11 @@ _SETTING_GROUPS = {
     "period": {field.name: field.type for field in fields(Period)},
     "model": {"trees": int, "max_depth": int, "seed": int},
 }
-_PARSERS = {date: date.fromisoformat, int: int}
+_OPTION_TYPES = {
+    **dict.fromkeys((date, date | None), {"type": date.fromisoformat}),
+    **dict.fromkeys((int, int | None), {"type": int}),
+    Sequence[int]: {"type": int, "nargs": "+"},
+}
 _CHOICES = {"query": list(QUERIES), "layout": list(EXTRACT_LAYOUTS)}
 
 # Faults of the inputs or the output folder, which are reported in one line rather than with a traceback.
@@ -104,13 +113,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(options: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    options.add_argument(
-        f"--{name.replace('_', '-')}",
-        type=_PARSERS.get(kind, str),
-        choices=_CHOICES.get(name),
-        default=default,
-        help="default: %(default)s",
-    )
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        options.add_argument(flag, action="store_true")
+    else:
+        parsing = _OPTION_TYPES.get(kind, {})
+        options.add_argument(flag, choices=_CHOICES.get(name), default=default, help="default: %(default)s", **parsing)
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:

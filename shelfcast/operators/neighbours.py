@@ -1,12 +1,13 @@
-"""Each station's nearest neighbours, and weather in which they fill its gaps."""
+"""The stations nearest to a station or to any point, and the weather that they lend it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import replicate, salted_join
-from shelfcast.schemas import STATION_DAY
+from shelfcast.operators.joins import replicate, salted_join, split_join
+from shelfcast.schemas import STATION_DAY, STATION_MEASURES
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -27,23 +28,30 @@ def nearest_stations(
 ) -> DataFrame:
     """For each target, up to ``count`` other stations within the radius: ``source_id`` and its ``rank`` from 1.
 
-    Distance is great-circle and ties go to the lower id. ``targets`` are rows of ``stations``.
+    ``targets`` have a ``station_id`` and coordinates; see `nearest_to_sites` for the search.
+    """
+    including_itself = nearest_to_sites(targets, stations, count + 1, radius_km)
+    pairs = split_join(targets.select("station_id", *_SITE), including_itself, _SITE)
+    others = pairs.where(F.col("source_id") != F.col("station_id"))
+    return _first(others, ["station_id"], ["rank"], count).select("station_id", "source_id", "rank")
+
+
+def nearest_to_sites(points: DataFrame, stations: DataFrame, count: int, radius_km: float = RADIUS_KM) -> DataFrame:
+    """For all distinct coordinates of ``points``, up to ``count`` stations within the radius, with their ``rank``.
+
+    Distance is great-circle and ties go to the lower id.
 
     A fixed grid would pair up all stations of a crowded cell, so each site searches at its own resolution. If
-    its cell at some level holds more than ``count`` stations, its neighbours lie within that cell's diagonal,
-    and so within the 27 cells around it one level up. Taking the finest such level leaves only a few sites
-    searching from any one cell, which keeps the number of pairs linear and the result exact.
+    its cell at some level holds ``count`` stations, the nearest ones lie within that cell's diagonal, and so within
+    the 27 cells around it one level up. Taking the finest such level keeps the pairs few and the result exact.
     """
-    # Of the stations at one site only the lowest ids can be anybody's neighbour; one more stands in for "self".
-    candidates = _first(stations.select("station_id", *_SITE), _SITE, ["station_id"], count + 1)
+    # Of the stations at one site only the lowest ids can be among anybody's nearest.
+    candidates = _first(stations.select("station_id", *_SITE), _SITE, ["station_id"], count)
     gridded = _in_cells(replicate(candidates, "level", _LEVELS), radius_km)
-    crowded = gridded.groupBy(*_CELL).count().where(F.col("count") > count)
+    crowded = gridded.groupBy(*_CELL).count().where(F.col("count") >= count)
     search_level = F.greatest(F.max(F.when(F.isnotnull("count"), F.col("level") - 1)), F.lit(0))
-    sites = (
-        salted_join(gridded, crowded, _CELL, "left", spread_by=["station_id"])
-        .groupBy(*_SITE)
-        .agg(search_level.alias("level"))
-    )
+    at_all_levels = _in_cells(replicate(points.select(*_SITE).distinct(), "level", _LEVELS), radius_km)
+    sites = split_join(at_all_levels, crowded, _CELL, "left").groupBy(*_SITE).agg(search_level.alias("level"))
     sources = gridded.select(*_CELL, F.col("station_id").alias("source_id"), F.struct(*_SITE).alias("source"))
     in_reach = (
         _with_adjacent_cells(_in_cells(sites, radius_km))
@@ -51,10 +59,27 @@ def nearest_stations(
         .select(*_SITE, "source_id", _distance_km(F.col("source")).alias("distance"))
         .where(F.col("distance") <= radius_km)
     )
-    nearest_to_site = _first(in_reach, _SITE, ["distance", "source_id"], count + 1).drop("rank")
-    pairs = salted_join(targets.select("station_id", *_SITE), nearest_to_site, _SITE, spread_by=["station_id"])
-    others = pairs.where(F.col("source_id") != F.col("station_id"))
-    return _first(others, ["station_id"], ["distance", "source_id"], count).select("station_id", "source_id", "rank")
+    return _first(in_reach, _SITE, ["distance", "source_id"], count).drop("distance")
+
+
+def weather_at_coordinates(
+    points: DataFrame, sources: DataFrame, weather: DataFrame, start: date, end: date
+) -> DataFrame:
+    """Every point and day with each measure from the first of its ``sources``, the `nearest_to_sites`, that has one.
+
+    ``weather`` has one row per station and day. It is worked out once for all points that share their coordinates.
+    """
+    readings = weather.withColumnRenamed("station_id", "source_id")
+    by_site = (
+        salted_join(sources, readings, ["source_id"], spread_by=_SITE)
+        .groupBy(*_SITE, "obs_date")
+        .agg(F.count("*").alias("source_count"), *_first_known(STATION_MEASURES))
+    )
+    nearest = sources.where("rank = 1").select(*_SITE, F.col("source_id").alias("nearest_station_id"))
+    calendar = F.when(F.lit(start <= end), F.sequence(F.lit(start), F.lit(end)))
+    days = split_join(points, nearest, _SITE, "left").withColumn("obs_date", F.explode(calendar))
+    rows = split_join(days, by_site, [*_SITE, "obs_date"], "left").fillna(0, ["source_count"])
+    return rows.select("point_id", "obs_date", *_SITE, "nearest_station_id", "source_count", *STATION_MEASURES)
 
 
 def weather_at_points(
@@ -72,14 +97,17 @@ def weather_at_points(
     itself = targets.select("station_id", F.col("station_id").alias("source_id"), F.lit(0).alias("rank"))
     sources = itself.unionByName(nearest_stations(targets, stations, neighbours, radius_km))
     readings = weather.select(F.col("station_id").alias("source_id"), "obs_date", *measures)
-    first_known = [F.min_by(name, F.when(F.isnotnull(name), F.col("rank"))).alias(name) for name in measures]
     return (
         salted_join(readings, sources, ["source_id"], spread_by=["obs_date"])
         .groupBy(*STATION_DAY)
-        .agg(F.count("*").alias("source_count"), *first_known)
+        .agg(F.count("*").alias("source_count"), *_first_known(measures))
     )
 
 
+def _first_known(measures: Sequence[str]) -> list[Column]:
+    return [F.min_by(name, F.when(F.isnotnull(name), F.col("rank"))).alias(name) for name in measures]
+
+
 def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first rows of each group with their ``rank``. Spark applies such a limit before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -6,11 +6,13 @@ rather than the whole forecast.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import salted_join
+from shelfcast.functions.quantities import cap_infinite, error_ratio
+from shelfcast.operators.joins import null_safe_join, salted_join, split_join
 from shelfcast.schemas import SERIES, SERIES_DAY
 
 
@@ -22,6 +24,11 @@ def filter_selection(rows: DataFrame, stores: Collection[int] = (), products: Co
     return rows
 
 
+def filter_dates(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The rows from ``start`` to ``end`` inclusive. A bound that is not given excludes nothing."""
+    return rows.where(F.col("sale_date").between(start or date.min, end or date.max))
+
+
 def daily_actual_vs_forecast(
     forecast: DataFrame, stores: Collection[int] = (), products: Collection[int] = ()
 ) -> DataFrame:
@@ -44,6 +51,36 @@ def view_totals(forecast: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
+def view_accuracy(scored: DataFrame, picks: DataFrame) -> DataFrame:
+    """Every view's error over the ``scored`` rows of its series, and the series that errs most.
+
+    Errors of different series never cancel. A view without rows has counts of 0 and no errors.
+    """
+    residual = F.col("pred") - F.col("qty_sold")
+    series = scored.groupBy(*SERIES).agg(
+        F.lit(1).cast("long").alias("series_count"),
+        F.count("*").alias("scored_rows"),
+        F.sum("qty_sold").alias("actual_units"),
+        F.sum("pred").alias("pred_units"),
+        F.sum(F.abs(residual)).alias("error"),
+        F.sum(residual * residual).alias("squared_error"),
+        F.struct((-F.sum(F.abs(residual))).alias("accuracy"), *SERIES).alias("worst"),
+    )
+    counts = ["series_count", "scored_rows", "actual_units", "pred_units"]
+    merged = [*(F.sum(name).alias(name) for name in (*counts, "error", "squared_error")), F.min("worst").alias("worst")]
+    cells = _view_cells(picks, series.select(*SERIES))
+    views = null_safe_join(cells, series.cube(*SERIES).agg(*merged), SERIES).groupBy("view_id").agg(*merged)
+    mae = F.try_divide("error", "scored_rows")
+    return picks.select("view_id").distinct().join(views, "view_id", "left").fillna(0, counts).select(
+        "view_id",
+        *counts,
+        mae.alias("mae"),
+        F.greatest(F.sqrt(F.try_divide("squared_error", "scored_rows")), mae).alias("rmse"),
+        cap_infinite(error_ratio(F.col("error"), F.col("actual_units"))).alias("wmape"),
+        *[F.col("worst")[name].alias(f"worst_{name}") for name in SERIES],
+    )
+
+
 def store_choices(series: DataFrame) -> DataFrame:
     """The stores of some series, each with its number of products."""
     return series.groupBy("store_id").agg(F.count("*").alias("product_count"))
@@ -91,11 +128,21 @@ def _view_cells(picks: DataFrame, series: DataFrame) -> DataFrame:
 
     A view with both lists gets the series that exist in its stores and pass its products, not every pair.
     """
-    marked = salted_join(picks.distinct(), _view_filters(picks), ["view_id"], spread_by=SERIES)
+    marked = split_join(picks.distinct(), _view_filters(picks), ["view_id"])
     by_both = F.col("by_store") & F.col("by_product")
     # Where a view has at most one list, each pick is a cell, but an empty pick only if it has no list at all.
     fits_view = (F.isnotnull("store_id") == F.col("by_store")) & (F.isnotnull("product_id") == F.col("by_product"))
     margins = marked.where(~by_both & fits_view).select("view_id", *SERIES)
-    in_stores = salted_join(series, _picked(marked.where(by_both), "store_id"), ["store_id"], spread_by=["product_id"])
-    single_series = in_stores.join(_picked(picks, "product_id"), ["view_id", "product_id"], "left_semi")
-    return margins.unionByName(single_series)
+    return margins.unionByName(_picked_series(marked.where(by_both), series))
+
+
+def _picked_series(picks: DataFrame, series: DataFrame) -> DataFrame:
+    """For each store of a view, the shorter of its range and the view's products is looked up in the other."""
+    products = _picked(picks, "product_id")
+    stores = split_join(_picked(picks, "store_id"), store_choices(series), ["store_id"])
+    stores = split_join(stores, products.groupBy("view_id").count(), ["view_id"])
+    picks_fewer = F.col("count") < F.col("product_count")
+    from_picks = split_join(stores.where(picks_fewer), products, ["view_id"]).join(series, SERIES, "left_semi")
+    from_range = split_join(series, stores.where(~picks_fewer), ["store_id"])
+    from_range = from_range.join(products, ["view_id", "product_id"], "left_semi")
+    return from_picks.unionByName(from_range).select("view_id", *SERIES)

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.defaults import COUNTRY, WEATHER_END, WEATHER_START
-from shelfcast.operators.weather import country_weather, pivot_regions, region_daily_median
+from shelfcast.operators.neighbours import nearest_to_sites, weather_at_coordinates
+from shelfcast.operators.weather import country_weather, pivot_regions, region_daily_median, station_daily, to_imperial
 from shelfcast.plans.run import JobRun
-from shelfcast.schemas import STATION_WEATHER, STATIONS
+from shelfcast.schemas import POINTS, STATION_WEATHER, STATIONS
 from shelfcast.session import scoped_settings
 from shelfcast.sources.tables import read_table
 
@@ -30,6 +31,30 @@ def export_station_weather(
     return run
 
 
+def export_point_weather(
+    spark: SparkSession,
+    points_path: str,
+    stations_path: str,
+    observations_path: str,
+    output_dir: str,
+    start: date = WEATHER_START,
+    end: date = WEATHER_END,
+    stations_per_point: int = 4,
+) -> JobRun:
+    """Write ``weather``: one row per point and day, taken from the nearest stations within 35 km.
+
+    ``sources`` lists those stations, and ``unserved_points`` the points that have none and so get empty rows.
+    """
+    points, stations = read_table(spark, points_path, POINTS), read_table(spark, stations_path, STATIONS)
+    weather = to_imperial(station_daily(read_table(spark, observations_path, STATION_WEATHER), start, end))
+    inputs = [points_path, stations_path, observations_path]
+    run = JobRun(spark, output_dir, inputs, start=start, end=end, stations_per_point=stations_per_point)
+    sources = run.stage("sources", nearest_to_sites(points, stations, stations_per_point))
+    run.stage("unserved_points", points.join(sources, ["latitude", "longitude"], "left_anti").select(POINTS.columns))
+    run.stage("weather", weather_at_coordinates(points, sources, weather, start, end))
+    return run
+
+
 def build_state_tables(
     spark: SparkSession,
     stations_path: str,

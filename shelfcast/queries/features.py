@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.defaults import CUTOFF
 from shelfcast.operators import outliers, profiling, series, training
+from shelfcast.operators.autocorrelation import autocorrelation
 from shelfcast.operators.calendar_features import (
     CALENDAR,
     decode_one_hot,
@@ -94,5 +95,10 @@ def training_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_counts(_marked(spark, data_dir).where("is_training"), "qty_sold")
 
 
+def sales_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each series' sales depend on their own past four weeks, to choose the lags that a model should use."""
+    return autocorrelation(load_history(spark, data_dir))
+
+
 def _marked(spark: SparkSession, data_dir: str, features: FeatureSet = SEASONAL_FEATURES) -> DataFrame:
     return training.mark_rows(load_history(spark, data_dir), features, CUTOFF)

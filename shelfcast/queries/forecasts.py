@@ -9,12 +9,14 @@ from shelfcast.defaults import CUTOFF
 from shelfcast.models import additive, experiments, forest, reports, scenarios
 from shelfcast.models.baseline import last_week_forecast
 from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST
+from shelfcast.models.importance import feature_importance
 from shelfcast.models.pooled import pooled_forecast
 from shelfcast.operators import metrics, views
 from shelfcast.operators.metrics import METRICS
 from shelfcast.operators.ordering import preview
+from shelfcast.operators.restocking import QUARTER_DAYS
 from shelfcast.operators.training import time_split
-from shelfcast.plans import forecasting
+from shelfcast.plans import forecasting, selections
 from shelfcast.plans.end_to_end import extract_to_forecast
 from shelfcast.schemas import (
     CHART_PICKS,
@@ -34,7 +36,8 @@ from shelfcast.sources.tables import load, load_history, table_path
 # The quarter ends at which the backtest is repeated.
 ROLLING_CUTOFFS = [date(2021, 12, 31), date(2022, 3, 31), date(2022, 6, 30)]
 
-QUARTER_DAYS = 92
+# The month of the test period on which the saved views are scored.
+SCORED_START, SCORED_END = date(2022, 8, 1), date(2022, 8, 31)
 
 
 def last_week_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +129,7 @@ def weather_value_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if demand for each scenario's store, product and date, given last week's sales and the stock."""
-    return scenarios.score_scenarios(load_history(spark, data_dir), load(spark, data_dir, SCENARIOS), CUTOFF)
+    return scenarios.score_scenarios(load(spark, data_dir, MODEL_INPUT), load(spark, data_dir, SCENARIOS), CUTOFF)
 
 
 def extract_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +139,31 @@ def extract_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*SERIES, "status", "clean_train_rows", "test_rows", "test_units", "pred_units", *METRICS)
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features each series' forest relies on, to decide which are worth keeping."""
+    return feature_importance(load_history(spark, data_dir), CUTOFF)
+
+
+def named_series_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History, vendors and both studies' forecasts side by side, for just the series that the scenarios name."""
+    upload, vendors, named = (table_path(data_dir, table) for table in (MODEL_INPUT, VENDOR_INFO, SCENARIOS))
+    output_dir = new_run_folder(spark, "named-series")
+    return selections.study_named_series(spark, upload, vendors, output_dir, series_path=named)["study"]
+
+
+def selection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the stored forecast is in August for every saved view, and which of its series errs most."""
+    folder = new_run_folder(spark, "selections")
+    forecasting.forecast_upload(spark, table_path(data_dir, MODEL_INPUT), folder)
+    choice = {"start": SCORED_START, "end": SCORED_END, "picks_path": table_path(data_dir, CHART_PICKS)}
+    return selections.score_selections(spark, f"{folder}/forecast", f"{folder}/views", **choice)["accuracy"]
+
+
+def stock_runout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restocking list: when each active series' stock runs out, and how many units the coming week lacks."""
+    output_dir = new_run_folder(spark, "restocking")
+    return forecasting.plan_restocking(spark, table_path(data_dir, MODEL_INPUT), output_dir)["restocking"]
+
+
 def _seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.backtest(load_history(spark, data_dir), SEASONAL_FOREST, CUTOFF).where(F.col("status") == "ok")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import ordering, profiling, series, views
 from shelfcast.queries.features import series_status
-from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS
+from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, Table
 from shelfcast.session import new_run_folder
-from shelfcast.sources.csv_files import read_csv_header, write_csv
+from shelfcast.sources.csv_files import read_csv_header, refuse_nul, write_csv
 from shelfcast.sources.tables import load, load_history
 
 # The dates that a view opens with: the last quarter of the training period.
@@ -19,12 +19,12 @@ VIEW_END = date(2022, 6, 30)
 
 def load_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history written as CSV with a header and loaded back by its declared schema, without losing a value."""
-    return read_csv_header(spark, _exported(spark, data_dir), MODEL_INPUT)
+    return _through_csv(spark, data_dir, MODEL_INPUT)
 
 
 def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's CSV read without a declared schema: names from the header and types from all the values."""
-    return read_csv_header(spark, _exported(spark, data_dir))
+    return _through_csv(spark, data_dir, None)
 
 
 def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def date_range_view(spark: SparkSession, data_dir: str, start: date = VIEW_START
 
 def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, numbered history of every series that a scenario asks about."""
-    return series.series_lookup(load_history(spark, data_dir), load(spark, data_dir, SCENARIOS))
+    return series.series_lookup(load(spark, data_dir, MODEL_INPUT), load(spark, data_dir, SCENARIOS))
 
 
 def store_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def _forecastable(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_status(spark, data_dir).where(F.col("status") == "ok")
 
 
-def _exported(spark: SparkSession, data_dir: str) -> str:
+def _through_csv(spark: SparkSession, data_dir: str, read_as: Table | None) -> DataFrame:
     path = new_run_folder(spark, "upload")
-    write_csv(load(spark, data_dir, MODEL_INPUT), path)
-    return path
+    multiline = write_csv(refuse_nul(load(spark, data_dir, MODEL_INPUT)), path)
+    return read_csv_header(spark, path, read_as, multiline)

@@ -150,3 +150,9 @@ SCENARIOS = Table(
 )
 
 CHART_PICKS = Table("chart_picks", struct_of(view_id=ID, store_id=ID, product_id=ID), required=("view_id",))
+
+POINTS = Table(
+    "points", struct_of(point_id=ID, latitude=NUMBER, longitude=NUMBER), required=("point_id", "latitude", "longitude")
+)
+
+SERIES_LIST = Table("series_list", struct_of(store_id=ID, product_id=ID), required=tuple(SERIES))

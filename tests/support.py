@@ -104,4 +104,4 @@ def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
 
 def _sorted(rows: pa.Table) -> pa.Table:
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
-    return rows.sort_by([(field.name, "ascending") for field in exact_first])
+    return rows.sort_by([(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)])

@@ -357,3 +357,57 @@ def test_the_whole_run_reports_on_every_prepared_series(results):
             ELSE coalesce(pred_units, rmse, mae, wmape) IS NULL END""",
         "extract_to_forecast_run",
     )
+
+
+def test_named_series_get_the_values_of_the_full_studies(results):
+    results.assert_equal(
+        "named_series_study",
+        f"""
+        SELECT {SERIES}, sale_date, own.vendor_id, own.vendor_name, own.inv_eod, own.qty_sold, pred_all AS forest_pred,
+            wmape_train AS forest_wmape_train, wmape_test AS forest_wmape_test,
+            by_trend.pred AS additive_pred, wmape AS additive_wmape
+        FROM ({vendors_sql.VENDOR_ENRICHED_INPUT}) AS own SEMI JOIN scenarios {SAME_SERIES}
+        LEFT JOIN inventory_forest_study {SAME_DAY} LEFT JOIN additive_forecast_study AS by_trend {SAME_DAY}
+        """,
+    )
+
+
+def test_selection_accuracy(results):
+    results.assert_equal(
+        "selection_accuracy",
+        f"""
+        WITH views AS (
+            SELECT view_id, list_distinct(list(store_id)) AS stores, list_distinct(list(product_id)) AS products
+            FROM chart_picks GROUP BY ALL
+        ), series AS (
+            SELECT {SERIES}, count(*) AS days, sum(qty_sold) AS sold, sum(pred) AS predicted,
+                sum(abs(pred - qty_sold)) AS error, sum((pred - qty_sold) ** 2) AS squares
+            FROM forecast_all_series WHERE sale_date BETWEEN '2022-08-01' AND '2022-08-31' GROUP BY ALL
+        )
+        SELECT view_id, count(days) AS series_count, coalesce(sum(days), 0)::BIGINT AS scored_rows,
+            coalesce(sum(sold), 0) AS actual_units, coalesce(sum(predicted), 0) AS pred_units,
+            sum(error) / sum(days) AS mae, sqrt(sum(squares) / sum(days)) AS rmse,
+            CASE WHEN sum(sold) <> 0 THEN sum(error) / sum(sold) WHEN sum(error) > 0 THEN 100 END AS wmape,
+            first(store_id ORDER BY error DESC, {SERIES}) AS worst_store_id,
+            first(product_id ORDER BY error DESC, {SERIES}) AS worst_product_id
+        FROM views LEFT JOIN series
+            ON (stores = [] OR store_id IN stores) AND (products = [] OR product_id IN products)
+        GROUP BY view_id
+        """,
+    )
+
+
+def test_importances_add_up(results):
+    totals = f"""(
+        SELECT count(*) AS features, max(importance_rank) AS ranks, round(sum(importance), 9) AS total
+        FROM forest_feature_importance FULL JOIN {OK_SERIES} {SAME_SERIES} GROUP BY {SERIES}
+    )"""
+    results.assert_always("features = 16 AND ranks = 16 AND total IN (0, 1)", totals)
+
+
+def test_restocking_uses_the_future_forecast(results):
+    demand = f"(SELECT {SERIES}, sum(pred) AS units FROM additive_future_forecast GROUP BY ALL)"
+    results.assert_always(
+        "demand_92 = units AND (shortfall_7 > 0) IS NOT DISTINCT FROM (days_covered < 7)",
+        f"stock_runout_forecast FULL JOIN {demand} {SAME_SERIES}",
+    )

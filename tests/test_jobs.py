@@ -12,11 +12,20 @@ from shelfcast import cli
 from shelfcast.defaults import CUTOFF
 from shelfcast.models.forest import SEASONAL_FOREST
 from shelfcast.operators.panel import daily_panel
-from shelfcast.plans import forecasting, preparation
+from shelfcast.plans import forecasting, preparation, selections
 from shelfcast.plans.end_to_end import extract_to_forecast
 from shelfcast.plans.refresh import PanelStore
 from shelfcast.plans.run import StaleOutputError
-from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, RAW_SALES, SCENARIOS, STATION_WEATHER, STATIONS, VENDOR_INFO
+from shelfcast.schemas import (
+    CHART_PICKS,
+    MODEL_INPUT,
+    RAW_SALES,
+    SCENARIOS,
+    SERIES_LIST,
+    STATION_WEATHER,
+    STATIONS,
+    VENDOR_INFO,
+)
 from shelfcast.sources.csv_files import SchemaError
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable
@@ -88,6 +97,7 @@ def test_a_forecast_reports_skipped_and_failed_series_and_is_reused_only_as_it_w
     assert values(run["series_report"], "status") == ["ok", "failed", "too_short"]
     assert "infinite" in values(run["series_report"], "failure")[1]
     assert values(run["forecast"], "store_id") == [1] * 40
+    assert run.row_counts["predictions"] == 3 and run.row_counts["preview"] == 10
 
     written = files_of(tmp_path / "out")
     forecasting.forecast_upload(spark, upload, output_dir)
@@ -144,7 +154,11 @@ def test_a_stored_panel_follows_every_load_even_if_it_is_stopped_or_replayed(spa
         assert_same_rows(store.panel(), daily_panel(frame(spark, RAW_SALES, loaded), CUTOFF))
     assert store.apply("first", frame(spark, RAW_SALES, loads["first"])).applied_loads() == list(loads)
     assert values(store.quarantine(), "load") == [2]
-    assert set(pd.read_parquet(tmp_path / "panel" / "version=3").store_id) == {1, 2, 3}
+    assert set(pd.read_parquet(tmp_path / "panel" / "version=3").store_id) == {1, 3}
+    late = [sale(2, 1, store_zip="01207"), sale(2, 1, store_zip="00001", qty_sold=50.0)]
+    store.apply("one late day", frame(spark, RAW_SALES, late))
+    assert list(pd.read_parquet(tmp_path / "panel" / "version=4").sale_date.sort_values()) == [day(1), day(2)]
+    assert_same_rows(store.panel(), daily_panel(frame(spark, RAW_SALES, loaded + late), CUTOFF))
     with pytest.raises(StaleOutputError):
         PanelStore(spark, str(tmp_path), cutoff=day(1)).apply("more", frame(spark, RAW_SALES, []))
 
@@ -163,26 +177,28 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, tiny_dir, tmp_pa
     lines = [line_with(formatted_date=str(day(offset))) for offset in range(-30, 3)] + [line_with(retail_price="$1")]
     (tmp_path / "extract.csv").write_text("\n".join(lines))
     weather = [table_path(tiny_dir, table) for table in (STATIONS, STATION_WEATHER)]
-    accepted = f"{tmp_path}/lines/*/outcome=accepted"
+    accepted = f"extracts@{tmp_path}/lines"
     cli.main(["ingest", f"{tmp_path}/extract.csv", f"{tmp_path}/lines"])
     cli.main(["prepare", accepted, *weather, f"{tmp_path}/prepared"])
-    cli.main(["forecast", f"{tmp_path}/prepared/history", f"{tmp_path}/backtest"])
+    cli.main(["forecast", f"csv@{tmp_path}/prepared/history", f"{tmp_path}/backtest"])
     picks = write_table(tmp_path, CHART_PICKS, [{"view_id": 1}])
     cli.main(["charts", f"{tmp_path}/backtest/forecast", picks, f"{tmp_path}/charts"])
     assert list(pd.read_parquet(tmp_path / "charts" / "view_totals").pred) == [1] * 33
     scenarios = write_table(tmp_path, SCENARIOS, series_rows([0], scenario_id=1, product_id=2))
-    cli.main(["scenarios", f"{tmp_path}/prepared/history", scenarios, f"{tmp_path}/what-if"])
+    cli.main(["scenarios", f"csv@{tmp_path}/prepared/history", scenarios, f"{tmp_path}/what-if"])
     assert list(pd.read_parquet(tmp_path / "what-if" / "answers").pred) == [1]
 
 
 def test_a_folder_that_has_gained_files_is_a_new_load(spark, tmp_path):
     for offset in (1, 3, None):
         if offset:
-            frame(spark, RAW_SALES, series_rows([2], offset)).write.mode("append").parquet(f"{tmp_path}/raw")
+            rows = [*series_rows([2], offset), {"store_id": offset}]
+            frame(spark, RAW_SALES, rows).write.mode("append").parquet(f"{tmp_path}/raw")
         cli.main(["refresh-panel", f"{tmp_path}/raw", f"{tmp_path}/store"])
     store = PanelStore(spark, f"{tmp_path}/store")
     assert values(store.panel(), "qty_sold") == [2, 0, 2]
     assert len(store.applied_loads()) == 2
+    assert values(store.quarantine(), "store_id") == [1, 3]
 
 
 @pytest.mark.parametrize(
@@ -211,3 +227,24 @@ def test_the_command_line_explains_a_wrong_input(spark, tiny_dir, tmp_path, caps
     with pytest.raises(SystemExit, match="1"):
         cli.main(["forecast", table_path(tiny_dir, STATIONS), str(tmp_path)])
     assert "qty_sold should be double but is missing" in capsys.readouterr().err
+
+
+def test_the_command_line_takes_dates_stores_and_products(spark, upload, tmp_path):
+    choice = ["--start", str(day(4)), "--stores", "1", "9", "--products", "1"]
+    cli.main(["view", upload, str(tmp_path), *choice])
+    assert sorted(pd.read_parquet(tmp_path / "view").qty_sold) == [38, 39]
+    cli.main(["forecast", upload, str(tmp_path), "--trees", "3"])
+    cli.main(["accuracy", f"{tmp_path}/forecast", f"{tmp_path}/scored", *choice])
+    assert list(pd.read_parquet(tmp_path / "scored" / "accuracy").actual_units) == [77]
+    vendors = write_table(tmp_path, VENDOR_INFO, [])
+    cli.main(["series", upload, vendors, f"{tmp_path}/one", "--store", "3", "--product", "1", "--history-only"])
+    assert [(path.name, len(pd.read_parquet(path))) for path in (tmp_path / "one").iterdir()] == [("history", 6)]
+
+
+def test_named_series_that_are_unknown_left_out_or_fail_are_reported(spark, upload, tmp_path):
+    named = write_table(tmp_path, SERIES_LIST, [{"store_id": store, "product_id": 1} for store in (2, 3, 3, 9)])
+    vendors = write_table(tmp_path, VENDOR_INFO, [])
+    run = selections.study_named_series(spark, upload, vendors, f"{tmp_path}/out", series_path=named)
+    assert values(run["series_report"], "forest_status") == ["failed", "ok", "unknown"]
+    assert values(run["series_report"], "additive_status") == ["failed", "left_out", "unknown"]
+    assert values(run["study"], "store_id") == [2] * 40 + [3] * 6

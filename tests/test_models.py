@@ -9,6 +9,7 @@ import pytest
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import additive, experiments, forest
 from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST
+from shelfcast.models.importance import feature_importance
 from shelfcast.models.pooled import pooled_forecast
 from shelfcast.models.scenarios import score_scenarios
 from shelfcast.schemas import MODEL_INPUT, SCENARIOS
@@ -111,3 +112,19 @@ def test_constant_sales_stay_constant_and_falling_sales_stop_at_zero(spark):
     rows = series_rows([3, 3], test_days=1) + series_rows(range(30, 0, -1), test_days=1, store_id=2)
     future = additive.future_forecast(frame(spark, MODEL_INPUT, rows), CUTOFF, 5)
     assert values(future, "pred") == [3] * 5 + [0] * 5
+
+
+def test_even_short_series_get_a_weekly_pattern(spark):
+    rows = [row for days in (2, 8, 13, 14) for row in series_rows((WEEK * 3)[: days + 7], test_days=7, store_id=days)]
+    history = frame(spark, MODEL_INPUT, rows)
+    forecast = additive.additive_forecast(history, additive.backtest_models(history, CUTOFF))
+    residuals = values(forecast.where("yhat IS NOT NULL"), "residual")
+    assert all(map(math.isfinite, residuals[:7]))
+    assert residuals[7:] == pytest.approx([0] * 21, abs=0.01)
+
+
+def test_importance_goes_to_the_feature_that_drives_sales(spark):
+    rows = [row | {"qty_sold": 9.0 if row["tavg"] > 55 else 1.0} for row in noisy_rows(9)]
+    history = frame(spark, MODEL_INPUT, rows + series_rows([3] * 40, test_days=5, store_id=2))
+    first = feature_importance(history, CUTOFF).where("importance_rank = 1").orderBy("store_id")
+    assert first.select("feature_name", "importance").collect() == [("tavg", 1), ("day_of_week_friday", 0)]

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
-from shelfcast.operators import cleaning, vendors
+from shelfcast.operators import cleaning, joins, vendors, views
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.schemas import MODEL_INPUT, RAW_SALES, VENDOR_ROUTE
 from shelfcast.session import scoped_settings
+from shelfcast.sources.tables import load
 from tests.support import day, frame, series_rows
 
 
@@ -53,7 +54,7 @@ def largest_task_share(rows: DataFrame) -> float:
 )
 def test_no_pairwise_join_forced_broadcast_or_row_at_a_time_python(spark, tiny_dir, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython|java_method", plan)
 
 
 @pytest.mark.parametrize(
@@ -67,6 +68,10 @@ def test_no_pairwise_join_forced_broadcast_or_row_at_a_time_python(spark, tiny_d
         ("vendor_enriched_input", 3),
         ("settled_inventory", 3),
         ("rolling_origin_backtest", 3),
+        ("model_comparison", 3),
+        ("weather_value_study", 3),
+        ("sales_autocorrelation", 2),
+        ("series_lookup", 2),
     ],
 )
 def test_steps_along_a_series_share_one_shuffle(spark, tiny_dir, name, shuffles):
@@ -107,3 +112,33 @@ def test_one_series_with_all_the_routes_is_spread_over_tasks(spark):
     history = frame(spark, MODEL_INPUT, series_rows([1] * 400, vendor_id=7))
     routes = [{"vendor_id": 7, "store_id": 1, "product_id": 1, "route_id": route} for route in range(100)]
     assert largest_task_share(vendors.enrich_route(history, frame(spark, VENDOR_ROUTE, routes))) < 0.25
+
+
+@pytest.mark.parametrize("name, most", [("clean_sales", 9), ("daily_panel", 8)])
+def test_cleaning_runs_few_shuffles(spark, tiny_dir, name, most):
+    rows = QUERIES[name](spark, tiny_dir)
+    rows.collect()
+    executed = set(re.findall(r"ShuffleQueryStage \d+\n.*- Exchange .*plan_id=(\d+)", plan_of(rows)))
+    assert 0 < len(executed) <= most
+
+
+def test_a_selection_reaches_the_scan(spark, tiny_dir):
+    rows = views.filter_selection(views.filter_dates(load(spark, tiny_dir, MODEL_INPUT), day(1)), [4, 5], [6])
+    pushed = plan_of(rows).partition("PushedFilters")[2]
+    assert all(part in pushed for part in ("(sale_date,2022-07-01)", "In(store_id, [4,5])", "EqualTo(product_id,6)"))
+
+
+def test_only_the_lookup_rows_of_hot_keys_are_copied(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("if(id < 1000, 0, id) AS key")
+    monkeypatch.setattr(joins, "null_safe_join", lambda salted, copies, *_: copies)
+    copies = joins.salted_join(rows, rows.distinct(), ["key"], nulls_match=True)
+    assert copies.groupBy("key").count().where("count > 1").collect() == [(0, joins.SALTS)]
+
+
+def test_a_hot_key_is_split_even_when_its_lookup_comes_from_an_aggregate(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "id")
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with scoped_settings(spark, {f"spark.sql.adaptive.{name}": "16k" for name in sizes}):
+        joined = joins.split_join(rows, rows.groupBy("key").count(), ["key"])
+        joined.toArrow()
+        assert "skew=true" in plan_of(joined)

@@ -1,5 +1,6 @@
 """Reading inputs, and writing tables that appear complete or not at all."""
 
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans.ingest import ingest_files
 from shelfcast.queries import uploads
-from shelfcast.schemas import MODEL_INPUT, SCENARIOS, VENDOR_INFO
+from shelfcast.schemas import MODEL_INPUT, RAW_SALES, SCENARIOS, VENDOR_INFO
 from shelfcast.session import new_run_folder, scoped_settings, shared_folder
 from shelfcast.sources.csv_files import SchemaError, read_csv_header
 from shelfcast.sources.folders import Folder
@@ -47,12 +48,12 @@ def test_an_upload_may_use_the_older_headers_and_leave_out_suppliers(spark, csv_
     assert read_table(spark, path, MODEL_INPUT).collect() == [(*expected, None, None, None)]
 
 
-def test_one_large_csv_file_is_split_unless_a_value_spans_lines(spark, csv_file):
-    lines = ["id,name", *[f'{number},"Wraps 10"", dark"' for number in range(2000)]]
+def test_one_large_csv_file_is_split_despite_a_stray_quote_unless_values_may_span_lines(spark, csv_file):
+    lines = ["id,name", '0,10" wrap', *[f'{number},"Wraps 10"", dark"' for number in range(1, 2000)]]
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         rows = read_csv_header(spark, csv_file(*lines)).select("name", F.spark_partition_id().alias("task")).collect()
         assert len(rows) == 2000 and len({row.task for row in rows}) > 4
-        rows = read_csv_header(spark, csv_file(*lines, '2000,"two\nlines"')).collect()
+        rows = read_csv_header(spark, csv_file(*lines, '2000,"two\nlines"'), multiline=True).collect()
         assert len(rows) == 2001 and rows[-1] == (2000, "two\nlines")
 
 
@@ -120,6 +121,36 @@ def test_extract_files_are_loaded_once_and_every_line_is_accounted_for(spark, cs
     assert store.quarantine().select("line_text", "reason").collect() == [(line_with(qty_sold="3 ea"), "bad_value")]
 
 
+def test_a_file_that_is_sent_again_supersedes_its_earlier_version(spark, csv_file, tmp_path):
+    def send(*lines: str, name: str = "day.csv"):
+        with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+            return ingest_files(spark, csv_file(*lines, name=name), f"{tmp_path}/store")
+
+    good, bad, corrected = (line_with(qty_sold=sold) for sold in ("1", "3 ea", "3"))
+    send(good, good, good, bad)
+    rejected = send(good, good, good, bad, name="other.csv").quarantine().collect()
+    assert [row.line_number for row in rejected] == [4, 4] and len({row.line_id for row in rejected}) == 2
+    send(good, good, good, corrected, good)
+    lines = send(good, name="other.csv").lines().orderBy("file_name", "line_number")
+    assert [(row.outcome, row.changed_in) for row in lines.collect()] == [("accepted", load) for load in (1, 1, 1, 3, 3, 2)]
+    accepted = read_table(spark, f"extracts@{tmp_path}/store", RAW_SALES)
+    assert sorted(row.qty_sold for row in accepted.collect()) == [1, 1, 1, 1, 1, 3]
+
+
+def test_formats_are_named_and_not_guessed_from_file_names(spark, csv_file, tmp_path):
+    (tmp_path / "export").mkdir()
+    shutil.copy(write_table(tmp_path, MODEL_INPUT, series_rows([1, 2])), tmp_path / "export" / "000000_0")
+    assert read_table(spark, f"{tmp_path}/export", MODEL_INPUT).count() == 2
+    spanning = csv_file(SCENARIO_HEADER, '7/4/2022,"two\nlines",1,2,3,4,5', name="questions")
+    assert read_table(spark, f"multiline-csv@{spanning}", SCENARIOS).first().inv_eod == 5
+
+
+def test_an_upload_with_a_nul_is_refused(spark, tmp_path):
+    write_table(tmp_path, MODEL_INPUT, series_rows([1], product_name='a"\0b'))
+    with pytest.raises(Exception, match="holds a NUL"):
+        uploads.load_upload(spark, str(tmp_path))
+
+
 def test_a_failed_write_leaves_no_table_and_a_finished_one_is_never_replaced(spark, tmp_path):
     table = Folder(spark, tmp_path / "numbers")
     with pytest.raises(Exception, match="stopped"):

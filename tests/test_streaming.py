@@ -61,8 +61,9 @@ def test_a_stop_around_the_merge_loses_and_doubles_nothing(spark, arrive, output
 def test_late_days_lengthen_and_cut_a_streak(arrive, output_dir):
     days = series_rows([0, 0, 5, 0, 0])
     for arriving, streak in [([days[1], days[4]], 2), ([days[0], days[3], days[4]], 4), ([days[2]], 2)]:
-        streaks = sales.track_zero_sales_streaks(arrive(MODEL_INPUT, arriving), output_dir).result()
-        assert values(streaks, "consecutive_zero_sales") == [streak]
+        live = sales.track_zero_sales_streaks(arrive(MODEL_INPUT, arriving), output_dir)
+        assert values(live.result(), "consecutive_zero_sales") == [streak]
+    assert sorted(live.table.read().first().zero_days) == [day(-1), day(0)]
 
 
 def test_a_conflict_appears_with_the_second_vendor(arrive, output_dir):
@@ -92,10 +93,11 @@ def test_errors_are_those_of_the_backtest_when_the_first_days_come_last(spark, a
     rng = random.Random(1)
     days = series_rows([rng.randint(0, 20) for _ in range(90)], test_days=20)
     upload = write_table(tmp_path, MODEL_INPUT, days)
-    for arriving, scored in [(days[-9:], 9), (days[:-5], 20)]:
+    for arriving, scored in [(days[-9:], 9), (days[:72] + days[73:-5], 19), (days[72:73], 20)]:
         forests = store_forests(spark, upload, str(tmp_path / "forests"))
         errors = track_forecast_errors(arrive(MODEL_INPUT, arriving), forests, output_dir).result()
         assert values(errors, "scored_rows") == [scored]
+    assert pq.read_table(f"{output_dir}/days/version=2").num_rows == 8
     backtest = forest.series_report(forest.backtest(frame(spark, MODEL_INPUT, days), forests.model, CUTOFF))
     assert_same_rows(errors.select("pred_units", *METRICS), backtest.select("pred_units", *METRICS))
 
