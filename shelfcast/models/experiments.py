@@ -89,8 +89,8 @@ def compare_models(history: DataFrame, cutoff: date) -> DataFrame:
     # Each forest marks and imputes the rows in its own way, and keeps that view of them in a struct.
     for name, model in forests.items():
         view = F.struct(*SERIES, *forest.MARKS, *model.features.columns).alias(name)
-        marked = forest.model_rows(rows.withColumn("unimputed", F.struct("*")), model.features, cutoff)
-        rows = marked.select("unimputed.*", view)
+        saved = rows.withColumn("unimputed", F.struct(*rows.drop(*SERIES_DAY).columns))
+        rows = forest.model_rows(saved, model.features, cutoff).select(*SERIES_DAY, "unimputed.*", view)
 
     def predict_all(series: pa.Table) -> pa.Table:
         series = series.sort_by("sale_date")

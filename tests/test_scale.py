@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
-from shelfcast.operators import cleaning, joins, vendors, views
+from shelfcast.operators import cleaning, joins, panel, vendors, views
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.schemas import MODEL_INPUT, RAW_SALES, VENDOR_ROUTE
 from shelfcast.session import scoped_settings
@@ -114,9 +114,9 @@ def test_one_series_with_all_the_routes_is_spread_over_tasks(spark):
     assert largest_task_share(vendors.enrich_route(history, frame(spark, VENDOR_ROUTE, routes))) < 0.25
 
 
-@pytest.mark.parametrize("name, most", [("clean_sales", 9), ("daily_panel", 8)])
-def test_cleaning_runs_few_shuffles(spark, tiny_dir, name, most):
-    rows = QUERIES[name](spark, tiny_dir)
+@pytest.mark.parametrize("operator, most", [(cleaning.clean_sales, 9), (panel.daily_panel, 8)])
+def test_cleaning_runs_few_shuffles(spark, tiny_dir, operator, most):
+    rows = operator(load(spark, tiny_dir, RAW_SALES), CUTOFF)
     rows.collect()
     executed = set(re.findall(r"ShuffleQueryStage \d+\n.*- Exchange .*plan_id=(\d+)", plan_of(rows)))
     assert 0 < len(executed) <= most
