@@ -36,7 +36,7 @@ def find_benchmark_items(
     min_item_words: int = 5,
     batch_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """Every row with its ``matches`` among the ``benchmark`` (``item_id``, ``text``) and whether it is ``contaminated``.
+    """Every row with its ``matches`` in the ``benchmark`` (``item_id``, ``text``) and a ``contaminated`` flag.
 
     A match holds the ``similarity`` (see `weighted_similarity`) of a passage as long as the item, the ``item_id``
     and the number of the passage's ``first_word``; the best comes first. Case and punctuation make no difference.
