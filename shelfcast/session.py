@@ -26,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     # A job compiles several hundred small classes, and every batch of a stream needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Python workers keep the memory of NumPy's temporary arrays rather than asking the system for it again.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
 }
 
 LOCAL_SETTINGS = {
