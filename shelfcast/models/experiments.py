@@ -65,7 +65,7 @@ def weather_value(history: DataFrame, cutoff: date, model: ForestModel = SEASONA
         without = _predictions(blind, series) if series["has_weather"][0].as_py() else pa.nulls(len(series), "double")
         return _test_days(series, informed=_predictions(model, series), blind=without)
 
-    eligible = rows.where(F.col("status") == "ok").select(*SERIES, *forest.MARKS, *model.features.columns, "has_weather")
+    eligible = rows.where("status = 'ok'").select(*SERIES, *forest.MARKS, *model.features.columns, "has_weather")
     days = eligible.groupBy(*SERIES).applyInArrow(predict_twice, struct_of(**_TEST_DAY, informed=NUMBER, blind=NUMBER))
     mae_with, mae_blind = _forest_mae("informed"), _forest_mae("blind")
     mae_without = F.coalesce(mae_blind, mae_with)

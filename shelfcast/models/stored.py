@@ -55,7 +55,8 @@ class FittedForests:
         old_days = earlier_days.select(inputs).unionByName(contexts.select(*SERIES, F.inline("recent_days")))
         days = new_days.withColumn("is_new", F.lit(True)).unionByName(old_days.withColumn("is_new", F.lit(False)))
         is_shifted = F.bool_or("is_new").over(by_date().rowsBetween(-_reach(features), 0)) & is_after(self.cutoff)
-        due = with_lags(spread_series(days), features).withColumn("is_due", F.col("is_new") | is_shifted).where("is_due")
+        lagged = with_lags(spread_series(days), features)
+        due = lagged.withColumn("is_due", F.col("is_new") | is_shifted).where("is_due")
         imputed = {name: F.coalesce(name, f"median_{name}") for name in features.measures}
         rows = with_indicators(due.join(contexts, SERIES).withColumns({"day": F.struct(*inputs)} | imputed), features)
         forests = self.forests.join(touched, SERIES, "left_semi")

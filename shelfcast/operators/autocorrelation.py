@@ -49,7 +49,8 @@ def _partial(acf: Column) -> Column:
         last = F.try_divide(correlation - dot(weights, F.reverse(known)), 1 - dot(weights, known))
 
         def solution(last: Column) -> Column:
-            return F.array_append(F.zip_with(weights, F.reverse(weights), lambda own, mirror: own - last * mirror), last)
+            adjusted = F.zip_with(weights, F.reverse(weights), lambda own, mirror: own - last * mirror)
+            return F.array_append(adjusted, last)
 
         return F.concat(solutions, F.transform(F.array(last), solution))
 

@@ -63,7 +63,8 @@ def _extended_streaks(batch: DataFrame, table: KeyedTable, _: int) -> DataFrame:
         *[F.max(name).alias(name) for name in ("last_date", "last_sale_date")],
         F.array_distinct(F.flatten(F.collect_list("zero_days"))).alias("zero_days"),
     )
-    streaks = series.withColumn("zero_days", F.filter("zero_days", lambda zero: last_sale.isNull() | (zero > last_sale)))
+    since_last_sale = F.filter("zero_days", lambda zero: last_sale.isNull() | (zero > last_sale))
+    streaks = series.withColumn("zero_days", since_last_sale)
     return streaks.withColumn("consecutive_zero_sales", F.size("zero_days").cast("long"))
 
 
