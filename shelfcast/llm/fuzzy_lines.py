@@ -1,6 +1,8 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame functions only.
 
 Distinct lines get MinHash signatures of their character shingles, and lines that agree in a band share a bucket.
+The signatures come from one permutation (Li, Owen and Zhang, 2012) with optimal densification (Shrivastava, 2017).
+
 Comparing all pairs of a bucket would be quadratic, so each line is first compared with its buckets' leaders. Pairs
 are then formed only between lines of a bucket that are still unconnected, and only where a bound on their
 similarity allows a link. Either way, the components are those of all similar pairs that share a bucket.
@@ -8,21 +10,28 @@ similarity allows a link. Either way, the components are those of all similar pa
 
 import operator
 import random
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
 from shelfcast.llm.frames import annotate, let, single_bit, spare_names, stage
+from shelfcast.session import scoped_settings
 
 BAND_ROWS = 4
-# Shingles are hashed this many (a power of two) to a row, which spreads the cost of looking up their line's minima.
-RUN = 16
-BITMAP_WORDS = 4 * 4
+# The bins that some shingles fill are noted in the bits of one long.
+MAX_BANDS = 64 // BAND_ROWS
+# Shingles are hashed this many to a row, which spreads the cost of looking up their line's minima.
+RUN = 4
+BITMAP_WORDS = 16
 _CHAR_BYTES = 4
+# A shingle's hash holds its rank in this many bits, and its bin above them.
+_RANK_BITS = 48
+# A join whose smaller side turns out to have no partition above this size needs no sort.
+_JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def remove_repeated_lines(
@@ -32,30 +41,66 @@ def remove_repeated_lines(
 
     Lines are linked if the Jaccard similarity of their sets of ``shingle_chars`` code points reaches ``threshold``;
     a shorter line is its own single shingle. Of each connected class, the first line of the document with the
-    smallest id stays, null ids coming last. Twelve bands find 99.8% of the pairs at 0.8, and all but three in a
-    million at 0.9. A task compares at most two slices of about ``slice_lines``, which doesn't affect the result.
+    smallest id stays, null ids coming last. Twelve bands find 99.8% of the pairs at exactly 0.8 (99.6% for very
+    short lines). A task compares at most two slices of about ``slice_lines``, which doesn't affect the result.
 
     Lines end at line feeds, and blank ones always stay. No row is dropped: a null text stays null and has no lines,
     and a text that loses all its lines becomes empty. Rows that agree in id and text count as one document.
     """
     similarity = _Similarity(shingle_chars, Fraction(str(threshold)))
-    lines = _distinct_lines(docs, shingle_chars, bands)
-    members = _bucket_members(lines)
-    suspects = _with_texts(lines.join(members, "node", "left_semi"), docs)
+    with scoped_settings(docs.sparkSession, _JOIN_SETTINGS):
+        lines = _distinct_lines(docs, shingle_chars, bands)
+        members = _bucket_members(lines)
+        shared = members.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        suspects = _with_texts(lines.select("node", "place").join(shared, "node"), docs)
 
-    followers = _followers(members)
-    links = _confirmed(followers.select("node", F.col("leader").alias("other")), suspects, similarity)
-    alone = suspects.select("node", "place", F.col("node").alias("component"))
-    classes = stage(relabel(alone, connected_components(links)), "line-classes")
+        followers = _followers(members)
+        links = _confirmed(followers.select("node", F.col("leader").alias("other")), suspects, similarity)
+        alone = suspects.select("node", "place", F.col("node").alias("component"))
+        classes = stage(relabel(alone, connected_components(links)), "line-classes")
 
-    pairs = _open_pairs(followers, classes, suspects, similarity, slice_lines)
-    bridges = _confirmed(pairs, suspects, similarity).select("component", "other_component").toDF("node", "other")
-    classes = relabel(classes, connected_components(bridges))
+        pairs = _open_pairs(followers, classes, suspects, similarity, slice_lines)
+        bridges = _confirmed(pairs, suspects, similarity).select("component", "other_component")
+        classes = relabel(classes, connected_components(bridges.toDF("node", "other")))
 
     winners = classes.groupBy("component").agg(F.min("place").alias("place")).select("place")
     return _keep_only(docs, lines.join(suspects, "node", "left_anti").select("place").union(winners))
 
 
+def band_buckets(lines: DataFrame, shingle_chars: int, bands: int) -> DataFrame:
+    """The rows with their ``line`` replaced by its ``buckets``, one per band. The other columns must identify a line.
+
+    A shingle is hashed once, which deals it into one bin, and the signature is the smallest hash of every bin. An
+    empty bin borrows from the first filled one in a random order that is its own, but the same for all lines.
+    """
+    if not 1 <= bands <= MAX_BANDS:
+        raise ValueError(f"A signature has from 1 to {MAX_BANDS} bands.")
+    keys, bins = lines.drop("line").columns, [f"min_{number}" for number in range(bands * BAND_ROWS)]
+    wide = lines.select(*keys, _wide(F.col("line")).alias("wide"))
+    wide = wide.withColumn("last", _last_start(F.col("wide"), shingle_chars))
+    runs = wide.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(RUN * _CHAR_BYTES))))
+
+    def binned_hash(step: int) -> Column:
+        start = F.least(F.col("start") + step * _CHAR_BYTES, F.col("last"))
+        return F.shiftrightunsigned(_shingle_hash(F.col("wide"), start, shingle_chars), 64 - _RANK_BITS) * len(bins)
+
+    hashes = {f"hash_{step}": binned_hash(step) for step in range(RUN)}
+    filled = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({name}, {_RANK_BITS})))" for name in hashes))
+
+    def smallest(number: int) -> Column:
+        # Flipping the bin's bits leaves its own shingles with their bare ranks, which are below all others.
+        ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}L" for name in hashes)
+        return F.expr(f"min(least({ranks})) FILTER (WHERE filled & shiftleft(1L, {number}) != 0)")
+
+    minima = [smallest(number).alias(name) for number, name in enumerate(bins)]
+    signatures = runs.withColumns(hashes).withColumn("filled", filled).groupBy(*keys).agg(*minima)
+    orders = random.Random(0)
+    rows = [F.expr(f"coalesce({name}, {', '.join(orders.sample(bins, len(bins)))})") for name in bins]
+    digests = F.array(*[F.xxhash64(*band) for band in batched(rows, BAND_ROWS)])
+    buckets = F.transform(digests, lambda digest, band: F.xxhash64(band, digest))
+    return signatures.select(*keys, buckets.alias("buckets"))
+
+
 class _Similarity:
     """The exact test of two lines, and a cheap necessary condition for it."""
 
@@ -67,7 +112,7 @@ class _Similarity:
         """The line's shingles, repeats included, as 64-bit hashes."""
 
         def hashes(wide: Column) -> Column:
-            starts = F.sequence(F.lit(0), _last_start(wide, self.shingle_chars))
+            starts = F.sequence(F.lit(1), _last_start(wide, self.shingle_chars), F.lit(_CHAR_BYTES))
             return F.transform(starts, lambda start: _shingle_hash(wide, start, self.shingle_chars))
 
         return let(_wide(line), hashes)
@@ -75,22 +120,14 @@ class _Similarity:
     def holds(self, ours: Column, theirs: Column) -> Column:
         return F.size(F.array_intersect(ours, theirs)) * self.whole >= F.size(F.array_union(ours, theirs)) * self.part
 
-    def sketch(self, shingles: Column) -> Column:
-        """The number of some distinct shingles, followed by a bitmap in which each of them flips one bit."""
-
-        def by_quarter(values: Column, shift: int, body: Callable[[Column], Column]) -> Column:
-            def quarter(number: Column) -> Column:
-                return F.filter(values, lambda value: F.shiftright(value, shift).bitwiseAND(3) == number)
-
-            return F.transform(F.transform(F.lit([0, 1, 2, 3]).cast("array<long>"), quarter), body)
-
-        def flip(word: Column, shingle: Column) -> Column:
-            return word.bitwiseXOR(single_bit(F.shiftrightunsigned(shingle, 58)))
-
-        def four_words(quarter: Column) -> Column:
-            return by_quarter(quarter, 2, lambda sixteenth: F.aggregate(sixteenth, F.lit(0).cast("long"), flip))
-
-        return F.concat(F.array(F.size(shingles).cast("long")), F.flatten(by_quarter(shingles, 0, four_words)))
+    def sketches(self, lines: DataFrame) -> DataFrame:
+        """Each ``node``'s ``sketch``: its number of distinct shingles, then a bitmap in which each flips one bit."""
+        shingle = F.col("shingle")
+        shingles = lines.select("node", F.explode(F.array_distinct(self.shingles(F.col("line")))).alias("shingle"))
+        spots = {"word": shingle.bitwiseAND(BITMAP_WORDS - 1), "bit": single_bit(F.shiftrightunsigned(shingle, 58))}
+        words = [F.expr(f"bit_xor(bit) FILTER (WHERE word = {word})") for word in range(BITMAP_WORDS)]
+        sketch = F.array(F.count("*"), *map(F.zeroifnull, words))
+        return shingles.withColumns(spots).groupBy("node").agg(sketch.alias("sketch"))
 
     def is_possible(self, ours: Column, theirs: Column) -> Column:
         """True for the sketches of any similar pair: bitmaps differ in no more bits than their sets in shingles."""
@@ -106,60 +143,34 @@ def _document() -> Column:
 
 def _wide(line: Column) -> Column:
     """The line with a fixed width per code point, so that cutting out a shingle needs no scan from the start."""
-    return F.encode(line, "UTF-32")
+    return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
 
 
 def _last_start(wide: Column, shingle_chars: int) -> Column:
-    return F.greatest((F.octet_length(wide) / _CHAR_BYTES).cast("int") - shingle_chars, F.lit(0))
+    """The byte, counted from 1, at which the last shingle starts."""
+    return F.greatest(F.octet_length(wide) - (shingle_chars * _CHAR_BYTES - 1), F.lit(1))
 
 
 def _shingle_hash(wide: Column, start: Column, shingle_chars: int) -> Column:
-    first_byte = F.shiftleft(start, 2).bitwiseOR(1)
-    return F.xxhash64(F.substring(wide, first_byte, shingle_chars * _CHAR_BYTES))
+    return F.xxhash64(F.substring(wide, start, shingle_chars * _CHAR_BYTES))
 
 
 def _distinct_lines(docs: DataFrame, shingle_chars: int, bands: int) -> DataFrame:
     """One numbered ``node`` for all copies of a line, with its first ``place``, length, copies and ``buckets``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = docs.select(_document().alias("document"), "text").select("document", numbered)
-    # Two hashes tell lines apart in a corpus of any size, so that their texts need not be shuffled.
+    # Two hashes tell lines apart in a corpus of any size, and are much cheaper to group by than their texts.
     digest = {"digest": F.xxhash64("line"), "second_digest": F.xxhash64(F.lit(1), "line")}
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumns(digest)
-
-    place = F.struct("document", "number").alias("place")
-    occurrences = lines.select(*digest, F.octet_length("line").alias("length"), place)
-    firsts = occurrences.groupBy(*digest).agg(
-        F.min("place").alias("place"), F.min("length").alias("length"), F.count("*").alias("copies")
+    firsts = lines.where(F.col("line").rlike(r"\S")).withColumns(digest).groupBy(*digest).agg(
+        F.min(F.struct("document.*", "number")).alias("first"),
+        F.first("line").alias("line"),
+        F.count("*").alias("copies"),
     )
-    distinct = firsts.join(_band_buckets(lines, list(digest), shingle_chars, bands), list(digest))
-    return stage(distinct.drop(*digest).withColumn("node", F.monotonically_increasing_id()), "lines")
-
-
-def _band_buckets(lines: DataFrame, keys: list[str], shingle_chars: int, bands: int) -> DataFrame:
-    """Each line's ``buckets``, one for every band of its MinHash signature.
-
-    A shingle is hashed once. Each MinHash function flips random bits of that hash and reads 24 of them, from an
-    offset that its band has for itself.
-    """
-    wide = lines.select(*keys, _wide(F.col("line")).alias("wide"))
-    wide = wide.withColumn("last", _last_start(F.col("wide"), shingle_chars))
-    runs = wide.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(RUN))))
-    starts = [F.least(F.col("start").bitwiseOR(step), F.col("last")) for step in range(RUN)]
-    hashes = {f"hash_{at}": _shingle_hash(F.col("wide"), start, shingle_chars) for at, start in enumerate(starts)}
-
-    masks, minima = random.Random(0), []
-    names = [[f"min_{band}_{row}" for row in range(BAND_ROWS)] for band in range(bands)]
-    for band, rows in enumerate(names):
-        offset = 40 * band // bands
-        for row, name in enumerate(rows):
-            # The rows of a band differ in their two leading bits, and so are won by different shingles.
-            mask = (row << 62 | masks.getrandbits(62)) >> offset
-            signed = mask - (mask >> 63 << 64)
-            values = ", ".join(f"shiftleft({column} ^ {signed}L, {offset})" for column in hashes)
-            minima.append(F.expr(f"min(shiftright(least({values}), 40))").alias(name))
-    signatures = runs.withColumns(hashes).groupBy(*keys).agg(*minima)
-    buckets = F.array(*[F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(names)])
-    return signatures.select(*keys, buckets.alias("buckets"))
+    # The signatures reuse that shuffle. They are grouped by flat columns, which Spark looks up fastest.
+    flat = firsts.select(*digest, "first.*", "copies", F.octet_length("line").alias("length"), "line")
+    place = F.struct(F.struct(*lines.schema["document"].dataType.names).alias("document"), "number").alias("place")
+    distinct = band_buckets(flat, shingle_chars, bands).select(place, "length", "copies", "buckets")
+    return stage(distinct.withColumn("node", F.monotonically_increasing_id()), "lines")
 
 
 def _bucket_members(lines: DataFrame) -> DataFrame:
@@ -222,9 +233,8 @@ def _open_pairs(
         F.ceil((size - F.max("count")) / slice_lines).alias("outsider_slices"),
     )
     unsettled = followers.join(stage(shapes.where("outsider_slices > 0"), "open-buckets"), "bucket")
-    concerned = suspects.join(unsettled, "node", "left_semi")
-    sets = concerned.withColumn("shingles", F.array_distinct(similarity.shingles(F.col("line"))))
-    sketches = sets.select("node", "buckets", similarity.sketch(F.col("shingles")).alias("sketch"))
+    sketches = similarity.sketches(suspects.join(unsettled, "node", "left_semi"))
+    sketches = sketches.join(suspects.select("node", "buckets"), "node")
     earlier = F.slice("buckets", 1, F.array_position("buckets", F.col("bucket")).cast("int") - 1)
     lines = stage(unsettled.join(sketches, "node").withColumn("earlier", earlier).drop("buckets"), "sketched-lines")
 

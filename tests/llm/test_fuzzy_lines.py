@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
+
 from shelfcast.llm import frames, fuzzy_lines
-from shelfcast.llm.fuzzy_lines import remove_repeated_lines
+from shelfcast.llm.fuzzy_lines import MAX_BANDS, band_buckets, remove_repeated_lines
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -58,6 +60,24 @@ def test_one_line_of_each_class_stays(spark):
     assert_clashing_columns_survive(cleaned)
 
 
+@pytest.mark.parametrize("shingles", [5, 20, 60, 500])
+def test_pairs_at_the_threshold_share_a_bucket_and_unrelated_lines_do_not(spark, shingles):
+    chance, pairs = random.Random(shingles), 3000
+    whole = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyzéü語😀", k=shingles + 7)) for _ in range(pairs)]
+    rows = enumerate(whole + [line[shingles // 5 :] for line in whole])
+    lines = documents(spark, rows).selectExpr("doc_id", "text AS line")
+
+    buckets = {row["doc_id"]: set(row["buckets"]) for row in records(band_buckets(lines, 8, 12))}
+
+    assert sum(buckets[pair].isdisjoint(buckets[pairs + pair]) for pair in range(pairs)) <= 0.006 * pairs
+    assert len(set().union(*(buckets[pair] for pair in range(pairs)))) == 12 * pairs
+
+
+def test_too_many_bands_are_refused(spark):
+    with pytest.raises(ValueError, match="bands"):
+        remove_repeated_lines(documents(spark, []), bands=MAX_BANDS + 1)
+
+
 def test_no_documents_and_no_python(spark, monkeypatch):
     def checked_stage(rows, label):
         assert not runs_python(rows)
