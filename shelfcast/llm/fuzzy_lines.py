@@ -25,13 +25,18 @@ BAND_ROWS = 4
 # The bins that some shingles fill are noted in the bits of one long.
 MAX_BANDS = 64 // BAND_ROWS
 # Shingles are hashed this many to a row, which spreads the cost of looking up their line's minima.
-RUN = 4
+RUN = 8
 BITMAP_WORDS = 16
 _CHAR_BYTES = 4
 # A shingle's hash holds its rank in this many bits, and its bin above them.
 _RANK_BITS = 48
-# A join whose smaller side turns out to have no partition above this size needs no sort.
-_JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+_BLANKS = " \t\x0b\x0c\r"
+_SETTINGS = {
+    # A join whose smaller side turns out to have no partition above this size needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The arithmetic on a shingle's position and hash cannot overflow, and checking it would slow down the inner loop.
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 def remove_repeated_lines(
@@ -48,7 +53,7 @@ def remove_repeated_lines(
     and a text that loses all its lines becomes empty. Rows that agree in id and text count as one document.
     """
     similarity = _Similarity(shingle_chars, Fraction(str(threshold)))
-    with scoped_settings(docs.sparkSession, _JOIN_SETTINGS):
+    with scoped_settings(docs.sparkSession, _SETTINGS):
         lines = _distinct_lines(docs, shingle_chars, bands)
         members = _bucket_members(lines)
         shared = members.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
@@ -64,7 +69,7 @@ def remove_repeated_lines(
         classes = relabel(classes, connected_components(bridges.toDF("node", "other")))
 
     winners = classes.groupBy("component").agg(F.min("place").alias("place")).select("place")
-    return _keep_only(docs, lines.join(suspects, "node", "left_anti").select("place").union(winners))
+    return _keep_only(docs, _kept_numbers(lines, suspects, winners))
 
 
 def band_buckets(lines: DataFrame, shingle_chars: int, bands: int) -> DataFrame:
@@ -95,10 +100,15 @@ def band_buckets(lines: DataFrame, shingle_chars: int, bands: int) -> DataFrame:
     minima = [smallest(number).alias(name) for number, name in enumerate(bins)]
     signatures = runs.withColumns(hashes).withColumn("filled", filled).groupBy(*keys).agg(*minima)
     orders = random.Random(0)
-    rows = [F.expr(f"coalesce({name}, {', '.join(orders.sample(bins, len(bins)))})") for name in bins]
-    digests = F.array(*[F.xxhash64(*band) for band in batched(rows, BAND_ROWS)])
-    buckets = F.transform(digests, lambda digest, band: F.xxhash64(band, digest))
-    return signatures.select(*keys, buckets.alias("buckets"))
+
+    def own_or_borrowed(name: str) -> Column:
+        # Spark interprets lambdas, which keeps the long and rarely needed lists of lenders out of the compiled code.
+        first, *others = orders.sample(bins, len(bins))
+        borrowed = f"transform(array({first}), lender -> coalesce(lender, {', '.join(others)}))[0]"
+        return F.expr(f"coalesce({name}, {borrowed})").alias(name)
+
+    buckets = F.array(*[F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(batched(bins, BAND_ROWS))])
+    return signatures.select(*keys, *map(own_or_borrowed, bins)).select(*keys, buckets.alias("buckets"))
 
 
 class _Similarity:
@@ -118,7 +128,10 @@ class _Similarity:
         return let(_wide(line), hashes)
 
     def holds(self, ours: Column, theirs: Column) -> Column:
-        return F.size(F.array_intersect(ours, theirs)) * self.whole >= F.size(F.array_union(ours, theirs)) * self.part
+        """The union bounds the intersection from above, so most dissimilar pairs are never intersected."""
+        either = F.size(F.array_union(ours, theirs))
+        at_most, shared = F.size(ours) - either + F.size(theirs), F.size(F.array_intersect(ours, theirs))
+        return (at_most * self.whole >= either * self.part) & (shared * self.whole >= either * self.part)
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Each ``node``'s ``sketch``: its number of distinct shingles, then a bitmap in which each flips one bit."""
@@ -141,6 +154,10 @@ def _document() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
+
+
 def _wide(line: Column) -> Column:
     """The line with a fixed width per code point, so that cutting out a shingle needs no scan from the start."""
     return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
@@ -161,7 +178,7 @@ def _distinct_lines(docs: DataFrame, shingle_chars: int, bands: int) -> DataFram
     lines = docs.select(_document().alias("document"), "text").select("document", numbered)
     # Two hashes tell lines apart in a corpus of any size, and are much cheaper to group by than their texts.
     digest = {"digest": F.xxhash64("line"), "second_digest": F.xxhash64(F.lit(1), "line")}
-    firsts = lines.where(F.col("line").rlike(r"\S")).withColumns(digest).groupBy(*digest).agg(
+    firsts = lines.where(~_is_blank(F.col("line"))).withColumns(digest).groupBy(*digest).agg(
         F.min(F.struct("document.*", "number")).alias("first"),
         F.first("line").alias("line"),
         F.count("*").alias("copies"),
@@ -192,9 +209,17 @@ def _followers(members: DataFrame) -> DataFrame:
     return members.join(leaders, "bucket").where("node != leader").select("bucket", "size", "node", "leader")
 
 
+def _by_document(lines: DataFrame, aggregate: Column) -> DataFrame:
+    """An aggregate over the lines of each ``document``, to be looked up from the texts without sorting those."""
+    # Led by a plain long, these keys sort far faster than the struct that holds them.
+    keys = ["text_hash", "unnamed", "doc_id"]
+    grouped = lines.select("*", "place.document.*").repartition(*keys).groupBy(*keys).agg(aggregate)
+    return grouped.withColumn("document", F.struct("unnamed", "doc_id", "text_hash")).drop(*keys).hint("shuffle_hash")
+
+
 def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``node``, ``place``, ``buckets`` and text, as ``line``, of some lines."""
-    wanted = lines.groupBy("place.document").agg(F.collect_list(F.struct("node", "place", "buckets")).alias("wanted"))
+    """Some lines with the text, as ``line``, that stands at their ``place``."""
+    wanted = _by_document(lines, F.collect_list(F.struct(*lines.columns)).alias("wanted"))
     sources = docs.select(_document().alias("document"), "text")
 
     def cut_out(document: Column) -> dict[str, Column]:
@@ -252,16 +277,23 @@ def _open_pairs(
     return tiles.where(one_way & possible & first_meeting).select("node", "other", "component", "other_component")
 
 
-def _keep_only(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The documents with only their blank lines and those at the given places."""
-    kept = places.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
+def _kept_numbers(lines: DataFrame, suspects: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ``document`` with the ``numbers`` of its lines that are no suspects or are the winners of their classes."""
+    roles = {"line": lines, "suspect": suspects, "winner": winners}
+    places = reduce(DataFrame.union, [rows.select("place", F.lit(role).alias("role")) for role, rows in roles.items()])
+    distinct, suspected, won = (F.collect_list(F.when(F.col("role") == role, F.col("place.number"))) for role in roles)
+    return _by_document(places, F.concat(F.array_except(distinct, suspected), won).alias("numbers"))
+
+
+def _keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents with only their blank lines and those whose ``numbers`` are kept."""
     working = spare_names(docs, "lines", "numbers")
     lines, numbers = map(F.col, working)
 
     def split(document: Column) -> dict[str, Column]:
         return dict(zip(working, (F.split("text", "\n"), F.coalesce(document["numbers"], F.array()))))
 
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number)))
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
     marked = annotate(docs, kept, {"document": _document()}, split)
     marked = marked.withColumn(working[1], F.sort_array(F.concat(blank, numbers)))
     results = {

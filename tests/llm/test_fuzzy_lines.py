@@ -73,6 +73,16 @@ def test_pairs_at_the_threshold_share_a_bucket_and_unrelated_lines_do_not(spark,
     assert len(set().union(*(buckets[pair] for pair in range(pairs)))) == 12 * pairs
 
 
+def test_the_threshold_is_exact_also_for_lines_that_repeat_their_shingles(spark):
+    letters, digits = "abcdefghijklmnopqrstuvwxyzé", "0123456789"
+    rows = [(1, letters), (2, letters[4:]), (3, letters.upper()), (4, letters.upper()[5:])]
+    rows += [(5, digits * 2), (6, digits * 90), (7, digits * 90 + "xyz"), (8, "\x0b\x0c\n\x0b\x0c\n\xa0\n\xa0")]
+
+    cleaned = records(remove_repeated_lines(documents(spark, rows)))
+
+    assert {row["doc_id"]: row["text"] for row in cleaned} == dict(rows) | {2: "", 6: "", 8: "\x0b\x0c\n\x0b\x0c\n\xa0"}
+
+
 def test_too_many_bands_are_refused(spark):
     with pytest.raises(ValueError, match="bands"):
         remove_repeated_lines(documents(spark, []), bands=MAX_BANDS + 1)
