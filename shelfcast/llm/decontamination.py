@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
-Windows of the items' sizes slide over every document, word by word. A window whose SimHash lies within a Hamming
-radius of an item's is a candidate, and the exact weighted similarity of their shingles decides. The documents are
-never shuffled: the items come to them, a bounded batch at a time.
+Windows of the items' sizes slide over every document, word by word. An index of the items' shingle hashes picks each
+item's best window, and the exact weighted similarity of their shingles decides. The documents are never shuffled: the
+items come to them, a bounded batch at a time.
 """
 
 import math
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import stage
+from shelfcast.llm.shingle_index import ShingleIndex
 from shelfcast.llm.simhash import MAX_WINDOW, HammingIndex, fingerprint, running_votes, window_fingerprints
-from shelfcast.llm.words import chunks, plain_words, shingle_hashes
+from shelfcast.llm.words import Words, chunks, plain_words, shingle_hashes
 
 # Windows are fingerprinted this many at a time, which keeps their votes in the processor's cache.
 SPAN = 1 << 14
@@ -31,7 +32,7 @@ def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.6,
-    radius: int = 11,
+    radius: int | None = None,
     shingle_words: int = 2,
     min_item_words: int = 5,
     batch_bytes: int = 4 << 20,
@@ -40,8 +41,11 @@ def find_benchmark_items(
 
     A match holds the ``similarity`` (see `weighted_similarity`) of a passage as long as the item, the ``item_id``
     and the number of the passage's ``first_word``; the best comes first. Case and punctuation make no difference.
-    A verbatim copy is always found, and an edited one if a window of it stays within ``radius`` of 64 bits. Radii
-    of 7 and 3 tolerate fewer edits but make the index 8 and 137 times smaller, which pays for large benchmarks.
+    Every item with a passage that reaches the ``threshold`` is found, at its most similar passage, or the earliest of
+    equals. A passage may begin at any word, and the end of the text may cut it short.
+
+    A ``radius`` asks for an approximate search instead, of only the windows whose SimHash is within that many of 64
+    bits of an item's. That finds verbatim copies but misses edited ones, the more the nearer they are to the threshold.
 
     A null or empty text matches nothing. Neither does an item of fewer than ``min_item_words`` words, which any text
     might hold by chance. Repeated items count once. The documents are read once for each ``batch_bytes`` of items.
@@ -83,27 +87,26 @@ def window_size(shingles: int) -> int:
 
 
 class _Finder:
-    """A batch of items, each covered from end to end by windows, with an index of those for every window size."""
+    """A batch of items, with the indexes that propose passages to compare with them."""
 
-    def __init__(self, items: pa.Table, threshold: float, radius: int, shingle_words: int, min_item_words: int):
+    def __init__(self, items: pa.Table, threshold: float, radius: int | None, shingle_words: int, min_item_words: int):
         self.threshold, self.shingle_words = threshold, shingle_words
         words = plain_words(items["text"].combine_chunks())
         self.item_ids = items["item_id"].to_pylist()
         self.item_words = [words.of_text(item) for item in range(len(items))]
-        hashes, bounds = shingle_hashes(words, shingle_words)
-        self.windows, prints = defaultdict(list), defaultdict(list)
-        for item in np.flatnonzero(np.diff(words.bounds) >= max(min_item_words, 1)).tolist():
-            shingles = hashes[bounds[item] : bounds[item + 1]]
-            size = window_size(len(shingles))
-            for start in [*range(0, len(shingles) - size, size), len(shingles) - size]:
-                self.windows[size].append((item, start))
-                prints[size].append(fingerprint(shingles[start : start + size]))
-        self.indexes = {size: HammingIndex(np.array(found), radius) for size, found in prints.items()}
+        lengths = np.diff(words.bounds)
+        sought = np.flatnonzero(lengths >= max(min_item_words, 1))
+        if radius is None:
+            # An item that is shorter than a shingle is one shingle of its own size.
+            sizes = np.minimum(lengths[sought], shingle_words)
+            self.indexes = [ShingleIndex(words, sought[sizes == size], size, threshold) for size in set(sizes.tolist())]
+        else:
+            self.indexes = [_WindowIndex(words, sought, shingle_words, radius)]
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = plain_words(texts)
         best = {}
-        for _, text, item, start in sorted(set(self._candidates(*shingle_hashes(words, self.shingle_words)))):
+        for text, item, start in (candidate for index in self.indexes for candidate in index.candidates(words)):
             similarity, _ = best.get((text, item), (-1.0, None))
             if similarity < 1:
                 passage = words.of_text(text, slice(start, start + len(self.item_words[item])))
@@ -115,7 +118,27 @@ class _Finder:
                 found[text].append((similarity, self.item_ids[item], start))
         return found
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+
+class _WindowIndex:
+    """Items, each covered from end to end by windows, with an index of their fingerprints for every window size."""
+
+    def __init__(self, words: Words, items: np.ndarray, shingle_words: int, radius: int):
+        self.shingle_words = shingle_words
+        hashes, bounds = shingle_hashes(words, shingle_words)
+        self.windows, prints = defaultdict(list), defaultdict(list)
+        for item in items.tolist():
+            shingles = hashes[bounds[item] : bounds[item + 1]]
+            size = window_size(len(shingles))
+            for start in [*range(0, len(shingles) - size, size), len(shingles) - size]:
+                self.windows[size].append((item, start))
+                prints[size].append(fingerprint(shingles[start : start + size]))
+        self.indexes = {size: HammingIndex(np.array(found), radius) for size, found in prints.items()}
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of every passage with a near window, the nearest first."""
+        return (near[1:] for near in sorted(set(self._near_windows(*shingle_hashes(words, self.shingle_words)))))
+
+    def _near_windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The distance, text and item of every near window, and the word at which the item would begin."""
         for first in range(0, len(hashes), SPAN):
             votes = running_votes(hashes[first : first + SPAN + MAX_WINDOW])

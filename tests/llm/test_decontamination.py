@@ -18,6 +18,19 @@ def benchmark(spark, rows):
     return documents(spark, rows, partitions=1).selectExpr("doc_id AS item_id", "text")
 
 
+def assert_equals_brute_force(spark, texts, items, threshold=0.6, shingle_words=2):
+    expected = {}
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for item_id, item in enumerate(map(str.split, items)):
+            scores = [weighted_similarity(words[at : at + len(item)], item, shingle_words) for at in range(len(words))]
+            if (best := max(scores, default=0)) >= threshold:
+                expected[doc_id, item_id] = best, scores.index(best)
+    docs, wanted = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    rows = find_benchmark_items(docs, wanted, threshold, shingle_words=shingle_words).collect()
+    found = {(row.doc_id, match.item_id): (match.similarity, match.first_word) for row in rows for match in row.matches}
+    assert found == expected != {}
+
+
 def test_words_ignore_case_and_signs_in_any_script():
     words = plain_words(pa.array(["“Don’t!” ÉTÉ—42", "", "你好, a_b"]))
     assert [words.of_text(text) for text in range(3)] == [["don", "t", "été", "42"], [], ["你", "好", "a", "b"]]
@@ -52,8 +65,9 @@ def test_long_shingles_weigh_more():
     assert weighted_similarity("a a a".split(), "a a".split(), 2) == 3 / 6
 
 
+@pytest.mark.parametrize("radius", [None, 11])
 @pytest.mark.parametrize("batch_bytes", [1 << 20, 2500])
-def test_planted_items_are_found_and_nothing_else(spark, batch_bytes):
+def test_planted_items_are_found_and_nothing_else(spark, batch_bytes, radius):
     planted = {length: f"{prose(1, 20)} {item} {prose(2, 20)}" for length, item in ITEMS.items()}
     others = {
         1001: prose(3, 150_000) + " " + ITEMS[33],
@@ -69,7 +83,7 @@ def test_planted_items_are_found_and_nothing_else(spark, batch_bytes):
     docs = with_clashing_columns(documents(spark, [*planted.items(), *others.items(), (5, planted[5])]))
     items = benchmark(spark, [*ITEMS.items(), (5, ITEMS[5]), (1, "yes"), (2, None), (None, "")])
 
-    rows = records(find_benchmark_items(docs, items, batch_bytes=batch_bytes))
+    rows = records(find_benchmark_items(docs, items, radius=radius, batch_bytes=batch_bytes))
 
     found = {row["doc_id"]: [tuple(match.values()) for match in row["matches"]] for row in rows if row["contaminated"]}
     assert found == {length: [(1.0, length, 20)] for length in ITEMS} | {
@@ -82,6 +96,28 @@ def test_planted_items_are_found_and_nothing_else(spark, batch_bytes):
     assert_clashing_columns_survive(rows)
 
 
+def test_every_edited_item_that_reaches_the_threshold_is_found(spark):
+    items = [prose(length, length) for length in (8, 12, 15, 18, 24, 38)]
+    copies = [edited(item, edits, seed) for item in items for edits in range(1, 5) for seed in range(8)]
+    texts = [f"{prose(100 + n, n % 5)} {copy} {prose(400 + n, n % 7)}" for n, copy in enumerate(copies)]
+    assert_equals_brute_force(spark, texts, items)
+
+
+@pytest.mark.parametrize("threshold, shingle_words", [(0.6, 2), (0.3, 3), (0.8, 1), (1.0, 6)])
+def test_repetitive_and_short_texts_match_as_by_brute_force(spark, threshold, shingle_words):
+    random = np.random.default_rng(0)
+    texts = [" ".join(random.choice(["a", "éé", "ccccc"], length)) for length in [*range(5, 15), *range(60)]]
+    assert_equals_brute_force(spark, texts[10:], texts[:10], threshold, shingle_words)
+
+
+def test_items_that_share_a_very_common_phrase_are_all_found(spark):
+    phrase = "which of the following is"
+    items = [f"{phrase} {prose(seed, 15)}" for seed in range(40)]
+    docs = documents(spark, [(1, " ".join([phrase] * 5000 + items))])
+    (row,) = find_benchmark_items(docs, benchmark(spark, enumerate(items))).collect()
+    assert sorted(row.matches) == [(1.0, item, 25_000 + 20 * item) for item in range(40)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_benchmark_items(documents(spark, [(1, ITEMS[9])]), benchmark(spark, []))
     assert found.select("matches", "contaminated").collect() == [([], False)]
