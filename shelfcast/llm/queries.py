@@ -82,10 +82,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the one that it matches best."""
+    """Whether each document holds benchmark items, how many, the one that it matches best, and all ``matches``."""
     found = find_benchmark_items(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
     best = [F.get("matches", 0)[name].alias(name) for name in ("item_id", "similarity", "first_word")]
-    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), *best)
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), *best, "matches")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

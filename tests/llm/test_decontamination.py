@@ -129,3 +129,17 @@ def test_the_query_finds_what_a_substring_search_finds(spark, sample_dir):
                   JOIN (SELECT {plain} FROM benchmark) b ON contains(d.plain, b.plain)"""
     found = benchmark_contamination(spark, sample_dir).where("contaminated").collect()
     assert {row.doc_id for row in found} == set(run_sql(holders, sample_dir)["doc_id"].to_pylist()) != set()
+
+
+def test_the_query_lists_every_item_that_a_document_holds(spark, tmp_path):
+    copy = edited(ITEMS[33], 1, 0)
+    texts = [(1, f"{copy} {ITEMS[9]} {ITEMS[14]}"), (2, prose(1, 20)), (3, None)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, ITEMS.items()).write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    holder, *clean = sorted(benchmark_contamination(spark, str(tmp_path)).collect())
+
+    similarity = weighted_similarity(copy.split(), ITEMS[33].split(), 2)
+    assert holder.matches == [(1.0, 14, 42), (1.0, 9, 33), (similarity, 33, 0)]
+    assert (holder.n_items, holder.item_id, holder.similarity, holder.first_word) == (3, 14, 1.0, 42)
+    assert [row.matches for row in clean] == [[], []]
