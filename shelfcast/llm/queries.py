@@ -1,19 +1,25 @@
 """Ready-made queries: each corpus operator applied, with its production settings, to a whole table of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.chat import as_events, render_conversations
 from shelfcast.llm.decontamination import find_benchmark_items
+from shelfcast.llm.divergence import audit_sources
 from shelfcast.llm.exact_duplicates import mark_exact_duplicates
 from shelfcast.llm.frames import text_or_empty
 from shelfcast.llm.fuzzy_lines import remove_repeated_lines
 from shelfcast.llm.html_text import extract_text
+from shelfcast.llm.merkle import build_manifest
 from shelfcast.llm.mixing import mix_sources, tempered_weights
 from shelfcast.llm.near_duplicates import mark_near_duplicates
+from shelfcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfcast.llm.pseudonyms import pseudonymise
 from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.tables import load
+from shelfcast.llm.tokens import Encoder
 from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
 
 SECRET_SETTING = "spark.shelfcast.pseudonyms.secret"
@@ -23,6 +29,7 @@ SOURCE_WEIGHTS = tempered_weights(0.5)
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
 FOLDS = 5
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +98,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that an earlier line of the corpus equals or nearly equals."""
     return remove_repeated_lines(load(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's hash, with the proof that ties it to its language's subroot and the root of the corpus."""
+    return build_manifest(load(spark, data_dir, "documents")).entries()
+
+
+def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
+    pieces = _document_pieces(spark, data_dir, tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of all documents, packed into sequences as in `packing_layout`."""
+    return assemble_sequences(pack_pieces(_document_pieces(spark, data_dir, tokenizer_dir)))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the fifty terms that it favours most."""
+    return audit_sources(load(spark, data_dir, "documents"))
+
+
+def _document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_pieces(load(spark, data_dir, "documents"), Encoder(path, by_word=True))

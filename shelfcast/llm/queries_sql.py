@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, by brute force, what the deduplication queries return."""
+"""DuckDB SQL that states, by brute force, what the deduplication queries and the source audit return."""
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH normalised AS (
@@ -41,3 +41,36 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN components USING (doc_id)
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), tokens AS MATERIALIZED (
+    SELECT number, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM tokens GROUP BY lang, term HAVING count(DISTINCT number) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), cells AS (
+    SELECT lang, source, term, q, count(number) AS uses,
+        1 + 1000000000::HUGEINT * (uses + 5) // sum(uses + 5) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN tokens USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), distances AS (
+    SELECT lang, ours.source, theirs.source AS item, sum(abs(ours.p - theirs.p)) AS value
+    FROM cells AS ours JOIN cells AS theirs USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN distances USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM cells WHERE uses > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""
