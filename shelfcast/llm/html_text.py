@@ -1,15 +1,14 @@
 """All visible text of web pages, laid out as a text browser would: spaced blocks, marked lists, aligned tables."""
 
 import re
-import unicodedata
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.html_tables import Cell, table_lines
 from shelfcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, TABLE_PARTS, Element, parse, tag_set
 
 # Groups of elements, from the rendering rules of the HTML standard.
@@ -23,21 +22,20 @@ SPACED = HEADINGS | LISTS | tag_set("blockquote dl figure hr listing p pre table
 ON_OWN_LINES = BLOCKS | TABLE_PARTS | tag_set("optgroup option textarea")
 INDENTED = tag_set("blockquote dd")
 
-CELL_SEPARATOR = " | "
-# A longer cell overflows, or one paragraph in a layout table would pad every other row to its length.
-MAX_COLUMN_WIDTH = 60
-MAX_COLUMN_SPAN = 1000
-
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A part of the layout. It yields the parts nested in it, and `_run` works through them with a stack of its own.
+_Steps = Iterator["_Steps"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The pages with the ``text`` that their ``html`` shows; see `visible_text`.
 
-    Null gives null, and a page that shows nothing gives an empty text. Every row is treated on its own, in time
-    proportional to its length.
+    Null gives null, and a page that shows nothing gives an empty text. Every row is treated on its own and whole,
+    however long or deeply nested. The time goes with the length of the page and of its text, which a table inside
+    another handles once more.
     """
 
     @F.arrow_udf("string")
@@ -53,7 +51,40 @@ def visible_text(page: str) -> str:
     Hidden are scripts and other elements that browsers never show, the ``hidden`` attribute, closed dialogs and
     details, and inline styles of ``display: none`` or ``visibility: hidden``. Style sheets are not applied.
     """
-    return "\n".join(_Flow().lay_out(parse(page).children))
+    flow = _Flow()
+    _run(flow.lay_out(parse(page).children))
+    return "\n".join(_flattened(flow.lines))
+
+
+def _run(steps: _Steps) -> None:
+    stack = [steps]
+    while stack:
+        if nested := next(stack[-1], None):
+            stack.append(nested)
+        else:
+            stack.pop()
+
+
+class _Indented(NamedTuple):
+    """The lines of a list item or quotation, which are indented only once, when all their margins are known."""
+
+    marker: str
+    lines: list["str | _Indented"]
+
+
+def _flattened(lines: list[str | _Indented]) -> Iterator[str]:
+    stack, markers = [(iter(lines), 0)], ""
+    while stack:
+        rest, margin = stack[-1]
+        line = next(rest, None)
+        if line is None:
+            stack.pop()
+        elif isinstance(line, _Indented):
+            stack.append((iter(line.lines), margin + len(line.marker)))
+            markers += line.marker
+        else:
+            yield line and markers.rjust(margin) + line
+            markers = ""
 
 
 class _Flow:
@@ -61,25 +92,24 @@ class _Flow:
 
     def __init__(self, visible: bool = True, verbatim: bool = False, in_item: bool = False):
         self.visible, self.verbatim, self.in_item = visible, verbatim, in_item
-        self.lines: list[str] = []
+        self.lines: list[str | _Indented] = []
         self.pieces: list[str] = []
         self.blank_due = False
         self.numbering: tuple[int, int] | None = None
 
-    def lay_out(self, nodes: Iterable[Element | str]) -> list[str]:
-        self._add(nodes)
+    def lay_out(self, nodes: Iterable[Element | str]) -> _Steps:
+        yield self._add(nodes)
         self._separate(blank=False)
         while self.lines and not self.lines[-1]:
             self.lines.pop()
-        return self.lines
 
-    def _add(self, nodes: Iterable[Element | str]) -> None:
+    def _add(self, nodes: Iterable[Element | str]) -> _Steps:
         for node in nodes:
             if isinstance(node, str):
                 self._write(node)
             elif _is_displayed(node):
                 inherited = self._restyle(node)
-                self._add_element(node)
+                yield from self._add_element(node)
                 self.visible, self.verbatim = inherited
 
     def _restyle(self, element: Element) -> tuple[bool, bool]:
@@ -91,7 +121,7 @@ class _Flow:
             self.verbatim = style.get("white-space", "pre").startswith("pre")
         return earlier
 
-    def _add_element(self, element: Element) -> None:
+    def _add_element(self, element: Element) -> _Steps:
         tag, children = element.tag, element.children
         display = _style(element).get("display", "block" if tag in ON_OWN_LINES else "inline")
         is_block = not display.startswith(("inline", "contents"))
@@ -101,43 +131,46 @@ class _Flow:
         if tag == "br":
             self._end_line()
         elif tag == "details" and "open" not in element.attributes:
-            self._add(_children(element, "summary")[:1])
+            yield self._add(_children(element, "summary")[:1])
         elif tag == "table":
-            self._add_table(element)
+            yield self._add_table(element)
         elif tag in LISTS:
             outer, self.numbering = self.numbering, _numbering(element)
-            self._add(children)
+            yield self._add(children)
             self.numbering = outer
         elif is_block and (tag == "li" or tag in INDENTED):
-            marker = self._next_marker(element) if tag == "li" else "  "
-            for number, line in enumerate(self._box(in_item=tag == "li").lay_out(children)):
-                self._put((" " * len(marker) if number else marker) + line)
+            marker, box = self._next_marker(element) if tag == "li" else "  ", self._box(in_item=tag == "li")
+            yield box.lay_out(children)
+            if box.lines:
+                self._put(_Indented(marker, box.lines))
         else:
-            self._add(children)
+            yield self._add(children)
         if is_block:
             self._separate(blank)
 
-    def _add_table(self, table: Element) -> None:
+    def _add_table(self, table: Element) -> _Steps:
         """Captions, and content that lies in no cell, come before the rows, where browsers put them."""
         place = {"thead": -1, "tfoot": 1}
-        rows: list[list] = [[]]
-        self._gather_cells(sorted(table.children, key=lambda node: place.get(getattr(node, "tag", ""), 0)), rows)
+        rows: list[list[Cell]] = [[]]
+        yield self._gather_cells(sorted(table.children, key=lambda node: place.get(getattr(node, "tag", ""), 0)), rows)
         self._separate(blank=False)
-        for line in _aligned(_grid(filter(None, rows))):
+        for line in table_lines(filter(None, rows)):
             self._put(line)
 
-    def _gather_cells(self, nodes: Iterable[Element | str], rows: list[list]) -> None:
+    def _gather_cells(self, nodes: Iterable[Element | str], rows: list[list[Cell]]) -> _Steps:
         for node in nodes:
             tag = getattr(node, "tag", "")
             if not (tag == "tr" or tag in CELLS or tag in ROW_GROUPS):
-                self._add([node])
+                yield self._add([node])
             elif _is_displayed(node):
                 inherited = self._restyle(node)
                 if tag in CELLS:
-                    rows[-1].append((node, self._box().lay_out(node.children)))
+                    yield (box := self._box()).lay_out(node.children)
+                    spans = (_integer(node, name, 1) for name in ("colspan", "rowspan"))
+                    rows[-1].append(Cell(list(_flattened(box.lines)), *spans))
                 else:
                     rows.append([])
-                    self._gather_cells(node.children, rows)
+                    yield self._gather_cells(node.children, rows)
                 self.visible, self.verbatim = inherited
 
     def _box(self, in_item: bool = False) -> "_Flow":
@@ -170,11 +203,11 @@ class _Flow:
         self.blank_due |= blank
 
     def _end_line(self) -> None:
-        self._put("".join(self.pieces).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", ""))
+        line = "".join(self.pieces).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
+        self._put(line.rstrip())
         self.pieces.clear()
 
-    def _put(self, line: str) -> None:
-        line = line.rstrip()
+    def _put(self, line: str | _Indented) -> None:
         if self.blank_due and line and self.lines and self.lines[-1]:
             self.lines.append("")
         if line or self.lines:
@@ -182,50 +215,6 @@ class _Flow:
         self.blank_due = False
 
 
-# A cell's first column, the number of columns that it spans, and its lines.
-_Cell = tuple[int, int, list[str]]
-
-
-def _grid(rows: Iterable[list[tuple[Element, list[str]]]]) -> list[list[_Cell]]:
-    """Each row's cells in their columns, which lie to the right of cells that reach down from above."""
-    grid, covered = [], {}
-    for number, row in enumerate(rows):
-        column, cells = 0, []
-        for element, lines in row:
-            while column in covered and covered[column][0] > number:
-                cells.append((column, covered[column][1], []))
-                column += covered[column][1]
-            span = min(max(_integer(element, "colspan", 1), 1), MAX_COLUMN_SPAN)
-            covered[column] = number + _integer(element, "rowspan", 1), span
-            cells.append((column, span, lines))
-            column += span
-        grid.append(cells)
-    return grid
-
-
-def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
-    gap, widths = len(CELL_SEPARATOR), Counter()
-    for column, span, lines in sorted((cell for row in grid for cell in row), key=lambda cell: cell[1]):
-        needed = max((_width(line) for line in lines if len(line) <= MAX_COLUMN_WIDTH), default=0)
-        last = column + span - 1
-        widths[last] = max(widths[last], needed - sum(widths[other] + gap for other in range(column, last)))
-    starts = [0, *accumulate(widths[column] + gap for column in range(max(widths, default=0) + 1))]
-    for row in grid:
-        for depth in range(max(len(lines) for _, _, lines in row)):
-            texts = [lines[depth] if depth < len(lines) else "" for _, _, lines in row]
-            while texts and not texts[-1]:
-                texts.pop()
-            room = (starts[column + span] - starts[column] - gap for column, span, _ in row)
-            yield CELL_SEPARATOR.join(text + " " * (width - _width(text)) for text, width in zip(texts, room))
-
-
-def _width(text: str) -> int:
-    """Columns in a fixed-width font: two for a wide character and none for a combining one."""
-    if text.isascii():
-        return len(text)
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
-
-
 def _style(element: Element) -> dict[str, str]:
     return dict(_DECLARATION.findall(element.attributes["style"].lower())) if "style" in element.attributes else {}
 

@@ -2,12 +2,10 @@
 
 import html
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-# As in browsers, elements nested more deeply than this become siblings.
-MAX_DEPTH = 200
-
 
 def tag_set(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -32,6 +30,9 @@ _TABLE_SCOPE = tag_set("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | tag_set("caption marquee object")
 _INLINE_SCOPE = _SCOPE | BLOCKS
 _ITEM_SCOPE = _INLINE_SCOPE - tag_set("address div p")
+_ANYWHERE = frozenset()
+_SCOPES = (_TABLE_SCOPE, _SCOPE, _INLINE_SCOPE, _ITEM_SCOPE, BLOCKS)
+_SCOPES_OF = {tag: [scope for scope in _SCOPES if tag in scope] for tag in _INLINE_SCOPE}
 
 # For a start tag, the open elements that it ends, and the scope within which it does.
 _ENDED_BY = {
@@ -88,8 +89,11 @@ def parse(page: str) -> Element:
 
 
 class _Builder:
+    """The open elements, and their depths by tag and by scope, so that no search has to walk through them."""
+
     def __init__(self):
-        self.open = [Element("")]
+        self.open: list[Element | None] = [Element("")]
+        self.depths: dict[str | frozenset[str], list[int]] = defaultdict(lambda: [0])
 
     def text(self, text: str) -> None:
         if text:
@@ -97,24 +101,25 @@ class _Builder:
 
     def start(self, tag: str, attributes: str = "") -> bool:
         """Add an element, and tell whether it stays open."""
-        if tag == "head" or tag in ("body", "html") and self._find((tag,), ()):
+        if tag == "head" or tag in ("body", "html") and self._find((tag,), _ANYWHERE):
             return False
         if tag in _ENDED_BY:
             self._close(*_ENDED_BY[tag])
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-                self.open.pop()
+                self._end_from(len(self.open) - 1)
             if tag == "table":
                 self._close(("table",), _SCOPE)
         elif tag in TABLE_PARTS and not self._return_to_parent_of(tag):
             return False
-        del self.open[MAX_DEPTH:]
         named = {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes))}
         element = Element(tag, named)
         self.open[-1].children.append(element)
         if tag in VOID or attributes.endswith("/") and (tag in FOREIGN or self._find(FOREIGN, BLOCKS)):
             return False
+        for key in (tag, *_SCOPES_OF.get(tag, ())):
+            self.depths[key].append(len(self.open))
         self.open.append(element)
         return True
 
@@ -127,8 +132,8 @@ class _Builder:
             self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE)
         elif tag not in ("body", "html") and not self._close((tag,), _INLINE_SCOPE):
             # Formatting that ends inside a block leaves the block open.
-            if tag in FORMATTING and (depth := self._find((tag,), _SCOPE)):
-                del self.open[depth]
+            if tag in FORMATTING and self._find((tag,), _SCOPE):
+                self.open[self.depths[tag].pop()] = None
 
     def _return_to_parent_of(self, part: str) -> bool:
         """End what is open inside the parent of a table part, and imply a row for a cell. False outside a table."""
@@ -136,26 +141,28 @@ class _Builder:
         if not table:
             return False
         parent = max(table, group if part == "tr" or part in CELLS else 0, row if part in CELLS else 0)
-        del self.open[parent + 1 :]
+        self._end_from(parent + 1)
         if part in CELLS and not row:
             self.start("tr")
         return True
 
-    def _find(self, tags: Container[str], scope: Container[str]) -> int:
+    def _find(self, tags: Iterable[str], scope: frozenset[str]) -> int:
         """The depth of the innermost open element among ``tags``, or 0 if there is none within the scope."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
-
-    def _close(self, tags: Container[str], scope: Container[str]) -> bool:
+        depth = max([self.depths[tag][-1] for tag in tags])
+        return depth if depth >= self.depths[scope][-1] else 0
+
+    def _close(self, tags: Iterable[str], scope: frozenset[str]) -> bool:
         if depth := self._find(tags, scope):
-            del self.open[depth:]
+            self._end_from(depth)
         return depth > 0
 
+    def _end_from(self, depth: int) -> None:
+        """End the elements from this depth on. None marks formatting that has ended before those inside it."""
+        while len(self.open) > depth or self.open[-1] is None:
+            if element := self.open.pop():
+                for key in (element.tag, *_SCOPES_OF.get(element.tag, ())):
+                    self.depths[key].pop()
+
 
 def _decoded(text: str) -> str:
     """The text with its character references resolved. Python refuses to read a number of thousands of digits."""

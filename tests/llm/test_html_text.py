@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -53,6 +54,46 @@ def test_endless_nesting(opening):
     assert "deep" in visible_text(opening * 3000 + "&#" + "9" * 5000 + "> deep")
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<table><td>"])
+@pytest.mark.parametrize("page", ["a<div hidden><p>secret</div>", "<table><tr><td>a<td>b<tr><td>c<td>d</table><ol><li>e<li>f"])
+def test_depth_changes_nothing(opening, page):
+    assert visible_text(opening * 1000 + page) == visible_text(page)
+
+
+def test_a_long_cell_is_wrapped_and_keeps_its_table_aligned():
+    words = [f"word{number}" for number in range(60)] + ["x" * 100]
+    lines = visible_text(f"<table><tr><td>{' '.join(words)}<td>1<tr><td>short<td>2</table>").split("\n")
+    assert {line.index("|") for line in lines if "|" in line} == {101}
+    assert [word for line in lines for word in line.partition("|")[0].split()] == [*words, "short"]
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.tuples(st.integers(1, 9), st.integers(1, 3)), min_size=1, max_size=5), min_size=1, max_size=6))
+def test_cells_stand_where_a_full_grid_puts_them(rows):
+    taken, cells, page = set(), {}, "<table>"
+    for number, row in enumerate(rows):
+        page += "<tr>" + "".join(f"<td rowspan={height}>{'x' * width}" for width, height in row)
+        free = (column for column in range(99) if (number, column) not in taken)
+        for (width, height), column in zip(row, free):
+            cells[number, column] = width
+            taken |= {(number + step, column) for step in range(height)}
+    widths = [max((width for (_, at), width in cells.items() if at == column), default=0) + 3 for column in range(99)]
+    lines = visible_text(page).split("\n")
+    found = [(number, text.start(), len(text[0])) for number, line in enumerate(lines) for text in re.finditer("x+", line)]
+    assert found == [(number, sum(widths[:column]), width) for (number, column), width in cells.items()]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    ["<td rowspan=20000>x" * 10_000 + "<tr><td>x" * 10_000, "<td>x" * 10_000 + "<td>" + "x<br>" * 10_000],
+    ids=["spanning cells", "a tall cell"],
+)
+def test_a_huge_sparse_table_costs_what_its_page_does(rows):
+    started = time.process_time()
+    text = visible_text("<table>" + rows)
+    assert text.count("x") == 20_000 and len(text) < 25 * len(rows) and time.process_time() - started < 5
+
+
 def test_odd_rows(spark):
     given = [(1, None), (2, ""), (None, "<p>a"), (None, "<p>a"), (3, "<p>long" * 30_000)]
     pages = with_clashing_columns(documents(spark, given)).selectExpr("*", "text AS html")
