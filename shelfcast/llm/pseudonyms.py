@@ -6,10 +6,13 @@ table of values or any shuffle.
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 from string import ascii_lowercase, digits
+from unicodedata import ucd_3_2_0
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,30 @@ DATE_FORMATS = (
     "yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy",
     "MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy",
 )
-# Each character of a mailbox name is replaced within its own alphabet.
-MAILBOX_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# Three days in five lie after a 12th, so a walk of this many steps fails to meet one once in 10^25 times.
+LONGEST_WALK = 64
+# Each character of a mailbox name is replaced within its own alphabet: one of these, or else that of its script.
+MAILBOX_ALPHABETS = (
+    digits,
+    ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+
+# The digits of a phone number after its country code, and the codes of the countries that have fewer.
 NATIONAL_DIGITS = 10
+SHORT_NATIONAL_NUMBERS = {
+    8: "45 47 65 216 356 357 370 371 852 965 974",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 84 212 254 351 353 380 420 421 966 971 972",
+}
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
 
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 # A value is no part of a longer word or number, but a time may follow a date.
@@ -53,7 +77,8 @@ def pseudonymise(docs: DataFrame, secret: str, kinds: Collection[str] | None = N
     """The documents with pseudonyms in their ``text``, and ``pii_kinds``: the kind of each value replaced, in order.
 
     ``kinds`` chooses among the keys of `KINDS`. Whatever fails validation, such as a number with a wrong check
-    digit or 30 February, is left as it is. A null text stays null and has no kinds. Every row is treated on its own.
+    digit or 30 February, is left as it is. A null text stays null and has no kinds. Every row is treated on its own,
+    and its whole text, however long.
 
     A key derived from ``secret`` is part of the query plan, so guard event logs as you would the secret.
     """
@@ -61,26 +86,34 @@ def pseudonymise(docs: DataFrame, secret: str, kinds: Collection[str] | None = N
 
 
 def restore(docs: DataFrame, secret: str, kinds: Collection[str] | None = None) -> DataFrame:
-    """Undo `pseudonymise`. Only a date whose pseudonym also fits an earlier one of `DATE_FORMATS` is read as that."""
+    """Undo `pseudonymise`.
+
+    A date may come back in an earlier one of `DATE_FORMATS` that its pseudonym also fits. A card in groups that follows
+    another group of four digits is not restored if that group happens to make a valid card with its pseudonym.
+    """
     return _rewrite(docs, secret, kinds, inverse=True)
 
 
 def _email(value: Column, cipher: _Cipher) -> Column:
     """The domain, the signs and the case stay, and case makes no difference to the pseudonym."""
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    symbols = "".join(MAILBOX_ALPHABETS)
-    pattern = f"[{symbols}{symbols.upper()}]"
+    pattern = r"[\p{L}\p{N}]"
 
     def describe(char: Column) -> Column:
-        alphabet = F.filter(F.lit(list(MAILBOX_ALPHABETS)), lambda letters: letters.contains(F.lower(char)))[0]
-        return F.struct(char.alias("char"), alphabet.alias("alphabet"))
+        def in_alphabet(letter: Column) -> Column:
+            choices = (F.lit(list(alphabets)) for alphabets in (MAILBOX_ALPHABETS, _script_alphabets()))
+            own = [F.get(F.filter(alphabets, lambda letters: letters.contains(letter)), 0) for alphabets in choices]
+            return F.struct(char.alias("char"), letter.alias("letter"), F.coalesce(*own, letter).alias("alphabet"))
+
+        is_capital = (F.length(F.lower(char)) == 1) & (F.upper(char) == char)
+        return let(F.when(is_capital, F.lower(char)).otherwise(char), in_alphabet)
 
     def spell(old: Column, place: Column) -> Column:
         new = F.substring(old["alphabet"], place.cast("int") + 1, 1)
-        return F.when(old["alphabet"].contains(old["char"]), new).otherwise(F.upper(new))
+        return F.when(old["char"] == old["letter"], new).otherwise(F.upper(new))
 
     def replace(chars: Column) -> Column:
-        places = F.transform(chars, lambda old: F.position(F.lower(old["char"]), old["alphabet"]) - 1)
+        places = F.transform(chars, lambda old: F.position(old["letter"], old["alphabet"]) - 1)
         radices = F.transform(chars, lambda old: F.length(old["alphabet"]))
         return F.zip_with(chars, cipher.tweaked(F.lower(domain))(places, radices), spell)
 
@@ -88,6 +121,18 @@ def _email(value: Column, cipher: _Cipher) -> Column:
     return F.concat_ws("@", _refill(mailbox, pattern, fresh), domain)
 
 
+@cache
+def _script_alphabets() -> list[str]:
+    """Further letters and digits, grouped by script and kind. A frozen version of Unicode keeps pseudonyms stable."""
+    groups, common = defaultdict(list), "".join(MAILBOX_ALPHABETS)
+    for char in map(chr, range(0x10000)):
+        kind, capital = ucd_3_2_0.category(char), char.upper()
+        if kind in ("Ll", "Lo", "Nd") and char.isalnum() and char == char.lower() and char not in common:
+            has_capital = len(capital) == 1 and ucd_3_2_0.category(capital) == "Lu" and capital.lower() == char
+            groups[ucd_3_2_0.name(char).split()[0], kind, has_capital].append(char)
+    return list(map("".join, groups.values()))
+
+
 def _iban(value: Column, cipher: _Cipher) -> Column:
     """Country and letters stay, and the check digits are worked out anew."""
 
@@ -105,6 +150,25 @@ def _iban(value: Column, cipher: _Cipher) -> Column:
     return F.when(valid, let(_with_digits(account, cipher.decimal(_digits(account))), completed))
 
 
+def _cards(value: Column, cipher: _Cipher) -> Column:
+    """A card, or a run of four-digit groups in which any four in a row may be one. The leftmost valid ones count."""
+    group, longest = len("0000 "), len("0000 0000 0000 0000")
+
+    def part(start: Column, length: Column) -> Column:
+        return F.substring(value.cast("binary"), start + 1, length).cast("string")
+
+    def try_at(done: Column, start: Column) -> Column:
+        reached = F.octet_length(done)
+        fresh = F.when(start >= reached, let(part(start, F.lit(longest)), lambda number: _card(number, cipher)))
+        return let(fresh, lambda new: F.nvl2(new, F.concat(done, part(reached, start - reached), new), done))
+
+    def finish(done: Column) -> Column:
+        return F.when(done != "", F.overlay(value, done, 1))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.octet_length(value) - longest, F.lit(0)), F.lit(group))
+    return F.aggregate(starts, F.lit(""), try_at, finish)
+
+
 def _card(value: Column, cipher: _Cipher) -> Column:
     """The first digit, which names the network, stays, and the Luhn check digit is worked out anew."""
 
@@ -118,7 +182,7 @@ def _card(value: Column, cipher: _Cipher) -> Column:
     number = _digits(value)
     payload = F.left(number, F.length(number) - 1)
     fresh = F.concat(F.substring(payload, 1, 1), cipher.decimal(F.substr(payload, F.lit(2))))
-    return F.when(completed(payload) == number, _with_digits(value, let(fresh, completed)))
+    return F.when(value.rlike("^[2-6]") & (completed(payload) == number), _with_digits(value, let(fresh, completed)))
 
 
 def _social_security_number(value: Column, cipher: _Cipher) -> Column:
@@ -152,13 +216,26 @@ def _phone(value: Column, cipher: _Cipher) -> Column:
 
 
 def _date(value: Column, cipher: _Cipher) -> Column:
-    """The same day gets the same pseudonym in whichever format it is written."""
+    """The same day gets the same pseudonym in whichever format it is written, with one exception.
+
+    A date such as 18/11/1999 is read day first only because of its day. The permutation is applied to it until it
+    reaches another day after a 12th, or its pseudonym would be read month first and could merge with another's.
+    """
     high, low = DAY_RADICES
 
-    def replace(readings: Column) -> Column:
-        number = F.datediff(F.get(F.array_compact(readings), 0), F.lit(FIRST_DAY))
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, F.lit(FIRST_DAY))
         places = cipher(F.array(F.floor(number / low), number % low), F.lit([high, low]))
-        fresh = let(places, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int")))
+        return let(places, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int")))
+
+    def walk(day: Column, step: Column) -> Column:
+        return F.when((step == 1) | (F.dayofmonth(day) <= 12), permuted(day)).otherwise(day)
+
+    def replace(readings: Column) -> Column:
+        given = F.get(F.array_compact(readings), 0)
+        number = F.datediff(given, F.lit(FIRST_DAY))
+        steps = F.when(value.rlike(r"^(1[3-9]|[23]\d)/"), LONGEST_WALK).otherwise(1)
+        fresh = F.aggregate(F.sequence(F.lit(1), steps), given, walk)
 
         def spell(day: Column) -> Column:
             numbered = enumerate(DATE_FORMATS)
@@ -169,16 +246,36 @@ def _date(value: Column, cipher: _Cipher) -> Column:
     return let(F.array(*[F.try_to_date(value, form) for form in DATE_FORMATS]), replace)
 
 
+def _by_length(prefixes: dict[int, str], rest: Callable[[int], str]) -> str:
+    """A pattern for any of the prefixes, each followed by the ``rest`` for its length."""
+    return "|".join(f"(?:{names.replace(' ', '|')}){rest(length)}" for length, names in prefixes.items())
+
+
+# Where its length is known, a value ends there and leaves a number that follows it alone.
+_REGISTERED_IBAN = _by_length(IBAN_LENGTHS, lambda length: rf"\d\d(?: ?[A-Z\d]){{{length - 4}}}")
+_FULL_PHONE = _by_length(
+    SHORT_NATIONAL_NUMBERS | {NATIONAL_DIGITS: r"\d{1,3}"},
+    lambda length: rf"(?!\d)(?:(?:[ .-]| ?\(|\)[ .-]?)?\d){{{length}}}(?:[.-]?\d){{0,4}}",
+)
+
 # For each kind, its shape, and the function that gives a value's pseudonym or null if the value is not valid.
 KINDS: dict[str, tuple[str, Callable[[Column, _Cipher], Column]]] = {
     "email": (r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d{1,3})?", _iban),
-    "card": (r"(?=[2-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
+    "iban": (
+        rf"(?=[A-Z]{{2}}\d)(?:{_REGISTERED_IBAN}"
+        r"|[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d{1,3})?)",
+        _iban,
+    ),
+    "card": (
+        r"[2-6]\d{12,18}|[2-6]\d{3}[ -]\d{6}[ -]\d{4,5}"
+        r"|\d{4}(?:[ -]\d{4}){3}(?: \d{4}(?![\p{L}\p{N}_]|[./-]\d| \d{6} \d{4}))*+",
+        _cards,
+    ),
     "ssn": (r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,10}){1,5}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}(?:[.-]|(?!(?: \d{4}){4}) )\d{4}"
+        rf"|\+(?:\d{{8,15}}|{_FULL_PHONE}|\d{{1,3}}(?: ?\(\d{{1,4}}\))?(?:[ .-]\d{{1,10}}){{1,5}})",
         _phone,
     ),
     "date": (

@@ -1,6 +1,7 @@
 """Ready-made queries: each corpus operator applied, with its production settings, to a whole table of a data folder."""
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, under the secret in the session setting `SECRET_SETTING`."""
-    replaced = pseudonymise(load(spark, data_dir, "documents"), spark.conf.get(SECRET_SETTING, SAMPLE_SECRET))
+    secret = spark.conf.get(SECRET_SETTING, SAMPLE_SECRET)
+    if secret == SAMPLE_SECRET:
+        warnings.warn(f"{SECRET_SETTING} is not set, so anyone can restore these pseudonyms.", stacklevel=2)
+    replaced = pseudonymise(load(spark, data_dir, "documents"), secret)
     return replaced.select("doc_id", "text", F.size("pii_kinds").alias("n_replaced"), "pii_kinds")
 
 

@@ -1,8 +1,10 @@
 """Pseudonyms by round trip and by independent validation. All personal data and secrets here are made up."""
 
 import ipaddress
+import random
 import re
-from datetime import datetime
+import unicodedata
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,11 +19,12 @@ from tests.support import assert_same_rows
 SECRET = "made up"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "date": ["1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984"],
-    "email": ["Jo.Doe-99@example.com", "jo.doe-99@Example.com", "éa.1@mail.example.org"],
+    "date": ["1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "18/11/1999"],
+    "email": ["Jo.Doe-99@example.com", "jo.doe-99@Example.com", "éa.1@mail.example.org", "Иван.петров@example.com",
+              "王小明@example.com", "İßςΣ7@example.com"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ip_address": ["192.0.2.44", "203.0.113.255"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "202 555 0143", "+33 (0)1 23 45 67 89"],
     "ssn": ["123-45-6789", "899-99-9999"],
 }
 INVALID = [
@@ -76,7 +79,7 @@ def test_valid_values_are_replaced_and_all_else_stays(rows, pseudonyms):
 
 def test_pseudonyms_keep_their_format_and_are_valid(pseudonyms):
     def shape(text):
-        return ["9" if char.isdigit() else "A" if char.isupper() else "a" if char.islower() else char for char in text]
+        return [unicodedata.category(char) if char.isalnum() else char for char in text]
 
     assert all(shape(new) == shape(old) for old, new in pseudonyms.items() if not old.startswith("February"))
     for card in VALID["card"]:
@@ -99,13 +102,48 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({datetime.strptime(pseudonyms[day], form) for day, form in zip(VALID["date"], formats)}) == 1
 
 
+def test_random_values_beside_other_numbers_get_the_pseudonyms_that_they_get_alone(spark):
+    chance = random.Random(0)
+
+    def number(length: int) -> str:
+        return "".join(chance.choices("0123456789", k=length))
+
+    def is_card(text: str) -> bool:
+        terms = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(text)))
+        return text[0] in "23456" and sum(terms) % 10 == 0
+
+    cases = [("exp 2024 ", "4111 1111 1111 1111", ""), ("pay ", "ES9121000418450200051332", " 50 EUR")]
+    for _ in range(60):
+        card, account = next(filter(is_card, iter(lambda: number(16), None))), number(20)
+        iban = f"ES{98 - int(account + '142800') % 97:02}{account}"
+        grouped = [" ".join(re.findall("....", value)) for value in (card, iban)]
+        for value in (card, iban, *grouped, f"+44 20 {number(4)} {number(4)}", f"+34 {number(3)} {number(6)}"):
+            before, after = (number(chance.choice([2, 4])) for _ in range(2))
+            # Where the number in front makes a card as well, no reading is the right one.
+            if len(before) < 4 or not is_card(before + card[:12]):
+                cases.append((f"no. {before} ", value, f" {after} units"))
+    texts = {text for case in cases for text in (case[1], "".join(case))}
+    replaced = pseudonymise(documents(spark, [(None, text, text) for text in texts]), SECRET)
+    new = {row["source"]: row["text"] for row in records(replaced)}
+    assert [case for case in cases if new[case[1]] == case[1] or new["".join(case)] != case[0] + new[case[1]] + case[2]] == []
+
+
+def test_dates_that_are_read_day_first_never_merge_with_others(spark):
+    days = [date(1990, 1, 1) + timedelta(offset) for offset in range(3000)]
+    written = sorted({day.strftime(form) for day in days for form in ("%m/%d/%Y", "%d/%m/%Y")})
+    new = pseudonymise(documents(spark, [(1, ", ".join(written))]), SECRET, ["date"]).first().text
+    assert len(set(new.split(", "))) == len(written)
+    assert restore(documents(spark, [(1, new)]), SECRET, ["date"]).first().text == ", ".join(written)
+
+
 def test_the_secret_restores_every_kind(spark, rows):
     restored = restore(documents(spark, [(None, row["text"], row["source"]) for row in rows]), SECRET)
     assert all(row["text"] == row["source"] for row in records(restored))
 
 
 def test_the_query_makes_a_round_trip(spark, tiny_dir):
-    replaced = spark.createDataFrame(pseudonymised_documents(spark, tiny_dir).toArrow())
+    with pytest.warns(UserWarning, match="anyone can restore"):
+        replaced = spark.createDataFrame(pseudonymised_documents(spark, tiny_dir).toArrow())
     assert replaced.where("n_replaced > 0").count() > 0
     original = load(spark, tiny_dir, "documents").select("doc_id", "text")
     assert_same_rows(restore(replaced, SAMPLE_SECRET).select("doc_id", "text"), original)
