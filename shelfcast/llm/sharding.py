@@ -13,36 +13,37 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import spare_names, stage
+from shelfcast.llm.numbering import number_within
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row with its ``shard``, from 0, and its ``slot`` there, gapless from 0.
 
-    Row counts are at most one apart, the lower shards being the longer. Any columns will do: nulls and repeated
-    rows are placed like all others. Seed and rows decide the result, however they are stored, with one exception:
-    if a row has so many identical copies that they would overload a task, rows are told apart by their position.
+    Row counts are at most one apart, the lower shards being the longer. Any columns will do: nulls, texts of any
+    length and repeated rows are placed like all others. Seed and rows decide the result, however they are stored.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    partition, draw, rank, cell = spare_names(docs, "partition", "draw", "rank", "cell")
+    partition, draw, rank, cell, copy, copies = spare_names(docs, "partition", "draw", "rank", "cell", "copy", "copies")
     partitions = math.isqrt(docs.count()) + 1
-
-    def deal(identity: Column) -> DataFrame:
-        number = F.pmod(F.xxhash64(F.lit(seed), identity), F.lit(partitions))
-        return docs.withColumns({partition: number, draw: F.xxhash64(F.lit(~seed), identity)})
-
-    dealt = deal(F.struct("*").cast("string"))
-    sizes = _partition_sizes(dealt, partition, partitions)
-    if sizes.max() > 4 * partitions:
-        dealt = stage(deal(F.monotonically_increasing_id()), "dealt-rows")
-        sizes = _partition_sizes(dealt, partition, partitions)
-
-    permuted = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(partition).orderBy(draw)) - 1)
-    routed = permuted.withColumn(cell, _router(sizes, shards, seed)(partition, rank))
+    hashed = docs.withColumn(draw, F.xxhash64(F.lit(seed), F.struct("*").cast("string")))
+    tallies = stage(hashed.groupBy(draw).count(), "row-tallies")
+
+    # The copies of a row share a partition unless they would outgrow it. Fewer than √N rows can have that many.
+    is_crowd, own_partition = F.col("count") > partitions, F.pmod(draw, F.lit(partitions))
+    crowds = F.broadcast(tallies.where(is_crowd).select(draw))
+    numbered = number_within(hashed.join(crowds, draw, "left_semi"), draw, [], copy, copies)
+    spread = numbered.withColumn(partition, (own_partition + F.col(copy)) % partitions).drop(copy, copies)
+    dealt = hashed.join(crowds, draw, "left_anti").withColumn(partition, own_partition).union(spread)
+    loads = tallies.where(~is_crowd).select(own_partition, "count").union(spread.select(partition, F.lit(1)))
+    sizes = _partition_sizes(loads.toDF("partition", "rows"), partitions)
+
+    ranked = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(partition).orderBy(draw)) - 1)
+    routed = ranked.withColumn(cell, _router(sizes, shards, seed)(partition, rank))
     sent = routed.withColumns({"shard": F.col(cell)["shard"], "slot": F.col(cell)["first_slot"]})
     arrivals = Window.partitionBy("shard", "slot").orderBy(F.xxhash64(F.lit(seed), partition, rank), partition, rank)
     return sent.withColumn("slot", F.col("slot") + F.row_number().over(arrivals) - 1).drop(partition, draw, rank, cell)
@@ -79,8 +80,8 @@ def draw_hypergeometric(colours: np.ndarray, count: int, random: np.random.Gener
     return drawn
 
 
-def _partition_sizes(dealt: DataFrame, partition: str, partitions: int) -> np.ndarray:
-    counts = dict(dealt.groupBy(partition).count().collect())
+def _partition_sizes(loads: DataFrame, partitions: int) -> np.ndarray:
+    counts = dict(loads.groupBy("partition").sum("rows").collect())
     return np.array([counts.get(number, 0) for number in range(partitions)], np.int64)
 
 
@@ -91,15 +92,20 @@ def _router(sizes: np.ndarray, shards: int, seed: int):
     cuts = shard_sizes[:, None] * np.arange(cells_per_shard + 1) // cells_per_shard
     first_slots, capacities = cuts[:, :-1].ravel(), np.diff(cuts).ravel()
 
+    def destinations(partition: int) -> np.ndarray:
+        """The cell of each of a partition's rows. This is the local permutation, which also parts copies."""
+        cells = np.repeat(np.arange(len(capacities)), matrix_row(partition, sizes, capacities, seed))
+        return np.random.default_rng([seed % 2**64, partition, partition]).permutation(cells)
+
     @F.arrow_udf("shard int, first_slot long")
     def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        ends = lru_cache(1)(lambda partition: matrix_row(partition, sizes, capacities, seed).cumsum())
+        cells_of = lru_cache(1)(destinations)
         for batch in batches:
             partitions, ranks = (column.to_numpy() for column in batch)
             cells = np.empty(len(ranks), np.int64)
             for partition in np.unique(partitions).tolist():
                 own = partitions == partition
-                cells[own] = np.searchsorted(ends(partition), ranks[own], side="right")
+                cells[own] = cells_of(partition)[ranks[own]]
             columns = [(cells // cells_per_shard).astype(np.int32), first_slots[cells]]
             yield pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
 

@@ -1,6 +1,7 @@
 """Poisson mixing and the uniform shuffle into shards, against their distributions."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -113,6 +114,13 @@ def test_odd_and_endlessly_repeated_rows_get_places_of_their_own(spark, copies,
     assert_clashing_columns_survive(rows)
 
 
+def test_copies_are_parted_and_the_layout_makes_no_difference(spark):
+    given = [(key, "alone", "a") for key in range(1000)] + [(5, "crowd", "a")] * 300 + [(6, "few", "a")] * 30
+    one, other = (sorted(assign_shards(documents(spark, given, parts), 4).collect()) for parts in (2, 7))
+    assert one == other
+    assert all(len({row.shard for row in one if row.text == text}) == 4 for text in ("crowd", "few"))
+
+
 def test_no_rows_to_shard(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
 
@@ -120,5 +128,6 @@ def test_no_rows_to_shard(spark):
 def test_the_manifest_describes_every_text(spark, tiny_dir):
     rows = records(shard_manifest(spark, tiny_dir))
     assert_exact_shards(rows, 40)
-    sizes = run_sql("SELECT doc_id, strlen(text) + 16 AS size FROM documents", tiny_dir).to_pylist()
-    assert {row["doc_id"]: row["size"] for row in rows} == {row["doc_id"]: row["size"] for row in sizes}
+    texts = {row["doc_id"]: row["text"].encode() for row in run_sql("FROM documents", tiny_dir).to_pylist()}
+    expected = {doc_id: (len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == expected
