@@ -12,7 +12,7 @@ their links are confirmed on the full shingle sets.
 
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,8 @@ def mark_near_duplicates(
 
     Documents are linked if the Jaccard similarity of their sets (see `shingle_set`) reaches ``threshold``. The
     component id is the smallest id reachable over links, and the rows with that id as their own are kept. A null
-    or wordless text has no shingles and no links. A null id is the component id only where there is no other.
+    or wordless text has no shingles and no links. A null id is the component id only where there is no other. Texts
+    count whole, however long.
 
     A task compares at most two slices of about ``slice_rows`` texts and ``slice_bytes``. They don't affect the result.
     """
@@ -71,12 +72,16 @@ def mark_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows that `mark_near_duplicates` keeps, as they came. Of rows that repeat an id and a text, one stays."""
+    """The rows that `mark_near_duplicates` keeps, as they came.
+
+    Of rows that share an id and a text, the one stays that comes first when all its columns are written as text.
+    """
     marked = partial(mark_near_duplicates, shingle_words=shingle_words, threshold=threshold)
     kept = choose_rows(docs, ["doc_id", "text"], lambda rows: marked(rows).where("kept"))
     # Looking at the ids alone spares the texts a second shuffle wherever those are unique.
     ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat else kept
+    first = F.min_by(F.struct("*"), F.struct("*").cast("string")).alias("row")
+    return kept.groupBy("doc_id", "text").agg(first).select("row.*") if ids_repeat else kept
 
 
 def shingle_set(text: str, size: int) -> set[bytes]:
@@ -89,13 +94,18 @@ def shingle_set(text: str, size: int) -> set[bytes]:
 
 
 def signatures(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct shingles, and the low bits of its minimum under each hash function."""
+    """Each text's number of distinct shingles, and 16 bits of its minimum under each hash function.
+
+    The functions take turns on the two halves of a shingle's hash, and a minimum is mixed before it is cut short. So
+    even the signature of a single shingle depends on all its 64 bits.
+    """
     hashes, bounds = shingle_hashes(split_words(pc.ascii_lower(texts)), shingle_words)
     filled = np.diff(bounds) > 0
     counts = [np.count_nonzero(np.diff(np.sort(hashes[start:end]))) for start, end in pairwise(bounds.tolist())]
-    short, starts = hashes.astype(np.uint32), bounds[:-1][filled]
+    halves, starts = cycle([hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)]), bounds[:-1][filled]
+    minima = [np.minimum.reduceat(half * multiplier, starts) for half, multiplier in zip(halves, _MULTIPLIERS)]
     symbols = np.zeros((len(texts), SYMBOLS), np.uint16)
-    symbols[filled] = np.stack([np.minimum.reduceat(short * multiplier, starts) for multiplier in _MULTIPLIERS], axis=1)
+    symbols[filled] = mix(np.stack(minima, axis=1).astype(np.uint64))
     return np.array(counts, np.int64) + filled, symbols
 
 

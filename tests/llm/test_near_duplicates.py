@@ -15,6 +15,7 @@ from shelfcast.llm.near_duplicates import (
     MAX_DISTANCE,
     SYMBOLS,
     chunk_variants,
+    drop_near_duplicates,
     mark_near_duplicates,
     shingle_set,
     signatures,
@@ -56,6 +57,12 @@ def test_signatures_differ_as_independent_minima_would():
     assert distances.std() == pytest.approx(4, abs=0.6)
 
 
+def test_unrelated_texts_of_one_shingle_share_no_bucket():
+    _, symbols = signatures(pa.array([f"a b c {number}" for number in range(300_000)]), 4)
+    for chunk_without_error in (symbols[:, :4], symbols[:, [0, 1, 2, 4]], symbols[:, 6:10]):
+        assert len(np.unique(np.ascontiguousarray(chunk_without_error).view(np.uint64))) == len(symbols)
+
+
 def test_signatures_at_the_distance_share_a_bucket_wherever_the_errors_lie(spark):
     variants = np.zeros((SYMBOLS + 1, SYMBOLS), np.uint16)
     for lone_error, variant in enumerate(variants[1:]):
@@ -104,6 +111,12 @@ def test_classes_equal_brute_force_when_groups_span_many_slices(spark):
     assert_clashing_columns_survive(marked)
 
 
+def test_of_rows_with_one_id_and_text_the_least_stays_and_no_rows_give_none(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "the same", source) for source in "cabd"]))
+    assert [row.source for row in drop_near_duplicates(docs).collect()] == ["a"]
+    assert mark_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_a_threshold_below_the_signatures_reach_is_refused(spark):
     with pytest.raises(ValueError, match="thresholds"):
         mark_near_duplicates(documents(spark, []), threshold=0.5)
