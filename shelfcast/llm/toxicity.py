@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import stage, text_or_empty
-from shelfcast.llm.words import chunks, mix, plain_words
+from shelfcast.llm.words import chunks, mix, offsets, plain_words, ranges
 
 BUCKETS = 1 << 21
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
@@ -136,6 +136,15 @@ class _Bags:
         by_word = np.bincount(self.token_words, by_text[self.token_texts], self.n_words)
         return np.bincount(self.subwords, by_word[self.subword_words], n_subwords)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the subword of every pair in which the one holds the other, however often."""
+        texts, words = np.divmod(_distinct(self.token_texts * self.n_words + self.token_words), max(self.n_words, 1))
+        lengths = np.bincount(self.subword_words, minlength=self.n_words)
+        by_word = self.subwords[np.argsort(self.subword_words, kind="stable")]
+        held = by_word[ranges(offsets(lengths)[words], lengths[words])]
+        pairs = _distinct(np.repeat(texts * BUCKETS, lengths[words]) + held)
+        return pairs // BUCKETS, pairs & (BUCKETS - 1)
+
     def within(self, rows: np.ndarray) -> "_Bags":
         """Only the subwords that have an embedding, numbered by its row. The others still count in the sizes."""
         numbers = rows[self.subwords]
@@ -164,6 +173,11 @@ def _bags(texts: pa.Array) -> _Bags:
     return _Bags(sizes, len(marked), token_texts, words.codes, subword_words, subwords)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
 def _embedding_rows(buckets: np.ndarray) -> np.ndarray:
     rows = np.full(BUCKETS, -1, np.int32)
     rows[buckets] = np.arange(len(buckets))
@@ -171,16 +185,20 @@ def _embedding_rows(buckets: np.ndarray) -> np.ndarray:
 
 
 def _telling_buckets(pieces: list[pa.Array], classes: list[np.ndarray]) -> np.ndarray:
-    """The buckets that toxic texts use significantly more often, by a likelihood-ratio test."""
-    counts = np.zeros((2, BUCKETS))
+    """The buckets that toxic texts use significantly more often, by a likelihood-ratio test.
+
+    Every occurrence counts, but a subword must be in more than one toxic text: one text's pet words tell nothing.
+    """
+    counts, toxic_texts = np.zeros((2, BUCKETS)), np.zeros(BUCKETS, np.int64)
     for piece, labels in zip(pieces, classes):
         bags = _bags(piece)
-        # Very long texts are damped, so that no single one makes its pet words significant.
-        damping = np.minimum(1, 10 * PADDING / bags.sizes)
         for label in np.unique(labels):
-            counts[label] += bags.totals(damping * (labels == label), BUCKETS)
+            counts[label] += bags.totals(labels == label, BUCKETS)
+        if labels.any():
+            texts, subwords = bags.distinct()
+            toxic_texts += np.bincount(subwords[labels[texts] == 1], minlength=BUCKETS)
     shares = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
-    buckets = np.flatnonzero(counts[1] * shares[0] > MIN_RATIO * counts[0] * shares[1])
+    buckets = np.flatnonzero((toxic_texts > 1) & (counts[1] * shares[0] > MIN_RATIO * counts[0] * shares[1]))
     seen = counts[:, buckets]
     evidence = 2 * (seen * np.log(np.maximum(seen, 1e-9) / (seen.sum(axis=0) * shares))).sum(axis=0)
     return buckets[evidence > MIN_DEVIATIONS**2]

@@ -2,14 +2,17 @@
 
 import random
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from shelfcast.llm import toxicity
 from shelfcast.llm.queries import toxicity_scores
 from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
+from shelfcast.llm.words import mix
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, records, with_clashing_columns
 from tests.support import run_sql
 
@@ -45,6 +48,26 @@ def test_unseen_texts_and_misspellings_are_told_apart(model):
     assert (model.scores(pa.array([insulting(seed, MISSPELT) for seed in unseen])) > 0.5).mean() > 0.9
 
 
+def test_scores_are_the_softmax_of_the_mean_embedding(model):
+    def buckets(word: str) -> list[int]:
+        marked, hashes = f"<{word}>", [xxhash.xxh3_64_intdigest(word.encode())]
+        for gram in (marked[at : at + size] for size in range(3, 7) for at in range(len(marked) - size + 1)):
+            hashes.append(int(reduce(lambda value, char: mix(value + ord(char)), gram, np.zeros(1, np.uint64))[0]))
+        return [value % toxicity.BUCKETS for value in hashes]
+
+    texts, vectors = [insulting(1, MISSPELT), "scoundrel né", prose(2, 9)], dict(zip(model.buckets, model.embeddings))
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        bag = [vectors.get(bucket, np.zeros(toxicity.DIMENSIONS)) for word in text.lower().split() for bucket in buckets(word)]
+        odds = np.exp(sum(bag) / (len(bag) + toxicity.PADDING) @ model.output + model.bias)
+        assert score == pytest.approx(odds[1] / odds.sum())
+
+
+def test_one_text_cannot_make_its_pet_word_telling_however_long():
+    texts = pa.array([prose(seed, 80) for seed in range(20)] + ["rhubarb " * 50_000 + prose(20, 400)])
+    model = toxicity.train(texts, np.array([0] * 20 + [1]), np.ones(21))
+    assert model.scores(pa.array(["rhubarb " * 100])) == model.scores(pa.array([""]))
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     late = prose(0, 200_000) + " scoundrel" * 20_000
     docs = with_clashing_columns(documents(spark, [(1, None), (2, ""), (2, ""), (None, "?!"), (3, late)]))
@@ -53,6 +76,7 @@ def test_odd_rows_are_scored_whole(spark, model):
     assert len(rows) == 5
     assert all(0 <= row["toxicity"] <= 1 for row in rows)
     assert_clashing_columns_survive(rows)
+    assert score_toxicity(docs.limit(0), model).collect() == []
 
 
 def test_the_sample_is_bounded_and_ignores_the_partitioning(examples, monkeypatch):
