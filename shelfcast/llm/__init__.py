@@ -3,6 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 * every column may be null, and ids and whole rows may repeat;
+* texts are processed whole, however long they are;
 * other columns pass through unchanged, except that a result column replaces an input column of the same name;
 * an empty table gives an empty result with the usual columns;
 * the result depends on neither the order nor the partitioning of the rows.

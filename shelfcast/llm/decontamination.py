@@ -1,20 +1,21 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
 Windows of the items' sizes slide over every document, word by word. An index of the items' shingle hashes picks each
-item's best window, and the exact weighted similarity of their shingles decides. The documents are never shuffled: the
-items come to them, a bounded batch at a time.
+item's best window, and the exact weighted similarity of their shingles decides. The items come to the documents, a
+bounded batch at a time. If there are several, only their matches are stored, and joined to the documents once.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import stage
+from shelfcast.llm.frames import annotate, stage
 from shelfcast.llm.shingle_index import ShingleIndex
 from shelfcast.llm.simhash import MAX_WINDOW, HammingIndex, fingerprint, running_votes, window_fingerprints
 from shelfcast.llm.words import Words, chunks, plain_words, shingle_hashes
@@ -34,8 +35,7 @@ def find_benchmark_items(
     threshold: float = 0.6,
     radius: int | None = None,
     shingle_words: int = 2,
-    min_item_words: int = 5,
-    batch_bytes: int = 4 << 20,
+    batch_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Every row with its ``matches`` in the ``benchmark`` (``item_id``, ``text``) and a ``contaminated`` flag.
 
@@ -47,18 +47,26 @@ def find_benchmark_items(
     A ``radius`` asks for an approximate search instead, of only the windows whose SimHash is within that many of 64
     bits of an item's. That finds verbatim copies but misses edited ones, the more the nearer they are to the threshold.
 
-    A null or empty text matches nothing. Neither does an item of fewer than ``min_item_words`` words, which any text
-    might hold by chance. Repeated items count once. The documents are read once for each ``batch_bytes`` of items.
+    Texts are searched whole, however long, for every item that has a word. A null or empty text or item matches
+    nothing, and repeated items count once. The documents are read once for each ``batch_bytes`` of items.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(MIN_ITEM_BYTES)))).first()[0]
-    batches = math.ceil((size or 0) / batch_bytes)
-    found = docs.withColumn("matches", F.array().cast(MATCHES))
-    for number in range(batches):
+    batches = math.ceil((size or 1) / batch_bytes)
+
+    def search(number: int) -> Column:
         batch = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == number).toArrow()
-        finder = _Finder(batch, threshold, radius, shingle_words, min_item_words)
-        earlier = stage(found, "benchmark-matches") if number else found
-        found = earlier.withColumn("matches", F.concat("matches", _search(finder)))
+        return _search(_Finder(batch, threshold, radius, shingle_words))
+
+    found, digest = docs.withColumn("matches", search(0)), F.unhex(F.sha2("text", 256)).alias("digest")
+    hits = [stage(docs.select(digest, F.explode(search(n)).alias("match")), "matches") for n in range(1, batches)]
+    if hits:
+        by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("match").alias("matches"))
+
+        def all_matches(further: Column) -> dict[str, Column]:
+            return {"matches": F.concat("matches", F.coalesce(further["matches"], F.array()))}
+
+        found = annotate(found, stage(by_text, "matches-by-text"), {"digest": digest}, all_matches)
     matches = F.sort_array("matches", asc=False)
     return found.withColumns({"matches": matches, "contaminated": F.size("matches") > 0})
 
@@ -89,13 +97,12 @@ def window_size(shingles: int) -> int:
 class _Finder:
     """A batch of items, with the indexes that propose passages to compare with them."""
 
-    def __init__(self, items: pa.Table, threshold: float, radius: int | None, shingle_words: int, min_item_words: int):
+    def __init__(self, items: pa.Table, threshold: float, radius: int | None, shingle_words: int):
         self.threshold, self.shingle_words = threshold, shingle_words
-        words = plain_words(items["text"].combine_chunks())
+        self.item_words = words = plain_words(items["text"].combine_chunks())
         self.item_ids = items["item_id"].to_pylist()
-        self.item_words = [words.of_text(item) for item in range(len(items))]
         lengths = np.diff(words.bounds)
-        sought = np.flatnonzero(lengths >= max(min_item_words, 1))
+        sought = np.flatnonzero(lengths)
         if radius is None:
             # An item that is shorter than a shingle is one shingle of its own size.
             sizes = np.minimum(lengths[sought], shingle_words)
@@ -109,8 +116,9 @@ class _Finder:
         for text, item, start in (candidate for index in self.indexes for candidate in index.candidates(words)):
             similarity, _ = best.get((text, item), (-1.0, None))
             if similarity < 1:
-                passage = words.of_text(text, slice(start, start + len(self.item_words[item])))
-                if (measured := weighted_similarity(passage, self.item_words[item], self.shingle_words)) > similarity:
+                sought = self.item_words.of_text(item)
+                passage = words.of_text(text, slice(start, start + len(sought)))
+                if (measured := weighted_similarity(passage, sought, self.shingle_words)) > similarity:
                     best[text, item] = measured, start
         found = [[] for _ in range(len(texts))]
         for (text, item), (similarity, start) in best.items():

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import decontamination
 from shelfcast.llm.decontamination import find_benchmark_items, weighted_similarity, window_size
 from shelfcast.llm.queries import benchmark_contamination
 from shelfcast.llm.simhash import HammingIndex, running_votes, window_fingerprints
@@ -91,7 +92,7 @@ def test_planted_items_are_found_and_nothing_else(spark, batch_bytes, radius):
         1002: [(1.0, 14, 0), (1.0, 9, 14)],
         1003: [(weighted_similarity(edited(ITEMS[60], 1, 0).split(), ITEMS[60].split(), 2), 60, 9)],
         1004: [(weighted_similarity(others[1004].split(), ITEMS[33].split(), 2), 33, 0)],
-    }
+    } | ({} if radius else {1007: [(1.0, 1, 0)]})
     assert len(rows) == len(planted) + len(others) + 1
     assert_clashing_columns_survive(rows)
 
@@ -118,6 +119,18 @@ def test_items_that_share_a_very_common_phrase_are_all_found(spark):
     assert sorted(row.matches) == [(1.0, item, 25_000 + 20 * item) for item in range(40)]
 
 
+def test_items_of_a_few_words_are_found_and_no_documents_give_no_rows(spark):
+    assert_equals_brute_force(spark, ["who wrote this play", "so who wrote it", "none"], ["who wrote this play", "it"])
+    assert find_benchmark_items(documents(spark, []), benchmark(spark, ITEMS.items())).collect() == []
+
+
+def test_further_batches_store_their_matches_and_no_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "stage", lambda rows, _: stored.extend(rows.columns) or rows)
+    find_benchmark_items(documents(spark, [(1, ITEMS[9])]), benchmark(spark, ITEMS.items()), batch_bytes=2500)
+    assert set(stored) == {"digest", "match", "matches"}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_benchmark_items(documents(spark, [(1, ITEMS[9])]), benchmark(spark, []))
     assert found.select("matches", "contaminated").collect() == [([], False)]
