@@ -25,30 +25,46 @@ from shelfcast.session import build_session
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted on the folder's labelled documents, doesn't reject.
 
-    A null or empty text is scored like one without any known word, and repeated rows share their fate.
+    A null or empty text is scored like one without any known word, a long one as a whole, and repeated rows share
+    their fate. Rows keep all their columns, whatever their names, and no rows give none.
     """
     model = fit_toxicity(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
     return choose_rows(docs, ["text"], lambda rows: score_toxicity(rows, model).where("NOT is_toxic"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, with the smallest id, of each class of near copies. Texts without words are copies of nothing."""
+    """One row, with the smallest id, of each class of near copies among the whole texts.
+
+    Null and wordless texts are copies of nothing. Of rows that tie in id and text, the least stays. Rows keep all
+    their columns, whatever their names, and no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's benchmark, null and empty texts among them."""
+    """The documents that hold no item of the folder's benchmark anywhere in their texts, however long.
+
+    Null and empty texts stay, and repeated rows share their fate. Rows keep all their columns, whatever their names,
+    and no rows give none.
+    """
     benchmark = load(spark, sf_dir, "benchmark")
     return choose_rows(docs, ["text"], lambda rows: find_benchmark_items(rows, benchmark).where("NOT contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as it is drawn for its source's weight, which may be never. Null is a source too."""
+    """Each document as often as it is drawn for its source's weight, which may be never.
+
+    Null is a source too, and a text weighs by its whole length. Each of a row's repeats is drawn alike. Rows keep all
+    their columns, whatever their names, and no rows give none.
+    """
     return choose_rows(docs, ["doc_id", "text", "source"], lambda rows: mix_sources(rows, SOURCE_WEIGHTS))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, repeated or not, with a ``shard`` and a ``slot`` of its own."""
+    """Every row, repeated or not and with any text or none, with a ``shard`` and a ``slot`` of its own.
+
+    Those two replace columns of the same names, all others pass through, and no rows give none.
+    """
     return assign_shards(docs, SHARDS)
 
 
