@@ -32,6 +32,12 @@ FLOATING_HOLIDAYS = [
 ]
 
 
+def within_dates(start: date | None, end: date | None) -> Column:
+    """Whether a row's ``sale_date`` lies from ``start`` to ``end`` inclusive. A missing bound excludes nothing."""
+    day, always = F.col("sale_date"), F.lit(True)
+    return (day >= start if start else always) & (day <= end if end else always)
+
+
 def weekday_name(day: Column) -> Column:
     """The full English name of the weekday."""
     return F.get(F.lit(WEEKDAYS), F.weekday(day))

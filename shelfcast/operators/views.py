@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import within_dates
 from shelfcast.functions.quantities import cap_infinite, error_ratio
 from shelfcast.operators.joins import null_safe_join, salted_join, split_join
 from shelfcast.schemas import SERIES, SERIES_DAY
@@ -26,7 +27,7 @@ def filter_selection(rows: DataFrame, stores: Collection[int] = (), products: Co
 
 def filter_dates(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The rows from ``start`` to ``end`` inclusive. A bound that is not given excludes nothing."""
-    return rows.where(F.col("sale_date").between(start or date.min, end or date.max))
+    return rows.where(within_dates(start, end))
 
 
 def daily_actual_vs_forecast(

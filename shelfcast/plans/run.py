@@ -36,13 +36,13 @@ class JobRun:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def stage(self, name: str, rows: DataFrame, file_format: FileFormat = "parquet") -> DataFrame:
-        """The stage's table, read back from storage. ``rows`` are computed only if it isn't there yet."""
+    def stage(self, name: str, rows: DataFrame, file_format: FileFormat = "parquet", **options: Any) -> DataFrame:
+        """The stage's table, read back. ``rows`` are computed only if it isn't there yet; see `publish` for options."""
         table = self.folder / name
         if table.exists():
             log.info("Found %s from an earlier attempt", table.path)
         else:
-            publish(rows, table, file_format, made_from=self.made_from)
+            publish(rows, table, file_format, made_from=self.made_from, **options)
         noted = receipt(table)
         if noted.get("made_from") != self.made_from:
             raise StaleOutputError(f"{table.path} was made from other inputs or settings. Use a new output folder.")

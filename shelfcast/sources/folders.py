@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,17 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def absolute(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
+    def base_depth(self) -> int:
+        """How many steps below the root the folder lies, or for a file or wildcards the last plain folder above them."""
+        steps = self._files.makeQualified(self._location).toUri().getPath().rstrip("/")
+        plain = re.split(r"(?<!\\)[*?[{]", steps)[0]
+        return plain.count("/") - (plain != steps or self._files.isFile(self._location))
+
     def sibling(self, name: str) -> "Folder":
         return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString()) / name
 

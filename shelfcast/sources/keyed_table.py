@@ -9,6 +9,8 @@ from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import publish, read_numbered, receipt
 
 _DELETED = "is_deleted"
+# Versions between the snapshots of a table that mostly gains rows: a year of daily loads.
+RARELY = 366
 
 
 class KeyedTable:
@@ -34,8 +36,8 @@ class KeyedTable:
     def versions(self) -> list[int]:
         return self.folder.numbers("version")
 
-    def merge(self, changes: DataFrame, version: int) -> None:
-        """Apply ``changes``, which have one row per key. They are upserts unless made by `with_deletes`."""
+    def merge(self, changes: DataFrame, version: int, **attached: DataFrame) -> None:
+        """Apply ``changes``, one row per key and upserts unless made by `with_deletes`, and attach some tables."""
         builds_on = self._live_versions()
         if builds_on and version <= builds_on[-1]:
             raise ValueError(f"{self.folder.path} is already at version {builds_on[-1]}.")
@@ -46,25 +48,24 @@ class KeyedTable:
             changes = _latest(stored.unionByName(changes.withColumn("version", F.lit(version))), self.keys)
             builds_on = []
         notes = {"keys": self.keys, "live_versions": [*builds_on, version]}
-        publish(changes, self._at(version), partition_by=self.partition_by, **notes)
+        publish(changes, self.at(version), partition_by=self.partition_by, attached=attached, **notes)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a row of some key columns."""
-        versions = self._live_versions()
+    def read(self, only: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows now or as of a ``version``, or ``only`` those that match a row of some key columns."""
+        versions = self._live_versions(version)
         rows = read_numbered(self.folder, "version", versions)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         current = _latest(rows, self.keys) if len(versions) > 1 else rows.where(~F.col(_DELETED))
         return current.drop("version", _DELETED)
 
-    def _live_versions(self) -> list[int]:
-        """The latest snapshot and the versions after it."""
-        versions = self.versions()
-        return receipt(self._at(versions[-1]))["live_versions"] if versions else []
-
-    def _at(self, version: int) -> Folder:
+    def at(self, version: int) -> Folder:
         return self.folder / f"version={version}"
 
+    def _live_versions(self, version: int | None = None) -> list[int]:
+        versions = self.versions() if version is None else [version]
+        return receipt(self.at(versions[-1]))["live_versions"] if versions else []
+
 
 def with_deletes(upserts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
     """Rows to insert or update together with keys to delete, in the form that a merge takes."""
@@ -83,5 +84,4 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row of the highest ``version``, unless that row deletes it."""
     is_latest = F.lead("version").over(Window.partitionBy(*keys).orderBy("version")).isNull()
-    current = rows.withColumn("_is_latest", is_latest).where(F.col("_is_latest") & ~F.col(_DELETED))
-    return current.drop("version", "_is_latest")
+    return rows.withColumn("_latest", is_latest).where(F.col("_latest") & ~F.col(_DELETED)).drop("version", "_latest")

@@ -7,23 +7,26 @@ in one step.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.dates import within_dates
 from shelfcast.session import new_run_folder
 from shelfcast.sources.csv_files import read_written_csv, write_csv
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.layouts import MONTH, month_folders, month_of, read_bucketed, write_bucketed
 
 log = logging.getLogger(__name__)
 
 FileFormat = Literal["parquet", "csv"]
 
-# Spark skips files whose names start with an underscore, so the receipt can lie among the data.
-RECEIPT = "_receipt.json"
+# Spark skips files whose names start with an underscore, so the receipt and attached tables can lie among the data.
+RECEIPT, ATTACHED = "_receipt.json", "_attached"
 
 
 def publish(
@@ -31,18 +34,34 @@ def publish(
     target: Folder,
     file_format: FileFormat = "parquet",
     partition_by: Sequence[str] = (),
+    *,
+    by_month: bool = False,
+    buckets: int | None = None,
+    attached: Mapping[str, DataFrame] | None = None,
     **notes: Any,
 ) -> None:
-    """Write a new table with a receipt that holds its row count, schema, format and the given notes."""
+    """Write a new table with a receipt that holds its row count, schema, format, layout and the given notes.
+
+    Parquet can be filed ``by_month`` of its ``sale_date``, or in ``buckets`` of series; see `shelfcast.sources.layouts`.
+    ``attached`` tables appear in the same step. Where rows can have a ``failure``, the receipt counts those too.
+    """
     if target.exists():
         raise FileExistsError(f"{target.path} already exists and is never overwritten.")
     draft = target.sibling(f"_draft-{uuid.uuid4().hex}")
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
+    written, failures = Observation(), [F.count("failure").alias("failures")] if "failure" in rows.columns else []
+    counted = rows.observe(written, F.count("*").alias("rows"), *failures)
     if file_format == "csv":
         notes["multiline"] = write_csv(counted, draft.path)
+    elif buckets:
+        notes["buckets"] = buckets
+        write_bucketed(counted, draft, buckets)
+    elif by_month:
+        notes["by_month"] = True
+        counted.withColumn(MONTH, month_of(F.col("sale_date"))).write.partitionBy(MONTH).parquet(draft.path)
     else:
         counted.write.partitionBy(*partition_by).parquet(draft.path)
+    for name, table in (attached or {}).items():
+        publish(table, draft / ATTACHED / name)
     draft.write_note(RECEIPT, {**written.get, "format": file_format, "schema": rows.schema.jsonValue(), **notes})
     draft.rename_to(target)
     log.info("Wrote %s: %d rows", target.path, written.get["rows"])
@@ -67,13 +86,26 @@ def receipt(table: Folder) -> dict[str, Any]:
     return table.read_note(RECEIPT)
 
 
-def read_published(table: Folder) -> DataFrame:
-    """A published table with the schema it was written with."""
+def read_published(table: Folder, start: date | None = None, end: date | None = None) -> DataFrame:
+    """A published table with the schema it was written with, or its rows from ``start`` to ``end`` inclusive.
+
+    Of a table that is filed by month, only the months of those dates are listed and opened.
+    """
     noted = receipt(table)
     schema = StructType.fromJson(noted["schema"])
     if noted["format"] == "csv":
-        return read_written_csv(table.spark, table.path, schema, noted.get("multiline", True))
-    return table.spark.read.schema(schema).parquet(table.path)
+        rows = read_written_csv(table.spark, table.path, schema, noted.get("multiline", True))
+    elif noted.get("buckets"):
+        rows = read_bucketed(table, schema, noted["buckets"])
+    else:
+        folders = month_folders(table, start, end) if noted.get("by_month") else [table]
+        rows = table.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+    return rows.where(within_dates(start, end)) if start or end else rows
+
+
+def read_attached(table: Folder, name: str) -> DataFrame:
+    """A table that was published together with another."""
+    return read_published(table / ATTACHED / name)
 
 
 def read_numbered(parent: Folder, label: str, numbers: Sequence[int]) -> DataFrame:

@@ -1,13 +1,17 @@
 """Input tables, read with their declared schemas. NaN becomes null here, and no later step expects it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import within_dates
 from shelfcast.schemas import MODEL_INPUT, NUMBER, SERIES_DAY, Table
 from shelfcast.sources.csv_files import SchemaError, read_csv_header, read_csv_named
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.layouts import month_folders
 
 # A location names its format as in ``csv@uploads/june``. Without one it is Parquet, unless it ends in ``.csv``.
 # Only ``multiline-csv`` lets values span lines, and ``extracts`` means the accepted lines of an extract store.
@@ -60,6 +64,15 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return accepted.select(table.columns)
 
 
+def read_days(spark: SparkSession, location: str, table: Table, start: date | None, end: date | None) -> DataFrame:
+    """As `read_table`, from ``start`` to ``end`` inclusive. Of Parquet filed by month, only those months are opened."""
+    file_format, path = split_location(location)
+    months = month_folders(Folder(spark, path), start, end) if file_format == "parquet" else []
+    paths = [month.path for month in months]
+    rows = read_files(spark, paths, file_format, table) if paths else read_table(spark, location, table)
+    return rows.where(within_dates(start, end))
+
+
 def read_files(spark: SparkSession, path: str | Sequence[str], file_format: str, table: Table) -> DataFrame:
     """As `read_table`, for a path or a list of files in one of the `FILE_FORMATS`."""
     if file_format not in FILE_FORMATS:
@@ -90,7 +103,7 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 
 def _read_parquet(spark: SparkSession, path: str | Sequence[str], table: Table) -> DataFrame:
-    return nan_to_null(spark.read.load(path, "parquet", table.schema))
+    return nan_to_null(spark.read.load(path, "parquet", table.schema).select(table.columns))
 
 
 def _insist_on_required(rows: DataFrame, table: Table, path: str) -> DataFrame:

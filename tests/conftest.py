@@ -1,14 +1,17 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
+import math
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from shelfcast import schemas
 from shelfcast.session import build_session
+from shelfcast.sources.folders import Folder
 from tests.odd_tables import write_odd_tables
-from tests.support import write_table
+from tests.support import Stopped, series_rows, write_table
 
 # Thousands of tiny jobs finish sooner with the quick compiler alone and a small young generation.
 SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=384m -XX:+UseParallelGC -Xmn400m"
@@ -58,3 +61,29 @@ def empty_dir(tmp_path_factory) -> str:
         if isinstance(table, schemas.Table):
             write_table(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """Kills the job when it has written the files of its n-th table, just before the table appears."""
+    rename = Folder.rename_to
+
+    def arrange(number: int) -> None:
+        writes = count(1)
+
+        def rename_or_stop(draft: Folder, target: Folder) -> None:
+            if next(writes) == number:
+                raise Stopped
+            rename(draft, target)
+
+        monkeypatch.setattr(Folder, "rename_to", rename_or_stop)
+
+    return arrange
+
+
+@pytest.fixture
+def upload(tmp_path) -> str:
+    """A good series, one whose made-up infinite values defeat the models, and one that is too short."""
+    broken = series_rows([3] * 30 + [math.inf] + [3] * 9, test_days=5, store_id=2, tavg=math.inf)
+    rows = series_rows(range(40), test_days=5) + broken + series_rows([3] * 6, test_days=5, store_id=3)
+    return write_table(tmp_path, schemas.MODEL_INPUT, rows)

@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib
+import io
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -19,6 +21,10 @@ from shelfcast.queries.catalog import QUERIES
 from shelfcast.schemas import Table
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
 def day(offset: int) -> date:
     """The date ``offset`` days after the cutoff, so that positive offsets are test days."""
     return CUTOFF + timedelta(days=offset)
@@ -68,6 +74,26 @@ def run_ahead(spark: SparkSession, cases: Iterable[tuple[str, str]]) -> Iterator
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds how many rows each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it ran if it has."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    # Below a final plan, also that of a subquery, Spark prints the plan that it started from.
+    return re.sub(r"^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", text.getvalue(), flags=re.MULTILINE)
+
+
 def sql_for(query: str) -> str | None:
     """The DuckDB SQL that lies beside a query, if there is any."""
     return getattr(importlib.import_module(f"{QUERIES[query].__module__}_sql"), query.upper(), None)
