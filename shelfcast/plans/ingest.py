@@ -3,37 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.sources.deliveries import Delivery, Manifest
 from shelfcast.sources.extracts import EXTRACT_FIELDS, OUTCOMES, parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.keyed_table import KeyedTable, with_deletes
+from shelfcast.sources.keyed_table import RARELY, KeyedTable, with_deletes
+from shelfcast.sources.outputs import read_attached
 
 _LINE = ["file_name", "line_id"]
 
 
 class ExtractStore:
-    """The lines of the latest delivery of every file, stored by outcome.
+    """The lines of the latest delivery of every file, stored by outcome, and the manifest of those files.
 
-    A load writes its accepted, rejected and skipped lines in one step. They therefore always add up to the files
-    as last sent, and a load that is stopped leaves nothing behind.
+    A load writes its accepted, rejected and skipped lines and the manifest in one step. They therefore always add up
+    to the files as last sent, and a load that is stopped leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(Folder(spark, path), _LINE, partition_by=["outcome"])
+        self._table = KeyedTable(Folder(spark, path), _LINE, RARELY, partition_by=["outcome"])
 
     def load(self, lines: DataFrame) -> "ExtractStore":
+        """`deliver` the files that some lines name."""
+        return self.deliver(Delivery.of_rows(lines))
+
+    def deliver(self, delivery: Delivery) -> "ExtractStore":
         """Store a delivery of whole files, each of which supersedes its earlier version.
 
         Only new and changed lines are parsed and written, and those that a file has lost are deleted. So a
-        corrected line leaves the quarantine and is loaded once, and an unchanged file changes nothing.
+        corrected line leaves the quarantine and is loaded once, and an emptied file loses all its lines. New files
+        are loaded without a look at the stored lines, and a delivery of unchanged files writes nothing.
         """
-        number = max(self._table.versions(), default=0) + 1
+        earlier, lines = self.manifest(), delivery.rows
         if "line_number" not in lines.columns:
             lines = lines.withColumn("line_number", F.lit(None).cast("long"))
-        digest = F.xxhash64("file_layout", F.coalesce("line_text", F.lit("")))
-        lines = lines.withColumns({"digest": digest, "changed_in": F.lit(number)})
-        self._table.merge(parse_lines(lines) if number == 1 else self._changes(lines), number)
+        lines = lines.withColumn("digest", F.xxhash64("file_layout", F.coalesce("line_text", F.lit(""))))
+        manifest = Manifest.after(earlier, Delivery(delivery.files, lines), ["line_id", "digest"])
+        if earlier:
+            if manifest.changed().isEmpty():
+                return self
+            lines = lines.join(manifest.changed(), "file_name", "left_semi").select(lines.columns)
+        lines = lines.withColumn("changed_in", F.lit(manifest.number))
+        is_resent = earlier and manifest.superseded_deliveries()
+        changes = self._changes(lines, manifest.changed()) if is_resent else parse_lines(lines)
+        self._table.merge(changes, manifest.number, files=manifest.files)
         return self
 
+    def manifest(self) -> Manifest | None:
+        """Which version of each file is in force, or None before the first load."""
+        number = max(self._table.versions(), default=None)
+        return number and Manifest(read_attached(self._table.at(number), "files"), number)
+
     def lines(self) -> DataFrame:
         """Every line as `parse_lines` gives it, with the number of the load that it last ``changed_in``."""
         return self._table.read().drop("digest")
@@ -48,19 +67,21 @@ class ExtractStore:
         return rejected.select("line_id", "file_name", "line_number", "line_text", "reason")
 
     def file_report(self) -> DataFrame:
-        """Per file, how many lines were accepted, rejected and skipped."""
+        """Per file in force, empty ones included, how many lines were accepted, rejected and skipped."""
         counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_lines") for name in OUTCOMES]
-        return self.lines().groupBy("file_name").agg(F.count("*").alias("line_count"), *counts)
+        outcomes = self.lines().groupBy("file_name").agg(*counts)
+        files = self.manifest().files.select("file_name", F.col("row_count").alias("line_count"))
+        return files.join(outcomes, "file_name", "left").fillna(0)
 
-    def _changes(self, lines: DataFrame) -> DataFrame:
-        stored = self._table.read(only=lines.select("file_name").distinct())
+    def _changes(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        stored = self._table.read(only=files.select("file_name"))
         changed = lines.join(stored, [*_LINE, "digest"], "left_anti")
         return with_deletes(parse_lines(changed), stored.select(_LINE).join(lines, _LINE, "left_anti"))
 
 
 def ingest_files(spark: SparkSession, files_path: str, store_dir: str, layout: str = "current") -> ExtractStore:
-    """Load new, grown or corrected extract files, setting bad lines aside.
+    """Load new, grown, corrected or emptied extract files, setting bad lines aside.
 
     The other jobs read the accepted rows from the location ``extracts@<store_dir>``.
     """
-    return ExtractStore(spark, store_dir).load(read_extract_files(spark, files_path, layout))
+    return ExtractStore(spark, store_dir).deliver(read_extract_files(spark, files_path, layout))

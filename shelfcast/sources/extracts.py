@@ -7,6 +7,8 @@ from shelfcast.functions.keys import has_keys
 from shelfcast.functions.parsing import parse_as
 from shelfcast.schemas import EXTRACT_LAYOUTS, TEXT
 from shelfcast.sources.csv_files import DIALECT, NULL_MARKERS, as_text
+from shelfcast.sources.deliveries import Delivery, file_name, list_files, scanned_file
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import store_interim
 
 # What can become of a line.
@@ -19,21 +21,25 @@ EXTRACT_FIELDS = {field.name: field.dataType for layout in EXTRACT_LAYOUTS.value
 _MISCOUNTED = "miscounted_line"
 
 
-def read_extract_files(spark: SparkSession, path: str, layout: str = "current") -> DataFrame:
-    """The lines of extract files in the form that `parse_lines` takes. Large files are read in parallel.
+def read_extract_files(spark: SparkSession, path: str, layout: str = "current") -> Delivery:
+    """The extract files at a path, with their lines as `parse_lines` takes them. Large files are read in parallel.
 
+    Files have the given ``layout``, unless they lie below a folder that names another, such as ``layout=legacy``.
     ``line_number`` counts a file's lines from 1, and ``line_id`` is a hash of that and the file's name.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("piece"),
+    source = Folder(spark, path)
+    named_layout = F.regexp_extract(file_name(scanned_file(), source), "(?:^|/)layout=([^/]+)", 1)
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        file_name(scanned_file(), source),
+        F.struct(scanned_file(), "_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.lit(layout).alias("file_layout"),
+        F.when(named_layout != "", named_layout).otherwise(layout).alias("file_layout"),
         F.col("value").alias("line_text"),
     )
     # Two scans might cut a file into different pieces, so they are pinned before they are counted.
     numbered = number_lines(store_interim(lines, "extract-lines"), F.col("piece")).drop("piece")
-    return numbered.withColumn("line_id", F.xxhash64("file_name", "line_number"))
+    identified = numbered.withColumn("line_id", F.xxhash64("file_name", "line_number"))
+    return Delivery(list_files(source).drop("paths"), identified)
 
 
 def number_lines(lines: DataFrame, piece: Column | None = None) -> DataFrame:

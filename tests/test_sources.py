@@ -15,9 +15,9 @@ from shelfcast.sources.csv_files import SchemaError, read_csv_header
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable, with_deletes
 from shelfcast.sources.outputs import publish, read_published, receipt
-from shelfcast.sources.tables import load, read_table
+from shelfcast.sources.tables import load, read_days, read_table
 from tests.odd_tables import GOOD_LEGACY_LINE, GOOD_LINE, line_with
-from tests.support import assert_same_rows, series_rows, write_table
+from tests.support import assert_same_rows, day, frame, series_rows, write_table
 
 SCENARIO_HEADER = "sale_date,note,scenario_id,store_id,product_id,sale_lw,inv_eod"
 
@@ -137,6 +137,27 @@ def test_a_file_that_is_sent_again_supersedes_its_earlier_version(spark, csv_fil
     assert sorted(row.qty_sold for row in accepted.collect()) == [1, 1, 1, 1, 1, 3]
 
 
+def test_a_file_is_the_same_from_any_folder_and_an_empty_one_withdraws_it(spark, tmp_path):
+    def deliver(folder: str, files: dict[str, list[str]]):
+        for name, lines in files.items():
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / folder / name).write_text("".join(f"{line}\n" for line in lines))
+        return ingest_files(spark, str(tmp_path / folder), f"{tmp_path}/store")
+
+    files = {"a b+é%.csv": [GOOD_LINE, "bad"], "west/a.csv": [GOOD_LINE], "layout=legacy/a.csv": [GOOD_LEGACY_LINE]}
+    files |= {"large/part-00000": [GOOD_LINE], "large/part-00001": ["bad"]}
+    deliver("monday", files)
+    store = deliver("tuesday 50%/again", files)
+    assert store.accepted().count() == 4 and store.manifest().number == 1
+    assert sorted(store.quarantine().select("file_name", "line_number").collect()) == [("a b+é%.csv", 2), ("large", 2)]
+
+    store = deliver("wednesday", {"a b+é%.csv": []})
+    assert store.accepted().count() == 3 and store.quarantine().count() == 1
+    assert min(store.file_report().collect()) == ("a b+é%.csv", 0, 0, 0, 0)
+    versions = dict(store.manifest().files.select("file_name", "delivered_in").collect())
+    assert versions == {"a b+é%.csv": 2, "west/a.csv": 1, "layout=legacy/a.csv": 1, "large": 1}
+
+
 def test_formats_are_named_and_not_guessed_from_file_names(spark, csv_file, tmp_path):
     (tmp_path / "export").mkdir()
     shutil.copy(write_table(tmp_path, MODEL_INPUT, series_rows([1, 2])), tmp_path / "export" / "000000_0")
@@ -162,6 +183,16 @@ def test_a_failed_write_leaves_no_table_and_a_finished_one_is_never_replaced(spa
     assert receipt(table)["rows"] == read_published(table).count() == 50
 
 
+@pytest.mark.parametrize("layout", [{"by_month": True}, {"buckets": 3}, {}])
+def test_a_table_gives_the_same_days_in_every_layout(spark, tmp_path, layout):
+    rows, table = frame(spark, MODEL_INPUT, series_rows(range(100), test_days=50)), Folder(spark, tmp_path / "it's $x")
+    publish(rows, table, **layout)
+    assert_same_rows(read_published(table), rows)
+    for start, end, count in [(day(1), day(31), 31), (None, day(0), 50), (day(50), None, 1), (day(200), None, 0)]:
+        assert read_published(table, start, end).count() == count
+        assert read_days(spark, table.path, MODEL_INPUT, start, end).count() == count
+
+
 def test_a_keyed_table_follows_inserts_updates_and_deletes_across_snapshots(spark, tmp_path):
     table = KeyedTable(Folder(spark, tmp_path), ["key"], snapshot_every=3)
     states = [{}, {1: "a", 2: "b"}, {1: "a", 2: None, 3: "c"}, {3: "c"}, {1: "again", 3: "c"}, {3: "d"}]
