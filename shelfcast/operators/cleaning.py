@@ -16,7 +16,7 @@ from shelfcast.functions.quantities import clamp_nonnegative
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.series import by_date, is_after, whole_series
 from shelfcast.operators.vendors import has_single_vendor
-from shelfcast.operators.zip_codes import attach_zip_units, zip_totals
+from shelfcast.operators.zip_codes import attach_zip_units
 from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
 CLEAN_COLUMNS = [*SERIES_DAY, "series_id", *DESCRIPTIONS, *SUPPLIERS, "inv_eod", *MOVEMENTS, "zip_units"]
@@ -69,47 +69,57 @@ def kept_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
     return classify_days(rows, cutoff, *aggregates).where(F.col("fate") == "kept").drop("fate")
 
 
-def kept_units(sales: DataFrame, cutoff: date) -> DataFrame:
-    """From `distinct_sales`, one row for each active series and zip code that it was sold in.
+def series_units(sales: DataFrame, cutoff: date) -> DataFrame:
+    """From `distinct_sales`, one row for each series and zip code, with its ``rows`` and whether any of them ``is_kept``.
 
-    ``qty_sold`` is the total of its single-vendor days, and ``dropped_days`` lists the others.
+    ``qty_sold`` is the total of the kept rows, and ``dropped_days`` lists the days with two vendors.
     """
     days = sales.groupBy(*SERIES_DAY, "store_zip").agg(
-        F.sum("qty_sold").alias("qty_sold"), F.min("vendor_id").alias("lowest"), F.max("vendor_id").alias("highest")
+        F.count("*").alias("rows"),
+        F.sum("qty_sold").alias("qty_sold"),
+        F.min("vendor_id").alias("lowest"),
+        F.max("vendor_id").alias("highest"),
     )
     same_day, single_vendor = by_date().rangeBetween(Window.currentRow, Window.currentRow), F.col("single_vendor")
+    kept_rows, sold = (F.sum(F.when(single_vendor & F.col("is_active"), F.col(name))) for name in ("rows", "qty_sold"))
     return (
         days.withColumn("single_vendor", F.min("lowest").over(same_day).eqNullSafe(F.max("highest").over(same_day)))
         .withColumn("is_active", F.bool_or(single_vendor & is_after(cutoff)).over(whole_series()))
-        .where("is_active")
         .groupBy(*SERIES_ZIP)
         .agg(
-            F.sum(F.when(single_vendor, F.col("qty_sold"))).alias("qty_sold"),
+            F.sum("rows").alias("rows"),
+            sold.alias("qty_sold"),
             F.collect_list(F.when(~single_vendor, F.col("sale_date"))).alias("dropped_days"),
+            # Either sum would tell. With both, all readers need the same columns of the days and share their shuffles.
+            (kept_rows.isNotNull() & sold.isNotNull()).alias("is_kept"),
         )
-        .where(F.isnotnull("qty_sold"))
     )
 
 
-def surviving_rows(keyed: DataFrame, cutoff: date) -> DataFrame:
-    """The distinct `keyed_rows` of single-vendor days of active series."""
-    return _rows_behind(keyed, kept_units(distinct_sales(keyed), cutoff))
+def kept_units(sales: DataFrame, cutoff: date) -> DataFrame:
+    """The `series_units` of active series, in the zip codes of their single-vendor days."""
+    return series_units(sales, cutoff).where("is_kept")
+
+
+def surviving_rows(keyed: DataFrame, cutoff: date, with_zip_units: bool = False) -> DataFrame:
+    """The distinct `keyed_rows` of single-vendor days of active series, if asked with their zip code's total.
+
+    All is decided on the `series_units`, so whole rows meet only one join, whose hot keys those have already counted.
+    """
+    sales = distinct_sales(keyed)
+    units = series_units(sales, cutoff)
+    sizes = units.withColumn("matches", F.col("is_kept").cast("int"))
+    kept = attach_zip_units(units.where("is_kept")) if with_zip_units else units.where("is_kept")
+    rows = salted_join(sales, kept.drop("rows", "qty_sold", "is_kept"), SERIES_ZIP, nulls_match=True, sizes=sizes)
+    return rows.where(~F.array_contains("dropped_days", F.col("sale_date"))).drop("dropped_days")
 
 
 def clean_sales(raw: DataFrame, cutoff: date) -> DataFrame:
     """The surviving rows with a fresh ``series_id`` and their zip code's all-time units. Days can repeat."""
-    keyed = keyed_rows(raw)
-    units = kept_units(distinct_sales(keyed), cutoff)
-    sales = _rows_behind(keyed, attach_zip_units(units, zip_totals(units)))
+    sales = surviving_rows(keyed_rows(raw), cutoff, with_zip_units=True)
     return sales.withColumn("series_id", series_key()).select(CLEAN_COLUMNS)
 
 
-def _rows_behind(keyed: DataFrame, units: DataFrame) -> DataFrame:
-    """The distinct rows that make up some `kept_units`. All is decided on those, so whole rows meet only this join."""
-    rows = salted_join(distinct_sales(keyed), units.drop("qty_sold"), SERIES_ZIP, nulls_match=True, census=keyed)
-    return rows.where(~F.array_contains("dropped_days", F.col("sale_date"))).drop("dropped_days")
-
-
 def cleaning_audit(raw: DataFrame, cutoff: date) -> DataFrame:
     """Per store, how many raw rows each cleaning rule removes, and in how many the two sides disagree."""
     sides_disagree = reduce(or_, (F.col(till) != F.col(stock) for till, stock in STOCK_SIDE_KEYS.items()))

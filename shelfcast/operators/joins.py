@@ -6,8 +6,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most frequent keys are hot, up to this many, if they have at least this many rows. Each gets this many tasks.
-MAX_HOT_KEYS, MIN_HOT_ROWS, SALTS = 32, 256, 64
+from shelfcast.session import fixed_partitions
+
+# The output of a hot key is cut into slices of this fraction of the whole output, or of this many rows if that is more.
+SLICES, MIN_SLICE_ROWS = 4096, 1000
+
+# A key is hot if it yields this many times as much as a typical key, or this many times a task's fair share.
+TIMES_TYPICAL, TIMES_FAIR = 8, 2
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -29,27 +34,57 @@ def salted_join(
     *,
     spread_by: Sequence[str] = (),
     nulls_match: bool = False,
-    census: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``, dealing the rows of hot keys out over many tasks.
 
-    Unlike `split_join`, which goes by bytes, this also helps where few rows each meet many lookup rows. Only the
-    lookup rows of hot keys are copied. Those keys are counted in ``census``, which may be any table with much the
-    same keys that is cheaper to read than ``rows``.
+    Unlike `split_join`, which goes by bytes, this also helps where few rows each meet many lookup rows. Each key gets
+    as many salts as its output calls for (see `salt_counts`), and its lookup rows are copied that often. Where an
+    earlier step has counted the keys already, pass its counts as ``sizes``, in the form of `key_sizes`.
 
     The salt is a hash of the ``spread_by`` columns. Where no columns tell the rows of a key apart, leave them out
     and the salt is the partition that a row comes from. Either way a retried task sends it to the same place.
     """
-    is_hot = F.array_contains(_hot_keys(rows if census is None else census, on), _key_hash(on))
-    spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(SALTS))).otherwise(0))
-    copies = lookup.withColumn("_salt", F.when(is_hot, SALTS - 1).otherwise(0))
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+    hot = salt_counts(key_sizes(rows, lookup, on) if sizes is None else sizes, on)
+    by_hash = hot.agg(F.map_from_entries(F.collect_list(F.struct("hash", "salts")))).scalar()
+    salts = F.coalesce(by_hash[_key_hash(on)], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by) if spread_by else F.spark_partition_id(), salts))
+    copies = lookup.withColumn("_salt", salts - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
     keys = [*on, "_salt"]
     joined = null_safe_join(salted, copies, keys, how) if nulls_match else salted.join(copies, keys, how)
     return joined.drop("_salt")
 
 
+def key_sizes(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each key of a join with its number of ``rows``, and the ``matches`` that each of them has in the lookup."""
+    both = rows.select(*on, F.lit(True).alias("_is_row")).union(lookup.select(*on, F.lit(False)))
+    return both.groupBy(*on).agg(F.count_if("_is_row").alias("rows"), F.count_if(~F.col("_is_row")).alias("matches"))
+
+
+def salt_counts(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``hash`` of each hot key among some `key_sizes`, and its ``salts``: one for each slice of its output.
+
+    Even data has no hot keys, however large they all are. A hot key yields more than one slice, so there are fewer
+    than `SLICES` of them, and the table is small enough to hand to every task.
+    """
+    output, is_total = F.col("output"), F.isnull("hash")
+    # Each key counts under its own hash, and under null for the total. A row without a match is work all the same.
+    own_and_total = F.explode(F.array(_key_hash(on), F.lit(None))).alias("hash")
+    keys = sizes.select(own_and_total, "rows", F.expr("rows * greatest(matches, 1)").alias("output"))
+    # The typical key is the geometric mean. Whole logarithms add up exactly, so both sides of the join agree on it.
+    typical = F.pow(2, F.avg(F.rint(F.log2(output)))).alias("typical")
+    summed = keys.groupBy("hash").agg(F.sum("rows").alias("rows"), F.sum(output).alias("output"), typical)
+    largest = summed.where(output > MIN_SLICE_ROWS).orderBy(F.desc(output), "hash").limit(SLICES + 1).agg(
+        F.max(F.when(is_total, F.struct(output, "typical"))).alias("all"),
+        F.collect_list(F.when(~is_total, F.struct("hash", "rows", output))).alias("keys"),
+    )
+    total = F.col("all.output")
+    hot_from = F.least(TIMES_TYPICAL * F.col("all.typical"), TIMES_FAIR * total / fixed_partitions(sizes.sparkSession))
+    salts = F.least(F.ceil(output / F.greatest(total / SLICES, F.lit(MIN_SLICE_ROWS))), "rows").cast("int")
+    hot = largest.select("all", F.inline("keys")).where((output > hot_from) & (salts > 1))
+    return hot.select("hash", salts.alias("salts"))
+
+
 def replicate(rows: DataFrame, column: str, copies: int) -> DataFrame:
     """Each row ``copies`` times, numbered from 0 in ``column``.
 
@@ -70,9 +105,3 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
 def _key_hash(on: Sequence[str]) -> Column:
     """Hashed as text, so that both sides agree even if one holds an id as a narrower integer."""
     return F.xxhash64(*[F.col(name).cast("string") for name in on])
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
-    """The hashes of the hot keys, as one short array that all tasks share."""
-    counts = rows.groupBy(*on).count().where(F.col("count") >= MIN_HOT_ROWS).withColumn("_hash", _key_hash(on))
-    return counts.orderBy(F.desc("count"), "_hash").limit(MAX_HOT_KEYS).agg(F.collect_list("_hash")).scalar()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.keys import series_key
 from shelfcast.operators.cleaning import CLEAN_COLUMNS, distinct_sales, kept_days, kept_units, keyed_rows
 from shelfcast.operators.inventory import morning_inventory
-from shelfcast.operators.series import densify_daily, fill_attributes, first_n_series
-from shelfcast.operators.zip_codes import attach_zip_units, zip_totals
+from shelfcast.operators.series import densify_daily, fill_attributes, first_n_series, keep_active_series
+from shelfcast.operators.vendors import has_single_vendor
+from shelfcast.operators.zip_codes import attach_day_zip_units, day_zip_codes
 from shelfcast.schemas import DESCRIPTIONS, MOVEMENTS, SERIES, SERIES_DAY, SUPPLIERS
 
 PANEL_COLUMNS = [*CLEAN_COLUMNS, "inv_morn"]
@@ -26,7 +27,7 @@ _NO_MOVEMENTS = dict.fromkeys(MOVEMENTS, 0.0)
 def daily_panel(raw: DataFrame, cutoff: date) -> DataFrame:
     """The full panel of a raw extract."""
     keyed = keyed_rows(raw)
-    return build_daily_panel(keyed, cutoff, zip_totals(kept_units(distinct_sales(keyed), cutoff)))
+    return build_daily_panel(keyed, cutoff, kept_units(distinct_sales(keyed), cutoff))
 
 
 def stock_panel(raw: DataFrame, cutoff: date) -> DataFrame:
@@ -43,57 +44,41 @@ def trial_panel(raw: DataFrame, cutoff: date, count: int) -> DataFrame:
         raise ValueError(f"A trial covers at most {MAX_TRIAL_SERIES} series; build the full panel for more.")
     keyed = keyed_rows(raw)
     chosen = F.broadcast(first_n_series(kept_days(keyed, cutoff), count))
-    totals = zip_totals(kept_units(distinct_sales(keyed.join(chosen, "product_id", "left_semi")), cutoff))
-    return build_daily_panel(keyed.join(chosen, SERIES, "left_semi"), cutoff, totals)
+    units = kept_units(distinct_sales(keyed.join(chosen, "product_id", "left_semi")), cutoff)
+    return build_daily_panel(keyed.join(chosen, SERIES, "left_semi"), cutoff, units)
 
 
-def build_daily_panel(keyed: DataFrame, cutoff: date, totals: DataFrame | None = None) -> DataFrame:
-    """The panel of the series whose `keyed_rows` are given, with ``zip_units`` if their `zip_totals` are too."""
+def build_daily_panel(keyed: DataFrame, cutoff: date, units: DataFrame | None = None) -> DataFrame:
+    """The panel of the series whose `keyed_rows` are given, with ``zip_units`` if the `kept_units` of their zips are too.
+
+    One aggregate both merges the rows of a day and decides whether cleaning keeps it. The windows then run before
+    days are added, on about half as many rows.
+    """
     rows = distinct_sales(keyed)
-    panel = _filled_days(rows if totals is None else attach_zip_units(rows, totals), cutoff)
+    days = rows.groupBy(*SERIES_DAY).agg(has_single_vendor().alias("is_kept"), day_zip_codes(), *day_totals(rows))
+    days = days.where("is_kept") if units is None else attach_day_zip_units(days.where("is_kept"), units)
+    panel = (
+        keep_active_series(days, cutoff)
+        .transform(fill_attributes, [name for name in ATTRIBUTES if name in days.columns])
+        .withColumn("series_id", series_key())
+        .transform(with_every_morning)
+    )
     return panel.select([name for name in PANEL_COLUMNS if name in panel.columns])
 
 
-def self_contained_panel(keyed: DataFrame, cutoff: date) -> DataFrame:
-    """The panel with each day's ``zip_codes`` in place of ``zip_units``, so that no series depends on another."""
-    zip_codes = F.when(F.count("store_zip") > 0, F.sort_array(F.collect_set("store_zip")))
-    panel = _filled_days(distinct_sales(keyed), cutoff, zip_codes=zip_codes)
-    return panel.select(*[name for name in PANEL_COLUMNS if name in panel.columns], "zip_codes")
-
-
-def with_zip_units(panel: DataFrame, totals: DataFrame) -> DataFrame:
-    """The full panel from a `self_contained_panel`. The rare day with several zip codes takes their greatest total."""
-    has_several = F.zeroifnull(F.array_size("zip_codes")) > 1
-    by_zip = panel.where(has_several).select(F.struct("*").alias("day"), "product_id", F.explode("zip_codes"))
-    several = attach_zip_units(by_zip.toDF("day", "product_id", "store_zip"), totals).groupBy("day")
-    several = several.agg(F.max("zip_units").alias("zip_units")).select("day.*", "zip_units")
-    return attach_zip_units(panel.where(~has_several), totals).unionByName(several).select(PANEL_COLUMNS)
+def with_every_morning(days: DataFrame) -> DataFrame:
+    """Add morning stock and the missing days. Nothing moves on those, so they open and close with the stock of before."""
+    return densify_daily(morning_inventory(days), _NO_MOVEMENTS | {"inv_morn": F.col("inv_eod")})
 
 
 def fill_missing_days(raw: DataFrame) -> DataFrame:
     """Every raw series made gap-free with no other cleaning: added days have no movements and no stock."""
     amounts = keyed_rows(raw.distinct()).select(*SERIES_DAY, "inv_eod", *MOVEMENTS).fillna(_NO_MOVEMENTS)
-    days = amounts.groupBy(*SERIES_DAY).agg(*_day_totals(amounts))
+    days = amounts.groupBy(*SERIES_DAY).agg(*day_totals(amounts))
     return densify_daily(days, _NO_MOVEMENTS | {"inv_eod": None})
 
 
-def _filled_days(rows: DataFrame, cutoff: date, **attributes: Column) -> DataFrame:
-    """The gap-free days of some `distinct_sales`, with further ``attributes`` given as aggregates over a day.
-
-    One aggregate both merges the rows of a day and decides whether cleaning keeps it. The windows then run before
-    days are added, on about half as many rows. Nothing moves on an added day, so it opens and closes with the
-    closing stock of the day before.
-    """
-    return (
-        kept_days(rows, cutoff, *_day_totals(rows), *[value.alias(name) for name, value in attributes.items()])
-        .transform(fill_attributes, [*(name for name in ATTRIBUTES if name in rows.columns), *attributes])
-        .transform(morning_inventory)
-        .withColumn("series_id", series_key())
-        .transform(densify_daily, _NO_MOVEMENTS | {"inv_morn": F.col("inv_eod")})
-    )
-
-
-def _day_totals(rows: DataFrame) -> list[Column]:
+def day_totals(rows: DataFrame) -> list[Column]:
     """Aggregates that merge the rows of one day: movements add up, attributes take their greatest value."""
     greatest = [F.max(name).alias(name) for name in ATTRIBUTES if name in rows.columns]
     return greatest + [F.sum(name).alias(name) for name in MOVEMENTS]

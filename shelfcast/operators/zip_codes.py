@@ -5,18 +5,42 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import floor_at_sales, zip_share
 from shelfcast.operators.joins import null_safe_join
+from shelfcast.operators.series import whole_series
+from shelfcast.schemas import SERIES
 
 ZIP_PRODUCT = ["store_zip", "product_id"]
 
 
-def zip_totals(sales: DataFrame) -> DataFrame:
-    """All-time ``zip_units`` per zip code and product; null for the rows without a zip code."""
-    return sales.groupBy(*ZIP_PRODUCT).agg(_units_in_a_zip().alias("zip_units"))
+def attach_zip_units(units: DataFrame) -> DataFrame:
+    """Add ``zip_units``, the ``qty_sold`` of all rows with that zip code and product, to one row per series and zip.
+
+    It is null without a zip code. Such rows have a key of their own for each store, or they would be the hottest.
+    """
+    keys = [*ZIP_PRODUCT, "_store_without_zip"]
+    keyed = units.withColumn(keys[-1], F.when(F.isnull("store_zip"), F.col("store_id")))
+    totals = keyed.groupBy(*keys).agg(_units_in_a_zip().alias("zip_units"))
+    return null_safe_join(keyed, totals, keys, "left").drop(keys[-1])
+
+
+def day_zip_codes() -> Column:
+    """Aggregate over the rows of a day: its distinct ``zip_codes``, or null if it has none."""
+    return F.when(F.count("store_zip") > 0, F.sort_array(F.collect_set("store_zip"))).alias("zip_codes")
 
 
-def attach_zip_units(sales: DataFrame, totals: DataFrame) -> DataFrame:
-    """Put the ``zip_units`` of `zip_totals` on every sales row, null without a zip code."""
-    return null_safe_join(sales, totals, ZIP_PRODUCT, "left")
+def attach_day_zip_units(days: DataFrame, units: DataFrame) -> DataFrame:
+    """Replace each day's `day_zip_codes` by ``zip_units``, the greatest of their totals over ``units``.
+
+    Only ``units``, with one row per series and zip code, is shuffled by zip and product. Their totals then travel with
+    the days in the shuffle by series that a panel needs anyway, and become one small map from zip code to total.
+    """
+    total = F.when(F.isnotnull("store_zip"), F.struct("store_zip", "zip_units")).alias("_total")
+    return (
+        days.unionByName(attach_zip_units(units).select(*SERIES, total), allowMissingColumns=True)
+        .withColumn("_totals", F.map_from_entries(F.collect_list("_total").over(whole_series())))
+        .where(F.isnotnull("sale_date"))
+        .withColumn("zip_units", F.array_max(F.transform("zip_codes", lambda code: F.col("_totals")[code])))
+        .drop("zip_codes", "_total", "_totals")
+    )
 
 
 def with_zip_share(panel: DataFrame) -> DataFrame:

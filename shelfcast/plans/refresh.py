@@ -1,108 +1,167 @@
-"""A stored daily panel that is kept current as new and late extract rows arrive."""
+"""A stored daily panel that is kept current as new, late, corrected and withdrawn extract files arrive."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.defaults import CUTOFF
-from shelfcast.operators.cleaning import distinct_sales, kept_units, keyed_rows, unkeyed_rows
-from shelfcast.operators.joins import split_join
-from shelfcast.operators.panel import self_contained_panel, with_zip_units
-from shelfcast.operators.zip_codes import zip_totals
-from shelfcast.plans.run import StaleOutputError
-from shelfcast.schemas import RAW_SALES, SERIES, SERIES_DAY
+from shelfcast.operators import continuation
+from shelfcast.operators.cleaning import keyed_rows, unkeyed_rows
+from shelfcast.plans.run import JobRun, StaleOutputError
+from shelfcast.schemas import ID, RAW_SALES, SERIES, SERIES_DAY, TEXT, struct_of
+from shelfcast.sources.deliveries import Delivery, Manifest, file_name, list_files, scanned_file
+from shelfcast.sources.extracts import parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.keyed_table import KeyedTable, differences
-from shelfcast.sources.outputs import publish, publish_once, read_numbered, read_published, receipt
+from shelfcast.sources.keyed_table import RARELY, KeyedTable, differences
+from shelfcast.sources.layouts import MONTH, month_of
+from shelfcast.sources.outputs import publish, read_attached, read_numbered, receipt, store_interim
 from shelfcast.sources.tables import read_files, split_location
 
-# Raw rows are filed by a hash of their series, so that a small load reads only a part of them.
-SERIES_BUCKETS = 16
+# A stored raw row. A line that could not be parsed has its text and a ``rejection`` in place of the values.
+_RAW_ROW = StructType([*RAW_SALES.schema, *struct_of(file_name=TEXT, line_number=ID, line_text=TEXT, rejection=TEXT)])
 
 
 class PanelStore:
-    """After every load the stored panel equals the daily panel of all rows loaded so far.
+    """After every load the stored panel equals the daily panel of the files then in force.
 
-    A load rebuilds only the series that it has rows for, and writes only those of their days that differ. Zip
-    totals would tie every series to its neighbours, so they are joined on when the panel is read, from a small
-    summary of each series' units in each zip code.
+    Each series goes on from its stored state, so days after those that it has seen read no earlier row. A late or
+    withdrawn row takes only its own series back to the start of its month, and raw rows are filed by month, so
+    nothing older is read. Only the days that differ are written. See `shelfcast.operators.continuation`.
 
-    A load takes three writes, each all or nothing: its rows, the new summary and the panel's changes. The last one
-    marks it as applied; until then a restart takes up from the first write that is missing.
+    A load takes two writes, each all or nothing: the changed files' rows with the new manifest, and the panel's
+    changes with the new states. The second follows from the first, so a restart can always finish it.
     """
 
     def __init__(self, spark: SparkSession, path: str, cutoff: date = CUTOFF):
         self.cutoff = cutoff
         self._raw = Folder(spark, path) / "raw"
-        self._summaries = Folder(spark, path) / "summary"
-        self._panel = KeyedTable(Folder(spark, path) / "panel", SERIES_DAY)
-
-    def apply(self, name: str, raw: DataFrame, files: Sequence[str] = ()) -> "PanelStore":
-        """Add the load called ``name``. A name that the store already knows brings no rows a second time."""
-        loads = self._loads()
-        if name not in loads.values():
-            series = F.hash(F.coalesce("store_key", "store_id"), F.coalesce("product_key", "product_id"))
-            filed = raw.withColumn("bucket", F.pmod(series, F.lit(SERIES_BUCKETS)))
-            notes = {"name": name, "cutoff": str(self.cutoff), "files": list(files)}
-            publish(filed, self._raw / f"load={len(loads) + 1}", partition_by=["bucket"], **notes)
+        self._days = KeyedTable(Folder(spark, path) / "panel", SERIES_DAY, snapshot_every=RARELY)
+        if self._load(1).exists() and receipt(self._load(1))["cutoff"] != str(cutoff):
+            raise StaleOutputError(f"{self._raw.path} was loaded with another cutoff than {cutoff}.")
+
+    def apply(self, name: str, raw: DataFrame) -> "PanelStore":
+        """Load raw rows as the file called ``name``."""
+        return self.deliver(name, Delivery.of_file(name, raw))
+
+    def deliver(self, name: str, delivery: Delivery) -> "PanelStore":
+        """Load a delivery's new and changed files, each in place of its namesake. Without any, nothing is written."""
+        earlier, rows = self.catch_up().manifest(), delivery.rows.to(_RAW_ROW)
+        manifest = Manifest.after(earlier, Delivery(delivery.files, rows), rows.columns)
+        if earlier:
+            if manifest.changed().isEmpty():
+                return self
+            rows = rows.join(manifest.changed(), "file_name", "left_semi")
+        filed = rows.withColumn(MONTH, month_of(F.coalesce("formatted_date", "sale_date")))
+        notes = {"name": name, "cutoff": str(self.cutoff)}
+        publish(filed, self._load(manifest.number), partition_by=[MONTH], attached={"files": manifest.files}, **notes)
         return self.catch_up()
 
     def catch_up(self) -> "PanelStore":
-        """Finish the loads whose rows are stored but not yet reflected in the panel."""
-        for number in sorted(set(self._loads()) - set(self._panel.versions())):
-            self._panel.merge(self._first_panel() if number == 1 else self._panel_changes(number), number)
+        """Finish a load whose rows are stored but not yet reflected in the panel."""
+        for number in sorted(set(self._raw.numbers("load")) - set(self._days.versions())):
+            self._advance(self._manifest(number))
         return self
 
-    def panel(self) -> DataFrame:
-        days = self._panel.read()
-        return with_zip_units(days, zip_totals(read_published(self._summaries / f"load={self._panel.versions()[-1]}")))
+    def panel(self, load: int | None = None) -> DataFrame:
+        """The panel after the latest load, or after the one with the given number, counted from 1."""
+        stored = self._days.read(version=load)
+        return continuation.finish_panel(stored, self._states(load or self._days.versions()[-1]), self.cutoff)
 
-    def loaded_files(self) -> set[str]:
-        """The ``files`` that the loads so far were said to come from."""
-        return {file for number in self._loads() for file in receipt(self._raw / f"load={number}")["files"]}
+    def restatement(self) -> DataFrame:
+        """Every day before and after the latest load that changed a file; see `compare_panels`."""
+        after, latest = self.panel(), self._days.versions()[-1]
+        return continuation.compare_panels(self.panel(latest - 1) if latest > 1 else after.limit(0), after)
+
+    def manifest(self) -> Manifest | None:
+        """Which version of each file the panel reflects, or None before the first load."""
+        applied = self._days.versions()
+        return self._manifest(applied[-1]) if applied else None
 
     def applied_loads(self) -> list[str]:
         """The names of the loads that the panel reflects, in order."""
-        loads = self._loads()
-        return [loads[number] for number in self._panel.versions()]
+        return [receipt(self._load(number))["name"] for number in self._days.versions()]
 
     def quarantine(self) -> DataFrame:
-        """The loaded rows without a store, product or date, each with the number of its ``load``."""
-        return unkeyed_rows(read_numbered(self._raw, "load", self._raw.numbers("load")).drop("bucket"))
+        """The rejected lines and unkeyed rows of the files in force, with their ``load`` and a ``reason``."""
+        rows = unkeyed_rows(_of_versions(self._rows(self._days.versions()), self.manifest().files))
+        return rows.withColumn("reason", F.coalesce("rejection", "reason")).drop("rejection", MONTH)
+
+    def _advance(self, manifest: Manifest) -> None:
+        number = manifest.number
+        rows = touched = keyed_rows(self._rows([number]).select(RAW_SALES.columns))
+        if superseded := manifest.superseded_deliveries():
+            withdrawn = _of_versions(self._rows(superseded), manifest.changed(), "supersedes")
+            touched = rows.union(keyed_rows(withdrawn).select(rows.columns))
+        states = self._states(number - 1) if number > 1 else continuation.no_states(rows)
+        starts, undone = store_interim(continuation.touched_states(states, touched), "touched-series"), None
+        untouched = states.join(starts, SERIES, "left_anti")
 
-    def _loads(self) -> dict[int, str]:
-        receipts = {number: receipt(self._raw / f"load={number}") for number in self._raw.numbers("load")}
-        if any(noted["cutoff"] != str(self.cutoff) for noted in receipts.values()):
-            raise StaleOutputError(f"{self._raw.path} was loaded with another cutoff than {self.cutoff}.")
-        return {number: noted["name"] for number, noted in receipts.items()}
+        if earliest := starts.agg(F.min("since").cast("string")).first()[0]:
+            since = F.lit(earliest).cast("date")
+            older = _of_versions(self._rows(range(1, number)), manifest.files).where(F.col(MONTH) >= month_of(since))
+            rows = rows.union(continuation.from_since(keyed_rows(older), starts).select(rows.columns))
+            starts, undone = continuation.rewind(starts, self._days.read().where(F.col("sale_date") >= since - 1))
 
-    def _rows(self, *loads: int) -> DataFrame:
-        return keyed_rows(read_numbered(self._raw, "load", loads).drop("load"))
+        days = store_interim(continuation.merged_days(rows), "merged-days")
+        new = continuation.continued_days(starts, days)
+        closed = untouched.unionByName(continuation.continued_states(starts, days))
+        self._days.merge(new if undone is None else differences(undone, new, SERIES_DAY), number, states=closed)
 
-    def _summary(self, rows: DataFrame) -> DataFrame:
-        return kept_units(distinct_sales(rows), self.cutoff).drop("dropped_days")
+    def _load(self, number: int) -> Folder:
+        return self._raw / f"load={number}"
 
-    def _first_panel(self) -> DataFrame:
-        publish_once(self._summary(self._rows(1)), self._summaries / "load=1")
-        return self_contained_panel(self._rows(1), self.cutoff)
+    def _manifest(self, number: int) -> Manifest:
+        return Manifest(read_attached(self._load(number), "files"), number)
 
-    def _panel_changes(self, number: int) -> DataFrame:
-        touched = self._rows(number).select(*SERIES).distinct()
-        in_reach = F.col("bucket").isin((self._raw / f"load={number}").numbers("bucket"))
-        rows = split_join(self._rows(*range(1, number + 1)).where(in_reach), touched, SERIES, "left_semi")
-        others = read_published(self._summaries / f"load={number - 1}").join(touched, SERIES, "left_anti")
-        publish_once(others.unionByName(self._summary(rows)), self._summaries / f"load={number}")
-        return differences(self._panel.read(only=touched), self_contained_panel(rows, self.cutoff), SERIES_DAY)
+    def _states(self, number: int) -> DataFrame:
+        return read_attached(self._days.at(number), "states")
+
+    def _rows(self, loads: Sequence[int]) -> DataFrame:
+        return read_numbered(self._raw, "load", loads)
 
 
 def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF) -> PanelStore:
-    """Merge the files of extract rows that are new or have changed into a stored panel, as one more load."""
+    """Merge the new and changed files of a folder of extract rows into a stored panel, as one more load.
+
+    A changed file replaces its earlier rows. Files that were not touched since they were loaded are not opened.
+    """
     file_format, path = split_location(raw_path)
-    listing = spark.read.load(path, "binaryFile").select("path", "length", F.unix_millis("modificationTime"))
-    store = PanelStore(spark, store_dir, cutoff).catch_up()
-    present, known = {" ".join(map(str, file)): file.path for file in listing.collect()}, store.loaded_files()
-    if new := sorted(present.keys() - known):
-        store.apply(new[0], read_files(spark, [present[file] for file in new], file_format, RAW_SALES), new)
+    store, source = PanelStore(spark, store_dir, cutoff).catch_up(), Folder(spark, path)
+    files, known = list_files(source), store.manifest()
+    files = store_interim(files.join(known.files, ["file_name", "stamp"], "left_anti") if known else files, "listing")
+    rows = spark.range(0)
+    if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select(F.explode("paths")).collect()]:
+        rows = read_files(spark, paths, file_format, RAW_SALES).select("*", file_name(scanned_file(), source))
+    return store.deliver(raw_path, Delivery(files.drop("paths"), rows))
+
+
+def restate_panel(
+    spark: SparkSession,
+    delivery_dir: str,
+    store_dir: str,
+    layout: str = "current",
+    cutoff: date = CUTOFF,
+    report_dir: str | None = None,
+) -> PanelStore:
+    """Carry a delivery of extract files through to a stored panel: new, late, corrected and emptied ones.
+
+    A file supersedes its namesake, and its bad lines take the place of that file's in the quarantine. With a
+    ``report_dir``, the table ``restatement`` there shows each day before and after.
+    """
+    delivery = read_extract_files(spark, delivery_dir, layout)
+    lines = parse_lines(delivery.rows).where(F.col("outcome") != "skipped").withColumnRenamed("reason", "rejection")
+    store = PanelStore(spark, store_dir, cutoff)
+    store.deliver(delivery_dir, Delivery(delivery.files, store_interim(lines, "parsed-lines")))
+    if report_dir:
+        report = JobRun(spark, report_dir, [], store=store_dir, load=store.manifest().number)
+        report.stage("restatement", store.restatement())
     return store
+
+
+def _of_versions(rows: DataFrame, files: DataFrame, version: str = "delivered_in") -> DataFrame:
+    """The stored rows of some files of a manifest, each as it came in the load that its column ``version`` names."""
+    return rows.join(files.withColumnRenamed(version, "load"), ["file_name", "load"], "left_semi")
