@@ -36,6 +36,7 @@ COMMANDS: dict[str, Callable] = {
     "clean": preparation.clean_extract,
     "panel": preparation.build_panel,
     "refresh-panel": refresh.refresh_panel,
+    "restate-panel": refresh.restate_panel,
     "station-weather": weather.export_station_weather,
     "state-weather": weather.build_state_tables,
     "point-weather": weather.export_point_weather,
@@ -45,6 +46,8 @@ COMMANDS: dict[str, Callable] = {
     "additive-study": forecasting.study_additive_model,
     "charts": forecasting.chart_views,
     "scenarios": forecasting.answer_scenarios,
+    "what-if": forecasting.answer_from_forecast,
+    "intervals": forecasting.forecast_ranges,
     "restock": forecasting.plan_restocking,
     "view": selections.view_upload,
     "accuracy": selections.score_selections,
@@ -66,6 +69,7 @@ _SETTING_GROUPS = {
 _OPTION_TYPES = {
     **dict.fromkeys((date, date | None), {"type": date.fromisoformat}),
     **dict.fromkeys((int, int | None), {"type": int}),
+    float: {"type": float},
     Sequence[int]: {"type": int, "nargs": "+"},
 }
 _CHOICES = {"query": list(QUERIES), "layout": list(EXTRACT_LAYOUTS)}

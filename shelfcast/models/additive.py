@@ -2,12 +2,14 @@
 
 The model is that of Taylor and Letham, *Forecasting at Scale* (2018): a piecewise-linear trend whose slope may
 change at evenly spaced points, with a Laplace prior that keeps most changes at zero, plus weekly and yearly
-Fourier terms. Only the most probable fit is computed, without uncertainty intervals.
+Fourier terms. The fit is the most probable one. Its ranges allow for daily noise and for further changes of
+slope, as often and as large as those seen.
 
 A Python worker reduces a series to a row of parameters. Forecasts are Spark expressions over those.
 """
 
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.quantities import clamp_nonnegative, round_units
+from shelfcast.models.failures import store_fits
 from shelfcast.models.per_series import attempt
-from shelfcast.operators.series import is_after, keep_active_series
+from shelfcast.operators.series import is_after, keep_active_series, whole_series
 from shelfcast.schemas import DAY, ID, NUMBER, SERIES, SERIES_DAY, TEXT, struct_of
 
 MIN_ROWS = 2
 
+# The share of days whose sales a forecast's range is meant to cover.
+INTERVAL_WIDTH = 0.8
+
 # The slope can change at this many points within the first part of the history.
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -42,7 +48,8 @@ _REWEIGHTINGS = 30
 _MONDAY_TO_SUNDAY = np.arange(4, 11)
 
 # After ``last_date`` the trend is ``level`` plus ``slope`` per day. ``weekly`` holds the effects of Monday to
-# Sunday, and the yearly pattern is a sum of cosine waves.
+# Sunday, and the yearly pattern is a sum of cosine waves. Daily noise alone gives a range from ``noise_below`` under
+# the forecast to ``noise_above`` over it. Changes of slope alone give ``drift`` times the days ahead to the power 1.5.
 PARAMETERS = struct_of(
     store_id=ID,
     product_id=ID,
@@ -51,14 +58,17 @@ PARAMETERS = struct_of(
     slope=NUMBER,
     weekly=ArrayType(NUMBER),
     yearly=ArrayType(struct_of(frequency=NUMBER, amplitude=NUMBER, phase=NUMBER)),
+    noise_below=NUMBER,
+    noise_above=NUMBER,
+    drift=NUMBER,
     failure=TEXT,
 )
 _ARROW_PARAMETERS = to_arrow_schema(PARAMETERS)
 
 
-def backtest_models(history: DataFrame, cutoff: date) -> DataFrame:
+def backtest_models(history: DataFrame, cutoff: date, width: float = INTERVAL_WIDTH) -> DataFrame:
     """The parameters, fitted up to the cutoff, of every series that has a row after it."""
-    return fit_additive(keep_active_series(history, cutoff).where(~is_after(cutoff)))
+    return fit_additive(keep_active_series(history, cutoff).where(~is_after(cutoff)), width)
 
 
 def additive_forecast(history: DataFrame, models: DataFrame) -> DataFrame:
@@ -73,9 +83,29 @@ def additive_forecast(history: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def forecast_intervals(history: DataFrame, models: DataFrame) -> DataFrame:
+    """The days that a fitted model has not seen, with ``yhat`` and its range from ``yhat_lower`` to ``yhat_upper``.
+
+    ``covered`` is whether the day's sales lie in the range, ends included, and ``coverage`` is the series' share of
+    such days. Noise and drift are independent, so their margins add up as squares.
+    """
+    rows = with_components(history.join(models.where(F.isnull("failure")), SERIES).where(is_after(F.col("last_date"))))
+    centre, drift = F.col("trend") + F.col("seasonal"), F.col("drift") * F.pow(F.datediff("sale_date", "last_date"), 1.5)
+    bounds = {
+        "yhat_lower": clamp_nonnegative(centre - F.hypot("noise_below", drift)),
+        "yhat_upper": clamp_nonnegative(centre + F.hypot("noise_above", drift)),
+    }
+    covered = F.col("qty_sold").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    scores = [covered.alias("covered"), F.avg(covered.cast("double")).over(whole_series()).alias("coverage")]
+    return rows.withColumns(bounds).select(*SERIES_DAY, "qty_sold", "yhat", *bounds, *scores)
+
+
 def future_forecast(history: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """The ``days`` after each active series' own last date, forecast from its whole history."""
-    return days_ahead(fit_additive(keep_active_series(history, cutoff)), days)
+    """The ``days`` after each active series' own last date, forecast from its whole history.
+
+    Failed series are left out with a `FailedSeriesWarning`.
+    """
+    return days_ahead(store_fits(fit_additive(keep_active_series(history, cutoff)), "additive-models"), days)
 
 
 def days_ahead(models: DataFrame, days: int) -> DataFrame:
@@ -86,18 +116,21 @@ def days_ahead(models: DataFrame, days: int) -> DataFrame:
     return with_components(dated).select(*SERIES_DAY, "horizon_step", "trend", "seasonal", "yhat", pred)
 
 
-def fit_additive(history: DataFrame) -> DataFrame:
-    """One row of parameters, or a ``failure``, for each series with at least two rows."""
-    return history.select(*SERIES_DAY, "qty_sold").groupBy(*SERIES).applyInArrow(fit_series, PARAMETERS)
+def fit_additive(history: DataFrame, width: float = INTERVAL_WIDTH) -> DataFrame:
+    """One row of parameters, for ranges of this ``width``, or a ``failure``, for each series with at least two rows."""
+    if not 0 < width < 1:
+        raise ValueError("The width of a range is a share between 0 and 1.")
+    series = history.select(*SERIES_DAY, "qty_sold").groupBy(*SERIES)
+    return series.applyInArrow(lambda rows: fit_series(rows, width), PARAMETERS)
 
 
-def fit_series(series: pa.Table) -> pa.Table:
+def fit_series(series: pa.Table, width: float = INTERVAL_WIDTH) -> pa.Table:
     """The `PARAMETERS` of one series, or no row if it is too short."""
     if len(series) < MIN_ROWS:
         return _ARROW_PARAMETERS.empty_table()
     series = series.sort_by("sale_date")
     days, sold = series["sale_date"].cast(pa.int32()).to_numpy(), series["qty_sold"].to_numpy()
-    parameters, failure = attempt(series, lambda: _fit(days, sold))
+    parameters, failure = attempt(lambda: _fit(days, sold, width))
     row = {name: series[name][0] for name in SERIES} | {"last_date": series["sale_date"][-1], "failure": failure}
     return pa.Table.from_pylist([row | (parameters or {})], _ARROW_PARAMETERS)
 
@@ -115,10 +148,11 @@ def with_components(rows: DataFrame) -> DataFrame:
     return rows.withColumns(parts).withColumn("yhat", clamp_nonnegative(F.col("trend") + F.col("seasonal")))
 
 
-def _fit(days: np.ndarray, sold: np.ndarray) -> dict:
+def _fit(days: np.ndarray, sold: np.ndarray, width: float) -> dict:
     """The parameters of one series, from its ascending day numbers and their sales."""
     if sold.min() == sold.max() and np.isfinite(sold[0]):
-        return {"level": sold[0], "slope": 0.0, "weekly": [0.0] * 7, "yearly": []}
+        flat = dict.fromkeys(("slope", "noise_below", "noise_above", "drift"), 0.0)
+        return flat | {"level": sold[0], "weekly": [0.0] * 7, "yearly": []}
     span, scale = days[-1] - days[0], np.abs(np.asarray_chkfinite(sold)).max()
     time = (days - days[0]) / span
     last_candidate = int(len(days) * CHANGEPOINT_RANGE) - 1
@@ -128,7 +162,8 @@ def _fit(days: np.ndarray, sold: np.ndarray) -> dict:
     widths = [block.shape[1] for block in blocks]
     prior = np.repeat([TREND_PRIOR, CHANGE_PRIOR, SEASON_PRIOR, SEASON_PRIOR], widths)
     is_sparse = np.repeat([False, True, False, False], widths)
-    weights = scale * _most_probable_weights(np.hstack(blocks), sold / scale, prior, is_sparse)
+    design = np.hstack(blocks)
+    weights = scale * _most_probable_weights(design, sold / scale, prior, is_sparse)
     (slope, start), changes, by_week, by_year = np.split(weights, np.cumsum(widths)[:-1])
     sines, cosines = by_year.reshape(2, -1)
     return {
@@ -136,7 +171,22 @@ def _fit(days: np.ndarray, sold: np.ndarray) -> dict:
         "slope": (slope + changes.sum()) / span,
         "weekly": _waves(_MONDAY_TO_SUNDAY, weekly) @ by_week,
         "yearly": list(zip(yearly, np.hypot(sines, cosines), np.arctan2(sines, cosines))),
-    }
+    } | _margins(sold - design @ weights, np.count_nonzero(~is_sparse), changes / span, span, width)
+
+
+def _margins(residuals: np.ndarray, free_weights: int, changes: np.ndarray, span: int, width: float) -> dict:
+    """The parameters of a range, from a fit's residuals and its changes of daily slope over ``span`` days.
+
+    Future changes come at the same rate r, from a Laplace distribution of the same mean size b. After h days they have
+    moved the trend with a variance of 2 r b² h³ / 3, which spares simulating them.
+    """
+    tail = (1 - width) / 2
+    # A fit errs more on new days than on its own, the more so the fewer rows it has per weight.
+    inflation = np.sqrt((len(residuals) + free_weights) / max(len(residuals) - free_weights, 1))
+    low, high = inflation * np.quantile(residuals, [tail, 1 - tail])
+    rate, size = len(changes) / span, np.abs(changes).sum() / max(len(changes), 1)
+    drift = NormalDist().inv_cdf(1 - tail) * size * np.sqrt(2 * rate / 3)
+    return {"noise_below": max(-low, 0.0), "noise_above": max(high, 0.0), "drift": drift}
 
 
 def _frequencies(pattern: tuple[float, int, int], span: int) -> np.ndarray:

@@ -1,9 +1,13 @@
-"""Backtests that ask how far a forecast can be trusted: over time, without weather, and against other models."""
+"""Backtests that ask how far a forecast can be trusted: over time, without weather, and against other models.
+
+A series whose fit fails has that as its status, or is reported by a `FailedSeriesWarning`.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -12,13 +16,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.quantities import round_units
 from shelfcast.models import additive, forest
 from shelfcast.models.baseline import last_week_forecast
-from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST, ForestModel
+from shelfcast.models.failures import store_fits
+from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST, ForestModel, SeriesFit
 from shelfcast.models.per_series import spread_series
 from shelfcast.operators.metrics import METRICS, mae
 from shelfcast.operators.series import LAGS, by_date, so_far, whole_series
-from shelfcast.schemas import DAY, ID, NUMBER, SERIES, SERIES_DAY, STORE_MEASURES, struct_of
+from shelfcast.schemas import DAY, ID, NUMBER, SERIES, SERIES_DAY, STORE_MEASURES, TEXT, struct_of
 
-_TEST_DAY = dict(store_id=ID, product_id=ID, sale_date=DAY, qty_sold=NUMBER)
+_TEST_DAY = dict(store_id=ID, product_id=ID, sale_date=DAY, qty_sold=NUMBER, forest_failure=TEXT)
 
 
 def rolling_origin_backtest(
@@ -45,8 +50,9 @@ def recursive_forecast(history: DataFrame, cutoff: date, model: ForestModel = SE
         "horizon_step": F.count_if("is_test").over(so_far()).cast("int"),
         "lag_used": F.lag("pred", week).over(by_date()),
     }
-    forecast = predictions.where(F.col("status") == "ok").withColumns(steps).where("is_test")
-    return forecast.select(*SERIES_DAY, "horizon_step", "qty_sold", "lag_used", "pred")
+    forecast = predictions.where(F.col("status").isin("ok", "failed")).withColumns(steps).where("is_test")
+    days = forecast.select(*SERIES_DAY, "horizon_step", "qty_sold", "lag_used", "pred", "failure")
+    return store_fits(days, "recursive-forecast").where(F.isnull("failure")).drop("failure")
 
 
 def weather_value(history: DataFrame, cutoff: date, model: ForestModel = SEASONAL_FOREST) -> DataFrame:
@@ -62,26 +68,29 @@ def weather_value(history: DataFrame, cutoff: date, model: ForestModel = SEASONA
 
     def predict_twice(series: pa.Table) -> pa.Table:
         series = series.sort_by("sale_date")
-        without = _predictions(blind, series) if series["has_weather"][0].as_py() else pa.nulls(len(series), "double")
-        return _test_days(series, informed=_predictions(model, series), blind=without)
+        without = blind.predict(series) if series["has_weather"][0].as_py() else SeriesFit(np.full(len(series), np.nan))
+        return _test_days(series, {"informed": model.predict(series), "blind": without})
 
     eligible = rows.where("status = 'ok'").select(*SERIES, *forest.MARKS, *model.features.columns, "has_weather")
     days = eligible.groupBy(*SERIES).applyInArrow(predict_twice, struct_of(**_TEST_DAY, informed=NUMBER, blind=NUMBER))
     mae_with, mae_blind = _forest_mae("informed"), _forest_mae("blind")
     mae_without = F.coalesce(mae_blind, mae_with)
-    return days.where(F.isnotnull("informed")).groupBy(*SERIES).agg(
+    series = days.groupBy(*SERIES).agg(
         F.count("*").alias("test_rows"),
         mae_blind.isNotNull().alias("has_weather"),
         mae_with.alias("mae_with"),
         mae_without.alias("mae_without"),
         (mae_without - mae_with).alias("weather_gain"),
+        F.max("forest_failure").alias("failure"),
     )
+    return store_fits(series, "weather-value").where(F.isnull("failure")).drop("failure")
 
 
 def compare_models(history: DataFrame, cutoff: date) -> DataFrame:
     """The mean absolute error of four models on each forecastable series, and the best; ties go to the first.
 
-    The history is read and shuffled once, and one visit to Python fits all models of a series.
+    The history is read and shuffled once, and one visit to Python fits all models of a series. A model that fails
+    on a series has no error there.
     """
     forests = {"forest": SEASONAL_FOREST, "inventory_forest": INVENTORY_FOREST}
     inputs = history.select(*SERIES_DAY, "qty_sold", "inv_eod", "tavg", "wspd")
@@ -97,8 +106,8 @@ def compare_models(history: DataFrame, cutoff: date) -> DataFrame:
         views = {name: pa.Table.from_struct_array(series[name]) for name in forests}
         days = views["forest"]
         fitted = additive.fit_series(days.filter(pc.invert(days["is_test"]))).to_struct_array()
-        predictions = {name: _predictions(model, views[name]) for name, model in forests.items()}
-        return _test_days(days, residual=series["residual"], **predictions, additive=fitted.take([0] * len(days)))
+        fits = {name: model.predict(views[name]) for name, model in forests.items()}
+        return _test_days(days, fits, residual=series["residual"], additive=fitted.take([0] * len(days)))
 
     schema = struct_of(**_TEST_DAY, residual=NUMBER, **dict.fromkeys(forests, NUMBER), additive=additive.PARAMETERS)
     eligible = rows.where(F.col("forest.status") == "ok").select(*SERIES_DAY, "residual", *forests)
@@ -109,20 +118,22 @@ def compare_models(history: DataFrame, cutoff: date) -> DataFrame:
         "additive": mae(F.col("yhat") - F.col("qty_sold")),
     }
     best = F.coalesce(*[F.when(error == F.least(*errors.values()), name) for name, error in errors.items()])
-    return additive.with_components(days).groupBy(*SERIES).agg(
+    series = additive.with_components(days).groupBy(*SERIES).agg(
         F.count("*").alias("test_rows"),
         F.sum("qty_sold").alias("test_units"),
         *[error.alias(f"mae_{name}") for name, error in errors.items()],
         best.alias("best_model"),
+        F.max(F.coalesce("forest_failure", "failure")).alias("failure"),
     )
+    return store_fits(series, "model-comparison").drop("failure")
 
 
-def _predictions(model: ForestModel, series: pa.Table) -> pa.Array:
-    return pa.array(model.predict(series)[0], from_pandas=True)
-
-
-def _test_days(series: pa.Table, **columns: pa.Array) -> pa.Table:
-    return pa.table({name: series[name] for name in _TEST_DAY} | columns).filter(series["is_test"])
+def _test_days(series: pa.Table, fits: dict[str, SeriesFit], **columns: pa.Array) -> pa.Table:
+    """A series' test days with the predictions of some forests, the first of their failures, and further columns."""
+    failure = next((fit.failure for fit in fits.values() if fit.failure), None)
+    days = series.append_column("forest_failure", pa.array([failure] * len(series), pa.string()))
+    predictions = {name: pa.array(fit.prediction, from_pandas=True) for name, fit in fits.items()}
+    return pa.table({name: days[name] for name in _TEST_DAY} | predictions | columns).filter(series["is_test"])
 
 
 def _forest_mae(prediction: str) -> Column:

@@ -7,6 +7,7 @@ together and hands each, a few hundred numeric rows, to a Python worker for the
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,14 @@ from shelfcast.operators.training import (
 from shelfcast.schemas import DAY, ID, NUMBER, SERIES, TEXT, struct_of
 
 
+class SeriesFit(NamedTuple):
+    """The predictions for one series' rows, NaN where there is none, and its forest or why the fit failed."""
+
+    prediction: np.ndarray
+    forest: Forest | None = None
+    failure: str | None = None
+
+
 @dataclass(frozen=True)
 class ForestModel:
     """The settings of a forest. Each series starts from the same seed, so none depends on another.
@@ -60,23 +69,27 @@ class ForestModel:
         return grow_forest(self.matrix(training), training["qty_sold"].to_numpy(), **settings, **options)
 
     def predict(
-        self, series: pa.Table, *, in_sample: bool = False, recursive: bool = False
-    ) -> tuple[np.ndarray, str | None]:
-        """For one series' `model_rows` in date order: their predictions, NaN where there is none, and any failure."""
+        self, series: pa.Table, *, in_sample: bool = False, recursive: bool = False, whole: bool = False
+    ) -> SeriesFit:
+        """Fit and predict one series' `model_rows`, which must be in date order.
+
+        The forest may lack the branches that these rows don't reach, unless it is asked for ``whole``.
+        """
         is_training, is_test = series["is_training"].to_numpy(), series["is_test"].to_numpy()
         prediction = np.full(len(series), np.nan)
 
-        def fill() -> None:
+        def fill() -> Forest:
             features = self.matrix(series)
             test = features[is_test]
-            forest = self.fit(series.filter(is_training), only_for=None if in_sample or recursive else test)
+            forest = self.fit(series.filter(is_training), only_for=None if whole or in_sample or recursive else test)
             prediction[is_test] = _feed_back(forest, test, self) if recursive else forest.predict(test)
             if in_sample:
                 prediction[is_training] = forest.predict(features[is_training])
+            return forest
 
         eligible = ("ok", "too_short") if self.fits_short_series else ("ok",)
         is_eligible = series["status"][0].as_py() in eligible and is_training.any()
-        return prediction, attempt(series, fill)[1] if is_eligible else None
+        return SeriesFit(prediction, *attempt(fill)) if is_eligible else SeriesFit(prediction)
 
 
 SEASONAL_FOREST = ForestModel(SEASONAL_FEATURES)
@@ -89,7 +102,7 @@ MARKS = ["sale_date", "qty_sold", "is_training", "is_test", "status"]
 FEEDBACK_LAG = "sales_lag_7"
 
 # The backtest of one series. ``predictions`` has one entry for each calendar day from ``first_date`` on, null where
-# there is none, and ``test_sales`` has the sales of the test rows in the same places.
+# there is none, and ``test_sales`` has the sales of the test rows in the same places. ``forest`` is kept if asked for.
 _SERIES_BACKTEST = struct_of(
     store_id=ID,
     product_id=ID,
@@ -99,6 +112,7 @@ _SERIES_BACKTEST = struct_of(
     first_date=DAY,
     predictions=ArrayType(NUMBER),
     test_sales=ArrayType(NUMBER),
+    forest=BinaryType(),
 )
 
 
@@ -140,7 +154,7 @@ def predict_rows(
 
     def predict_series(series: pa.Table) -> pa.Table:
         series = series.sort_by("sale_date")
-        prediction, failure = model.predict(series, in_sample=in_sample, recursive=recursive)
+        prediction, _, failure = model.predict(series, in_sample=in_sample, recursive=recursive)
         result = series.select(kept).append_column("prediction", pa.array(prediction, from_pandas=True))
         return result.append_column("failure", pa.repeat(pa.scalar(failure, pa.string()), len(series)))
 
@@ -151,13 +165,15 @@ def predict_rows(
     return stitch_forecast(whole_units, F.when(F.col("is_test"), F.col("prediction")))
 
 
-def series_backtests(history: DataFrame, model: ForestModel, cutoff: date, *, in_sample: bool = False) -> DataFrame:
+def series_backtests(
+    history: DataFrame, model: ForestModel, cutoff: date, *, in_sample: bool = False, keep_forests: bool = False
+) -> DataFrame:
     """The `backtest` as one row per series, which is far less to return from Python, store and join than its days."""
     arrow_schema = to_arrow_schema(_SERIES_BACKTEST)
 
     def backtest_series(series: pa.Table) -> pa.Table:
         series = series.sort_by("sale_date")
-        prediction, failure = model.predict(series, in_sample=in_sample)
+        prediction, fitted, failure = model.predict(series, in_sample=in_sample, whole=keep_forests)
         is_test, days = series["is_test"].to_numpy(), series["sale_date"].cast(pa.int32()).to_numpy()
         wanted = is_test | ~np.isnan(prediction)
         first = days[wanted].min(initial=days[-1])
@@ -171,6 +187,7 @@ def series_backtests(history: DataFrame, model: ForestModel, cutoff: date, *, in
             "first_date": int(first),
             "predictions": pa.array(by_day[0], from_pandas=True),
             "test_sales": pa.array(by_day[1], from_pandas=True),
+            "forest": fitted.to_bytes() if keep_forests and fitted else None,
         }
         return pa.Table.from_pylist([row], arrow_schema)
 
@@ -214,7 +231,7 @@ def fit_forests(training: DataFrame, model: ForestModel, keys: Sequence[str] = S
     """One row per series of a training set: its ``forest`` as bytes that can be stored, or its ``failure``."""
 
     def fit_series(series: pa.Table) -> pa.Table:
-        forest, failure = attempt(series, lambda: model.fit(series.sort_by("sale_date")).to_bytes())
+        forest, failure = attempt(lambda: model.fit(series.sort_by("sale_date")).to_bytes())
         result = series.select(keys).slice(0, 1).append_column("forest", pa.array([forest], pa.binary()))
         return result.append_column("failure", pa.array([failure], pa.string()))
 

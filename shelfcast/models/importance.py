@@ -8,31 +8,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.models.failures import store_fits
 from shelfcast.models.forest import SEASONAL_FOREST, ForestModel, model_rows
 from shelfcast.models.per_series import attempt, spread_series
 from shelfcast.schemas import ID, NUMBER, SERIES, SERIES_DAY, TEXT, struct_of
 
-_GAINS = struct_of(store_id=ID, product_id=ID, feature_name=TEXT, distinct_values=ID, gain=NUMBER)
+_GAINS = struct_of(store_id=ID, product_id=ID, feature_name=TEXT, distinct_values=ID, gain=NUMBER, failure=TEXT)
 
 
 def feature_importance(history: DataFrame, cutoff: date, model: ForestModel = SEASONAL_FOREST) -> DataFrame:
     """Per forecastable series and feature, its share of the squared error that the forest's splits remove.
 
-    All shares are 0 where no split helps. Ranks run from the greatest share, ties going by name.
+    All shares are 0 where no split helps. Ranks run from the greatest share, ties going by name. Failed series
+    are left out with a `FailedSeriesWarning`.
     """
     names = model.features.columns
 
     def measure(training: pa.Table) -> pa.Table:
         gains = np.zeros(len(names))
-        _, failure = attempt(training, lambda: model.fit(training.sort_by("sale_date"), gains=gains))
+        _, failure = attempt(lambda: model.fit(training.sort_by("sale_date"), gains=gains))
         # Adding 0 turns -0.0 into 0.0.
         distinct = [pc.count_distinct(pc.add(training[name], 0)).as_py() for name in names]
         keys = {name: pa.repeat(training[name][0], len(names)) for name in SERIES}
         rows = pa.table(keys | {"feature_name": names, "distinct_values": distinct, "gain": gains})
-        return rows[:0] if failure else rows
+        return rows.append_column("failure", pa.array([failure] * len(names), pa.string()))
 
     rows = model_rows(spread_series(history), model.features, cutoff).where("is_training AND status = 'ok'")
     gains = rows.select(*SERIES_DAY, "qty_sold", *names).groupBy(*SERIES).applyInArrow(measure, _GAINS)
+    gains = store_fits(gains, "feature-gains").where(F.isnull("failure")).drop("failure")
     series = Window.partitionBy(*SERIES)
     shares = gains.withColumn("importance", F.zeroifnull(F.try_divide("gain", F.sum("gain").over(series)))).drop("gain")
     return shares.withColumn("importance_rank", F.rank().over(series.orderBy(F.desc("importance"), "feature_name")))

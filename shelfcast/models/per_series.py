@@ -1,11 +1,9 @@
 """What all models that are fitted series by series have in common."""
 
-import logging
 from collections.abc import Callable
 from typing import TypeVar
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import SERIES
 from shelfcast.session import fixed_partitions
@@ -20,22 +18,23 @@ def spread_series(history: DataFrame) -> DataFrame:
     """Shuffle by series into a fixed number of partitions, which the windows and the fit then share.
 
     A fit costs far more than its few kilobytes suggest. Left alone, adaptive execution would merge partitions
-    by size and leave cores idle.
+    by size and leave cores idle. A table that is stored in as many buckets is not shuffled again.
     """
-    spark = history.sparkSession
-    partitions = max(fixed_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return history.repartition(partitions, *SERIES)
+    return history.repartition(series_partitions(history.sparkSession), *SERIES)
 
 
-def attempt(series: pa.Table, fit: Callable[[], Fitted]) -> tuple[Fitted | None, str | None]:
+def series_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the series are spread."""
+    return max(fixed_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def attempt(fit: Callable[[], Fitted]) -> tuple[Fitted | None, str | None]:
     """The result of one series' fit, or the reason why its data defeated it, so that other series go on.
 
-    A failure is also logged by the task, so that it is reported even by a query whose result has no place for it.
-    Faults of the machine, such as running out of memory, still fail the task and are retried by Spark.
+    The reason reaches the caller through `shelfcast.models.failures`. Faults of the machine, such as running out of
+    memory, still fail the task and are retried by Spark.
     """
     try:
         return fit(), None
     except (ArithmeticError, ValueError) as error:
-        failure, (store, product) = f"{type(error).__name__}: {error}", (series[name][0] for name in SERIES)
-        logging.getLogger(__name__).warning("No forecast for store %s, product %s: %s", store, product, failure)
-        return None, failure
+        return None, f"{type(error).__name__}: {error}"

@@ -36,10 +36,15 @@ class FittedForests:
         contexts = rows.groupBy(*SERIES).agg(F.collect_list("recent_day").alias("recent_days"), *medians)
         return cls(fit_forests(rows.where("is_training"), model), contexts, model, cutoff)
 
+    @property
+    def reach(self) -> int:
+        """How many rows the longest lag looks back."""
+        return _reach(self.model.features)
+
     def relevant_days(self, rows: DataFrame) -> DataFrame:
         """The `scoring_inputs` of those distinct rows that are scored, or that a scored row could look back on."""
         known, day = F.col("recent_days.sale_date"), F.col("sale_date")
-        beyond_reach = (F.size(known) >= _reach(self.model.features)) & (day < F.array_min(known))
+        beyond_reach = (F.size(known) >= self.reach) & (day < F.array_min(known))
         matters = is_after(self.cutoff) | ~(beyond_reach | F.array_contains(known, day))
         days = rows.join(self.contexts, SERIES).where(matters).withColumn("day", scoring_inputs(self.model.features))
         return days.select(*SERIES, "day.*").dropDuplicates(SERIES_DAY)
@@ -47,15 +52,17 @@ class FittedForests:
     def score(self, new_days: DataFrame, earlier_days: DataFrame) -> DataFrame:
         """The new days, and those earlier ones whose lags they shift, with ``pred`` if they are after the cutoff.
 
-        Both are `relevant_days`, and ``earlier_days`` holds all other days of the new ones' series.
+        Both are `relevant_days`. ``earlier_days`` must hold all other days within `reach` rows of a new one, each with
+        the ``pred`` that it had, which comes back as ``old_pred``.
         """
-        features, inputs = self.model.features, new_days.columns
+        features, inputs = self.model.features, [*new_days.columns, "old_pred"]
         touched = new_days.select(*SERIES).distinct()
         contexts = self.contexts.join(touched, SERIES, "left_semi")
-        old_days = earlier_days.select(inputs).unionByName(contexts.select(*SERIES, F.inline("recent_days")))
-        days = new_days.withColumn("is_new", F.lit(True)).unionByName(old_days.withColumn("is_new", F.lit(False)))
-        is_shifted = F.bool_or("is_new").over(by_date().rowsBetween(-_reach(features), 0)) & is_after(self.cutoff)
-        lagged = with_lags(spread_series(days), features)
+        days = new_days.withColumn("is_new", F.lit(True))
+        for old_days in (earlier_days, contexts.select(*SERIES, F.inline("recent_days"))):
+            days = days.unionByName(old_days.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        is_shifted = F.bool_or("is_new").over(by_date().rowsBetween(-self.reach, 0)) & is_after(self.cutoff)
+        lagged = with_lags(spread_series(days.withColumnRenamed("pred", "old_pred")), features)
         due = lagged.withColumn("is_due", F.col("is_new") | is_shifted).where("is_due")
         imputed = {name: F.coalesce(name, f"median_{name}") for name in features.measures}
         rows = with_indicators(due.join(contexts, SERIES).withColumns({"day": F.struct(*inputs)} | imputed), features)
@@ -72,5 +79,4 @@ def scoring_inputs(features: FeatureSet) -> Column:
 
 
 def _reach(features: FeatureSet) -> int:
-    """How many rows the longest lag looks back."""
     return max((LAGS[name][1] for name in features.measures if name in LAGS), default=0)

@@ -40,13 +40,17 @@ def daily_suppliers(vendor_rows: DataFrame) -> DataFrame:
 
 
 def enrich_vendor(history: DataFrame, vendor_rows: DataFrame) -> DataFrame:
-    """Take vendor and retailer from the vendor file, bridging ambiguous and missing days within the series.
+    """Take vendor and retailer from the vendor file, bridging ambiguous and missing days within the series."""
+    return fill_attributes(with_daily_suppliers(history, vendor_rows), SUPPLIERS)
+
+
+def with_daily_suppliers(history: DataFrame, vendor_rows: DataFrame) -> DataFrame:
+    """Each day with the vendor and retailer that the vendor file gives for it, null if it is ambiguous or missing.
 
     The file is reduced to one row per day first, so its repeats never multiply sales.
     """
     own = history.drop(*SUPPLIERS)
-    joined = own.join(daily_suppliers(vendor_rows), SERIES_DAY, "left").select(*own.columns, *SUPPLIERS)
-    return fill_attributes(joined, SUPPLIERS)
+    return own.join(daily_suppliers(vendor_rows), SERIES_DAY, "left").select(*own.columns, *SUPPLIERS)
 
 
 def enrich_route(history: DataFrame, routes: DataFrame) -> DataFrame:

@@ -1,48 +1,71 @@
 """The forecasting jobs: from an uploaded history to a backtest of every series, its charts and what-if answers."""
 
 import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
-from shelfcast.models import additive, forest, reports
+from shelfcast.models import additive, forest, reports, what_if
+from shelfcast.models.failures import failed_series, warn_of_failures
 from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST, ForestModel
+from shelfcast.models.per_series import series_partitions, spread_series
 from shelfcast.models.scenarios import score_scenarios
 from shelfcast.models.stored import FittedForests
 from shelfcast.operators.ordering import preview
 from shelfcast.operators.restocking import QUARTER_DAYS, restocking_list, stock_on_hand
-from shelfcast.operators.series import keep_active_series
-from shelfcast.operators.vendors import enrich_vendor
+from shelfcast.operators.series import fill_attributes, keep_active_series
+from shelfcast.operators.training import FeatureSet
+from shelfcast.operators.vendors import with_daily_suppliers
 from shelfcast.operators.views import view_totals
 from shelfcast.plans.run import JobRun
-from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, SERIES, VENDOR_INFO
+from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, SERIES, SERIES_DAY, SUPPLIERS, VENDOR_INFO
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.outputs import read_published
+from shelfcast.sources.outputs import read_published, receipt
 from shelfcast.sources.tables import as_history, read_table
 
 log = logging.getLogger(__name__)
 
 
 def forecast_upload(
-    spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF, model: ForestModel = SEASONAL_FOREST
+    spark: SparkSession,
+    upload_path: str,
+    output_dir: str,
+    cutoff: date = CUTOFF,
+    model: ForestModel = SEASONAL_FOREST,
+    keep_models: bool = False,
 ) -> JobRun:
     """Write ``forecast``, the forest backtest of every eligible series, and its first ten rows as ``preview``.
 
-    ``series_report`` gives every series' status and errors, or the reason why it was skipped or failed.
+    ``series_report`` gives every series' status and errors, or the reason why it was skipped or failed. With
+    ``keep_models`` the forests are stored too, at some 70 kB each, so that what-if questions can be put to them.
     """
-    history = as_history(read_table(spark, upload_path, MODEL_INPUT))
-    run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model=model)
-    forecast_stages(run, history, cutoff, model)
+    upload = read_table(spark, upload_path, MODEL_INPUT)
+    run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model=model, keep_models=keep_models)
+    forecast_stages(run, stage_by_series(run, as_history(upload)), cutoff, model, keep_models)
     return run
 
 
-def forecast_stages(run: JobRun, history: DataFrame, cutoff: date, model: ForestModel) -> DataFrame:
-    """Run the stages of `forecast_upload` as part of ``run`` and return the forecast."""
-    backtests = run.stage("predictions", forest.series_backtests(history, model, cutoff))
+def stage_by_series(run: JobRun, history: DataFrame, name: str = "series_history") -> DataFrame:
+    """Store a history in buckets of series, sorted by date.
+
+    The upload is thus read and deduplicated once. Features, fits and the join of their results back to the days all
+    work bucket by bucket, without a shuffle.
+    """
+    return run.stage(name, spread_series(history), buckets=series_partitions(history.sparkSession))
+
+
+def forecast_stages(
+    run: JobRun, history: DataFrame, cutoff: date, model: ForestModel, keep_models: bool = False
+) -> DataFrame:
+    """Run the stages of `forecast_upload` on a table from `stage_by_series`, and return the forecast."""
+    backtests = _stage_fits(run, "predictions", forest.series_backtests(history, model, cutoff, keep_forests=keep_models))
     _report_series(run, backtests)
-    forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests))
+    forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests), by_month=True)
+    if keep_models:
+        profiles = what_if.series_profiles(history, backtests, model.features, cutoff)
+        run.stage("series_profiles", profiles, features=asdict(model.features))
     first_rows = run.stage("preview", preview(forecast)).toArrow().to_pandas()
     log.info("The forecast begins:\n%s", first_rows.to_string(index=False, max_colwidth=24))
     return forecast
@@ -60,9 +83,10 @@ def study_inventory_forest(
     history = as_history(read_table(spark, history_path, MODEL_INPUT))
     vendors = read_table(spark, vendors_path, VENDOR_INFO)
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model=model)
-    backtests = run.stage("predictions", forest.series_backtests(history, model, cutoff, in_sample=True))
+    history = _supplied_history(run, history, vendors)
+    backtests = _stage_fits(run, "predictions", forest.series_backtests(history, model, cutoff, in_sample=True))
     _report_series(run, backtests)
-    run.stage("study", reports.inventory_forest_table(enrich_vendor(history, vendors), backtests))
+    run.stage("study", reports.inventory_forest_table(history, backtests))
     return run
 
 
@@ -73,9 +97,26 @@ def study_additive_model(
     history = as_history(read_table(spark, history_path, MODEL_INPUT))
     vendors = read_table(spark, vendors_path, VENDOR_INFO)
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model="additive")
-    models = run.stage("models", additive.backtest_models(history, cutoff))
-    _report_failures(run, models)
-    run.stage("study", reports.additive_table(enrich_vendor(history, vendors), models))
+    history = _supplied_history(run, history, vendors)
+    models = _stage_fits(run, "models", additive.backtest_models(history, cutoff))
+    run.stage("failed_series", failed_series(models))
+    run.stage("study", reports.additive_table(history, models))
+    return run
+
+
+def forecast_ranges(
+    spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF, width: float = additive.INTERVAL_WIDTH
+) -> JobRun:
+    """Write ``intervals``: a range around each test day's additive forecast, and how often the sales lie within it.
+
+    A range is meant to cover the share ``width`` of the days. Beside the table lie ``models`` and ``failed_series``.
+    """
+    sales = read_table(spark, upload_path, MODEL_INPUT).select(*SERIES_DAY, "qty_sold")
+    run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model="additive", width=width)
+    history = stage_by_series(run, as_history(sales))
+    models = _stage_fits(run, "models", additive.backtest_models(history, cutoff, width))
+    run.stage("failed_series", failed_series(models))
+    run.stage("intervals", additive.forecast_intervals(history, models))
     return run
 
 
@@ -86,8 +127,9 @@ def plan_restocking(spark: SparkSession, upload_path: str, output_dir: str, cuto
     """
     history = as_history(read_table(spark, upload_path, MODEL_INPUT))
     run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model="additive on the whole history")
-    models = run.stage("models", additive.fit_additive(keep_active_series(history, cutoff)))
-    _report_failures(run, models)
+    history = stage_by_series(run, history.select(*SERIES_DAY, "qty_sold", "inv_eod"))
+    models = _stage_fits(run, "models", additive.fit_additive(keep_active_series(history, cutoff)))
+    run.stage("failed_series", failed_series(models))
     run.stage("restocking", restocking_list(stock_on_hand(history), additive.days_ahead(models, QUARTER_DAYS)))
     return run
 
@@ -116,21 +158,46 @@ def answer_scenarios(
     return run
 
 
+def answer_from_forecast(spark: SparkSession, forecast_dir: str, scenarios_path: str, output_dir: str) -> JobRun:
+    """Write ``answers``: every what-if scenario put to the forests of a finished forecast, beside that forecast.
+
+    ``forecast_dir`` is the output folder of a forecast that kept its models. Nothing is fitted again.
+    """
+    profiles, forests = (Folder(spark, forecast_dir) / name for name in ("series_profiles", "predictions"))
+    # The profiles are written after the forecast, so they show that it was finished.
+    if not profiles.exists():
+        raise FileNotFoundError(f"{forecast_dir} holds no finished forecast with models. Forecast with --keep-models.")
+    scenarios, features = read_table(spark, scenarios_path, SCENARIOS), FeatureSet(**receipt(profiles)["features"])
+    run = JobRun(spark, output_dir, [profiles.path, scenarios_path])
+    answers = what_if.answer_from_forests(scenarios, read_published(profiles), read_published(forests), features)
+    run.stage("answers", answers)
+    return run
+
+
 def store_forests(
     spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF, model: ForestModel = SEASONAL_FOREST
 ) -> FittedForests:
     """The forests of `forecast_upload`, loaded from the output folder and fitted only if they aren't there yet."""
     fitted = FittedForests.fit(as_history(read_table(spark, upload_path, MODEL_INPUT)), model, cutoff)
     run = JobRun(spark, output_dir, [upload_path], cutoff=cutoff, model=model)
-    _report_failures(run, run.stage("forests", fitted.forests))
-    return FittedForests(run["forests"], run.stage("contexts", fitted.contexts), model, cutoff)
+    forests = _stage_fits(run, "forests", fitted.forests)
+    contexts = fitted.contexts.join(run.stage("failed_series", failed_series(forests)), SERIES, "left_anti")
+    return FittedForests(forests, run.stage("contexts", contexts), model, cutoff)
+
+
+def _supplied_history(run: JobRun, history: DataFrame, vendors: DataFrame) -> DataFrame:
+    """As `enrich_vendor`, stored by series. Gaps are bridged on reading, where that needs no shuffle."""
+    return fill_attributes(stage_by_series(run, with_daily_suppliers(history, vendors)), SUPPLIERS)
+
+
+def _stage_fits(run: JobRun, name: str, fits: DataFrame) -> DataFrame:
+    """Store one row per series in the buckets of its history, and warn the caller if any has failed."""
+    stored = run.stage(name, fits, buckets=series_partitions(fits.sparkSession))
+    warn_of_failures(run.folder / name)
+    return stored
 
 
 def _report_series(run: JobRun, backtests: DataFrame) -> None:
     report = run.stage("series_report", forest.backtest_report(backtests))
     if log.isEnabledFor(logging.INFO):
         log.info("Series by status: %s", dict(report.groupBy("status").count().collect()))
-
-
-def _report_failures(run: JobRun, models: DataFrame) -> None:
-    run.stage("failed_series", models.where(F.isnotnull("failure")).select(*SERIES, "failure"))

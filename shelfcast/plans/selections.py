@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import additive, forest, reports
+from shelfcast.models.failures import warn_of_failures
 from shelfcast.models.forest import INVENTORY_FOREST, ForestModel
 from shelfcast.operators.ordering import sort_rows
 from shelfcast.operators.series import is_after, requested_history
 from shelfcast.operators.vendors import enrich_vendor
-from shelfcast.operators.views import filter_dates, filter_selection, view_accuracy, view_totals
+from shelfcast.operators.views import filter_selection, view_accuracy, view_totals
 from shelfcast.plans.run import JobRun
 from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SERIES, SERIES_DAY, SERIES_LIST, VENDOR_INFO
 from shelfcast.sources.csv_files import SchemaError
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import read_published
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_days, read_table
 
 
 def view_upload(
@@ -31,7 +32,7 @@ def view_upload(
     products: Sequence[int] = (),
 ) -> JobRun:
     """Write ``view``: the upload's rows of the chosen dates, stores and products, numbered in date order."""
-    rows = filter_selection(filter_dates(read_table(spark, upload_path, MODEL_INPUT), start, end), stores, products)
+    rows = filter_selection(read_days(spark, upload_path, MODEL_INPUT, start, end), stores, products)
     run = JobRun(spark, output_dir, [upload_path], start=start, end=end, stores=stores, products=products)
     run.stage("view", sort_rows(rows, ["sale_date", *SERIES]))
     return run
@@ -52,10 +53,10 @@ def score_selections(
     """Write ``accuracy``: how far off a stored forecast is on the chosen test days, and which series errs most.
 
     There is one row for each saved view of ``picks_path``, or else one for the given stores and products. With
-    ``chart``, their daily actual and forecast units are written as ``view_totals``. Nothing is fitted again.
+    ``chart``, their daily actual and forecast units are written as ``view_totals``. Nothing is fitted again, and
+    only the chosen months of the forecast are opened.
     """
-    forecast = read_published(Folder(spark, forecast_path))
-    rows = filter_selection(filter_dates(forecast, start, end), stores, products)
+    rows = filter_selection(read_published(Folder(spark, forecast_path), start, end), stores, products)
     everything = spark.range(1).toDF("view_id").to(CHART_PICKS.schema)
     picks = read_table(spark, picks_path, CHART_PICKS) if picks_path else everything
     inputs = [forecast_path, picks_path] if picks_path else [forecast_path]
@@ -99,6 +100,8 @@ def study_named_series(
     if not history_only:
         backtests = run.stage("predictions", forest.series_backtests(history, model, cutoff, in_sample=True))
         models = run.stage("models", additive.backtest_models(history, cutoff))
+        for fits in ("predictions", "models"):
+            warn_of_failures(run.folder / fits)
         run.stage("series_report", _named_report(named, backtests, models))
         run.stage("study", _side_by_side(history, backtests, models))
     return run

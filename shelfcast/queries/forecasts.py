@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import additive, experiments, forest, reports, scenarios
 from shelfcast.models.baseline import last_week_forecast
+from shelfcast.models.failures import store_fits
 from shelfcast.models.forest import INVENTORY_FOREST, SEASONAL_FOREST
 from shelfcast.models.importance import feature_importance
 from shelfcast.models.pooled import pooled_forecast
+from shelfcast.models.stationarity import stationarity
 from shelfcast.operators import metrics, views
 from shelfcast.operators.metrics import METRICS
 from shelfcast.operators.ordering import preview
@@ -30,7 +32,6 @@ from shelfcast.schemas import (
     VENDOR_INFO,
 )
 from shelfcast.session import new_run_folder
-from shelfcast.sources.outputs import store_interim
 from shelfcast.sources.tables import load, load_history, table_path
 
 # The quarter ends at which the backtest is repeated.
@@ -69,8 +70,7 @@ def daily_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_chart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily actual against forecast totals for every saved view, all answered from one stored forecast."""
-    forecast = _seasonal_forecast(spark, data_dir).select(*SERIES_DAY, "qty_sold", "pred")
-    return views.view_totals(store_interim(forecast, "chart-forecast"), load(spark, data_dir, CHART_PICKS))
+    return views.view_totals(_seasonal_forecast(spark, data_dir), load(spark, data_dir, CHART_PICKS))
 
 
 def error_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,8 @@ def inventory_forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock-aware forest's totals against actual sales, to see whether it over- or under-forecasts."""
-    history = load_history(spark, data_dir)
-    return reports.forecast_bias(forest.backtest(history, INVENTORY_FOREST, CUTOFF, in_sample=True))
+    predictions = forest.backtest(load_history(spark, data_dir), INVENTORY_FOREST, CUTOFF, in_sample=True)
+    return reports.forecast_bias(predictions)
 
 
 def additive_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +165,26 @@ def stock_runout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.plan_restocking(spark, table_path(data_dir, MODEL_INPUT), output_dir)["restocking"]
 
 
+def what_if_from_stored_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scenario answered by the forests of a stored forecast, beside that day's forecast and the series' error."""
+    folder = new_run_folder(spark, "what-if")
+    forecasting.forecast_upload(spark, table_path(data_dir, MODEL_INPUT), folder, keep_models=True)
+    return forecasting.answer_from_forecast(spark, folder, table_path(data_dir, SCENARIOS), f"{folder}/asked")["answers"]
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80% range around each test day's additive forecast, for sizing safety stock, and how often it holds."""
+    output_dir = new_run_folder(spark, "intervals")
+    return forecasting.forecast_ranges(spark, table_path(data_dir, MODEL_INPUT), output_dir)["intervals"]
+
+
+def sales_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' sales return to a steady level or drift, which tells if its model needs a trend."""
+    return stationarity(load_history(spark, data_dir))
+
+
 def _seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest.backtest(load_history(spark, data_dir), SEASONAL_FOREST, CUTOFF).where(F.col("status") == "ok")
+    predictions = forest.backtest(load_history(spark, data_dir), SEASONAL_FOREST, CUTOFF)
+    days = predictions.where(F.col("status").isin("ok", "failed"))
+    stored = store_fits(days.select(*SERIES_DAY, "qty_sold", "pred", "residual", "failure"), "seasonal-forecast")
+    return stored.where(F.isnull("failure"))

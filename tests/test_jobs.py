@@ -1,9 +1,7 @@
 """Whole jobs: stopping and resuming them, and carrying on past a series that fails."""
 
 import logging
-import math
 from dataclasses import replace
-from itertools import count
 
 import pandas as pd
 import pytest
@@ -27,41 +25,10 @@ from shelfcast.schemas import (
     VENDOR_INFO,
 )
 from shelfcast.sources.csv_files import SchemaError
-from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import load, table_path
 from tests.odd_tables import line_with
-from tests.support import assert_same_rows, day, frame, series_rows, values, write_table
-
-
-class Stopped(Exception):
-    """Stands in for a job that is killed."""
-
-
-@pytest.fixture
-def stop_at_write(monkeypatch):
-    """Kills the job when it has written the files of its n-th table, just before the table appears."""
-    rename = Folder.rename_to
-
-    def arrange(number: int) -> None:
-        writes = count(1)
-
-        def rename_or_stop(draft: Folder, target: Folder) -> None:
-            if next(writes) == number:
-                raise Stopped
-            rename(draft, target)
-
-        monkeypatch.setattr(Folder, "rename_to", rename_or_stop)
-
-    return arrange
-
-
-@pytest.fixture
-def upload(tmp_path) -> str:
-    """A good series, one whose made-up infinite values defeat the models, and one that is too short."""
-    broken = series_rows([3] * 30 + [math.inf] + [3] * 9, test_days=5, store_id=2, tavg=math.inf)
-    rows = series_rows(range(40), test_days=5) + broken + series_rows([3] * 6, test_days=5, store_id=3)
-    return write_table(tmp_path, MODEL_INPUT, rows)
+from tests.support import Stopped, assert_same_rows, day, frame, series_rows, values, write_table
 
 
 def files_of(folder) -> dict:
@@ -248,3 +215,15 @@ def test_named_series_that_are_unknown_left_out_or_fail_are_reported(spark, uplo
     assert values(run["series_report"], "forest_status") == ["failed", "ok", "unknown"]
     assert values(run["series_report"], "additive_status") == ["failed", "left_out", "unknown"]
     assert values(run["study"], "store_id") == [2] * 40 + [3] * 6
+
+
+def test_a_selection_of_one_month_opens_only_that_month_of_a_forecast(spark, upload, tmp_path):
+    forecasting.forecast_upload(spark, upload, str(tmp_path))
+    # June's files are deliberately destroyed, so that opening one would fail.
+    june = list((tmp_path / "forecast" / "sale_month=202206").glob("*.parquet"))
+    assert june and all(path.write_text("unreadable") for path in june)
+    july = {"start": day(1), "end": day(31)}
+    scored = selections.score_selections(spark, f"{tmp_path}/forecast", f"{tmp_path}/scored", **july, chart=True)
+    assert scored["accuracy"].first().scored_rows == scored.row_counts["view_totals"] == 5
+    viewed = selections.view_upload(spark, f"{tmp_path}/forecast", f"{tmp_path}/viewed", **july)
+    assert values(viewed["view"], "qty_sold") == [35, 36, 37, 38, 39]

@@ -128,3 +128,19 @@ def test_importance_goes_to_the_feature_that_drives_sales(spark):
     history = frame(spark, MODEL_INPUT, rows + series_rows([3] * 40, test_days=5, store_id=2))
     first = feature_importance(history, CUTOFF).where("importance_rank = 1").orderBy("store_id")
     assert first.select("feature_name", "importance").collect() == [("tavg", 1), ("day_of_week_friday", 0)]
+
+
+def test_ranges_hold_their_share_of_noise_widen_with_a_restless_trend_and_ignore_test_sales(spark):
+    def ranges(rows):
+        history = frame(spark, MODEL_INPUT, rows)
+        return additive.forecast_intervals(history, additive.backtest_models(history, CUTOFF)).toPandas()
+
+    rng = random.Random(0)
+    steady = series_rows([50 + rng.gauss(0, 5) for _ in range(700)], test_days=200)
+    restless = series_rows([500 + abs(step % 160 - 80) + rng.random() for step in range(500)], 100, store_id=2)
+    found = ranges(steady + restless + series_rows([3] * 9, 2, store_id=3)).sort_values("sale_date")
+    widths = (found.yhat_upper - found.yhat_lower).groupby(found.store_id).agg(list)
+    assert widths[1][0] == pytest.approx(2 * 1.28 * 5, rel=0.15) and widths[3] == [0, 0]
+    assert found.groupby("store_id").coverage.first()[[1, 3]].tolist() == [pytest.approx(0.8, abs=0.07), 1]
+    assert widths[2] == sorted(widths[2]) and widths[2][-1] > 5 * widths[2][0]
+    assert sorted(ranges(with_other_test_sales(steady)).yhat_upper) == sorted(found[found.store_id == 1].yhat_upper)

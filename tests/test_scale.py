@@ -1,20 +1,20 @@
 """What lets the jobs grow: lean scans, shared shuffles, no pairwise joins, and hot keys that are spread out."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
+from shelfcast.models import experiments
 from shelfcast.operators import cleaning, joins, panel, vendors, views
+from shelfcast.plans import forecasting, run
 from shelfcast.queries.catalog import QUERIES
-from shelfcast.schemas import MODEL_INPUT, RAW_SALES, VENDOR_ROUTE
+from shelfcast.schemas import MODEL_INPUT, RAW_SALES, VENDOR_INFO, VENDOR_ROUTE
 from shelfcast.session import scoped_settings
-from shelfcast.sources.tables import load
-from tests.support import day, frame, series_rows
+from shelfcast.sources.tables import load, table_path
+from tests.support import counting_rows_read, day, frame, plan_of, series_rows
 
 
 @pytest.fixture(autouse=True)
@@ -29,12 +29,6 @@ def as_if_nothing_were_small(spark):
         yield
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
-
-
 def largest_task_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -74,7 +68,8 @@ def test_no_pairwise_join_forced_broadcast_or_row_at_a_time_python(spark, tiny_d
         ("series_lookup", 2),
     ],
 )
-def test_steps_along_a_series_share_one_shuffle(spark, tiny_dir, name, shuffles):
+def test_steps_along_a_series_share_one_shuffle(spark, tiny_dir, monkeypatch, name, shuffles):
+    monkeypatch.setattr(experiments, "store_fits", lambda fits, _: fits)
     assert plan_of(QUERIES[name](spark, tiny_dir)).count("Exchange ") == shuffles
 
 
@@ -128,11 +123,69 @@ def test_a_selection_reaches_the_scan(spark, tiny_dir):
     assert all(part in pushed for part in ("(sale_date,2022-07-01)", "In(store_id, [4,5])", "EqualTo(product_id,6)"))
 
 
-def test_only_the_lookup_rows_of_hot_keys_are_copied(spark, monkeypatch):
-    rows = spark.range(2000).selectExpr("if(id < 1000, 0, id) AS key")
+def test_only_the_lookup_rows_of_hot_keys_are_copied_and_as_often_as_their_output_needs(spark, monkeypatch):
+    rows = spark.range(10_000).selectExpr("CASE WHEN id < 8000 THEN 0 WHEN id < 8050 THEN 1 ELSE id END AS key")
+    lookup = rows.distinct().selectExpr("key", "explode(sequence(1, if(key = 1, 400, 1))) AS match")
     monkeypatch.setattr(joins, "null_safe_join", lambda salted, copies, *_: copies)
-    copies = joins.salted_join(rows, rows.distinct(), ["key"], nulls_match=True)
-    assert copies.groupBy("key").count().where("count > 1").collect() == [(0, joins.SALTS)]
+    copies = joins.salted_join(rows, lookup, ["key"], nulls_match=True).groupBy("key", "match").count()
+    assert sorted(copies.drop("match").where("count > 1").distinct().collect()) == [(0, 8), (1, 20)]
+
+
+def test_even_data_is_not_salted_however_large_its_keys(spark, sample_dir):
+    sizes = spark.range(500).selectExpr("id AS key", "1000000 + id * 1000 AS rows", "3 AS matches")
+    assert joins.salt_counts(sizes, ["key"]).collect() == []
+    sales = cleaning.distinct_sales(cleaning.keyed_rows(load(spark, sample_dir, RAW_SALES)))
+    units = cleaning.series_units(sales, CUTOFF).withColumn("matches", F.lit(1))
+    assert joins.salt_counts(units, cleaning.SERIES_ZIP).collect() == []
+
+
+def test_a_hundred_hot_series_are_all_spread_and_lose_no_row(spark):
+    series = spark.range(1000).selectExpr("id AS store_id", "1L AS product_id", "7L AS vendor_id")
+    history = series.withColumn("sale_date", F.explode(F.sequence(F.lit(day(1)), F.lit(day(100)))))
+    routes = series.selectExpr("*", "explode(sequence(1, if(store_id < 100, 80, 1))) AS route_id", "'' AS vendor_name")
+    routed = vendors.enrich_route(history, routes).withColumn("task", F.spark_partition_id())
+    found = routed.groupBy("store_id").agg(F.count("*"), F.count_distinct("task") > 3).collect()
+    assert sorted(found) == [(store, 8000, True) if store < 100 else (store, 100, False) for store in range(1000)]
+
+
+@pytest.mark.parametrize("operator", [cleaning.clean_sales, panel.daily_panel])
+def test_cleaning_scans_once_and_shuffles_only_summaries_by_zip_code(spark, tiny_dir, operator):
+    raw = load(spark, tiny_dir, RAW_SALES)
+    rows = operator(raw, CUTOFF)
+    pending, by_zip = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if re.match(r"Exchange hashpartitioning\((coalesce\()?store_zip", node.simpleString(100)):
+            by_zip += node.schema().fieldNames()
+    assert by_zip and not {"sale_date", "product_name"} & set(by_zip)
+    with counting_rows_read(spark) as read:
+        rows.collect()
+    assert sum(read) == raw.count()
+
+
+@pytest.mark.parametrize(
+    "job, inputs, fits, table",
+    [
+        (forecasting.forecast_upload, [MODEL_INPUT], "predictions", "forecast"),
+        (forecasting.study_inventory_forest, [MODEL_INPUT, VENDOR_INFO], "predictions", "study"),
+        (forecasting.study_additive_model, [MODEL_INPUT, VENDOR_INFO], "models", "study"),
+    ],
+)
+def test_a_forecast_reads_its_upload_once_and_never_shuffles_it_again(
+    spark, tiny_dir, tmp_path, monkeypatch, job, inputs, fits, table
+):
+    plans, publish = {}, run.publish
+
+    def note_and_publish(rows, target, *arguments, **options):
+        plans[target.path.rpartition("/")[2]] = plan_of(rows)
+        publish(rows, target, *arguments, **options)
+
+    monkeypatch.setattr(run, "publish", note_and_publish)
+    job(spark, *[table_path(tiny_dir, table) for table in inputs], str(tmp_path))
+    assert len(re.findall("FileScan.*model_input.parquet", "".join(plans.values()))) == 1
+    assert "Exchange" not in plans[fits] + plans[table]
+    assert spark.catalog.listTables() == []
 
 
 def test_a_hot_key_is_split_even_when_its_lookup_comes_from_an_aggregate(spark):
