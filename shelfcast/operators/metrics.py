@@ -9,6 +9,9 @@ from shelfcast.operators.series import whole_series
 
 METRICS = ["rmse", "mae", "wmape"]
 
+# The sums from which the metrics follow. Unlike those, they can be added to and taken from.
+ERROR_SUMS = ["scored_rows", "actual_units", "pred_units", "missed_rows", "absolute_error", "squared_error"]
+
 # The levels of error_rollup below the total, and the column that each groups by.
 ROLLUP_LEVELS = {"state": "store_state", "store": "store_id", "product": "product_id"}
 
@@ -43,6 +46,27 @@ def error_metrics(over: WindowSpec | None = None, *, finite: bool = True) -> lis
     return [rmse(residual, over).alias("rmse"), mae(residual, over).alias("mae"), ratio.alias("wmape")]
 
 
+def error_terms(prediction: Column) -> dict[str, Column]:
+    """What a row with this prediction adds to each of the `ERROR_SUMS`: nothing if it is null."""
+    error = F.abs(prediction - F.col("qty_sold"))
+    terms = [F.lit(1), F.col("qty_sold"), prediction, (error > 0).cast("int"), error, error * error]
+    return {name: F.when(prediction.isNotNull(), term).otherwise(0) for name, term in zip(ERROR_SUMS, terms)}
+
+
+def metrics_of_sums() -> list[Column]:
+    """The `error_metrics` from columns of `ERROR_SUMS`.
+
+    Taking errors out again can leave a trace of rounding, so the count of missed rows decides whether there is any.
+    """
+    absolute, squared = (
+        F.when(F.col("missed_rows") > 0, F.abs(name)).otherwise(0.0) for name in ("absolute_error", "squared_error")
+    )
+    mean = F.try_divide(absolute, "scored_rows")
+    root = F.greatest(F.sqrt(F.try_divide(squared, "scored_rows")), mean)
+    ratio = cap_infinite(error_ratio(absolute, F.col("actual_units")))
+    return [root.alias("rmse"), mean.alias("mae"), ratio.alias("wmape")]
+
+
 def attach_metrics(history: DataFrame, *, finite: bool = True) -> DataFrame:
     """Repeat each series' metrics on all its rows, scored or not."""
     return history.select("*", *error_metrics(whole_series(), finite=finite))

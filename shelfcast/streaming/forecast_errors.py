@@ -1,39 +1,83 @@
 """A live table of each series' forecast error, scored with forests that were fitted beforehand."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.stored import FittedForests
-from shelfcast.operators.metrics import error_metrics, stitch_forecast
+from shelfcast.models.stored import FittedForests, scoring_inputs
+from shelfcast.operators.metrics import ERROR_SUMS, error_terms, metrics_of_sums
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import RARELY, KeyedTable
+from shelfcast.sources.outputs import read_published, store_interim
 from shelfcast.streaming.live_table import LiveTable, keep_current
 
+_WORKING_COLUMNS = ["missed_rows", "absolute_error", "squared_error", "last_days"]
+_BEFORE_ALL_DAYS = "0001-01-01"
+
 
 def track_forecast_errors(
     days: DataFrame, forests: FittedForests, output_dir: str, interval: str | None = None
 ) -> LiveTable:
     """Keep each series' error over its days after the cutoff current, from a stream of days in any order.
 
-    Each day's prediction is stored in ``days`` of the output folder. A late day shifts the lags of the seven rows
-    after it, so those are scored again with it, and no others. The errors are then summed from the stored days.
+    The table holds each series' running sums and its last week, which is all that the next days need. So a batch of
+    days in order costs the same however many were scored before. Each day's prediction is also stored, in ``days`` of
+    the output folder. A late day shifts the lags of the seven rows after it: those are read back and scored again,
+    and their earlier errors are taken out of the sums.
     """
-    scored = KeyedTable(Folder(days.sparkSession, output_dir) / "days", SERIES_DAY)
+    scored = KeyedTable(Folder(days.sparkSession, output_dir) / "days", SERIES_DAY, snapshot_every=RARELY)
 
-    def running_errors(batch: DataFrame, _: KeyedTable, number: int) -> DataFrame:
-        touched = batch.select(*SERIES).distinct()
+    def running_errors(batch: DataFrame, table: KeyedTable, number: int) -> DataFrame:
+        states = table.read() if table.versions() else None
         if number not in scored.versions():
             arrived = forests.relevant_days(batch)
-            earlier = scored.read(only=touched) if scored.versions() else arrived.limit(0)
-            scored.merge(forests.score(arrived.join(earlier, SERIES_DAY, "left_anti"), earlier), number)
-        rows = stitch_forecast(scored.read(only=touched).where(F.isnotnull("pred")), F.col("pred"))
-        return rows.groupBy(*SERIES).agg(
-            F.count("*").alias("scored_rows"),
-            F.max("sale_date").alias("last_date"),
-            F.sum("qty_sold").alias("actual_units"),
-            F.sum("pred").alias("pred_units"),
-            *error_metrics(),
-        )
-
-    return keep_current(days, SERIES, output_dir, interval, running_errors)
+            earlier = arrived.limit(0).withColumn("pred", F.lit(None).cast("double"))
+            if states is not None:
+                arrived = store_interim(arrived, "arrived-days")
+                earlier = _earlier_days(arrived, states, scored, forests)
+            rescored = forests.score(arrived.join(earlier, SERIES_DAY, "left_anti"), earlier)
+            scored.merge(rescored.withColumn("batch", F.lit(number)), number)
+        return _add_changes(states, read_published(scored.at(number)).where(F.col("batch") == number), forests)
+
+    return replace(keep_current(days, SERIES, output_dir, interval, running_errors), working=_WORKING_COLUMNS)
+
+
+def _earlier_days(arrived: DataFrame, states: DataFrame, scored: KeyedTable, forests: FittedForests) -> DataFrame:
+    """The days seen before that the arrived ones could repeat, look back on or shift, with their ``pred``."""
+    first_day, cutoff = F.col("first_day"), F.lit(forests.cutoff)
+    # Lags count rows, so they reach back by as many more days as the series has missed.
+    missing_days = F.datediff("last_date", cutoff) - F.col("scored_rows").cast("int")
+    reached = F.date_sub(first_day, forests.reach + missing_days)
+    is_late = first_day <= F.array_max("last_days.sale_date")
+    since = F.when(is_late, F.when(reached > cutoff, reached).otherwise(F.lit(_BEFORE_ALL_DAYS).cast("date")))
+    touched = arrived.groupBy(*SERIES).agg(F.min("sale_date").alias("first_day")).join(states, SERIES)
+    touched = touched.withColumn("since", since)
+
+    on_time = touched.where(F.isnull("since")).select(*SERIES, F.inline("last_days"))
+    earlier = on_time.withColumn("pred", F.lit(None).cast("double"))
+    if earliest := touched.agg(F.min("since").cast("string")).first()[0]:
+        recent = scored.read().where(F.col("sale_date") >= earliest).join(touched.select(*SERIES, "since"), SERIES)
+        earlier = earlier.union(recent.where(F.col("sale_date") >= F.col("since")).select(earlier.columns))
+    return earlier
+
+
+def _add_changes(states: DataFrame | None, changes: DataFrame, forests: FittedForests) -> DataFrame:
+    """The new state of each series that has scored or rescored days, whose ``old_pred`` is retracted."""
+    added, retracted = (error_terms(F.col(name)) for name in ("pred", "old_pred"))
+    parts = changes.groupBy(*SERIES).agg(
+        *[F.sum(added[name] - retracted[name]).alias(name) for name in ERROR_SUMS],
+        F.max(F.when(F.isnotnull("pred"), F.col("sale_date"))).alias("last_date"),
+        _latest(F.collect_list(scoring_inputs(forests.model.features)), forests.reach),
+    )
+    if states is not None:
+        parts = parts.union(states.join(changes, SERIES, "left_semi").select(parts.columns))
+    count, *sums = (F.sum(name).alias(name) for name in ERROR_SUMS)
+    last_days = _latest(F.array_distinct(F.flatten(F.collect_list("last_days"))), forests.reach)
+    summed = parts.groupBy(*SERIES).agg(count, F.max("last_date").alias("last_date"), *sums, last_days)
+    return summed.select("*", *metrics_of_sums())
+
+
+def _latest(days: Column, count: int) -> Column:
+    return F.slice(F.sort_array(days, asc=False), 1, max(count, 1)).alias("last_days")

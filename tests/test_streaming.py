@@ -1,6 +1,7 @@
 """Live tables under late and repeated rows, and under stops at the worst moments."""
 
 import random
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,17 @@ from shelfcast.sources.tables import table_path
 from shelfcast.streaming import sales
 from shelfcast.streaming.forecast_errors import track_forecast_errors
 from shelfcast.streaming.weather import track_city_weather
-from tests.support import arrow_rows, assert_same_rows, day, frame, run_sql, series_rows, values, write_table
+from tests.support import (
+    arrow_rows,
+    assert_same_rows,
+    counting_rows_read,
+    day,
+    frame,
+    run_sql,
+    series_rows,
+    values,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -102,6 +113,37 @@ def test_errors_are_those_of_the_backtest_when_the_first_days_come_last(spark, a
     assert_same_rows(errors.select("pred_units", *METRICS), backtest.select("pred_units", *METRICS))
 
 
+def test_running_errors_follow_shuffled_and_repeated_days_with_gaps(spark, arrive, output_dir, tmp_path):
+    rng = random.Random(2)
+    days = [row for store in (1, 2, 3) for row in series_rows(rng.choices(range(20), k=200), 70, store_id=store)]
+    days = [row for row in days if rng.random() < 0.8] + series_rows([0] * 60, 10, store_id=4)
+    forests = store_forests(spark, write_table(tmp_path, MODEL_INPUT, days), str(tmp_path / "forests"))
+    lateness = {1: 0, 2: 12, 3: 200, 4: 5}
+    due = [(row["sale_date"] - CUTOFF).days + rng.randint(0, lateness[row["store_id"]]) for row in days]
+    for low, high in pairwise([-999, 5, 45, 60, 999]):
+        arriving = [row for row, at in zip(days, due) if low < at <= high]
+        stream = arrive(MODEL_INPUT, arriving + [row for row, at in zip(days, due) if at == low and row["store_id"] > 1])
+    columns = ["store_id", "pred_units", *METRICS]
+    backtest = forest.series_report(forest.backtest(frame(spark, MODEL_INPUT, days), forests.model, CUTOFF))
+    assert_same_rows(track_forecast_errors(stream, forests, output_dir).result().select(columns), backtest.select(columns))
+
+
+def test_a_batch_of_new_days_reads_the_same_however_many_were_scored_before(spark, tmp_path):
+    days, reads = series_rows([step % 9 for step in range(700)], test_days=301), []
+    forests = store_forests(spark, write_table(tmp_path, MODEL_INPUT, days), str(tmp_path / "forests"))
+    for scored in (30, 300):
+        inbox = tmp_path / f"inbox{scored}"
+        inbox.mkdir()
+        for name, arriving in (("earlier", days[399 : 399 + scored]), ("next", [days[399 + scored]])):
+            pq.write_table(arrow_rows(MODEL_INPUT, arriving), inbox / f"{name}.parquet")
+            with counting_rows_read(spark) as read:
+                live = track_forecast_errors(read_stream(spark, str(inbox), MODEL_INPUT), forests, f"{inbox}-live")
+                errors = live.result()
+        assert values(errors, "scored_rows") == [scored + 1]
+        reads.append(sum(read))
+    assert 0 < reads[0] == reads[1] < 30
+
+
 @pytest.mark.parametrize("batches", [3, 18])
 def test_a_replay_gives_the_same_table_in_few_batches_or_enough_for_a_snapshot(spark, tiny_dir, output_dir, batches):
     days = replay(spark, table_path(tiny_dir, MODEL_INPUT), MODEL_INPUT, batches)
