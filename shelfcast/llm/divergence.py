@@ -114,7 +114,7 @@ def _merged(partials: list[pa.Table]) -> list[pa.RecordBatch]:
 
 
 def _source_totals(counts: DataFrame, kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each source's ``occurrences`` of kept terms, with its language's ``terms``, ``lang_occurrences`` and ``sources``."""
+    """Each source's ``occurrences`` of kept terms, and its language's ``terms``, ``sources`` and occurrences."""
     own = kept.groupBy(*_GROUP).agg(F.sum("count").alias("occurrences"))
     sources = stage(counts.select(*_GROUP).distinct().join(own, _GROUP, "left"), "sources")
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_occurrences"))
@@ -123,7 +123,7 @@ def _source_totals(counts: DataFrame, kept: DataFrame, vocabulary: DataFrame) ->
 
 
 def _distances(used: DataFrame, unused: DataFrame, shard_terms: int, block_sources: int) -> DataFrame:
-    """The distance of every source to every other, from the ``p`` of its ``used`` terms and that of an ``unused`` one."""
+    """Every source's distance to every other, from the ``p`` of its ``used`` terms and of an ``unused`` one."""
     shards = F.greatest(F.ceil(F.col("terms") / shard_terms), F.lit(1))
     blocks = F.ceil(F.col("sources") / block_sources)
     cells = used.withColumn("shard", F.pmod(F.xxhash64("term"), shards))

@@ -1,6 +1,7 @@
 """Replaying and rendering chats, by hand-worked cases and exact round trips. All turns are made up for the tests."""
 
 import hashlib
+import random
 
 import pyarrow as pa
 import pytest
@@ -79,3 +80,22 @@ def test_the_query_makes_a_round_trip(spark, tiny_dir):
     texts = whole_texts(formatted_conversations(spark, tiny_dir))
     parsed = {conv_id: list(map(list, Template().parse(text))) for conv_id, text in texts.items()}
     assert parsed == {row["conv_id"]: row["said"] for row in source.to_pylist()}
+
+
+def test_random_logs_in_many_parts_give_what_one_pass_over_them_does(spark):
+    chance, log, expected = random.Random(0), [], {}
+    for conv_id in range(40):
+        turns = {}
+        for seq in range(30):
+            turn, text = chance.randrange(12), f"<{seq}>"
+            (kind,) = chance.choices(["message", "delta", "edit", "regenerate"], [4, 6, 2, 1])
+            log += [(conv_id, seq, turn, kind, "user", text)] * chance.choice([1, 1, 2])
+            said = turns.get(turn, [])
+            kept = said if kind == "message" else said[:-1]
+            turns[turn] = [*kept, "".join(said[-1:]) + text if kind == "delta" else text]
+            turns = {at: texts for at, texts in turns.items() if kind != "regenerate" or at <= turn}
+        expected[conv_id] = "".join(f"### user: {text}</turn>\n" for turn in sorted(turns) for text in turns[turn])
+    chance.shuffle(log)
+    events = spark.createDataFrame(log, "conv_id long, seq long, turn long, kind string, role string, text string")
+    parts = sorted(render_conversations(events, part_turns=3).collect())
+    assert {key: "".join(part.text for part in parts if part.conv_id == key) for key in expected} == expected

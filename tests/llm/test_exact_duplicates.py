@@ -1,6 +1,7 @@
 """Exact deduplication against hand-worked cases and SQL."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,12 @@ def test_no_documents(spark):
 
 def test_the_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(exact_duplicate_groups(spark, sample_dir), run_sql(EXACT_DUPLICATE_GROUPS, sample_dir))
+
+
+def test_random_texts_are_grouped_as_by_comparing_all_pairs(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aé \t\n", k=chance.randrange(7))) for _ in range(400)]
+    for row in records(mark_exact_duplicates(documents(spark, enumerate(texts)))):
+        equal = [key for key, text in enumerate(texts) if "".join(text.split()) == "".join(row["text"].split())]
+        keeper = max(equal, key=lambda key: len(texts[key]))
+        assert (row["keep_id"], row["group_size"], row["kept"]) == (keeper, len(equal), keeper == row["doc_id"])

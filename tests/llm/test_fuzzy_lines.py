@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.llm import frames, fuzzy_lines
 from shelfcast.llm.fuzzy_lines import MAX_BANDS, band_buckets, remove_repeated_lines
+from shelfcast.llm.queries import documents_without_repeated_lines
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -97,3 +98,10 @@ def test_no_documents_and_no_python(spark, monkeypatch):
     cleaned = remove_repeated_lines(documents(spark, []))
     assert not runs_python(cleaned)
     assert cleaned.collect() == []
+
+
+def test_the_query_cleans_a_stored_table(spark, tmp_path):
+    rows = [(key, f"{prose(key, 20)}\n{edited(prose(99, 60), 1, key)}\nSubscribe") for key in range(12)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row.text for row in documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert found == {doc_id: "\n".join(lines) for (doc_id, _), lines in brute_force(rows).items()}

@@ -35,6 +35,7 @@ PAGES = {
     "<svg><title/><desc>no</desc><text>yes</text></svg></body></html> after": "yes after",
     "<script>never closed": "",
 }
+WIDTH_AND_ROW_SPAN = st.tuples(st.integers(1, 9), st.integers(1, 3))
 PIECES = "<p> </p> <b> </b> <li> <ul> </ul> <table> </table> <tr> <td> </td> <tbody> <pre> </div> <h1> <br> <dd> word"
 
 
@@ -55,7 +56,7 @@ def test_endless_nesting(opening):
 
 
 @pytest.mark.parametrize("opening", ["<div>", "<font>", "<table><td>"])
-@pytest.mark.parametrize("page", ["a<div hidden><p>secret</div>", "<table><tr><td>a<td>b<tr><td>c<td>d</table><ol><li>e<li>f"])
+@pytest.mark.parametrize("page", ["a<div hidden><p>secret</div>", "<table><td>a<td>b<tr><td>c</table><ol><li>e<li>f"])
 def test_depth_changes_nothing(opening, page):
     assert visible_text(opening * 1000 + page) == visible_text(page)
 
@@ -68,7 +69,7 @@ def test_a_long_cell_is_wrapped_and_keeps_its_table_aligned():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.tuples(st.integers(1, 9), st.integers(1, 3)), min_size=1, max_size=5), min_size=1, max_size=6))
+@given(st.lists(st.lists(WIDTH_AND_ROW_SPAN, min_size=1, max_size=5), min_size=1, max_size=6))
 def test_cells_stand_where_a_full_grid_puts_them(rows):
     taken, cells, page = set(), {}, "<table>"
     for number, row in enumerate(rows):
@@ -79,7 +80,7 @@ def test_cells_stand_where_a_full_grid_puts_them(rows):
             taken |= {(number + step, column) for step in range(height)}
     widths = [max((width for (_, at), width in cells.items() if at == column), default=0) + 3 for column in range(99)]
     lines = visible_text(page).split("\n")
-    found = [(number, text.start(), len(text[0])) for number, line in enumerate(lines) for text in re.finditer("x+", line)]
+    found = [(at, text.start(), len(text[0])) for at, line in enumerate(lines) for text in re.finditer("x+", line)]
     assert found == [(number, sum(widths[:column]), width) for (number, column), width in cells.items()]
 
 

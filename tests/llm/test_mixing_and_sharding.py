@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.mixing import fixed_weights, mix_sources, poisson_quantile, repetition_rates, tempered_weights
-from shelfcast.llm.queries import shard_manifest
+from shelfcast.llm.queries import mixed_documents, shard_manifest
 from shelfcast.llm.sharding import assign_shards, draw_hypergeometric, matrix_row
+from shelfcast.llm.tables import load
 from tests.llm.support import assert_clashing_columns_survive, documents, records, runs_python, with_clashing_columns
 from tests.support import run_sql
 
@@ -55,6 +56,16 @@ def test_the_mix_reaches_its_weights_whatever_the_partitioning(spark):
     assert not runs_python(mix)
 
 
+def test_the_query_repeats_each_document_as_plain_arithmetic_does(spark, tiny_dir):
+    docs = records(load(spark, tiny_dir, "documents").withColumn("hash", F.xxhash64(F.lit(0), "doc_id", "text")))
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(doc["text"])
+    rates = {source: sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[source]) for source in sizes}
+    expected = Counter({doc["doc_id"]: exact_quantile(doc["hash"] / 2**64 % 1, rates[doc["source"]]) for doc in docs})
+    assert Counter(row["doc_id"] for row in records(mixed_documents(spark, tiny_dir))) == expected
+
+
 def test_tempered_rates(spark):
     docs = documents(spark, [(1, "x" * 1_000_000, "large"), (2, "x" * 10_000, "small")])
     rates = {row.source: row.rate for row in repetition_rates(docs, tempered_weights(0.5)).collect()}

@@ -20,8 +20,10 @@ SECRET = "made up"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "date": ["1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "18/11/1999"],
-    "email": ["Jo.Doe-99@example.com", "jo.doe-99@Example.com", "éa.1@mail.example.org", "Иван.петров@example.com",
-              "王小明@example.com", "İßςΣ7@example.com"],
+    "email": [
+        *("Jo.Doe-99@example.com", "jo.doe-99@Example.com", "éa.1@mail.example.org"),
+        *("Иван.петров@example.com", "王小明@example.com", "İßςΣ7@example.com"),
+    ],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ip_address": ["192.0.2.44", "203.0.113.255"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "202 555 0143", "+33 (0)1 23 45 67 89"],
@@ -125,7 +127,8 @@ def test_random_values_beside_other_numbers_get_the_pseudonyms_that_they_get_alo
     texts = {text for case in cases for text in (case[1], "".join(case))}
     replaced = pseudonymise(documents(spark, [(None, text, text) for text in texts]), SECRET)
     new = {row["source"]: row["text"] for row in records(replaced)}
-    assert [case for case in cases if new[case[1]] == case[1] or new["".join(case)] != case[0] + new[case[1]] + case[2]] == []
+    for before, value, after in cases:
+        assert new[value] != value and new[before + value + after] == before + new[value] + after
 
 
 def test_dates_that_are_read_day_first_never_merge_with_others(spark):

@@ -56,8 +56,9 @@ def test_scores_are_the_softmax_of_the_mean_embedding(model):
         return [value % toxicity.BUCKETS for value in hashes]
 
     texts, vectors = [insulting(1, MISSPELT), "scoundrel né", prose(2, 9)], dict(zip(model.buckets, model.embeddings))
+    unknown = np.zeros(toxicity.DIMENSIONS)
     for text, score in zip(texts, model.scores(pa.array(texts))):
-        bag = [vectors.get(bucket, np.zeros(toxicity.DIMENSIONS)) for word in text.lower().split() for bucket in buckets(word)]
+        bag = [vectors.get(bucket, unknown) for word in text.lower().split() for bucket in buckets(word)]
         odds = np.exp(sum(bag) / (len(bag) + toxicity.PADDING) @ model.output + model.bias)
         assert score == pytest.approx(odds[1] / odds.sum())
 
