@@ -90,7 +90,8 @@ def forecast_intervals(history: DataFrame, models: DataFrame) -> DataFrame:
     such days. Noise and drift are independent, so their margins add up as squares.
     """
     rows = with_components(history.join(models.where(F.isnull("failure")), SERIES).where(is_after(F.col("last_date"))))
-    centre, drift = F.col("trend") + F.col("seasonal"), F.col("drift") * F.pow(F.datediff("sale_date", "last_date"), 1.5)
+    centre = F.col("trend") + F.col("seasonal")
+    drift = F.col("drift") * F.pow(F.datediff("sale_date", "last_date"), 1.5)
     bounds = {
         "yhat_lower": clamp_nonnegative(centre - F.hypot("noise_below", drift)),
         "yhat_upper": clamp_nonnegative(centre + F.hypot("noise_above", drift)),

@@ -17,7 +17,7 @@ from shelfcast.sources.outputs import publish_once, read_published, receipt
 
 
 class FailedSeriesWarning(UserWarning):
-    """Some series could not be fitted, and the others went on. ``failures`` has their ids and each one's ``failure``."""
+    """Some series could not be fitted, and the others went on. ``failures`` has their ids and the reasons."""
 
     def __init__(self, message: str, failures: DataFrame):
         super().__init__(message)

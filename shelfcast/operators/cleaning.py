@@ -70,7 +70,7 @@ def kept_days(rows: DataFrame, cutoff: date, *aggregates: Column) -> DataFrame:
 
 
 def series_units(sales: DataFrame, cutoff: date) -> DataFrame:
-    """From `distinct_sales`, one row for each series and zip code, with its ``rows`` and whether any of them ``is_kept``.
+    """From `distinct_sales`, one row per series and zip code, with its ``rows`` and whether any ``is_kept``.
 
     ``qty_sold`` is the total of the kept rows, and ``dropped_days`` lists the days with two vendors.
     """

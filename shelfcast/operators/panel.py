@@ -49,7 +49,7 @@ def trial_panel(raw: DataFrame, cutoff: date, count: int) -> DataFrame:
 
 
 def build_daily_panel(keyed: DataFrame, cutoff: date, units: DataFrame | None = None) -> DataFrame:
-    """The panel of the series whose `keyed_rows` are given, with ``zip_units`` if the `kept_units` of their zips are too.
+    """The panel of some series' `keyed_rows`, with ``zip_units`` if the `kept_units` of their products are given.
 
     One aggregate both merges the rows of a day and decides whether cleaning keeps it. The windows then run before
     days are added, on about half as many rows.
@@ -67,7 +67,7 @@ def build_daily_panel(keyed: DataFrame, cutoff: date, units: DataFrame | None =
 
 
 def with_every_morning(days: DataFrame) -> DataFrame:
-    """Add morning stock and the missing days. Nothing moves on those, so they open and close with the stock of before."""
+    """Add morning stock and the missing days. Nothing moves on those, so they keep the last closing stock."""
     return densify_daily(morning_inventory(days), _NO_MOVEMENTS | {"inv_morn": F.col("inv_eod")})
 
 

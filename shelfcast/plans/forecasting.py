@@ -60,7 +60,8 @@ def forecast_stages(
     run: JobRun, history: DataFrame, cutoff: date, model: ForestModel, keep_models: bool = False
 ) -> DataFrame:
     """Run the stages of `forecast_upload` on a table from `stage_by_series`, and return the forecast."""
-    backtests = _stage_fits(run, "predictions", forest.series_backtests(history, model, cutoff, keep_forests=keep_models))
+    fits = forest.series_backtests(history, model, cutoff, keep_forests=keep_models)
+    backtests = _stage_fits(run, "predictions", fits)
     _report_series(run, backtests)
     forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests), by_month=True)
     if keep_models:
@@ -105,7 +106,11 @@ def study_additive_model(
 
 
 def forecast_ranges(
-    spark: SparkSession, upload_path: str, output_dir: str, cutoff: date = CUTOFF, width: float = additive.INTERVAL_WIDTH
+    spark: SparkSession,
+    upload_path: str,
+    output_dir: str,
+    cutoff: date = CUTOFF,
+    width: float = additive.INTERVAL_WIDTH,
 ) -> JobRun:
     """Write ``intervals``: a range around each test day's additive forecast, and how often the sales lie within it.
 

@@ -76,6 +76,10 @@ class PanelStore:
         after, latest = self.panel(), self._days.versions()[-1]
         return continuation.compare_panels(self.panel(latest - 1) if latest > 1 else after.limit(0), after)
 
+    def closings(self) -> DataFrame:
+        """Where every series stands, read from the states alone; see `closing_report`."""
+        return continuation.closing_report(self._states(self._days.versions()[-1]), self.cutoff)
+
     def manifest(self) -> Manifest | None:
         """Which version of each file the panel reflects, or None before the first load."""
         applied = self._days.versions()
@@ -109,7 +113,9 @@ class PanelStore:
         days = store_interim(continuation.merged_days(rows), "merged-days")
         new = continuation.continued_days(starts, days)
         closed = untouched.unionByName(continuation.continued_states(starts, days))
-        self._days.merge(new if undone is None else differences(undone, new, SERIES_DAY), number, states=closed)
+        changes = new if undone is None else differences(undone, new, SERIES_DAY)
+        # In order of months, Parquet's statistics let a later load skip the earlier ones.
+        self._days.merge(changes.sortWithinPartitions(month_of(F.col("sale_date")), *SERIES_DAY), number, states=closed)
 
     def _load(self, number: int) -> Folder:
         return self._raw / f"load={number}"

@@ -167,9 +167,9 @@ def stock_runout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def what_if_from_stored_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario answered by the forests of a stored forecast, beside that day's forecast and the series' error."""
-    folder = new_run_folder(spark, "what-if")
+    folder, questions = new_run_folder(spark, "what-if"), table_path(data_dir, SCENARIOS)
     forecasting.forecast_upload(spark, table_path(data_dir, MODEL_INPUT), folder, keep_models=True)
-    return forecasting.answer_from_forecast(spark, folder, table_path(data_dir, SCENARIOS), f"{folder}/asked")["answers"]
+    return forecasting.answer_from_forecast(spark, folder, questions, f"{folder}/asked")["answers"]
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfcast.plans import preparation
 from shelfcast.plans.refresh import PanelStore
 from shelfcast.schemas import RAW_SALES, SERIES_DAY, STATION_WEATHER, STATIONS
 from shelfcast.session import new_run_folder
+from shelfcast.sources.outputs import read_published
 from shelfcast.sources.tables import load, table_path
 
 # How many series a trial run of the panel covers.
@@ -19,6 +20,9 @@ TRIAL_SERIES = 100
 # The last stock date of the extract's first delivery.
 FIRST_DELIVERY_END = date(2022, 7, 31)
 
+# The month that is read back from a stored panel.
+VIEWED_START, VIEWED_END = date(2022, 8, 1), date(2022, 8, 31)
+
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the raw extract have missing values, and how many."""
@@ -83,6 +87,20 @@ def refresh_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.panel()
 
 
+def series_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' closing stock and total sales, from a stored panel that was continued with later days."""
+    raw, day = load(spark, data_dir, RAW_SALES), F.coalesce("formatted_date", "sale_date")
+    store = PanelStore(spark, new_run_folder(spark, "panel-store"))
+    store.apply("history", raw.where(day <= FIRST_DELIVERY_END))
+    return store.apply("new days", raw.where(day > FIRST_DELIVERY_END)).closings()
+
+
+def stored_panel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """August of a panel that is stored by month, for which only that month's files are opened."""
+    run = preparation.build_panel(spark, table_path(data_dir, RAW_SALES), new_run_folder(spark, "panel"), by_month=True)
+    return read_published(run.folder / "panel", VIEWED_START, VIEWED_END)
+
+
 def store_zip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's share of a product's all-time sales within its zip code."""
     keyed = cleaning.keyed_rows(load(spark, data_dir, RAW_SALES))

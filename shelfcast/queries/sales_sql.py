@@ -112,6 +112,21 @@ FIRST_SERIES_PANEL = f"FROM ({DAILY_PANEL}) QUALIFY dense_rank() OVER (ORDER BY
 
 REFRESH_DAILY_PANEL = DAILY_PANEL
 
+STORED_PANEL_MONTH = f"FROM ({DAILY_PANEL}) WHERE sale_date BETWEEN DATE '2022-08-01' AND DATE '2022-08-31'"
+
+SERIES_CLOSINGS = f"""
+SELECT store_id, product_id, min(sale_date) AS first_date, max(sale_date) AS last_date, bool_or({IS_TEST}) AS active,
+    last(inv_eod ORDER BY sale_date) AS inv_eod,
+    last(retail_price ORDER BY sale_date) FILTER (retail_price IS NOT NULL) AS retail_price,
+    last(vendor_id ORDER BY sale_date) FILTER (vendor_id IS NOT NULL) AS vendor_id, sum(sold) AS total_units
+FROM (
+    SELECT store_id, product_id, sale_date, max(greatest(inv_eod, 0)) AS inv_eod, max(retail_price) AS retail_price,
+        max(vendor_id) AS vendor_id, sum(greatest(qty_sold, 0)) AS sold
+    FROM ({_SINGLE_VENDOR_ROWS}) GROUP BY store_id, product_id, sale_date
+)
+GROUP BY store_id, product_id
+"""
+
 STORE_ZIP_SHARE = f"""
 SELECT store_zip, product_id, store_id, sum(qty_sold) AS store_units, zip_units,
     count(*) OVER (PARTITION BY store_zip, product_id) AS store_count,

@@ -25,7 +25,7 @@ class Folder:
         return self._files.makeQualified(self._location).toString()
 
     def base_depth(self) -> int:
-        """How many steps below the root the folder lies, or for a file or wildcards the last plain folder above them."""
+        """How deep the folder lies, or for a file or wildcards the last plain folder above them."""
         steps = self._files.makeQualified(self._location).toUri().getPath().rstrip("/")
         plain = re.split(r"(?<!\\)[*?[{]", steps)[0]
         return plain.count("/") - (plain != steps or self._files.isFile(self._location))

@@ -42,7 +42,7 @@ def publish(
 ) -> None:
     """Write a new table with a receipt that holds its row count, schema, format, layout and the given notes.
 
-    Parquet can be filed ``by_month`` of its ``sale_date``, or in ``buckets`` of series; see `shelfcast.sources.layouts`.
+    Parquet can be filed ``by_month`` or in ``buckets`` of series; see `shelfcast.sources.layouts`.
     ``attached`` tables appear in the same step. Where rows can have a ``failure``, the receipt counts those too.
     """
     if target.exists():

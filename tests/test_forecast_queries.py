@@ -420,16 +420,21 @@ def test_what_if_answers_use_the_stored_forecast(results):
     results.assert_equal(
         "what_if_from_stored_forecast",
         f"""
-        SELECT scenario_id, {SERIES}, sale_date, coalesce(status, 'unknown_series') AS status, answers.* EXCLUDE (scenario_id)
+        SELECT scenario_id, {SERIES}, sale_date, coalesce(status, 'unknown_series') AS status,
+            answers.* EXCLUDE (scenario_id)
         FROM scenarios LEFT JOIN ({features_sql.SERIES_STATUS}) {SAME_SERIES} LEFT JOIN (
             SELECT scenario_id, {used("tavg")} AS tavg_used, {used("wspd")} AS wspd_used,
-                if(isnan(sale_lw) IS false AND medians.sales_lag_7 NOT NULL, sale_lw, {used("sales_lag_7")}) AS lag_used,
-                if(days.sale_date NOT NULL AND lag_used IS NOT DISTINCT FROM days.sales_lag_7, stored, answered) AS pred,
+                if(isnan(sale_lw) IS false AND medians.sales_lag_7 NOT NULL, sale_lw, {used("sales_lag_7")})
+                    AS lag_used,
+                if(days.sale_date NOT NULL AND lag_used IS NOT DISTINCT FROM days.sales_lag_7, stored, answered)
+                    AS pred,
                 inv_eod >= pred AS stock_suffices, stored AS forecast_pred, wmape
             FROM scenarios JOIN (SELECT DISTINCT {SERIES}, wmape FROM forecast_all_series) {SAME_SERIES}
-            JOIN (SELECT scenario_id, pred AS answered FROM what_if_from_stored_forecast WHERE pred NOT NULL) USING (scenario_id)
+            JOIN (SELECT scenario_id, pred AS answered FROM what_if_from_stored_forecast WHERE pred NOT NULL)
+                USING (scenario_id)
             JOIN (
-                SELECT {SERIES}, median(COLUMNS('^(tavg|wspd|sales_lag_7)$')) FROM ({features_sql.TRAINING_SET}) GROUP BY ALL
+                SELECT {SERIES}, median(COLUMNS('^(tavg|wspd|sales_lag_7)$'))
+                FROM ({features_sql.TRAINING_SET}) GROUP BY ALL
             ) AS medians {SAME_SERIES}
             LEFT JOIN ({features_sql.HOLDOUT_SET}) AS days {SAME_DAY}
             LEFT JOIN (SELECT {SERIES}, sale_date, pred AS stored FROM forecast_all_series WHERE {IS_TEST}) {SAME_DAY}
@@ -443,11 +448,13 @@ def test_intervals_enclose_the_additive_forecast(results):
         "forecast_intervals",
         f"""
         SELECT {SERIES}, sale_date, study.qty_sold, study.yhat, yhat_lower, yhat_upper,
-            study.qty_sold BETWEEN yhat_lower AND yhat_upper AS covered, avg(covered::INT) OVER {WHOLE_SERIES} AS coverage
+            study.qty_sold BETWEEN yhat_lower AND yhat_upper AS covered,
+            avg(covered::INT) OVER {WHOLE_SERIES} AS coverage
         FROM additive_forecast_study AS study LEFT JOIN forecast_intervals {SAME_DAY} WHERE {IS_TEST}
         """,
     )
-    results.assert_always("yhat_lower BETWEEN 0 AND yhat AND yhat <= yhat_upper AND isfinite(yhat_upper)", "forecast_intervals")
+    in_order = "yhat_lower BETWEEN 0 AND yhat AND yhat <= yhat_upper AND isfinite(yhat_upper)"
+    results.assert_always(in_order, "forecast_intervals")
 
 
 def test_intervals_cover_about_four_days_in_five_and_are_sharp(sample):
@@ -457,7 +464,8 @@ def test_intervals_cover_about_four_days_in_five_and_are_sharp(sample):
 
     (scores,) = sample.sql(
         f"""
-        SELECT avg(covered::INT) AS coverage, {pinball("yhat_lower", "yhat_upper")} / {pinball("own[1]", "own[2]")} AS loss
+        SELECT avg(covered::INT) AS coverage,
+            {pinball("yhat_lower", "yhat_upper")} / {pinball("own[1]", "own[2]")} AS loss
         FROM forecast_intervals JOIN (
             SELECT {SERIES}, quantile_cont(qty_sold, [0.1, 0.9]) AS own
             FROM ({HISTORY}) WHERE NOT {IS_TEST} GROUP BY ALL HAVING count(*) >= 365

@@ -183,7 +183,7 @@ def test_a_forecast_reads_its_upload_once_and_never_shuffles_it_again(
 
     monkeypatch.setattr(run, "publish", note_and_publish)
     job(spark, *[table_path(tiny_dir, table) for table in inputs], str(tmp_path))
-    assert len(re.findall("FileScan.*model_input.parquet", "".join(plans.values()))) == 1
+    assert len(re.findall(r"model_input.parquet\]", "".join(plans.values()))) == 1
     assert "Exchange" not in plans[fits] + plans[table]
     assert spark.catalog.listTables() == []
 

@@ -122,10 +122,12 @@ def test_running_errors_follow_shuffled_and_repeated_days_with_gaps(spark, arriv
     due = [(row["sale_date"] - CUTOFF).days + rng.randint(0, lateness[row["store_id"]]) for row in days]
     for low, high in pairwise([-999, 5, 45, 60, 999]):
         arriving = [row for row, at in zip(days, due) if low < at <= high]
-        stream = arrive(MODEL_INPUT, arriving + [row for row, at in zip(days, due) if at == low and row["store_id"] > 1])
+        repeats = [row for row, at in zip(days, due) if at == low and row["store_id"] > 1]
+        stream = arrive(MODEL_INPUT, arriving + repeats)
+    errors = track_forecast_errors(stream, forests, output_dir).result()
     columns = ["store_id", "pred_units", *METRICS]
     backtest = forest.series_report(forest.backtest(frame(spark, MODEL_INPUT, days), forests.model, CUTOFF))
-    assert_same_rows(track_forecast_errors(stream, forests, output_dir).result().select(columns), backtest.select(columns))
+    assert_same_rows(errors.select(columns), backtest.select(columns))
 
 
 def test_a_batch_of_new_days_reads_the_same_however_many_were_scored_before(spark, tmp_path):

@@ -8,9 +8,10 @@ import pytest
 from shelfcast.operators.city_weather import match_city_stations
 from shelfcast.operators.medians import exact_median
 from shelfcast.operators.neighbours import nearest_stations
+from shelfcast.plans.weather import export_point_weather
 from shelfcast.queries.weather_sql import NEAREST_STATIONS
-from shelfcast.schemas import STATIONS
-from tests.support import assert_same_rows, frame, run_sql
+from shelfcast.schemas import POINTS, STATION_WEATHER, STATIONS
+from tests.support import assert_same_rows, day, frame, run_sql, write_table
 
 
 def test_every_substring_match_is_found_once(spark):
@@ -52,3 +53,26 @@ def test_medians_are_exact_for_any_spread_of_values(spark):
     medians = exact_median(spark.createDataFrame([*rows, (-1, None)], "key int, value double"), ["key"], "value")
     expected = {key: pytest.approx(statistics.median(group), rel=1e-15, abs=0) for key, group in enumerate(groups)}
     assert dict(medians.collect()) == expected
+
+
+def test_a_point_takes_each_measure_from_the_nearest_station_that_has_it(spark, tmp_path):
+    def at(latitude: float, **columns) -> dict:
+        return {"latitude": latitude, "longitude": 0.0, "country": "US"} | columns
+
+    readings = [(1, 10.0, None), (2, 20.0, 25.4), (3, 30.0, 50.8)]
+    observations = [dict(zip(("station_id", "tavg", "prcp"), row), obs_date=day(0)) for row in readings]
+    inputs = [
+        write_table(tmp_path, POINTS, [at(40.0, point_id=1), at(60.0, point_id=2)]),
+        # 11, 22 and 44 km from the first point.
+        write_table(tmp_path, STATIONS, [at(40.1, station_id=1), at(39.8, station_id=2), at(40.4, station_id=3)]),
+        write_table(tmp_path, STATION_WEATHER, observations),
+    ]
+    run = export_point_weather(spark, *inputs, str(tmp_path), day(0), day(1))
+    found = run["weather"].select("point_id", "obs_date", "nearest_station_id", "source_count", "tavg", "prcp")
+    assert sorted(found.collect()) == [
+        (1, day(0), 1, 2, 50.0, 1.0),
+        (1, day(1), 1, 0, None, None),
+        (2, day(0), None, 0, None, None),
+        (2, day(1), None, 0, None, None),
+    ]
+    assert run["unserved_points"].collect() == [(2, 60.0, 0.0)]

@@ -46,7 +46,8 @@ def test_answers_follow_last_weeks_sales_and_stand_beside_the_forecast(spark, fo
 
 def test_a_much_asked_series_gets_the_same_answers_in_many_batches(spark, forecast):
     scenarios = frame(spark, SCENARIOS, ask(*[(1, day(50), key % 10, 0) for key in range(200)]))
-    answers = answer_from_forests(scenarios, forecast["series_profiles"], forecast["predictions"], SEASONAL_FEATURES, 30)
+    stored = forecast["series_profiles"], forecast["predictions"]
+    answers = answer_from_forests(scenarios, *stored, SEASONAL_FEATURES, batch_size=30)
     assert values(answers, "pred", ["scenario_id"]) == [(key + 7) % 10 for key in range(200)]
 
 
