@@ -21,7 +21,7 @@ TRIAL_SERIES = 100
 FIRST_DELIVERY_END = date(2022, 7, 31)
 
 # The month that is read back from a stored panel.
-VIEWED_START, VIEWED_END = date(2022, 8, 1), date(2022, 8, 31)
+VIEWED_START, VIEWED_END = date(2022, 7, 1), date(2022, 7, 31)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def series_closings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_panel_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """August of a panel that is stored by month, for which only that month's files are opened."""
+    """July of a panel that is stored by month, for which only that month's files are opened."""
     run = preparation.build_panel(spark, table_path(data_dir, RAW_SALES), new_run_folder(spark, "panel"), by_month=True)
     return read_published(run.folder / "panel", VIEWED_START, VIEWED_END)
 

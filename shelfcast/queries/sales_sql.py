@@ -112,7 +112,7 @@ FIRST_SERIES_PANEL = f"FROM ({DAILY_PANEL}) QUALIFY dense_rank() OVER (ORDER BY
 
 REFRESH_DAILY_PANEL = DAILY_PANEL
 
-STORED_PANEL_MONTH = f"FROM ({DAILY_PANEL}) WHERE sale_date BETWEEN DATE '2022-08-01' AND DATE '2022-08-31'"
+STORED_PANEL_MONTH = f"FROM ({DAILY_PANEL}) WHERE sale_date BETWEEN DATE '2022-07-01' AND DATE '2022-07-31'"
 
 SERIES_CLOSINGS = f"""
 SELECT store_id, product_id, min(sale_date) AS first_date, max(sale_date) AS last_date, bool_or({IS_TEST}) AS active,
