@@ -1,6 +1,7 @@
 """The forecasting jobs: from an uploaded history to a backtest of every series, its charts and what-if answers."""
 
 import logging
+import math
 from dataclasses import asdict
 from datetime import date
 
@@ -27,6 +28,9 @@ from shelfcast.sources.tables import as_history, read_table
 
 log = logging.getLogger(__name__)
 
+# Each task writes a file for every month of a forecast, so small buckets share a task up to this many series.
+_SERIES_PER_WRITER = 160
+
 
 def forecast_upload(
     spark: SparkSession,
@@ -63,7 +67,8 @@ def forecast_stages(
     fits = forest.series_backtests(history, model, cutoff, keep_forests=keep_models)
     backtests = _stage_fits(run, "predictions", fits)
     _report_series(run, backtests)
-    forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests), by_month=True)
+    writers = math.ceil(max(run.row_counts["predictions"], 1) / _SERIES_PER_WRITER)
+    forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests).coalesce(writers), by_month=True)
     if keep_models:
         profiles = what_if.series_profiles(history, backtests, model.features, cutoff)
         run.stage("series_profiles", profiles, features=asdict(model.features))
