@@ -159,7 +159,7 @@ def restate_panel(
     ``report_dir``, the table ``restatement`` there shows each day before and after.
     """
     delivery = read_extract_files(spark, delivery_dir, layout)
-    lines = parse_lines(delivery.rows).where(F.col("outcome") != "skipped").withColumnRenamed("reason", "rejection")
+    lines = parse_lines(delivery.rows.where(F.col("line_text") != "")).withColumnRenamed("reason", "rejection")
     store = PanelStore(spark, store_dir, cutoff)
     store.deliver(delivery_dir, Delivery(delivery.files, store_interim(lines, "parsed-lines")))
     if report_dir:
