@@ -66,9 +66,11 @@ def forecast_stages(
     """Run the stages of `forecast_upload` on a table from `stage_by_series`, and return the forecast."""
     fits = forest.series_backtests(history, model, cutoff, keep_forests=keep_models)
     backtests = _stage_fits(run, "predictions", fits)
-    _report_series(run, backtests)
     writers = math.ceil(max(run.row_counts["predictions"], 1) / _SERIES_PER_WRITER)
-    forecast = run.stage("forecast", reports.seasonal_forest_table(history, backtests).coalesce(writers), by_month=True)
+    with run.meanwhile(series_report=forest.backtest_report(backtests)):
+        table = reports.seasonal_forest_table(history, backtests)
+        forecast = run.stage("forecast", table.coalesce(writers), by_month=True)
+    _log_statuses(run)
     if keep_models:
         profiles = what_if.series_profiles(history, backtests, model.features, cutoff)
         run.stage("series_profiles", profiles, features=asdict(model.features))
@@ -91,8 +93,9 @@ def study_inventory_forest(
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model=model)
     history = _supplied_history(run, history, vendors)
     backtests = _stage_fits(run, "predictions", forest.series_backtests(history, model, cutoff, in_sample=True))
-    _report_series(run, backtests)
-    run.stage("study", reports.inventory_forest_table(history, backtests))
+    with run.meanwhile(series_report=forest.backtest_report(backtests)):
+        run.stage("study", reports.inventory_forest_table(history, backtests))
+    _log_statuses(run)
     return run
 
 
@@ -105,8 +108,8 @@ def study_additive_model(
     run = JobRun(spark, output_dir, [history_path, vendors_path], cutoff=cutoff, model="additive")
     history = _supplied_history(run, history, vendors)
     models = _stage_fits(run, "models", additive.backtest_models(history, cutoff))
-    run.stage("failed_series", failed_series(models))
-    run.stage("study", reports.additive_table(history, models))
+    with run.meanwhile(failed_series=failed_series(models)):
+        run.stage("study", reports.additive_table(history, models))
     return run
 
 
@@ -207,7 +210,6 @@ def _stage_fits(run: JobRun, name: str, fits: DataFrame) -> DataFrame:
     return stored
 
 
-def _report_series(run: JobRun, backtests: DataFrame) -> None:
-    report = run.stage("series_report", forest.backtest_report(backtests))
+def _log_statuses(run: JobRun) -> None:
     if log.isEnabledFor(logging.INFO):
-        log.info("Series by status: %s", dict(report.groupBy("status").count().collect()))
+        log.info("Series by status: %s", dict(run["series_report"].groupBy("status").count().collect()))

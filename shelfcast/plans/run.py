@@ -2,10 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import alongside
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import FileFormat, publish, read_published, receipt
 from shelfcast.sources.tables import split_location
@@ -48,3 +51,7 @@ class JobRun:
             raise StaleOutputError(f"{table.path} was made from other inputs or settings. Use a new output folder.")
         self.tables[name], self.row_counts[name] = read_published(table), noted["rows"]
         return self.tables[name]
+
+    def meanwhile(self, **stages: DataFrame) -> AbstractContextManager[None]:
+        """Run side stages, such as reports, during a ``with`` block that doesn't read them."""
+        return alongside(self.folder.spark, [partial(self.stage, name, rows) for name, rows in stages.items()])

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -64,6 +66,19 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def alongside(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> Iterator[None]:
+    """Run independent actions while a ``with`` block does, so that each uses the cores that the others leave idle.
+
+    They belong to the caller's job group. The block ends when all have, and raises if any did.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+    for action in running:
+        action.result()
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """The number of partitions for work that adaptive execution doesn't size: model fits and stream state.
 

@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import within_dates
-from shelfcast.session import new_run_folder
+from shelfcast.session import alongside, new_run_folder
 from shelfcast.sources.csv_files import read_written_csv, write_csv
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.layouts import MONTH, month_folders, month_of, read_bucketed, write_bucketed
@@ -47,21 +48,23 @@ def publish(
     """
     if target.exists():
         raise FileExistsError(f"{target.path} already exists and is never overwritten.")
+    if attached and (buckets or file_format == "csv"):
+        raise ValueError("Only Parquet without buckets can have attached tables.")
     draft = target.sibling(f"_draft-{uuid.uuid4().hex}")
     written, failures = Observation(), [F.count("failure").alias("failures")] if "failure" in rows.columns else []
     counted = rows.observe(written, F.count("*").alias("rows"), *failures)
+    attachments = [partial(publish, table, draft / ATTACHED / name) for name, table in (attached or {}).items()]
     if file_format == "csv":
         notes["multiline"] = write_csv(counted, draft.path)
     elif buckets:
         notes["buckets"] = buckets
         write_bucketed(counted, draft, buckets)
-    elif by_month:
-        notes["by_month"] = True
-        counted.withColumn(MONTH, month_of(F.col("sale_date"))).write.partitionBy(MONTH).parquet(draft.path)
     else:
-        counted.write.partitionBy(*partition_by).parquet(draft.path)
-    for name, table in (attached or {}).items():
-        publish(table, draft / ATTACHED / name)
+        if by_month:
+            notes["by_month"] = True
+            counted, partition_by = counted.withColumn(MONTH, month_of(F.col("sale_date"))), [MONTH]
+        with alongside(rows.sparkSession, attachments):
+            counted.write.partitionBy(*partition_by).parquet(draft.path, mode="append")
     draft.write_note(RECEIPT, {**written.get, "format": file_format, "schema": rows.schema.jsonValue(), **notes})
     draft.rename_to(target)
     log.info("Wrote %s: %d rows", target.path, written.get["rows"])

@@ -13,7 +13,7 @@ from shelfcast.operators.panel import daily_panel
 from shelfcast.plans import forecasting, preparation, selections
 from shelfcast.plans.end_to_end import extract_to_forecast
 from shelfcast.plans.refresh import PanelStore
-from shelfcast.plans.run import StaleOutputError
+from shelfcast.plans.run import JobRun, StaleOutputError
 from shelfcast.schemas import (
     CHART_PICKS,
     MODEL_INPUT,
@@ -51,6 +51,14 @@ def test_a_run_that_is_stopped_twice_ends_like_an_unbroken_one(spark, tiny_dir,
         assert_same_rows(resumed[name], unbroken[name], tolerance=0)
 
 
+def test_a_side_stage_that_fails_stops_the_job_and_loses_no_finished_table(spark, tmp_path):
+    run = JobRun(spark, str(tmp_path), [])
+    with pytest.raises(Exception, match="stopped"):
+        with run.meanwhile(side=spark.range(3).where("assert_true(id < 2, 'stopped') IS NULL")):
+            run.stage("main", spark.range(3))
+    assert run.row_counts == {"main": 3} and not (tmp_path / "side").exists()
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, tiny_dir, tmp_path):
     inputs = [table_path(tiny_dir, table) for table in (RAW_SALES, STATIONS, STATIONS)]
     with pytest.raises(SchemaError, match="obs_date"):
