@@ -63,6 +63,8 @@ def fit_toxicity(
     known = stage(known.join(docs.select("doc_id").distinct(), "doc_id"), "toxicity-labels")
     population = dict(known.groupBy("toxic").count().collect())
     texts, classes = _sample(docs, known, rows_per_class, bytes_per_class)
+    # Collecting and sorting the sample took several times its size, which Arrow would hold on to during the fit.
+    pa.default_memory_pool().release_unused()
     sampled = np.bincount(classes, minlength=2)
     weights = np.array([population.get(label, 0) / max(sampled[label], 1) for label in (0, 1)])
     return train(texts, classes, weights[classes])
@@ -136,14 +138,12 @@ class _Bags:
         by_word = np.bincount(self.token_words, by_text[self.token_texts], self.n_words)
         return np.bincount(self.subwords, by_word[self.subword_words], n_subwords)
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the subword of every pair in which the one holds the other, however often."""
-        texts, words = np.divmod(_distinct(self.token_texts * self.n_words + self.token_words), max(self.n_words, 1))
+    def text_counts(self, n_subwords: int) -> np.ndarray:
+        """For each subword, the number of texts that hold it."""
+        texts, words = np.divmod(np.unique(self.token_texts * self.n_words + self.token_words), max(self.n_words, 1))
         lengths = np.bincount(self.subword_words, minlength=self.n_words)
-        by_word = self.subwords[np.argsort(self.subword_words, kind="stable")]
-        held = by_word[ranges(offsets(lengths)[words], lengths[words])]
-        pairs = _distinct(np.repeat(texts * BUCKETS, lengths[words]) + held)
-        return pairs // BUCKETS, pairs & (BUCKETS - 1)
+        held = self.subwords[np.argsort(self.subword_words)][ranges(offsets(lengths)[words], lengths[words])]
+        return np.bincount(np.unique(np.repeat(texts * BUCKETS, lengths[words]) + held) % BUCKETS, minlength=n_subwords)
 
     def within(self, rows: np.ndarray) -> "_Bags":
         """Only the subwords that have an embedding, numbered by its row. The others still count in the sizes."""
@@ -173,11 +173,6 @@ def _bags(texts: pa.Array) -> _Bags:
     return _Bags(sizes, len(marked), token_texts, words.codes, subword_words, subwords)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
-
-
 def _embedding_rows(buckets: np.ndarray) -> np.ndarray:
     rows = np.full(BUCKETS, -1, np.int32)
     rows[buckets] = np.arange(len(buckets))
@@ -189,19 +184,22 @@ def _telling_buckets(pieces: list[pa.Array], classes: list[np.ndarray]) -> np.nd
 
     Every occurrence counts, but a subword must be in more than one toxic text: one text's pet words tell nothing.
     """
-    counts, toxic_texts = np.zeros((2, BUCKETS)), np.zeros(BUCKETS, np.int64)
+    counts = np.zeros((2, BUCKETS))
     for piece, labels in zip(pieces, classes):
         bags = _bags(piece)
         for label in np.unique(labels):
             counts[label] += bags.totals(labels == label, BUCKETS)
-        if labels.any():
-            texts, subwords = bags.distinct()
-            toxic_texts += np.bincount(subwords[labels[texts] == 1], minlength=BUCKETS)
     shares = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
-    buckets = np.flatnonzero((toxic_texts > 1) & (counts[1] * shares[0] > MIN_RATIO * counts[0] * shares[1]))
+    buckets = np.flatnonzero(counts[1] * shares[0] > MIN_RATIO * counts[0] * shares[1])
     seen = counts[:, buckets]
     evidence = 2 * (seen * np.log(np.maximum(seen, 1e-9) / (seen.sum(axis=0) * shares))).sum(axis=0)
-    return buckets[evidence > MIN_DEVIATIONS**2]
+    buckets = buckets[evidence > MIN_DEVIATIONS**2]
+
+    rows, toxic_texts = _embedding_rows(buckets), np.zeros(len(buckets), np.int64)
+    for piece, labels in zip(pieces, classes):
+        if labels.any():
+            toxic_texts += _bags(piece.filter(labels == 1)).within(rows).text_counts(len(buckets))
+    return buckets[toxic_texts > 1]
 
 
 def _sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
