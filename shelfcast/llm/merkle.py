@@ -11,11 +11,13 @@ All hashes are SHA-256 in lower-case hex, and digests enter further hashes as th
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import stage
 from shelfcast.llm.numbering import number_within
+from shelfcast.sources.folders import Folder
+from shelfcast.sources.outputs import publish, read_attached, read_published, receipt
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 RUNS_PER_BLOCK = 16
@@ -36,6 +38,16 @@ class Manifest:
     runs: DataFrame
     fields: Sequence[str]
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Manifest":
+        """The manifest that `write` left in a folder."""
+        table = Folder(spark, path)
+        return cls(read_published(table), read_attached(table, "runs"), receipt(table)["fields"])
+
+    def write(self, path: str) -> None:
+        """Keep the manifest in a new folder, which appears complete or not at all."""
+        publish(self.leaves, Folder(self.leaves.sparkSession, path), attached={"runs": self.runs}, fields=self.fields)
+
     def root(self) -> str | None:
         """The hash that commits to all rows, or None if there are none."""
         found = self.runs.select("root").first()

@@ -5,7 +5,7 @@ from itertools import batched, groupby
 
 import pytest
 
-from shelfcast.llm.merkle import DOCUMENT_FIELDS, build_manifest, proof_digest
+from shelfcast.llm.merkle import DOCUMENT_FIELDS, Manifest, build_manifest, proof_digest
 from shelfcast.llm.queries import document_manifest
 from tests.llm.support import prose, records, with_clashing_columns
 from tests.support import run_sql
@@ -67,12 +67,12 @@ def test_trees_of_every_shape_with_odd_rows(spark, arity):
     assert [row["verified"] for row in records(manifest.verify(docs))] == [True] * len(rows)
 
 
-def test_any_change_to_a_row_is_caught(spark):
+def test_a_kept_manifest_catches_any_change_to_a_row(spark, tmp_path):
     rows = [(key, "web", "en", 2, "ab") for key in range(20)] + [(3, "web", "de", 2, "other")]
     changed = [(0, "web", "en", 2, "aB"), (1, "web", "de", 2, "ab"), (2, "we", "ben", 2, "ab"), (3, "web", "en", 2, "")]
     changed += [(4, "web", "en", None, "ab"), (99, "web", "en", 2, "ab")]
-    manifest = build_manifest(spark.createDataFrame(rows, SCHEMA))
-    checked = manifest.verify(spark.createDataFrame(changed + rows[5:7], SCHEMA))
+    build_manifest(spark.createDataFrame(rows, SCHEMA)).write(f"{tmp_path}/manifest")
+    checked = Manifest.read(spark, f"{tmp_path}/manifest").verify(spark.createDataFrame(changed + rows[5:7], SCHEMA))
     found = {row["doc_id"]: row for row in records(checked.withColumn("digest", proof_digest(checked["proof"])))}
     assert [key for key in sorted(found) if found[key]["verified"]] == [5, 6]
     assert set(found.pop(99).values()) == {99, None, False}
