@@ -1,6 +1,5 @@
 """A stored daily panel that is kept current as new, late, corrected and withdrawn extract files arrive."""
 
-import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -95,6 +94,7 @@ class PanelStore:
         return rows.withColumn("reason", F.coalesce("rejection", "reason")).drop("rejection", MONTH)
 
     def _advance(self, manifest: Manifest) -> None:
+        """Write the panel's changes and the new states for the stored load that a manifest came with."""
         number = manifest.number
         rows = touched = keyed_rows(self._rows([number]).select(RAW_SALES.columns))
         if superseded := manifest.superseded_deliveries():
@@ -104,6 +104,7 @@ class PanelStore:
         starts, undone = store_interim(continuation.touched_states(states, touched), "touched-series"), None
         untouched = states.join(starts, SERIES, "left_anti")
 
+        # As a constant, the earliest month to build again keeps the scans away from all before it.
         if earliest := starts.agg(F.min("since").cast("string")).first()[0]:
             since = F.lit(earliest).cast("date")
             older = _of_versions(self._rows(range(1, number)), manifest.files).where(F.col(MONTH) >= month_of(since))
@@ -130,17 +131,20 @@ class PanelStore:
         return read_numbered(self._raw, "load", loads)
 
 
-def refresh_panel(spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF) -> PanelStore:
+def refresh_panel(
+    spark: SparkSession, raw_path: str, store_dir: str, cutoff: date = CUTOFF, mirror: bool = False
+) -> PanelStore:
     """Merge the new and changed files of a folder of extract rows into a stored panel, as one more load.
 
-    A changed file replaces its earlier rows. Files that were not touched since they were loaded are not opened.
+    A changed file replaces its earlier rows, and one that was not touched since it was loaded is not opened. A file
+    that has left the folder stays in force, unless the store is to ``mirror`` the folder.
     """
     file_format, path = split_location(raw_path)
     store, source = PanelStore(spark, store_dir, cutoff).catch_up(), Folder(spark, path)
     files, known = list_files(source), store.manifest()
-    files = store_interim(files.join(known.files, ["file_name", "stamp"], "left_anti") if known else files, "listing")
-    rows = spark.range(0)
-    if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select(F.explode("paths")).collect()]:
+    files = store_interim(known.unseen(files, mirror) if known else files, "listing")
+    rows = spark.createDataFrame([], _RAW_ROW)
+    if paths := [path for (path,) in files.select(F.explode("paths")).collect()]:
         rows = read_files(spark, paths, file_format, RAW_SALES).select("*", file_name(scanned_file(), source))
     return store.deliver(raw_path, Delivery(files.drop("paths"), rows))
 
