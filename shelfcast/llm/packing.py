@@ -25,6 +25,8 @@ from shelfcast.llm.tokens import ID_TYPE, Encoder
 from shelfcast.llm.words import chunks, offsets, ranges
 
 CAPACITY = 2048
+# Texts are encoded about this many bytes at a time. The more there are, the more words they share.
+ENCODED_BYTES = 8 << 20
 
 _PIECES = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"}
 # Pieces of ``length`` with the numbers from ``first`` to before ``end`` go, ``each`` at a time, into consecutive
@@ -58,7 +60,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch["text"]):
+            for texts in chunks(batch["text"], ENCODED_BYTES):
                 ids, bounds = shared.value.encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][done : done + len(texts)], ended, np.diff(bounds) + 1, capacity)

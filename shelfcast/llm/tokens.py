@@ -18,22 +18,24 @@ CACHE_BYTES = 192 << 20
 # What Python spends on a cached word beside its characters and ids.
 _ENTRY_BYTES = 130
 _WORDS_PER_CALL = 2048
-_SPACED_PROBE = " One  two,\tthree\r\nfour's \n\n5 "
+# Most words are Latin letters, perhaps with signs after them. Unicode normalisation leaves such a word as it is.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[[:punct:]]*)$"
+_PROBE = " One  TWO,\tthree?!\r\nfour's \n\n5 "
 
 
 class Encoder:
     """The tokenizer in a file of the ``tokenizers`` library, which adds no special tokens.
 
-    Where a tokenizer drops white space, the ids of a text are those of its words, and running it on every occurrence
-    of a word would be most of the cost. With ``by_word``, each distinct word is encoded once, and its ids are kept in
-    a cache of at most `CACHE_BYTES`. The ids are the same either way.
+    Running a tokenizer on every occurrence of a word is most of its cost. Set ``by_word`` for one that lower-cases,
+    drops white space and splits signs off words: the ids of a text are then those of its words, each of which is
+    encoded once and kept in a cache of about `CACHE_BYTES`. The ids are the same either way.
     """
 
     def __init__(self, path: str, by_word: bool = False):
         self.definition, self.by_word = Path(path).read_text(encoding="utf-8"), by_word
         self.cache, self.cached_bytes = {}, 0
-        if by_word and self._ids(_SPACED_PROBE) != b"".join(self._word_ids(_SPACED_PROBE.split())):
-            raise ValueError(f"{path} gives white space a meaning, so it cannot encode word by word.")
+        if self.encode(pa.array([_PROBE]))[0].tobytes() != self._ids(_PROBE):
+            raise ValueError(f"{path} heeds case, white space or the signs after a word, so it cannot encode by word.")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "tokenizer"}
@@ -49,7 +51,7 @@ class Encoder:
         """The ids of all texts, none of which is null, and where each text's ids begin and end among them."""
         if self.by_word:
             words = split_words(texts)
-            parts, bounds = self._look_up(words.vocabulary).take(words.codes), words.bounds
+            parts, bounds = self._vocabulary_ids(words.vocabulary).take(words.codes), words.bounds
         else:
             parts, bounds = pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()), np.arange(len(texts) + 1)
         starts = offsets(pc.binary_length(parts).to_numpy()) // ID_TYPE.itemsize
@@ -64,6 +66,13 @@ class Encoder:
         cuts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
         return [ids[start:end] for start, end in pairwise(cuts.tolist())]
 
+    def _vocabulary_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A plain one is looked up as its lower-cased letters and its signs."""
+        letters, signs = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.ascii_lower(letters), words), signs.fill_null("")]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", ids.type))
+
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         if self.cached_bytes > CACHE_BYTES:
             self.cache, self.cached_bytes = {}, 0

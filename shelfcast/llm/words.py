@@ -37,10 +37,10 @@ class Words:
         return self.vocabulary.take(codes).to_pylist()
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of about `CHUNK_BYTES`, which keeps the arrays made from them small. Null becomes empty."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``size`` bytes, so that arrays made from them stay small. Null becomes empty."""
     texts = texts.fill_null("")
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]):
         yield texts[start:end]
 

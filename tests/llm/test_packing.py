@@ -18,7 +18,8 @@ from shelfcast.llm.tokens import Encoder
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, records, with_clashing_columns
 from tests.support import run_sql
 
-AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́'.1Σİé梨😀\0", "'s", "'ll", "Word", "<|endoftext|>", "<|"]
+AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301'.1Σİé梨😀\0", "'s", "'ll", "Word", "Éß", "J\u030c", "?!"]
+AWKWARD += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -91,7 +92,7 @@ def test_a_full_cache_is_emptied_and_changes_no_id(monkeypatch, plain_ids):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 1000)
     encoder = Encoder(tokenizer_path(), by_word=True)
     for text in (prose(seed, 50) for seed in range(4)):
-        assert [*encoder.encode(pa.array([text]))[0], 0] == plain_ids(text) and len(encoder.cache) <= 50
+        assert [*encoder.encode(pa.array([text]))[0], 0] == plain_ids(text) and len(encoder.cache) < 60
 
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts_only():
