@@ -54,14 +54,13 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token.")
-    # One vocabulary file. As a broadcast, the encoder and its cache outlive a task.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    worker_encoder = encoder.broadcast(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in chunks(batch["text"], ENCODED_BYTES):
-                ids, bounds = shared.value.encode(texts)
+                ids, bounds = worker_encoder().encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][done : done + len(texts)], ended, np.diff(bounds) + 1, capacity)
                 done += len(texts)

@@ -1,5 +1,6 @@
 """Token ids of many texts at once, for use inside tasks."""
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -7,6 +8,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfcast.llm.words import offsets, split_words
@@ -47,6 +50,18 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def broadcast(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """Send out the one vocabulary file. The result gives a task its worker's encoder, cache included."""
+        # A broadcast alone would pickle the class by name, and executors need not have this package.
+        shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(self)})
+
+        def worker_encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
+            return shared.value["encoder"]
+
+        return worker_encoder
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of which is null, and where each text's ids begin and end among them."""
         if self.by_word:
