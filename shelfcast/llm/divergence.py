@@ -94,7 +94,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*_GROUP, "text")])
     partials = rows.mapInArrow(count, "lang string, source string, term string, count long, documents long")
-    return partials.groupBy(*_GROUP_TERM).agg(*[F.sum(name).alias(name) for name in ("count", "documents")])
+    # Arrow has combined each task's rows already, and Spark would only do that again before the shuffle.
+    merged = partials.repartition(*_GROUP_TERM).groupBy(*_GROUP_TERM)
+    return merged.agg(*[F.sum(name).alias(name) for name in ("count", "documents")])
 
 
 def _partial_counts(docs: pa.RecordBatch) -> pa.Table:
