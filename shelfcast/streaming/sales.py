@@ -41,9 +41,13 @@ def track_zero_sales_streaks(days: DataFrame, output_dir: str, interval: str | N
 
 
 def track_vendor_conflicts(vendor_rows: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
-    """Record a series' day as a conflict in the batch that brings its second vendor."""
-    days = vendor_rows.dropna(subset=[*SERIES_DAY, "vendor_id"]).groupBy(*SERIES_DAY).agg(
-        F.size(F.collect_set("vendor_id")).cast("long").alias("vendor_count"),
+    """Record a series' day as a conflict in the batch that brings its second vendor.
+
+    Each vendor of a day is a state row of its own and the day only counts them, so it can have any number.
+    """
+    reports = vendor_rows.select(*SERIES_DAY, "vendor_id").dropna()
+    days = first_arrivals(reports, reports.columns).groupBy(*SERIES_DAY).agg(
+        F.count("*").alias("vendor_count"),
         F.min("vendor_id").alias("lowest_vendor_id"),
         F.max("vendor_id").alias("highest_vendor_id"),
     )

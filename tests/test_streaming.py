@@ -92,6 +92,15 @@ def test_a_conflict_appears_with_the_second_vendor(arrive, output_dir):
         live.stop()
 
 
+def test_a_day_with_very_many_vendors_has_a_state_row_for_each(arrive, output_dir):
+    (row,) = series_rows([0])
+    for vendors, known, new in [(range(3000), 3000, 3000), (range(2000, 5000), 5000, 2000)]:
+        reports = arrive(VENDOR_INFO, [row | {"vendor_id": vendor} for vendor in vendors] * 2)
+        live = sales.track_vendor_conflicts(reports, output_dir)
+        assert live.result().collect() == [(1, 1, CUTOFF, known, 0, known - 1)]
+        assert sorted(state.numRowsUpdated for state in live.queries[0].lastProgress.stateOperators) == [1, new]
+
+
 def test_a_station_day_counts_once_across_restarts(spark, arrive, output_dir):
     matches = spark.createDataFrame([("york", 1), ("york", 2)], "city string, station_id long")
     first, second = ({"station_id": key, "obs_date": day(0), "tavg": 10.0 * key} for key in (1, 2))
