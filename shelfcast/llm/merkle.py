@@ -82,6 +82,26 @@ class Manifest:
         rows = proven.select("claim.doc_id", F.col("hash").alias("leaf"), "subroot", "root", "proof", folded)
         return rows.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def discrepancies(self, docs: DataFrame) -> DataFrame:
+        """Every ``doc_id`` in which a copy of the dataset departs from the manifest. A faithful copy gives no rows.
+
+        Proofs show that each row of a copy was recorded, but not that none is lost or doubled. This counts an id's
+        rows as ``recorded`` and as ``found``, and how many of them are ``intact``. Its ``status`` is 'missing' if rows
+        were only lost, 'unknown' if none was recorded, 'extra' if rows were only added, and otherwise 'altered'.
+
+        Null is an id like any other, and other columns are ignored. Only counts of hashes are shuffled.
+        """
+        recorded = self.leaves.select("doc_id", "hash", F.lit(True).alias("is_recorded"))
+        rows = recorded.union(docs.select("doc_id", leaf_hash(self.fields), F.lit(False)))
+        leaves = rows.groupBy("doc_id", "hash").agg(
+            F.count_if("is_recorded").alias("recorded"), F.count_if(~F.col("is_recorded")).alias("found")
+        )
+        counts = [F.sum(name).alias(name) for name in ("recorded", "found", "intact")]
+        ids = leaves.withColumn("intact", F.least("recorded", "found")).groupBy("doc_id").agg(*counts)
+        lost, added = F.col("intact") < F.col("recorded"), F.col("intact") < F.col("found")
+        status = F.when(~added, "missing").when(F.col("recorded") == 0, "unknown").when(~lost, "extra")
+        return ids.where(lost | added).withColumn("status", status.otherwise("altered"))
+
 
 def build_manifest(
     docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, group: str = "lang", arity: int = 8

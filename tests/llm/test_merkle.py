@@ -84,6 +84,24 @@ def test_a_kept_manifest_catches_any_change_to_a_row(spark, tmp_path):
         assert [found[row[0]][name] for name in ("leaf", "folded_root", "digest")] == [entry["leaf"], node, siblings]
 
 
+def test_lost_and_doubled_rows_are_found_though_their_proofs_hold(spark):
+    rows = [(key, "web", "en", 2, "ab") for key in (0, 1, 2, 3, 3, None)] + [(4, None, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    manifest = build_manifest(docs)
+    assert manifest.discrepancies(with_clashing_columns(docs).selectExpr("*", "1 AS hash")).collect() == []
+    copy = [rows[1], rows[1], (2, "web", "en", 2, "aB"), rows[3], rows[-1], (9, "web", "en", 0, "")]
+    found = manifest.discrepancies(spark.createDataFrame(copy, SCHEMA)).collect()
+    assert {row.doc_id: tuple(row)[1:] for row in found} == {
+        None: (1, 0, 0, "missing"),
+        0: (1, 0, 0, "missing"),
+        1: (1, 2, 1, "extra"),
+        2: (1, 1, 0, "altered"),
+        3: (2, 1, 1, "missing"),
+        9: (0, 1, 0, "unknown"),
+    }
+    assert [row.status for row in manifest.discrepancies(docs.limit(0)).collect()] == ["missing"] * 6
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     docs = spark.createDataFrame([(1, None, "en", 2, "né")], SCHEMA)
     (entry,) = records(build_manifest(docs).verify(docs))
