@@ -1,5 +1,6 @@
 """The keys of raw rows, and the labels and match keys of series, cities and stations."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,3 +25,9 @@ def series_key() -> Column:
 def lower_name(name: Column) -> Column:
     """A city or station name as it is matched: in Unicode lower case, not trimmed, and null if blank."""
     return F.when(F.trim(name) != "", F.lower(name))
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a number that identifies a group's rows, in any order, by their values in some columns."""
+    # The hash skips nulls, so their places are hashed too. A sum, unlike an exclusive or, lets no copies cancel.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)"))
