@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from shelfcast.defaults import CUTOFF
 from shelfcast.operators import continuation
 from shelfcast.operators.cleaning import keyed_rows, unkeyed_rows
+from shelfcast.operators.lookback import Lookback
 from shelfcast.plans.run import JobRun, StaleOutputError
 from shelfcast.schemas import ID, RAW_SALES, SERIES, SERIES_DAY, TEXT, struct_of
 from shelfcast.sources.deliveries import Delivery, Manifest, file_name, list_files, scanned_file
@@ -17,19 +18,22 @@ from shelfcast.sources.extracts import parse_lines, read_extract_files
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import RARELY, KeyedTable, differences
 from shelfcast.sources.layouts import MONTH, month_of
-from shelfcast.sources.outputs import publish, read_attached, read_numbered, receipt, store_interim
+from shelfcast.sources.outputs import publish, read_attached, read_numbered, receipt, store_interim, store_interims
 from shelfcast.sources.tables import read_files, split_location
 
 # A stored raw row. A line that could not be parsed has its text and a ``rejection`` in place of the values.
 _RAW_ROW = StructType([*RAW_SALES.schema, *struct_of(file_name=TEXT, line_number=ID, line_text=TEXT, rejection=TEXT)])
+# The store that a raw row counts for, by which each month's rows are sorted.
+_STORE = "filed_store"
 
 
 class PanelStore:
     """After every load the stored panel equals the daily panel of the files then in force.
 
     Each series goes on from its stored state, so days after those that it has seen read no earlier row. A late or
-    withdrawn row takes only its own series back to the start of its month, and raw rows are filed by month, so
-    nothing older is read. Only the days that differ are written. See `shelfcast.operators.continuation`.
+    withdrawn row takes only its own series back to the start of its month. Rows are filed by month and store, so
+    nothing older is read, and a few stores that reach far back don't take the others along; see `Lookback`. Only the
+    days that differ are written. See `shelfcast.operators.continuation`.
 
     A load takes two writes, each all or nothing: the changed files' rows with the new manifest, and the panel's
     changes with the new states. The second follows from the first, so a restart can always finish it.
@@ -54,7 +58,8 @@ class PanelStore:
             if manifest.changed().isEmpty():
                 return self
             rows = rows.join(manifest.changed(), "file_name", "left_semi")
-        filed = rows.withColumn(MONTH, month_of(F.coalesce("formatted_date", "sale_date")))
+        month, store = month_of(F.coalesce("formatted_date", "sale_date")), F.coalesce("store_key", "store_id")
+        filed = rows.withColumns({_STORE: store, MONTH: month}).sortWithinPartitions(MONTH, _STORE)
         notes = {"name": name, "cutoff": str(self.cutoff)}
         publish(filed, self._load(manifest.number), partition_by=[MONTH], attached={"files": manifest.files}, **notes)
         return self.catch_up()
@@ -91,7 +96,7 @@ class PanelStore:
     def quarantine(self) -> DataFrame:
         """The rejected lines and unkeyed rows of the files in force, with their ``load`` and a ``reason``."""
         rows = unkeyed_rows(_of_versions(self._rows(self._days.versions()), self.manifest().files))
-        return rows.withColumn("reason", F.coalesce("rejection", "reason")).drop("rejection", MONTH)
+        return rows.withColumn("reason", F.coalesce("rejection", "reason")).drop("rejection", _STORE, MONTH)
 
     def _advance(self, manifest: Manifest) -> None:
         """Write the panel's changes and the new states for the stored load that a manifest came with."""
@@ -104,18 +109,21 @@ class PanelStore:
         starts, undone = store_interim(continuation.touched_states(states, touched), "touched-series"), None
         untouched = states.join(starts, SERIES, "left_anti")
 
-        # As a constant, the earliest month to build again keeps the scans away from all before it.
-        if earliest := starts.agg(F.min("since").cast("string")).first()[0]:
-            since = F.lit(earliest).cast("date")
-            older = _of_versions(self._rows(range(1, number)), manifest.files).where(F.col(MONTH) >= month_of(since))
-            rows = rows.union(continuation.from_since(keyed_rows(older), starts).select(rows.columns))
-            starts, undone = continuation.rewind(starts, self._days.read().where(F.col("sale_date") >= since - 1))
+        if lookback := Lookback.of(starts):
+            older = lookback.select(self._rows(range(1, number)), _STORE, lambda since: F.col(MONTH) >= month_of(since))
+            in_force = keyed_rows(_of_versions(older, manifest.files))
+            rows = rows.union(continuation.from_since(in_force, starts).select(rows.columns))
+            stored = lookback.select(self._days.read(), "store_id", lambda since: F.col("sale_date") >= since - 1)
+            rewound, undone = continuation.rewind(starts, stored)
+            # Three steps read the rewound states, and each would otherwise scan the stored days again.
+            days, starts = store_interims({"merged-days": continuation.merged_days(rows), "rewound-series": rewound})
+        else:
+            days = store_interim(continuation.merged_days(rows), "merged-days")
 
-        days = store_interim(continuation.merged_days(rows), "merged-days")
         new = continuation.continued_days(starts, days)
         closed = untouched.unionByName(continuation.continued_states(starts, days))
         changes = new if undone is None else differences(undone, new, SERIES_DAY)
-        # In order of months, Parquet's statistics let a later load skip the earlier ones.
+        # In order of months and stores, Parquet's statistics let a later load skip those that it doesn't need.
         self._days.merge(changes.sortWithinPartitions(month_of(F.col("sale_date")), *SERIES_DAY), number, states=closed)
 
     def _load(self, number: int) -> Folder:

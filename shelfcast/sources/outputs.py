@@ -82,6 +82,16 @@ def store_interim(rows: DataFrame, label: str) -> DataFrame:
     return publish_once(rows, Folder(rows.sparkSession, new_run_folder(rows.sparkSession, label)))
 
 
+def store_interims(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """`store_interim` for several tables by their labels, which are computed side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    folders = [Folder(spark, new_run_folder(spark, label)) for label in tables]
+    first, *others = (partial(publish, rows, folder) for rows, folder in zip(tables.values(), folders))
+    with alongside(spark, others):
+        first()
+    return [read_published(folder) for folder in folders]
+
+
 def receipt(table: Folder) -> dict[str, Any]:
     """What `publish` noted about a table."""
     if not (table / RECEIPT).exists():
