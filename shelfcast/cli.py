@@ -42,6 +42,7 @@ COMMANDS: dict[str, Callable] = {
     "point-weather": weather.export_point_weather,
     "prepare": preparation.prepare_history,
     "forecast": forecasting.forecast_upload,
+    "update-forecast": forecasting.update_forecast,
     "inventory-study": forecasting.study_inventory_forest,
     "additive-study": forecasting.study_additive_model,
     "charts": forecasting.chart_views,

@@ -36,6 +36,11 @@ class FeatureSet:
     def columns(self) -> list[str]:
         return [*self.measures, *indicators(self.calendar)]
 
+    @property
+    def sources(self) -> list[str]:
+        """The columns of a history from which, beside its dates, the label and the features are made."""
+        return sorted({"qty_sold", *(LAGS[name][0] if name in LAGS else name for name in self.measures)})
+
 
 SEASONAL_FEATURES = FeatureSet(("tavg", "wspd", "sales_lag_7"), ("day_of_week", "holiday", "season"))
 INVENTORY_FEATURES = FeatureSet(("tavg", "wspd", "sales_lag_7", "inv_eod_lag_7"), ("day_of_week", "holiday"))

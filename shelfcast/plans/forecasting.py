@@ -6,6 +6,7 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.defaults import CUTOFF
 from shelfcast.models import additive, forest, reports, what_if
@@ -16,11 +17,12 @@ from shelfcast.models.scenarios import score_scenarios
 from shelfcast.models.stored import FittedForests
 from shelfcast.operators.ordering import preview
 from shelfcast.operators.restocking import QUARTER_DAYS, restocking_list, stock_on_hand
+from shelfcast.operators.revisions import series_changes
 from shelfcast.operators.series import fill_attributes, keep_active_series
 from shelfcast.operators.training import FeatureSet
 from shelfcast.operators.vendors import with_daily_suppliers
 from shelfcast.operators.views import view_totals
-from shelfcast.plans.run import JobRun
+from shelfcast.plans.run import JobRun, StaleOutputError
 from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, SERIES, SERIES_DAY, SUPPLIERS, VENDOR_INFO
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import read_published, receipt
@@ -51,6 +53,36 @@ def forecast_upload(
     return run
 
 
+def update_forecast(
+    spark: SparkSession,
+    upload_path: str,
+    earlier_dir: str,
+    output_dir: str,
+    cutoff: date = CUTOFF,
+    model: ForestModel = SEASONAL_FOREST,
+    keep_models: bool = False,
+) -> JobRun:
+    """Write the tables of `forecast_upload` for a corrected upload, fitting only the series that it changes.
+
+    ``earlier_dir`` is the output folder of a forecast or an update with the same settings. A series keeps its fit
+    from there if nothing that the model sees of it differs, and ``series_changes`` tells which did. No fit depends on
+    another series, so the tables equal those of a fresh forecast.
+    """
+    upload = read_table(spark, upload_path, MODEL_INPUT)
+    old_history, old_fits = (Folder(spark, earlier_dir) / name for name in ("series_history", "predictions"))
+    run = JobRun(spark, output_dir, [upload_path, old_fits.path], cutoff=cutoff, model=model, keep_models=keep_models)
+    if receipt(old_fits)["made_from"]["settings"] != run.made_from["settings"]:
+        raise StaleOutputError(f"{old_fits.path} was fitted with other settings. Give the same ones, or forecast anew.")
+    history = stage_by_series(run, as_history(upload))
+    changes = series_changes(read_published(old_history), history, model.features.sources)
+    unchanged = stage_by_series(run, changes, "series_changes").where(F.col("change") == "unchanged")
+    revised = history.join(unchanged, SERIES, "left_anti")
+    fits = forest.series_backtests(revised, model, cutoff, keep_forests=keep_models)
+    kept_fits = read_published(old_fits).join(unchanged, SERIES, "left_semi")
+    forecast_stages(run, history, cutoff, model, keep_models, fits.unionByName(kept_fits))
+    return run
+
+
 def stage_by_series(run: JobRun, history: DataFrame, name: str = "series_history") -> DataFrame:
     """Store a history in buckets of series, sorted by date.
 
@@ -61,10 +93,19 @@ def stage_by_series(run: JobRun, history: DataFrame, name: str = "series_history
 
 
 def forecast_stages(
-    run: JobRun, history: DataFrame, cutoff: date, model: ForestModel, keep_models: bool = False
+    run: JobRun,
+    history: DataFrame,
+    cutoff: date,
+    model: ForestModel,
+    keep_models: bool = False,
+    fits: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the stages of `forecast_upload` on a table from `stage_by_series`, and return the forecast."""
-    fits = forest.series_backtests(history, model, cutoff, keep_forests=keep_models)
+    """Run the stages of `forecast_upload` on a table from `stage_by_series`, and return the forecast.
+
+    Every series is fitted, unless their `series_backtests` are given as ``fits``.
+    """
+    if fits is None:
+        fits = forest.series_backtests(history, model, cutoff, keep_forests=keep_models)
     backtests = _stage_fits(run, "predictions", fits)
     writers = math.ceil(max(run.row_counts["predictions"], 1) / _SERIES_PER_WRITER)
     with run.meanwhile(series_report=forest.backtest_report(backtests)):
