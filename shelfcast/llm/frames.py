@@ -2,11 +2,13 @@
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import batched, groupby
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,17 +26,48 @@ _STAGING_SETTINGS = {
     # Nothing reads a table's shuffle files once it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# The folders that `stage` has made for the step of `stage_in_turn` that this thread is running, if any.
+_STEP_FOLDERS: ContextVar[list[str]] = ContextVar("step_folders")
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table of the shared folder, which cuts their lineage and fixes their values."""
     spark = rows.sparkSession
     path = new_run_folder(spark, label)
+    _STEP_FOLDERS.get([]).append(path)
     with scoped_settings(spark, _STAGING_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_turn(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply named steps one after another, each to the stored result of the one before, and keep only the last.
+
+    Once a step's result is stored, or the step has failed, the tables that it staged and its predecessor's result
+    are removed. So at most two copies of the rows are stored at a time. Only folders that `stage` made during this
+    call are ever removed, never the one that ``rows`` came from.
+    """
+    spark, folders = rows.sparkSession, []
+    for name, step in steps:
+        with _removing_staged(spark, folders):
+            rows = stage(step(rows), name)
+            result = folders.pop()
+        folders = [result]
+    return rows
+
+
+@contextmanager
+def _removing_staged(spark: SparkSession, folders: list[str]) -> Iterator[None]:
+    """Let `stage` note its ``folders`` during a ``with`` block, and then remove those that are still listed."""
+    token = _STEP_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _STEP_FOLDERS.reset(token)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
