@@ -8,11 +8,12 @@ folder, and its result is stored before the next stage reads it.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.decontamination import find_benchmark_items
-from shelfcast.llm.frames import choose_rows, stage
+from shelfcast.llm.frames import choose_rows, stage_in_turn
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.queries import SHARDS, SOURCE_WEIGHTS
@@ -78,11 +79,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's documents after all stages. Without documents the result is empty."""
-    docs = load(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
-    return docs
+    """The folder's documents after all stages. Without documents the result is empty.
+
+    Of all the tables that the stages store in the shared folder, only this result is left.
+    """
+    steps = [(name, partial(function, spark, sf_dir=sf_dir)) for name, function in STAGES]
+    return stage_in_turn(load(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
