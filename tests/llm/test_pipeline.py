@@ -1,15 +1,18 @@
 """The corpus pipeline on a small corpus with planted cases. All texts are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from shelfcast.llm.frames import stage
+from shelfcast.llm.frames import stage, stage_in_turn
 from shelfcast.llm.tables import SCHEMAS, load
+from shelfcast.session import shared_folder
 from tests.llm.support import edited, prose, records, with_clashing_columns
 
 RESULT_NAMES = ("toxicity", "is_toxic", "kept", "component_id", "matches", "contaminated", "copy", "rate")
@@ -23,6 +26,10 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
+def stored_tables(spark) -> set[str]:
+    return {path.name for path in Path(shared_folder(spark)).iterdir()}
+
+
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path):
     item = prose(999, 30)
     texts = {seed: prose(seed, 120) + " blockhead" * (3 if seed < 20 else 0) for seed in range(100)}
@@ -50,6 +57,28 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
 
 
 def test_empty_tables_give_no_shards(spark, tmp_path):
+    before = stored_tables(spark)
     shards = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[]))
+    assert [name.partition("-")[0] for name in stored_tables(spark) - before] == ["sharding"]
     assert shards.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert shards.collect() == []
+
+
+def test_steps_leave_only_their_last_result_and_never_touch_their_input(spark):
+    numbers, held = stage(spark.range(3), "input"), []
+    before = stored_tables(spark)
+
+    def doubled(rows):
+        held.append(len(stored_tables(spark) - before))
+        return stage(rows.selectExpr("2 * id AS id"), "working")
+
+    def failing(rows):
+        doubled(rows)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        stage_in_turn(numbers, [("first", doubled), ("second", failing)])
+    assert stored_tables(spark) == before
+    result = stage_in_turn(numbers, [("first", doubled), ("second", doubled), ("last", doubled)])
+    assert [name.partition("-")[0] for name in stored_tables(spark) ^ before] == ["last"]
+    assert sorted(row.id for row in result.collect()) == [0, 8, 16] and held == [0, 1, 0, 1, 1]
