@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
 from shelfcast.llm.frames import annotate, let, single_bit, spare_names, stage
-from shelfcast.session import scoped_settings
+from shelfcast.session import SHUFFLE_PARTITIONS, scoped_settings
 
 BAND_ROWS = 4
 # The bins that some shingles fill are noted in the bits of one long.
@@ -27,6 +27,8 @@ MAX_BANDS = 64 // BAND_ROWS
 # Shingles are hashed this many to a row, which spreads the cost of looking up their line's minima.
 RUN = 8
 BITMAP_WORDS = 16
+# A task keeps facts on about this many lines in a hash table, at no more than some 300 bytes each.
+HASHED_LINES = 250_000
 _CHAR_BYTES = 4
 # A shingle's hash holds its rank in this many bits, and its bin above them.
 _RANK_BITS = 48
@@ -55,9 +57,9 @@ def remove_repeated_lines(
     similarity = _Similarity(shingle_chars, Fraction(str(threshold)))
     with scoped_settings(docs.sparkSession, _SETTINGS):
         lines = _distinct_lines(docs, shingle_chars, bands)
-        members = _bucket_members(lines)
+        members, hashed = _bucket_members(lines), _fits_hash_join(lines)
         shared = members.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
-        suspects = _with_texts(lines.select("node", "place").join(shared, "node"), docs)
+        suspects = _with_texts(lines.select("node", "place").join(shared, "node"), docs, hashed)
 
         followers = _followers(members)
         links = _confirmed(followers.select("node", F.col("leader").alias("other")), suspects, similarity)
@@ -69,7 +71,7 @@ def remove_repeated_lines(
         classes = relabel(classes, connected_components(bridges.toDF("node", "other")))
 
     winners = classes.groupBy("component").agg(F.min("place").alias("place")).select("place")
-    return _keep_only(docs, _kept_numbers(lines, suspects, winners))
+    return _keep_only(docs, _kept_numbers(lines, suspects, winners, hashed))
 
 
 def band_buckets(lines: DataFrame, shingle_chars: int, bands: int) -> DataFrame:
@@ -209,17 +211,23 @@ def _followers(members: DataFrame) -> DataFrame:
     return members.join(leaders, "bucket").where("node != leader").select("bucket", "size", "node", "leader")
 
 
-def _by_document(lines: DataFrame, aggregate: Column) -> DataFrame:
-    """An aggregate over the lines of each ``document``, to be looked up from the texts without sorting those."""
+def _fits_hash_join(lines: DataFrame) -> bool:
+    """Whether a task's share of the stored lines is small enough for a hash join, which cannot spill."""
+    return lines.count() <= HASHED_LINES * int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _by_document(lines: DataFrame, aggregate: Column, hashed: bool) -> DataFrame:
+    """An aggregate over the lines of each ``document``. If ``hashed``, texts are joined to it without being sorted."""
     # Led by a plain long, these keys sort far faster than the struct that holds them.
     keys = ["text_hash", "unnamed", "doc_id"]
     grouped = lines.select("*", "place.document.*").repartition(*keys).groupBy(*keys).agg(aggregate)
-    return grouped.withColumn("document", F.struct("unnamed", "doc_id", "text_hash")).drop(*keys).hint("shuffle_hash")
+    lookup = grouped.withColumn("document", F.struct("unnamed", "doc_id", "text_hash")).drop(*keys)
+    return lookup.hint("shuffle_hash") if hashed else lookup
 
 
-def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_texts(lines: DataFrame, docs: DataFrame, hashed: bool) -> DataFrame:
     """Some lines with the text, as ``line``, that stands at their ``place``."""
-    wanted = _by_document(lines, F.collect_list(F.struct(*lines.columns)).alias("wanted"))
+    wanted = _by_document(lines, F.collect_list(F.struct(*lines.columns)).alias("wanted"), hashed)
     sources = docs.select(_document().alias("document"), "text")
 
     def cut_out(document: Column) -> dict[str, Column]:
@@ -277,12 +285,12 @@ def _open_pairs(
     return tiles.where(one_way & possible & first_meeting).select("node", "other", "component", "other_component")
 
 
-def _kept_numbers(lines: DataFrame, suspects: DataFrame, winners: DataFrame) -> DataFrame:
+def _kept_numbers(lines: DataFrame, suspects: DataFrame, winners: DataFrame, hashed: bool) -> DataFrame:
     """Each ``document`` with the ``numbers`` of its lines that are no suspects or are the winners of their classes."""
     roles = {"line": lines, "suspect": suspects, "winner": winners}
     places = reduce(DataFrame.union, [rows.select("place", F.lit(role).alias("role")) for role, rows in roles.items()])
     distinct, suspected, won = (F.collect_list(F.when(F.col("role") == role, F.col("place.number"))) for role in roles)
-    return _by_document(places, F.concat(F.array_except(distinct, suspected), won).alias("numbers"))
+    return _by_document(places, F.concat(F.array_except(distinct, suspected), won).alias("numbers"), hashed)
 
 
 def _keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:

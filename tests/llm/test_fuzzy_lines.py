@@ -7,6 +7,7 @@ import pytest
 from shelfcast.llm import frames, fuzzy_lines
 from shelfcast.llm.fuzzy_lines import MAX_BANDS, band_buckets, remove_repeated_lines
 from shelfcast.llm.queries import documents_without_repeated_lines
+from shelfcast.session import scoped_settings
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -17,6 +18,7 @@ from tests.llm.support import (
     similar_classes,
     with_clashing_columns,
 )
+from tests.support import plan_of
 
 
 def character_shingles(line: str) -> set[str]:
@@ -61,6 +63,15 @@ def test_one_line_of_each_class_stays(spark):
     assert_clashing_columns_survive(cleaned)
 
 
+@pytest.mark.parametrize("hashed_lines, join", [(1, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_lines_too_many_for_a_hash_table_take_a_join_that_can_spill(spark, monkeypatch, hashed_lines, join):
+    monkeypatch.setattr(fuzzy_lines, "HASHED_LINES", hashed_lines)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_repeated_lines(documents(spark, [(1, "first\nshared"), (2, "shared\nlast")]))
+        assert join in plan_of(cleaned)
+        assert {row["doc_id"]: row["text"] for row in records(cleaned)} == {1: "first\nshared", 2: "last"}
+
+
 @pytest.mark.parametrize("shingles", [5, 20, 60, 500])
 def test_pairs_at_the_threshold_share_a_bucket_and_unrelated_lines_do_not(spark, shingles):
     chance, pairs = random.Random(shingles), 3000
