@@ -37,22 +37,51 @@ class Manifest:
     leaves: DataFrame
     runs: DataFrame
     fields: Sequence[str]
+    group: str
+    arity: int
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Manifest":
         """The manifest that `write` left in a folder."""
         table = Folder(spark, path)
-        return cls(read_published(table), read_attached(table, "runs"), receipt(table)["fields"])
+        noted = receipt(table)
+        return cls(read_published(table), read_attached(table, "runs"), noted["fields"], noted["group"], noted["arity"])
 
     def write(self, path: str) -> None:
         """Keep the manifest in a new folder, which appears complete or not at all."""
-        publish(self.leaves, Folder(self.leaves.sparkSession, path), attached={"runs": self.runs}, fields=self.fields)
+        notes = {"fields": self.fields, "group": self.group, "arity": self.arity}
+        publish(self.leaves, Folder(self.leaves.sparkSession, path), attached={"runs": self.runs}, **notes)
 
     def root(self) -> str | None:
         """The hash that commits to all rows, or None if there are none."""
         found = self.runs.select("root").first()
         return found and found["root"]
 
+    def is_authentic(self, root: str | None) -> bool:
+        """Whether this is the whole and unaltered manifest of a ``root`` that was kept in a safer place.
+
+        `verify` and `discrepancies` trust the manifest, so whoever can edit it along with a row deceives them. Here the
+        trees are grown again from the leaves, and must arrive at the root with the stored proofs. No text is read.
+        A ``doc_id`` is bound only through its leaf, so one that was relabelled shows when its row is verified.
+        """
+        grown = self._of_leaves(self._recorded())
+        ours, theirs = (manifest.entries().select(_hash(F.to_json(F.struct("*")))) for manifest in (self, grown))
+        return grown.root() == root and ours.exceptAll(theirs).isEmpty()
+
+    def updated(self, docs: DataFrame | None = None, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest once the ids in ``removed`` are gone, and ``docs`` have replaced all rows of their ids.
+
+        It equals `build_manifest` of the resulting dataset, but only ``docs`` are read and hashed: the other rows'
+        leaves stand for their texts. Null is an id like any other, an unknown id removes nothing, and repeated rows
+        of ``docs`` each get a leaf. This manifest stays as it is.
+        """
+        kept, added = self._recorded(), self._recorded().limit(0)
+        if docs is not None:
+            added = stage(_leaves(docs, self.fields, self.group), "merkle-new-leaves")
+        gone = added.select("doc_id") if removed is None else added.select("doc_id").union(removed.select("doc_id"))
+        kept = kept.join(gone.distinct().toDF("gone"), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+        return self._of_leaves(stage(kept.union(added), "merkle-leaves"))
+
     def entries(self) -> DataFrame:
         """Each row's ``doc_id``, ``group``, ``position`` there, ``leaf``, ``subroot``, ``root`` and ``proof``."""
         group, leaf = F.col("tree.group"), F.col("hash").alias("leaf")
@@ -102,6 +131,12 @@ class Manifest:
         status = F.when(~added, "missing").when(F.col("recorded") == 0, "unknown").when(~lost, "extra")
         return ids.where(lost | added).withColumn("status", status.otherwise("altered"))
 
+    def _recorded(self) -> DataFrame:
+        return self.leaves.select("tree", "doc_id", "hash")
+
+    def _of_leaves(self, hashed: DataFrame) -> "Manifest":
+        return Manifest(*_trees(hashed, self.arity), self.fields, self.group, self.arity)
+
 
 def build_manifest(
     docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, group: str = "lang", arity: int = 8
@@ -117,18 +152,8 @@ def build_manifest(
     """
     if arity < 2:
         raise ValueError("A parent needs room for at least two children.")
-    # As a struct, a null group equals itself in joins.
-    tree = F.struct(F.col(group).alias("group")).alias("tree")
-    hashed = stage(docs.select(tree, "doc_id", leaf_hash(fields).alias("hash")), "merkle-leaves")
-    (leaves, *inner), subroots = _grow(hashed, ["doc_id", "hash"], arity)
-
-    members = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("member"), "hash")
-    top_levels, roots = _grow(stage(members, "merkle-subroots"), ["member"], arity)
-    crown = roots.select("tree", "position", F.col("hash").alias("root"), F.array().cast(PROOF).alias("proof"))
-    subtrees = _descend(crown, top_levels).selectExpr(
-        "member AS tree", "0L AS position", "hash AS subroot", "root", "proof"
-    )
-    return Manifest(leaves, _as_runs(_descend(stage(subtrees, "merkle-top"), inner)), tuple(fields))
+    hashed = stage(_leaves(docs, fields, group), "merkle-leaves")
+    return Manifest(*_trees(hashed, arity), tuple(fields), group, arity)
 
 
 def leaf_hash(fields: Sequence[str]) -> Column:
@@ -152,6 +177,24 @@ def _hash(*parts: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _leaves(docs: DataFrame, fields: Sequence[str], group: str) -> DataFrame:
+    # As a struct, a null group equals itself in joins.
+    tree = F.struct(F.col(group).alias("group")).alias("tree")
+    return docs.select(tree, "doc_id", leaf_hash(fields).alias("hash"))
+
+
+def _trees(hashed: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
+    """The ``leaves`` and ``runs`` of a `Manifest`, from a stored table of `_leaves`."""
+    (leaves, *inner), subroots = _grow(hashed, ["doc_id", "hash"], arity)
+    members = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("member"), "hash")
+    top_levels, roots = _grow(stage(members, "merkle-subroots"), ["member"], arity)
+    crown = roots.select("tree", "position", F.col("hash").alias("root"), F.array().cast(PROOF).alias("proof"))
+    subtrees = _descend(crown, top_levels).selectExpr(
+        "member AS tree", "0L AS position", "hash AS subroot", "root", "proof"
+    )
+    return leaves, _as_runs(_descend(stage(subtrees, "merkle-top"), inner))
+
+
 def _grow(leaves: DataFrame, order: Sequence[str], arity: int) -> tuple[list[DataFrame], DataFrame]:
     """The stored levels of all trees from their leaves up, and their top nodes. A finished tree rises unchanged."""
     nodes = number_within(leaves, "tree", order, "position", "width")

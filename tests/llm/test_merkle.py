@@ -1,6 +1,7 @@
 """The manifest against trees built in plain Python. All rows are made up for the tests."""
 
 import hashlib
+from dataclasses import replace
 from itertools import batched, groupby
 
 import pytest
@@ -102,6 +103,28 @@ def test_lost_and_doubled_rows_are_found_though_their_proofs_hold(spark):
     assert [row.status for row in manifest.discrepancies(docs.limit(0)).collect()] == ["missing"] * 6
 
 
+def test_an_update_equals_a_new_manifest_without_the_old_texts(spark, tmp_path):
+    rows = [(key, "web", "en", 2, "ab") for key in (0, 1, 2, 3, 3, None)] + [(4, None, None, None, None)]
+    build_manifest(spark.createDataFrame(rows, SCHEMA), arity=3).write(f"{tmp_path}/manifest")
+    new = [(3, "web", "de", 0, ""), *[(9, None, "en", 1, "ü" * 100_000)] * 2]
+    docs = with_clashing_columns(spark.createDataFrame(new, SCHEMA)).selectExpr("*", "1 AS gone")
+    removed = spark.createDataFrame([(None,), (4,), (4,), (9,), (77,)], "doc_id long")
+    updated = Manifest.read(spark, f"{tmp_path}/manifest").updated(docs, removed)
+    assert by_place(records(updated.entries())) == by_place(plain_entries(rows[:3] + new, 3))
+    assert updated.updated(removed=updated.entries()).root() is None
+
+
+def test_a_manifest_that_was_edited_along_with_its_rows_is_not_authentic(spark):
+    rows = [(key, "web", "en", 2, "ab") for key in range(5)]
+    docs, root = spark.createDataFrame(rows, SCHEMA), plain_entries(rows)[0]["root"]
+    manifest = build_manifest(docs)
+    assert manifest.is_authentic(root)
+    pruned = replace(manifest, leaves=manifest.leaves.where("doc_id != 4"))
+    assert pruned.root() == root and pruned.discrepancies(docs.where("doc_id != 4")).isEmpty()
+    assert not pruned.is_authentic(root)
+    assert not replace(manifest, runs=manifest.runs.replace(root, sha("forged"), "subroot")).is_authentic(root)
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     docs = spark.createDataFrame([(1, None, "en", 2, "né")], SCHEMA)
     (entry,) = records(build_manifest(docs).verify(docs))
