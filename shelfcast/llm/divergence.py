@@ -5,7 +5,8 @@ the probabilities. The vocabulary is then cut into shards and the sources into b
 share of the distances between two blocks, on a matrix of bounded size. All arithmetic is on integers, and exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,17 @@ _GROUP_TERM = [*_GROUP, "term"]
 _TILE = ["lang", "shard", "low_block", "high_block"]
 
 
-def audit_sources(
-    docs: DataFrame,
+def audit_sources(docs: DataFrame, **settings: int) -> DataFrame:
+    """How the sources of some documents differ; see `audit_counts` for the result and its settings.
+
+    A null text, language or source is an empty one. Every row counts, repeated or not, with all of its text. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
+    """
+    return audit_counts(term_counts(docs), **settings)
+
+
+def audit_counts(
+    counts: DataFrame,
     min_documents: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
@@ -46,14 +56,13 @@ def audit_sources(
     probabilities. In 'term', it is one of the ``top_terms`` that the source uses and favours most, and the value is its
     excess over the language's probability. ``rank`` counts from 1 by falling value, ties going by the item's bytes.
 
-    A null text, language or source is an empty one. Every row counts, repeated or not, with all of its text. A source
-    without terms is still compared, at a distance of 0 if the language keeps none. Other columns are ignored, whatever
-    their names, and an empty table gives no rows.
+    A source without terms is still compared, at a distance of 0 if the language keeps none. The ``counts`` are those of
+    `term_counts` or `combine_counts`. Once they are kept, an audit with other settings reads no text.
     """
     if min(min_documents, smoothing, shard_terms, block_sources) < 1:
         raise ValueError("The least number of documents, the smoothing and the sizes of a tile must be positive.")
     total = F.sum("count").alias("count")
-    counts = stage(term_counts(docs), "term-counts")
+    counts = stage(counts, "term-counts")
     terms = counts.where(F.col("term") != "").groupBy(*_TERM).agg(total, F.sum("documents").alias("documents"))
     terms = terms.where(F.col("documents") >= min_documents).select(*_TERM, F.col("count").alias("lang_count"))
     vocabulary = stage(terms, "vocabulary")
@@ -99,6 +108,26 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return merged.agg(*[F.sum(name).alias(name) for name in ("count", "documents")])
 
 
+def combine_counts(added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()) -> DataFrame:
+    """The `term_counts` of a corpus, from those of the batches that were ``added`` to it and ``removed`` from it.
+
+    So a corpus that grows or is filtered can be audited again by counting only the documents that came or went. Terms
+    and sources that no document holds any more vanish. A count that would fall below 0 fails the job, because
+    something was removed that had never been added.
+    """
+    if not added:
+        raise ValueError("At least one batch must have been added.")
+    names = ("count", "documents")
+
+    def signed(batch: DataFrame, sign: int) -> DataFrame:
+        return batch.select(*_GROUP_TERM, *[(sign * F.col(name)).alias(name) for name in names])
+
+    batches = [signed(batch, 1) for batch in added] + [signed(batch, -1) for batch in removed]
+    sums = reduce(DataFrame.union, batches).groupBy(*_GROUP_TERM).agg(*[F.sum(name).alias(name) for name in names])
+    fault = F.raise_error(F.concat(F.lit("More was removed than added in the source "), "source"))
+    return sums.where(F.when(F.least(*names) < 0, fault).otherwise(F.col("documents") > 0))
+
+
 def _partial_counts(docs: pa.RecordBatch) -> pa.Table:
     pieces = pc.split_pattern_regex(pc.ascii_lower(docs["text"]), SEPARATORS)
     terms = pieces.flatten().dictionary_encode()

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shelfcast.llm import divergence
-from shelfcast.llm.divergence import audit_sources
+from shelfcast.llm.divergence import audit_counts, audit_sources, combine_counts, term_counts
 from shelfcast.llm.queries import source_divergences
 from shelfcast.llm.queries_sql import SOURCE_DIVERGENCES
 from tests.llm.support import prose, with_clashing_columns
@@ -55,6 +55,19 @@ def test_odd_rows_give_the_exact_values_however_the_work_is_cut(spark, monkeypat
     assert ("rare", "a", "pair", "b", 0, 1) in found
 
 
+def test_counts_of_added_and_removed_batches_give_the_audit_of_what_is_left(spark):
+    def counts(rows: list[tuple]):
+        return term_counts(spark.createDataFrame(rows, SCHEMA).coalesce(2))
+
+    first = [("en", f"site{key % 3}", prose(key, 40)) for key in range(20)] + [("en", "gone", None), ("de", "a", "x")]
+    second = first[:4] + [("en", None, prose(99, 200)), ("en", "silent", "")]
+    left = combine_counts([counts(first), counts(second), counts([])], [counts(first[15:])])
+    found = audit_counts(left, min_documents=3, top_terms=7).collect()
+    assert sorted(map(tuple, found)) == plain_audit(first[:15] + second, 3, 5, 7)
+    with pytest.raises(Exception, match="More was removed than added in the source silent"):
+        combine_counts([counts(first)], [counts(second[-1:])]).collect()
+
+
 def test_no_documents_give_no_findings(spark):
     assert audit_sources(spark.createDataFrame([], SCHEMA)).collect() == []
 
