@@ -27,8 +27,11 @@ from shelfcast.llm.words import chunks, offsets, ranges
 CAPACITY = 2048
 # Texts are encoded about this many bytes at a time. The more there are, the more words they share.
 ENCODED_BYTES = 8 << 20
+# Sequences are padded about this many tokens at a time.
+PADDED_TOKENS = 1 << 19
 
 _PIECES = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"}
+_TRAINING_ARRAYS = ("input_ids", "position_ids", "segment_ids")
 # Pieces of ``length`` with the numbers from ``first`` to before ``end`` go, ``each`` at a time, into consecutive
 # sequences from ``sequence`` on, and lie side by side from ``offset``.
 _BERTHS = pa.schema(dict.fromkeys(("length", "first", "end", "each", "sequence", "offset"), pa.int64()))
@@ -107,6 +110,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pad_sequences(sequences: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+    """Each ``sequence_id`` of `assemble_sequences` as a trainer takes it: three arrays of exactly ``capacity`` ints.
+
+    ``input_ids`` are filled up with ``pad_id``. ``position_ids`` start from 0 in every piece, and ``segment_ids``
+    number the pieces from 1. Both are 0 in the padding, which so differs from a piece's end even if their ids are
+    equal. A sequence beyond the capacity fails the job. Other columns are left behind, and no sequences give no rows.
+    """
+    step = max(1, PADDED_TOKENS // capacity)
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                yield _padded(batch.slice(start, step), capacity, pad_id)
+
+    schema = ", ".join(["sequence_id long", *[f"{name} array<int>" for name in _TRAINING_ARRAYS]])
+    return sequences.select("sequence_id", "ids", F.col("segments.length").alias("lengths")).mapInArrow(pad, schema)
+
+
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """The sequences for so many pieces of each length."""
     gaps = _Gaps(capacity)
@@ -184,3 +205,18 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     contents = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
     columns = [doc_ids.take(owners), numbers.astype(np.int32), numbers * capacity, lengths, contents]
     return pa.record_batch(columns, list(_PIECES))
+
+
+def _padded(sequences: pa.RecordBatch, capacity: int, pad_id: int) -> pa.RecordBatch:
+    inputs, positions, segments = arrays = np.zeros((len(_TRAINING_ARRAYS), len(sequences), capacity), np.int32)
+    inputs[:] = pad_id
+    for row, sequence in enumerate(sequences.to_pylist()):
+        ids, lengths = np.frombuffer(sequence["ids"], ID_TYPE), np.array(sequence["lengths"])
+        if len(ids) > capacity:
+            raise ValueError(f"Sequence {sequence['sequence_id']} has {len(ids)} tokens, but only {capacity} fit.")
+        inputs[row, : len(ids)] = ids
+        positions[row, : len(ids)] = ranges(np.zeros_like(lengths), lengths)
+        segments[row, : len(ids)] = np.repeat(np.arange(1, len(lengths) + 1), lengths)
+    bounds = np.arange(len(sequences) + 1, dtype=np.int32) * capacity
+    lists = [pa.ListArray.from_arrays(bounds, values.ravel()) for values in arrays]
+    return pa.record_batch([sequences["sequence_id"], *lists], ["sequence_id", *_TRAINING_ARRAYS])

@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import tokens
-from shelfcast.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces, plan_patterns
+from shelfcast.llm import packing, tokens
+from shelfcast.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces, pad_sequences, plan_patterns
 from shelfcast.llm.queries import TOKENIZER_FILE, packing_layout, training_sequences
 from shelfcast.llm.tokens import Encoder
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, records, with_clashing_columns
@@ -119,6 +119,27 @@ def test_odd_documents_come_back_whole_from_the_sequences(spark, encoder, plain_
     assert found == Counter((key, at // 64, *ids[at : at + 64]) for key, ids in whole for at in range(0, len(ids), 64))
 
 
+def test_padded_sequences_tell_pieces_from_each_other_and_from_padding(spark, encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(packing, "PADDED_TOKENS", 50)
+    rows = [(key, prose(key, key)) for key in range(12)] + [(20, None), (None, ""), (21, prose(1, 500))] * 2
+    sequences = assemble_sequences(pack_pieces(cut_pieces(documents(spark, rows), encoder, 16), 16))
+    found = Counter()
+    for row in records(pad_sequences(with_clashing_columns(sequences), 20, pad_id=-1)):
+        pieces = defaultdict(list)
+        for token, segment in zip(row["input_ids"], row["segment_ids"], strict=True):
+            pieces[segment].append(token)
+        padding = [0] * (20 - sum(len(ids) for segment, ids in pieces.items() if segment))
+        assert pieces.pop(0) == [-1] * len(padding)
+        assert row["position_ids"] == [at for ids in pieces.values() for at in range(len(ids))] + padding
+        assert row["segment_ids"] == [number for number, ids in enumerate(pieces.values(), 1) for _ in ids] + padding
+        found.update(map(tuple, pieces.values()))
+    whole = [plain_ids(text) for _, text in rows]
+    assert found == Counter(tuple(ids[at : at + 16]) for ids in whole for at in range(0, len(ids), 16))
+    assert pad_sequences(sequences.limit(0)).collect() == []
+    with pytest.raises(Exception, match="has 16 tokens, but only 15 fit"):
+        pad_sequences(sequences, 15).collect()
+
+
 def test_no_documents_give_no_sequences_and_an_oversized_piece_is_refused(spark, encoder):
     assert assemble_sequences(pack_pieces(cut_pieces(documents(spark, []), encoder))).collect() == []
     with pytest.raises(ValueError, match="1 pieces have no length from 1 to 4"):
