@@ -4,6 +4,7 @@ MLlib fits one model per job, which cannot be repeated for millions of series. H
 together and hands each, a few hundred numeric rows, to a Python worker for the fit alone.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -68,10 +69,20 @@ class ForestModel:
         settings = dict(trees=self.trees, seed=self.seed, feature_share=self.feature_share, max_depth=self.max_depth)
         return grow_forest(self.matrix(training), training["qty_sold"].to_numpy(), **settings, **options)
 
+    def digest(self, training: pa.Table) -> bytes:
+        """A hash of all that `fit` sees of these rows. Rows with the same one give the same forest."""
+        return hashlib.sha256(self.matrix(training).tobytes() + training["qty_sold"].to_numpy().tobytes()).digest()
+
     def predict(
-        self, series: pa.Table, *, in_sample: bool = False, recursive: bool = False, whole: bool = False
+        self,
+        series: pa.Table,
+        fitted: Forest | None = None,
+        *,
+        in_sample: bool = False,
+        recursive: bool = False,
+        whole: bool = False,
     ) -> SeriesFit:
-        """Fit and predict one series' `model_rows`, which must be in date order.
+        """Predict one series' `model_rows`, which must be in date order, with a new forest or one already ``fitted``.
 
         The forest may lack the branches that these rows don't reach, unless it is asked for ``whole``.
         """
@@ -81,7 +92,8 @@ class ForestModel:
         def fill() -> Forest:
             features = self.matrix(series)
             test = features[is_test]
-            forest = self.fit(series.filter(is_training), only_for=None if whole or in_sample or recursive else test)
+            only_for = None if whole or in_sample or recursive else test
+            forest = fitted or self.fit(series.filter(is_training), only_for=only_for)
             prediction[is_test] = _feed_back(forest, test, self) if recursive else forest.predict(test)
             if in_sample:
                 prediction[is_training] = forest.predict(features[is_training])
@@ -102,7 +114,8 @@ MARKS = ["sale_date", "qty_sold", "is_training", "is_test", "status"]
 FEEDBACK_LAG = "sales_lag_7"
 
 # The backtest of one series. ``predictions`` has one entry for each calendar day from ``first_date`` on, null where
-# there is none, and ``test_sales`` has the sales of the test rows in the same places. ``forest`` is kept if asked for.
+# there is none, and ``test_sales`` has the sales of the test rows in the same places. ``forest`` is kept if asked for,
+# with the digest of the rows that it was ``trained_on``.
 _SERIES_BACKTEST = struct_of(
     store_id=ID,
     product_id=ID,
@@ -113,6 +126,7 @@ _SERIES_BACKTEST = struct_of(
     predictions=ArrayType(NUMBER),
     test_sales=ArrayType(NUMBER),
     forest=BinaryType(),
+    trained_on=BinaryType(),
 )
 
 
@@ -166,14 +180,29 @@ def predict_rows(
 
 
 def series_backtests(
-    history: DataFrame, model: ForestModel, cutoff: date, *, in_sample: bool = False, keep_forests: bool = False
+    history: DataFrame,
+    model: ForestModel,
+    cutoff: date,
+    *,
+    in_sample: bool = False,
+    keep_forests: bool = False,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The `backtest` as one row per series, which is far less to return from Python, store and join than its days."""
+    """The `backtest` as one row per series, which is far less to return from Python, store and join than its days.
+
+    ``earlier`` is such a result of the same model. A series whose training rows are exactly those of its forest there
+    is not fitted again, so new and corrected test days cost only their predictions.
+    """
     arrow_schema = to_arrow_schema(_SERIES_BACKTEST)
 
-    def backtest_series(series: pa.Table) -> pa.Table:
+    def backtest_series(series: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(series):
+            return arrow_schema.empty_table()
         series = series.sort_by("sale_date")
-        prediction, fitted, failure = model.predict(series, in_sample=in_sample, whole=keep_forests)
+        digest = model.digest(series.filter(series["is_training"])) if keep_forests or len(stored) else None
+        packed = next((row["forest"] for row in stored.to_pylist() if row["trained_on"] == digest), None)
+        known = packed and Forest.from_bytes(packed)
+        prediction, fitted, failure = model.predict(series, known, in_sample=in_sample, whole=keep_forests)
         is_test, days = series["is_test"].to_numpy(), series["sale_date"].cast(pa.int32()).to_numpy()
         wanted = is_test | ~np.isnan(prediction)
         first = days[wanted].min(initial=days[-1])
@@ -187,12 +216,17 @@ def series_backtests(
             "first_date": int(first),
             "predictions": pa.array(by_day[0], from_pandas=True),
             "test_sales": pa.array(by_day[1], from_pandas=True),
-            "forest": fitted.to_bytes() if keep_forests and fitted else None,
         }
+        if keep_forests and fitted:
+            row |= {"forest": packed or fitted.to_bytes(), "trained_on": digest}
         return pa.Table.from_pylist([row], arrow_schema)
 
     rows = model_rows(spread_series(history), model.features, cutoff).select(*SERIES, *MARKS, *model.features.columns)
-    return rows.groupBy(*SERIES).applyInArrow(backtest_series, _SERIES_BACKTEST)
+    groups = rows.groupBy(*SERIES)
+    if earlier is None:
+        return groups.applyInArrow(lambda series: backtest_series(series, pa.table({})), _SERIES_BACKTEST)
+    forests = earlier.where(F.isnotnull("forest")).select(*SERIES, "forest", "trained_on")
+    return groups.cogroup(forests.groupBy(*SERIES)).applyInArrow(backtest_series, _SERIES_BACKTEST)
 
 
 def with_predictions(history: DataFrame, backtests: DataFrame) -> DataFrame:

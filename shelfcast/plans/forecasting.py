@@ -22,7 +22,7 @@ from shelfcast.operators.series import fill_attributes, keep_active_series
 from shelfcast.operators.training import FeatureSet
 from shelfcast.operators.vendors import with_daily_suppliers
 from shelfcast.operators.views import view_totals
-from shelfcast.plans.run import JobRun, StaleOutputError
+from shelfcast.plans.run import JobRun
 from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, SERIES, SERIES_DAY, SUPPLIERS, VENDOR_INFO
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.outputs import read_published, receipt
@@ -65,22 +65,36 @@ def update_forecast(
     """Write the tables of `forecast_upload` for a corrected upload, fitting only the series that it changes.
 
     ``earlier_dir`` is the output folder of a forecast or an update with the same settings. A series keeps its fit
-    from there if nothing that the model sees of it differs, and ``series_changes`` tells which did. No fit depends on
-    another series, so the tables equal those of a fresh forecast.
+    from there if nothing that the model sees of it differs, and ``series_changes`` tells which did. If the models
+    were kept, a series that differs only in its test days keeps its forest too, so an upload that has merely grown
+    needs no fit at all. No fit depends on another series, so the tables equal those of a fresh forecast.
     """
     upload = read_table(spark, upload_path, MODEL_INPUT)
     old_history, old_fits = (Folder(spark, earlier_dir) / name for name in ("series_history", "predictions"))
     run = JobRun(spark, output_dir, [upload_path, old_fits.path], cutoff=cutoff, model=model, keep_models=keep_models)
-    if receipt(old_fits)["made_from"]["settings"] != run.made_from["settings"]:
-        raise StaleOutputError(f"{old_fits.path} was fitted with other settings. Give the same ones, or forecast anew.")
+    run.insist_on_settings_of(old_fits)
     history = stage_by_series(run, as_history(upload))
+    fits = revised_fits(run, history, old_history, old_fits, cutoff, model, keep_models)
+    forecast_stages(run, history, cutoff, model, keep_models, fits)
+    return run
+
+
+def revised_fits(
+    run: JobRun,
+    history: DataFrame,
+    old_history: Folder,
+    old_fits: Folder,
+    cutoff: date,
+    model: ForestModel,
+    keep_models: bool,
+) -> DataFrame:
+    """Write ``series_changes``, and return the history's `series_backtests` with what an earlier run can supply."""
     changes = series_changes(read_published(old_history), history, model.features.sources)
     unchanged = stage_by_series(run, changes, "series_changes").where(F.col("change") == "unchanged")
-    revised = history.join(unchanged, SERIES, "left_anti")
-    fits = forest.series_backtests(revised, model, cutoff, keep_forests=keep_models)
-    kept_fits = read_published(old_fits).join(unchanged, SERIES, "left_semi")
-    forecast_stages(run, history, cutoff, model, keep_models, fits.unionByName(kept_fits))
-    return run
+    revised, earlier = history.join(unchanged, SERIES, "left_anti"), read_published(old_fits)
+    forests = earlier.join(unchanged, SERIES, "left_anti") if keep_models else None
+    fits = forest.series_backtests(revised, model, cutoff, keep_forests=keep_models, earlier=forests)
+    return fits.unionByName(earlier.join(unchanged, SERIES, "left_semi"))
 
 
 def stage_by_series(run: JobRun, history: DataFrame, name: str = "series_history") -> DataFrame:

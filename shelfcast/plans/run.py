@@ -52,6 +52,11 @@ class JobRun:
         self.tables[name], self.row_counts[name] = read_published(table), noted["rows"]
         return self.tables[name]
 
+    def insist_on_settings_of(self, table: Folder) -> None:
+        """Refuse to build on a table of another run, unless that run had the same settings."""
+        if receipt(table)["made_from"]["settings"] != self.made_from["settings"]:
+            raise StaleOutputError(f"{table.path} was made with other settings. Give the same ones, or start anew.")
+
     def meanwhile(self, **stages: DataFrame) -> AbstractContextManager[None]:
         """Run side stages, such as reports, during a ``with`` block that doesn't read them."""
         return alongside(self.folder.spark, [partial(self.stage, name, rows) for name, rows in stages.items()])

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.defaults import CUTOFF
 from shelfcast.models import forest
 from shelfcast.operators.revisions import series_changes
 from shelfcast.operators.training import INVENTORY_FEATURES, SEASONAL_FEATURES
@@ -64,3 +65,27 @@ def test_an_update_fits_only_changed_series_and_equals_a_fresh_forecast(spark, t
         assert_same_rows(updated[name], fresh[name], tolerance=0)
     for name in ("predictions", "series_profiles"):
         assert sorted(updated[name].collect()) == sorted(fresh[name].collect())
+
+
+def test_a_kept_forest_serves_again_only_for_the_same_training_rows(spark):
+    def fits(series: dict[int, list[dict]], seed: int, earlier=None):
+        rows = frame(spark, MODEL_INPUT, [row | {"store_id": store} for store, days in series.items() for row in days])
+        model = replace(forest.SEASONAL_FOREST, trees=5, seed=seed)
+        return forest.series_backtests(rows, model, CUTOFF, keep_forests=True, earlier=earlier)
+
+    grown = series_rows([step * step % 11 for step in range(50)], test_days=10, tavg=5.0)
+    short, corrected = grown[:-6], [*grown[:20], grown[20] | {"qty_sold": 2.0}, *grown[21:]]
+    before = dict.fromkeys(range(1, 7), short)
+    after = {
+        1: grown,
+        2: [*short[:-1], short[-1] | {"qty_sold": 99.0, "tavg": None}],
+        3: corrected,
+        4: [row | {"wspd": float(row["sale_date"].day)} for row in grown],
+        5: grown[30:],
+        7: grown,
+    }
+    # Another seed gives other forests, and so shows which of them were fitted again.
+    found = sorted(fits(after, seed=2, earlier=fits(before, seed=1)).collect())
+    same_seed, other_seed = (sorted(fits(after, seed).collect()) for seed in (1, 2))
+    assert found == same_seed[:2] + other_seed[2:]
+    assert [ours == theirs for ours, theirs in zip(same_seed, other_seed)] == [False] * 4 + [True, False]
