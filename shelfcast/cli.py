@@ -37,6 +37,7 @@ COMMANDS: dict[str, Callable] = {
     "panel": preparation.build_panel,
     "refresh-panel": refresh.refresh_panel,
     "restate-panel": refresh.restate_panel,
+    "panel-revisions": refresh.report_revisions,
     "station-weather": weather.export_station_weather,
     "state-weather": weather.build_state_tables,
     "point-weather": weather.export_point_weather,
@@ -54,6 +55,7 @@ COMMANDS: dict[str, Callable] = {
     "accuracy": selections.score_selections,
     "series": selections.study_named_series,
     "run": end_to_end.extract_to_forecast,
+    "forecast-panel": end_to_end.panel_to_forecast,
     "follow-sales": live.follow_sales,
     "follow-vendors": live.follow_vendors,
     "follow-streaks": live.follow_streaks,

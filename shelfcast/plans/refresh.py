@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.defaults import CUTOFF
+from shelfcast.functions.dates import within_dates
 from shelfcast.operators import continuation
 from shelfcast.operators.cleaning import keyed_rows, unkeyed_rows
 from shelfcast.operators.lookback import Lookback
@@ -70,10 +71,37 @@ class PanelStore:
             self._advance(self._manifest(number))
         return self
 
-    def panel(self, load: int | None = None) -> DataFrame:
-        """The panel after the latest load, or after the one with the given number, counted from 1."""
-        stored = self._days.read(version=load)
-        return continuation.finish_panel(stored, self._states(load or self._days.versions()[-1]), self.cutoff)
+    def panel(self, load: int | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The panel after the latest load, or after the one with the given number, counted from 1.
+
+        Its days from ``start`` to ``end`` inclusive are chosen in the scan, which a filter on the result doesn't reach.
+        Their values are those of the whole panel, because all that they need of other days is in the states.
+        """
+        load = self.applied_load(load)
+        stored = self._days.read(version=load).where(within_dates(start, end))
+        return continuation.finish_panel(stored, self._states(load), self.cutoff)
+
+    def revisions(self, first_load: int | None = None) -> DataFrame:
+        """The panel's `revised_days`: what the latest load has changed, or all loads from ``first_load`` on.
+
+        Unlike `restatement`, this compares no two whole panels. The loads' own changes tell which series to look at
+        and from when, so the work goes with what was delivered rather than with the history.
+        """
+        first, last = self.applied_load(first_load), self.applied_load()
+        after = continuation.active_states(self._states(last), self.cutoff)
+        before = continuation.active_states(self._states(first - 1), self.cutoff) if first > 1 else after.limit(0)
+        written = read_numbered(self._days.folder, "version", range(first, last + 1))
+        starts = store_interim(continuation.revised_series(written, before, after), "revised-series")
+        lookback = Lookback.of(starts)
+
+        def days(load: int, active: DataFrame) -> DataFrame:
+            stored = self._days.read(version=load or last)
+            if not (load and lookback):
+                return stored.limit(0)
+            recent = lookback.select(stored, "store_id", lambda since: F.col("sale_date") >= since)
+            return continuation.from_since(recent, starts.join(active, SERIES, "left_semi"))
+
+        return continuation.revised_days(days(first - 1, before), days(last, after))
 
     def restatement(self) -> DataFrame:
         """Every day before and after the latest load that changed a file; see `compare_panels`."""
@@ -93,6 +121,17 @@ class PanelStore:
         """The names of the loads that the panel reflects, in order."""
         return [receipt(self._load(number))["name"] for number in self._days.versions()]
 
+    def applied_load(self, number: int | None = None) -> int:
+        """The number of the latest load, or the given one once it is known to have been applied."""
+        applied = self._days.versions()
+        if not applied or number not in (None, *applied):
+            raise FileNotFoundError(f"{self._days.folder.path} has no such load: {len(applied)} were applied.")
+        return number or applied[-1]
+
+    def written_by(self, load: int) -> Folder:
+        """What a load wrote to the panel. It never changes, so it tells a job whether its input is still the same."""
+        return self._days.at(load)
+
     def quarantine(self) -> DataFrame:
         """The rejected lines and unkeyed rows of the files in force, with their ``load`` and a ``reason``."""
         rows = unkeyed_rows(_of_versions(self._rows(self._days.versions()), self.manifest().files))
@@ -180,6 +219,20 @@ def restate_panel(
     return store
 
 
+def report_revisions(
+    spark: SparkSession, store_dir: str, output_dir: str, first_load: int | None = None, cutoff: date = CUTOFF
+) -> JobRun:
+    """Write ``revisions``: the days of a stored panel that its latest load added, removed or changed in any amount.
+
+    A reader that has missed several loads names the first of them, and gets their net effect.
+    """
+    store = PanelStore(spark, store_dir, cutoff)
+    latest = store.written_by(store.applied_load())
+    run = JobRun(spark, output_dir, [latest.path], first_load=store.applied_load(first_load))
+    run.stage("revisions", store.revisions(first_load))
+    return run
+
+
 def _of_versions(rows: DataFrame, files: DataFrame, version: str = "delivered_in") -> DataFrame:
     """The stored rows of some files of a manifest, each as it came in the load that its column ``version`` names."""
     return rows.join(files.withColumnRenamed(version, "load"), ["file_name", "load"], "left_semi")

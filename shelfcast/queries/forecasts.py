@@ -19,7 +19,8 @@ from shelfcast.operators.ordering import preview
 from shelfcast.operators.restocking import QUARTER_DAYS
 from shelfcast.operators.training import time_split
 from shelfcast.plans import forecasting, selections
-from shelfcast.plans.end_to_end import extract_to_forecast
+from shelfcast.plans.end_to_end import extract_to_forecast, panel_to_forecast
+from shelfcast.plans.refresh import refresh_panel
 from shelfcast.schemas import (
     CHART_PICKS,
     MODEL_INPUT,
@@ -139,6 +140,14 @@ def extract_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*SERIES, "status", "clean_train_rows", "test_rows", "test_units", "pred_units", *METRICS)
 
 
+def stored_panel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the forecast that is made from a stored panel, once the extract's files are loaded into it."""
+    folder = new_run_folder(spark, "panel-to-forecast")
+    raw, *weather = (table_path(data_dir, table) for table in (RAW_SALES, STATIONS, STATION_WEATHER))
+    refresh_panel(spark, raw, f"{folder}/store")
+    return panel_to_forecast(spark, f"{folder}/store", *weather, f"{folder}/output")["forecast"]
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features each series' forest relies on, to decide which are worth keeping."""
     return feature_importance(load_history(spark, data_dir), CUTOFF)

@@ -95,6 +95,13 @@ def series_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.apply("new days", raw.where(day > FIRST_DELIVERY_END)).closings()
 
 
+def late_record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of a stored panel that the late till records add, remove or change, with their earlier amounts."""
+    raw, is_late = load(spark, data_dir, RAW_SALES), F.isnull("formatted_date")
+    store = PanelStore(spark, new_run_folder(spark, "panel-store")).apply("stock records", raw.where(~is_late))
+    return store.apply("late till records", raw.where(is_late)).revisions()
+
+
 def stored_panel_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """July of a panel that is stored by month, for which only that month's files are opened."""
     run = preparation.build_panel(spark, table_path(data_dir, RAW_SALES), new_run_folder(spark, "panel"), by_month=True)

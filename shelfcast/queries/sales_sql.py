@@ -112,6 +112,25 @@ FIRST_SERIES_PANEL = f"FROM ({DAILY_PANEL}) QUALIFY dense_rank() OVER (ORDER BY
 
 REFRESH_DAILY_PANEL = DAILY_PANEL
 
+_AMOUNTS = ["inv_morn", "qty_delivered", "qty_returned", "qty_sold", "inv_eod"]
+_IS_REVISED = "abs(earlier.{0} - later.{0}) > 1e-9 * greatest(least(abs(earlier.{0}), abs(later.{0})), 1)"
+
+# The differences between two whole panels, ``earlier`` and ``later``.
+REVISED_DAYS = f"""
+SELECT store_id, product_id, sale_date,
+    CASE WHEN earlier.series_id IS NULL THEN 'added' WHEN later.series_id IS NULL THEN 'removed'
+        WHEN {" OR ".join(map(_IS_REVISED.format, _AMOUNTS))} THEN 'changed' END AS revision,
+    {", ".join(f"earlier.{name} AS old_{name}" for name in _AMOUNTS)},
+    {", ".join(f"later.{name}" for name in _AMOUNTS)}
+FROM earlier FULL JOIN later USING (store_id, product_id, sale_date) WHERE revision IS NOT NULL
+"""
+
+LATE_RECORD_REVISIONS = f"""
+WITH stock_records AS MATERIALIZED (FROM raw_sales WHERE formatted_date IS NOT NULL),
+    earlier AS (WITH raw_sales AS (FROM stock_records) FROM ({DAILY_PANEL})), later AS ({DAILY_PANEL})
+{REVISED_DAYS}
+"""
+
 STORED_PANEL_MONTH = f"FROM ({DAILY_PANEL}) WHERE sale_date BETWEEN DATE '2022-07-01' AND DATE '2022-07-31'"
 
 SERIES_CLOSINGS = f"""
