@@ -359,6 +359,15 @@ def test_the_whole_run_reports_on_every_prepared_series(results):
     )
 
 
+def test_the_stored_panel_gives_the_forecast_of_the_raw_extract(results):
+    totals = f"""
+    SELECT {SERIES}, count(*) AS test_rows, sum(qty_sold) AS test_units, sum(pred) AS pred_units
+    FROM stored_panel_forecast WHERE {IS_TEST} GROUP BY ALL
+    """
+    reported = f"SELECT {SERIES}, test_rows, test_units, pred_units FROM extract_to_forecast_run WHERE status = 'ok'"
+    assert_same_rows(results.sql(totals), results.sql(reported))
+
+
 def test_named_series_get_the_values_of_the_full_studies(results):
     results.assert_equal(
         "named_series_study",
