@@ -52,6 +52,12 @@ def test_growing_only_the_branches_in_use_changes_no_prediction(table, feature_s
     assert np.abs(whole.predict(asked) - labels[100:]).mean() < 0.5 * np.abs(labels - labels.mean()).mean()
 
 
+def test_all_trees_search_their_splits_in_one_small_table(table):
+    rng = np.random.default_rng(1)
+    few, many = (trees._Sample(trees._Table(*table, 1.0, rng), count, rng) for count in (10, 200))
+    assert many.value_at.nbytes + many.amount_at.nbytes < 3 * (few.value_at.nbytes + few.amount_at.nbytes)
+
+
 def test_half_the_columns_are_tried_per_split():
     features = np.random.default_rng(2).normal(size=(50, 8))
     forest = grow_forest(features, 1.0 * (features[:, 3] > 0), trees=400, seed=1, feature_share=0.5)
