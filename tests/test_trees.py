@@ -1,5 +1,7 @@
 """The forest's array code against a plain node-by-node search."""
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -70,6 +72,14 @@ def test_a_long_series_is_grown_in_groups_of_trees():
     assert np.array_equal(forest.predict(features[:50]), features[:50] @ [1, 10])
 
 
+def test_forests_are_packed_by_zstd_and_those_packed_by_zlib_still_load(table):
+    forest = grow_forest(*table, trees=5, seed=1)
+    older = zlib.compress(forest.value.astype("<f8").tobytes() + forest.feature.astype("<i2").tobytes())
+    assert forest.to_bytes()[:4] == bytes.fromhex("28b52ffd")
+    for packed in (forest.to_bytes(), older):
+        assert all(map(np.array_equal, Forest.from_bytes(packed), forest))
+
+
 def test_depth_can_be_limited(table):
     assert len(grow_forest(*table, trees=5, seed=1, max_depth=2).value) == 5 * 7
 
