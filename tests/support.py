@@ -83,7 +83,9 @@ def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     stages = {stage for job in jobs for stage in job.stageIds}
-    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session forgets stages that were skipped, and so read nothing, before any that ran.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
 
 
 def plan_of(rows: DataFrame) -> str:
