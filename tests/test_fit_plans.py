@@ -33,6 +33,7 @@ def fits_in(plans: list[str]) -> int:
         ("recursive_forest_forecast", 1),
         ("forest_feature_importance", 1),
         ("score_scenarios", 1),
+        ("model_comparison", 2),
     ],
 )
 def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plans, name, fits):
