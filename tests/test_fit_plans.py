@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfcast.plans import forecasting
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.schemas import CHART_PICKS, MODEL_INPUT, SCENARIOS, VENDOR_INFO
 from tests.support import day, plan_of, series_rows, write_table
@@ -43,3 +44,13 @@ def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plan
         write_table(tmp_path, table, rows)
     plans.append(plan_of(QUERIES[name](spark, str(tmp_path))))
     assert fits_in(plans) == fits
+
+
+@pytest.mark.parametrize("keep_models", [True])
+def test_an_update_fits_and_predicts_outside_python(spark, tmp_path, plans, keep_models):
+    earlier = write_table(tmp_path / "first", MODEL_INPUT, SALES[:-2])
+    forecasting.forecast_upload(spark, earlier, f"{tmp_path}/earlier", keep_models=keep_models)
+    plans.clear()
+    later = write_table(tmp_path / "second", MODEL_INPUT, SALES)
+    forecasting.update_forecast(spark, later, f"{tmp_path}/earlier", f"{tmp_path}/later", keep_models=keep_models)
+    assert fits_in(plans) == 1 and "InArrow" not in "".join(plans)
