@@ -36,6 +36,7 @@ def fits_in(plans: list[str]) -> int:
         ("score_scenarios", 1),
         ("model_comparison", 2),
         ("inventory_forest_study", 1),
+        ("selection_accuracy", 1),
     ],
 )
 def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plans, name, fits):
