@@ -48,7 +48,7 @@ def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plan
     assert fits_in(plans) == fits
 
 
-@pytest.mark.parametrize("keep_models", [True])
+@pytest.mark.parametrize("keep_models", [True, False])
 def test_an_update_fits_and_predicts_outside_python(spark, tmp_path, plans, keep_models):
     earlier = write_table(tmp_path / "first", MODEL_INPUT, SALES[:-2])
     forecasting.forecast_upload(spark, earlier, f"{tmp_path}/earlier", keep_models=keep_models)
