@@ -11,7 +11,7 @@ from shelfcast.defaults import CUTOFF
 from shelfcast.operators import metrics, outliers, series, training
 from shelfcast.operators.training import SEASONAL_FEATURES
 from shelfcast.schemas import MODEL_INPUT
-from tests.support import day, frame, series_rows, values
+from tests.support import day, frame, plan_of, series_rows, values
 
 sparse_series = st.dictionaries(st.integers(-12, 12), st.sampled_from([None, None, 1.0, 2.0, 3.0]), min_size=1)
 
@@ -77,3 +77,10 @@ def test_metrics_count_only_scored_rows_and_repeat_on_all(spark):
     scored = metrics.attach_metrics(metrics.stitch_forecast(frame(spark, MODEL_INPUT, rows), F.col("tavg")))
     assert values(scored, "pred") == [50, 1, 1, 7]
     assert scored.select(metrics.METRICS).distinct().collect() == [((11 / 3) ** 0.5, 5 / 3, 5 / 6)]
+
+
+def test_filling_backward_shares_the_sort_of_the_other_windows(spark):
+    history = frame(spark, MODEL_INPUT, series_rows([None, None, 3, None, 0, 5, None]))
+    filled = series.zero_sales_streak(series.backward_fill(history, ["qty_sold"]))
+    assert plan_of(filled).count("Sort [") == 1
+    assert values(filled, "qty_sold") == [3, 3, 3, 0, 0, 5, None]
