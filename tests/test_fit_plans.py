@@ -41,6 +41,7 @@ def fits_in(plans: list[str]) -> int:
         ("daily_actual_vs_forecast", 1),
         ("forecast_all_series", 1),
         ("named_series_study", 1),
+        ("stream_forecast_errors", 1),
     ],
 )
 def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plans, name, fits):
