@@ -42,6 +42,7 @@ def fits_in(plans: list[str]) -> int:
         ("forecast_all_series", 1),
         ("named_series_study", 1),
         ("stream_forecast_errors", 1),
+        ("weather_value_study", 2),
     ],
 )
 def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plans, name, fits):
