@@ -43,6 +43,7 @@ def fits_in(plans: list[str]) -> int:
         ("named_series_study", 1),
         ("stream_forecast_errors", 1),
         ("weather_value_study", 2),
+        ("forest_bias_report", 1),
     ],
 )
 def test_a_query_grows_each_forest_once_and_outside_python(spark, tmp_path, plans, name, fits):
